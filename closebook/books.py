@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.operators import arr, expenses, flash, locks, retention, workforce
+from closebook.operators import arr, expenses, flash, locks, retention, routing, workforce
 from closebook.operators.live import Crm
 from closebook.operators.series import calendar_months
 from closebook.periods import FIRST_REPORTED_MONTH, RUN_DATE, last_closed_month
@@ -45,16 +45,16 @@ class Books:
         return locks.upload_coverage(self.staged_rows)
 
     @cached_property
-    def locks(self) -> DataFrame:
-        return locks.locked_months(self.coverage)
+    def locks(self) -> routing.Locks:
+        return routing.Locks.of(locks.locked_months(self.coverage))
 
     @cached_property
     def approved_facts(self) -> DataFrame:
-        return locks.approved_facts(self.flash_facts, self.locks)
+        return routing.approved_facts(self.flash_facts, self.locks)
 
     @cached_property
     def unified_facts(self) -> DataFrame:
-        return locks.unified_facts(self.flash_facts, self.crm, self.locks, self.run_date)
+        return routing.unified_facts(self.flash_facts, self.crm, self.locks, self.run_date)
 
     @cached_property
     def balances(self) -> DataFrame:

@@ -10,7 +10,17 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from closebook.errors import ClosebookError
-from closebook.plans import bookings, close, costs, crm, estimates, revenue, streams, uploads, workbooks
+from closebook.plans import (
+    bookings,
+    close,
+    costs,
+    crm,
+    estimates,
+    revenue,
+    streams,
+    uploads,
+    workbooks,
+)
 from closebook.session import build_session
 
 log = logging.getLogger("closebook")
@@ -38,7 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(query).parameters.values())[1:]:
             _add_argument(command, parameter)
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
-        command.add_argument("--save", metavar="PATH", help="write all rows to a new Parquet folder")
+        command.add_argument("--save", metavar="PATH", help="write all rows to Parquet instead")
         command.set_defaults(query=query)
     return parser
 
@@ -66,7 +76,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     option = f"--{parameter.name.replace('_', '-')}"
     default = date.today() if parameter.name == "run_date" else parameter.default
     if default is parameter.empty:
-        command.add_argument(parameter.name)
+        command.add_argument(parameter.name, type=kind)
     elif kind is bool:
         command.add_argument(option, action="store_true")
     else:

@@ -1,7 +1,6 @@
 """Stripping, normalising and comparing text."""
 
 from collections.abc import Iterable
-from string import ascii_lowercase, ascii_uppercase
 
 from closebook.functions.sql import literal
 
@@ -24,8 +23,8 @@ def name_key(name: str) -> str:
 
 
 def label_key(text: str) -> str:
-    """One spelling for all the labels that the CRM takes as equal; the empty string for null."""
-    return f"translate(rtrim(coalesce({text}, '')), '{ascii_uppercase}', '{ascii_lowercase}')"
+    """A label without differences of case or trailing spaces; the empty string for null."""
+    return f"lower(rtrim(coalesce({text}, '')))"
 
 
 def is_label(text: str, labels: Iterable[str]) -> str:

@@ -13,7 +13,7 @@ from closebook.functions.sql import literal, named
 from closebook.jobs import uploads, validation
 from closebook.operators import arr, reports, retention, workforce
 from closebook.operators.frames import stack
-from closebook.operators.locks import unified_facts
+from closebook.operators.routing import Locks, unified_facts
 from closebook.operators.series import calendar_months
 from closebook.periods import month_start
 from closebook.session import concurrently
@@ -52,23 +52,22 @@ def close_month(store: Store, books: Books, month: date) -> DataFrame:
     """
     spark = store.spark
     books.warehouse.verify(*INPUTS)
-    stored = uploads.store_uploads(store, books.staged_rows, books.run_date)
-    flash, locks = stored.read("upload_facts"), stored.read("period_locks")
-
-    def merge_and_check() -> tuple[DataFrame, DataFrame]:
-        merged = unified_facts(flash, books.crm, locks, books.run_date)
-        return (
-            store.write_table("unified_facts", merged),
-            validation.run_gate(store, books, month, flash, locks),
-        )
-
-    (facts, verdicts), recurring, retained, employed = concurrently(
+    stored, recurring, retained, employed = concurrently(
         spark,
-        merge_and_check,
+        lambda: uploads.store_uploads(store, books.staged_rows, books.run_date),
         lambda: materialize(_recurring_revenue(books)),
         lambda: materialize(_retention(books, month)),
         lambda: materialize(_headcount(books, month)),
     )
+    locks = Locks.of(stored.read("period_locks"))
+    flash = stored.read("upload_facts", locks.upload_ids)
+    merged = unified_facts(flash, books.crm, locks, books.run_date)
+    with store.commit() as draft:
+        facts, verdicts = concurrently(
+            spark,
+            lambda: draft.replace("unified_facts", merged),
+            lambda: validation.run_gate(draft, books, month, flash, locks),
+        )
     by_metric = {
         "acv_history": _bookings(facts, month),
         "acv_live": _bookings(facts, month_start(books.run_date)),
@@ -124,9 +123,7 @@ def _figures(by_metric: dict[str, DataFrame]) -> DataFrame:
 
 def _bookings(facts: DataFrame, month: date) -> DataFrame:
     of_month = reports.won(facts).where(f"period = {literal(month)}")
-    return of_month.groupBy("period", "data_source", "geo", "new_vs_existing").agg(
-        *named(total_acv_usd="sum(total_acv_usd)", nacv_usd="sum(nacv_usd)", deal_count="count(uoid)")
-    )
+    return reports.bookings_by(of_month, ["period", "data_source", "geo", "new_vs_existing"])
 
 
 def _recurring_revenue(books: Books) -> DataFrame:
@@ -135,7 +132,8 @@ def _recurring_revenue(books: Books) -> DataFrame:
 
 
 def _retention(books: Books, month: date) -> DataFrame:
-    months = retention.months_needed(books.balance_months, calendar_months(books.spark, month, month))
+    closing = calendar_months(books.spark, month, month)
+    months = retention.months_needed(books.balance_months, closing)
     monthly = arr.customer_monthly_arr(books.balances, months)
     return retention.retention_trend(retention.customer_retention(monthly, months))
 

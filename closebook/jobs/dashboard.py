@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame
 
 from closebook.books import Books
-from closebook.functions.money import usd_sum
-from closebook.functions.sql import named
 from closebook.operators import arr, efficiency, locks, reports, retention
 from closebook.session import concurrently
 from closebook.sources.scratch import materialize
 from closebook.sources.store import Store
 
+# The finest grain that the filters of the bookings tab can ask for.
+BOOKINGS_GRAIN = (
+    "period",
+    "data_source",
+    "is_closed_won",
+    *reports.FILTER_DIMENSIONS,
+    "new_vs_existing",
+)
+
 
 def refresh_dashboard(store: Store, books: Books) -> DataFrame:
     """Write every tab and the ``headlines`` in one commit, and return the headlines.
@@ -28,14 +35,16 @@ def refresh_dashboard(store: Store, books: Books) -> DataFrame:
     with store.commit() as draft:
         bookings, momentum, (monthly_arr, trend), expense, headcount, sources = concurrently(
             store.spark,
-            lambda: draft.replace("tab_bookings", _bookings_tab(books.unified_facts)),
+            lambda: draft.replace(
+                "tab_bookings", reports.bookings_by(books.unified_facts, BOOKINGS_GRAIN)
+            ),
             lambda: draft.replace(
                 "tab_recurring_revenue", arr.arr_momentum(books.balances, books.balance_months)
             ),
             customers,
             lambda: materialize(books.sales_and_marketing_expense),
             lambda: materialize(books.headcount),
-            lambda: materialize(locks.lock_table(books.coverage, books.run_date)),
+            lambda: materialize(locks.locked_months(books.coverage)),
         )
         ratios = efficiency.sales_efficiency(
             reports.won(bookings), expense, headcount, books.department_tree, books.reported_months
@@ -43,15 +52,3 @@ def refresh_dashboard(store: Store, books: Books) -> DataFrame:
         ratios = draft.replace("tab_efficiency", ratios)
         headlines = efficiency.headlines(ratios, sources, momentum, monthly_arr, trend, headcount)
         return draft.replace("headlines", headlines)
-
-
-def _bookings_tab(facts: DataFrame) -> DataFrame:
-    """Won and pending bookings at the finest grain that the tab's filters can ask for."""
-    grain = ("period", "data_source", "is_closed_won", *reports.FILTER_DIMENSIONS, "new_vs_existing")
-    return facts.groupBy(*grain).agg(
-        *named(
-            total_acv_usd=usd_sum("total_acv_usd"),
-            nacv_usd=usd_sum("nacv_usd"),
-            deal_count="count(uoid)",
-        )
-    )

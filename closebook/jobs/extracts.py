@@ -9,6 +9,7 @@ from closebook.operators.frames import stack
 from closebook.sources.extracts import DEAL_FIELDS, read_deal_extract
 from closebook.sources.store import Snapshot, Store
 
+# Spark has no error type for a wrong header; its message ends with these words and the path.
 _HEADER_MISMATCH = "CSV file:"
 
 
@@ -32,12 +33,12 @@ def load_deal_extract(store: Store, path: str, delimiter: str = ",") -> Snapshot
         _, found, rest = str(error).partition(_HEADER_MISMATCH)
         if not found:
             raise
-        raise SchemaError(f"The header of {rest.split()[0]} is not that of a deal extract") from error
+        raise SchemaError(f"{rest.split()[0]} lacks the header of a deal extract") from error
     return draft
 
 
 def loaded_records(snapshot: Snapshot) -> DataFrame:
-    """Every record of the last load with an ``accepted`` flag; malformed ones keep only their id."""
+    """Every loaded record with an ``accepted`` flag; malformed ones keep only their id."""
     return stack(
         snapshot.read("deals").selectExpr("*", "true AS accepted"),
         snapshot.read("malformed_records").selectExpr("opportunity_id", "false AS accepted"),

@@ -114,6 +114,6 @@ def _steps(
         return [(start, end)]
     first, last = start or date.min, min(end or date.max, horizon(run_date))
     dated = deals.where(f"close_date BETWEEN {literal(first)} AND {literal(last)}")
-    months = sorted(row[0] for row in dated.selectExpr(period_of("close_date")).distinct().collect())
-    cuts = months[size::size]
+    months = dated.selectExpr(period_of("close_date")).distinct().collect()
+    cuts = sorted(month for (month,) in months)[size::size]
     return list(zip([start, *cuts], [*(month_end(cut, -1) for cut in cuts), end]))

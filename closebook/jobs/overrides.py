@@ -14,12 +14,11 @@ log = logging.getLogger(__name__)
 def merge_overrides(
     store: Store, facts: DataFrame, approved_amounts: DataFrame, overwrites: DataFrame
 ) -> DataFrame:
-    """Store and return ``adjusted_facts``. Decisions without a fact go to ``unmatched_decisions``."""
+    """Store and return ``adjusted_facts``, and list ``unmatched_decisions`` beside them."""
     decided = materialize(overrides.decisions(approved_amounts, overwrites))
-    written = store.write_tables(
-        adjusted_facts=overrides.apply_overrides(facts, decided),
-        unmatched_decisions=overrides.unmatched_decisions(facts, decided),
-    )
-    if n_unmatched := written.read("unmatched_decisions").count():
+    with store.commit() as draft:
+        adjusted = draft.replace("adjusted_facts", overrides.apply_overrides(facts, decided))
+        draft.replace("unmatched_decisions", overrides.unmatched_decisions(adjusted, decided))
+    if n_unmatched := draft.read("unmatched_decisions").count():
         log.warning("%d of Finance's decisions concern deals that are not booked", n_unmatched)
-    return written.read("adjusted_facts")
+    return adjusted

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from closebook.errors import StoreError
-from closebook.functions.sql import literals
 from closebook.operators import flash, flash_quality, locks
+from closebook.operators.routing import Locks, approved_facts
+from closebook.periods import month_start
 from closebook.session import concurrently
 from closebook.sources.store import Draft, Snapshot, Store
 
@@ -56,28 +57,32 @@ def store_uploads(store: Store, rows: DataFrame, run_date: date) -> Snapshot:
     only moves locks, so every earlier state stays readable. Facts and locks share one commit: a
     stop between the two leaves neither, and the next run takes the upload in afresh.
     """
+    before = store.snapshot()
+    stored = before.notes.get("upload_sizes", {})
+    offered = {str(upload): size for upload, size in rows.groupBy("upload_id").count().collect()}
+    if changed := [upload for upload, size in offered.items() if stored.get(upload, size) != size]:
+        raise StoreError(f"Upload {', '.join(changed)} has changed; corrections need a new upload")
+    notes = {"upload_sizes": stored | offered, "open_month": str(month_start(run_date))}
+    if before.notes | notes == before.notes:
+        return before
+
+    arrived = rows.where(f"upload_id NOT IN ({', '.join(stored)})") if stored else rows
+    facts = flash.flash_facts(arrived)
     with store.commit() as draft:
-        sizes = draft.notes.setdefault("upload_sizes", {})
-        new = []
-        for upload_id, n_rows in rows.groupBy("upload_id").count().toLocalIterator():
-            if str(upload_id) not in sizes:
-                new.append(upload_id)
-            if sizes.setdefault(str(upload_id), n_rows) != n_rows:
-                raise StoreError(f"Upload {upload_id} has changed; send corrections as a new upload")
-        arrived = rows.where(f"upload_id IN ({literals(new)})" if new else "false")
         concurrently(
             store.spark,
-            lambda: draft.replace_partitions("upload_facts", flash.flash_facts(arrived), "upload_id"),
+            lambda: draft.replace_partitions("upload_facts", facts, "upload_id"),
             lambda: record_coverage(draft, locks.upload_coverage(arrived), run_date),
         )
+        draft.notes |= notes
     return draft
 
 
 def approved_as_of(snapshot: Snapshot, upload_id: int) -> DataFrame:
     """The approved facts as they stood once the given upload and all before it were in."""
     known = snapshot.read("upload_coverage").where(f"upload_id <= {upload_id:d}")
-    earlier = [value for value in snapshot.partitions("upload_facts") if int(value) <= upload_id]
-    return locks.approved_facts(snapshot.read("upload_facts", earlier), locks.locked_months(known))
+    held = Locks.of(locks.locked_months(known))
+    return approved_facts(snapshot.read("upload_facts", held.upload_ids), held)
 
 
 def restatement_history(snapshot: Snapshot) -> DataFrame:

@@ -12,7 +12,7 @@ from closebook.errors import PublishRefused
 from closebook.functions.sql import literal
 from closebook.operators import checks, gate
 from closebook.operators.frames import stack
-from closebook.operators.locks import approved_facts
+from closebook.operators.routing import Locks, approved_facts
 from closebook.periods import month_end, month_start
 from closebook.session import concurrently
 from closebook.sources.store import Draft, Store
@@ -44,7 +44,7 @@ def record_check(store: Store, close_month: date, check: str, results: DataFrame
 
 
 def run_gate(
-    store: Store, books: Books, close_month: date, flash: DataFrame, locks: DataFrame
+    draft: Draft, books: Books, close_month: date, flash: DataFrame, locks: Locks
 ) -> DataFrame:
     """Run and log every check of a close, and store and return the verdict on each metric.
 
@@ -54,11 +54,10 @@ def run_gate(
     def run(check: str, results: Callable[[], DataFrame]) -> DataFrame:
         return _log(draft, close_month, check, results(), gating=True)
 
-    with store.commit() as draft:
-        planned = _close_checks(books, close_month, flash, locks)
-        entries = concurrently(store.spark, *(partial(run, *pair) for pair in planned.items()))
-        verdicts = gate.verdicts(stack(*entries)).withColumn("close_month", F.lit(close_month))
-        return draft.replace_partition(GATE, close_month, verdicts).drop("close_month")
+    planned = _close_checks(books, close_month, flash, locks)
+    entries = concurrently(books.spark, *(partial(run, *pair) for pair in planned.items()))
+    verdicts = gate.verdicts(stack(*entries)).withColumn("close_month", F.lit(close_month))
+    return draft.replace_partition(GATE, close_month, verdicts).drop("close_month")
 
 
 def refusals(verdicts: Iterable[Row], metrics: Iterable[str] = gate.METRICS) -> dict[str, str]:
@@ -66,10 +65,11 @@ def refusals(verdicts: Iterable[Row], metrics: Iterable[str] = gate.METRICS) ->
     judged = {row.metric: row for row in verdicts if row.n_checks}
     reasons = {}
     for metric in metrics:
-        if metric not in judged:
+        verdict = judged.get(metric)
+        if verdict is None:
             reasons[metric] = "not checked"
-        elif not judged[metric].publishable:
-            reasons[metric] = f"{judged[metric].n_failed} of {judged[metric].n_checks} checks failed"
+        elif not verdict.publishable:
+            reasons[metric] = f"{verdict.n_failed} of {verdict.n_checks} checks failed"
     return reasons
 
 
@@ -96,14 +96,14 @@ def withdraw(draft: Draft, close_month: date, metric: str) -> None:
 
 
 def _close_checks(
-    books: Books, close_month: date, flash: DataFrame, locks: DataFrame
+    books: Books, close_month: date, flash: DataFrame, locks: Locks
 ) -> dict[str, Callable[[], DataFrame]]:
     """The checks that a close depends on, with their inputs narrowed to the months in question."""
     crm, balances, run_date = books.crm, books.balances, books.run_date
     figures = books.table("reported_figures")
     first, last = literal(close_month), literal(month_end(close_month))
     of_month = figures.where(f"report_month BETWEEN {first} AND {last}")
-    month_lock = locks.where(f"period = {first}")
+    month_lock = locks.for_month(close_month)
     open_month = month_start(run_date), month_end(run_date)
     return {
         "acv_history": lambda: checks.acv_history(approved_facts(flash, month_lock), of_month),
@@ -116,7 +116,9 @@ def _close_checks(
     }
 
 
-def _log(draft: Draft, close_month: date, check: str, results: DataFrame, gating: bool) -> DataFrame:
+def _log(
+    draft: Draft, close_month: date, check: str, results: DataFrame, gating: bool
+) -> DataFrame:
     entries = gate.log_entries(check, METRIC_OF[check], results).selectExpr(
         f"{literal(close_month)} AS close_month", f"{gating} AS gating", "*"
     )

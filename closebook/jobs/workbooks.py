@@ -1,11 +1,14 @@
-"""Taking in workbook files. A bad file is reported and never holds up the others."""
+"""Taking in workbook files. A bad file is reported, and never changes the rows of another."""
 
 import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from closebook.catalog import DATA_SHEET, SHEET_COLUMNS
+from closebook.errors import SchemaError
+from closebook.jobs.uploads import store_uploads
 from closebook.operators import workbooks
 from closebook.sources.scratch import materialize
 from closebook.sources.store import Draft, Snapshot, Store
@@ -32,6 +35,22 @@ def stage_workbooks(store: Store, files: DataFrame, sheet: str = DATA_SHEET) ->
     return draft
 
 
+def upload_workbooks(
+    store: Store, files: DataFrame, upload_id: int, run_date: date, sheet: str = DATA_SHEET
+) -> Snapshot:
+    """Take the files in as one upload of the run date, which locks the months that they cover.
+
+    An upload replaces its months as a whole, so here one refused file refuses them all.
+    """
+    staged = stage_workbooks(Store(store.spark), files, sheet)
+    if n_refused := staged.read("workbook_checks").where("status <> 'ok'").count():
+        raise SchemaError(f"Upload {upload_id} is not stored: {n_refused} file(s) were refused")
+    rows = staged.read("workbook_rows").withColumns(
+        {"upload_id": F.lit(upload_id).cast("bigint"), "uploaded_on": F.lit(run_date)}
+    )
+    return store_uploads(store, rows, run_date)
+
+
 def ingest_workbooks(
     store: Store, files: DataFrame, sheet: str = DATA_SHEET, cutoff: date | None = None
 ) -> Snapshot:

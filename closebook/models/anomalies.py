@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from closebook.catalog import AMOUNTS
 from closebook.functions.dates import month_number
 from closebook.functions.money import row_total
-from closebook.functions.sql import add_up, named
+from closebook.functions.sql import add_up
 from closebook.operators.flash import ROW_KEY
 from closebook.sources.scratch import materialize
 
@@ -61,9 +61,9 @@ def anomaly_scores(facts: DataFrame) -> DataFrame:
         rows = rows.join(F.broadcast(surprises), trait)
 
     parts = {trait: f"{weight}D * {trait}_surprise" for trait, (_, weight) in TRAITS.items()}
-    largest = ", ".join(f"struct({part} AS part, '{trait}' AS trait)" for trait, part in parts.items())
+    ranked = ", ".join(f"struct({parts[trait]} AS part, '{trait}' AS trait)" for trait in TRAITS)
     return rows.selectExpr(
-        *shown, f"{' + '.join(parts.values())} AS score", f"greatest({largest}).trait AS reason"
+        *shown, f"{' + '.join(parts.values())} AS score", f"greatest({ranked}).trait AS reason"
     )
 
 

@@ -1,6 +1,6 @@
 """Logistic regression over cases that are split into training, test and scoring rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.sql import named
+from closebook.models.fitting import fit
 from closebook.sources.scratch import materialize
 
 HASHED_FEATURES = 4096
@@ -23,7 +24,7 @@ PROBABILITY_DIGITS = 6
 ROC_DIGITS = 4
 
 
-def fit_and_score(cases: DataFrame, outcome: str, features: Sequence[str]) -> DataFrame:
+def fit_and_score(cases: DataFrame, outcome: str, features: Collection[str]) -> DataFrame:
     """Learn from the cases whose ``split`` is 'train', and give every case a ``probability``.
 
     Text and boolean features are hashed, so unseen and null labels need no vocabulary, and nothing
@@ -34,19 +35,22 @@ def fit_and_score(cases: DataFrame, outcome: str, features: Sequence[str]) -> Da
     if cases.where("split = 'train'").isEmpty():
         return cases.selectExpr(*kept, "0.5D AS probability")
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     hashed = hasher.transform(cases)
     training = hashed.where("split = 'train'").selectExpr("features", f"double({outcome}) AS label")
     learner = LogisticRegression(
         family="binomial", regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=CONVERGED_AT
     )
     chance = F.round(vector_to_array(F.col("probability"))[1], PROBABILITY_DIGITS)
-    return learner.fit(training).transform(hashed).select(*kept, chance.alias("probability"))
+    return fit(learner, training).transform(hashed).select(*kept, chance.alias("probability"))
 
 
 def holdout_quality(scored: DataFrame, outcome: str) -> DataFrame:
     """One row on the test cases: their number, base rate, mean probability and ROC area."""
-    bins = scored.where("split = 'test'").groupBy(*named(bin=f"round(probability, {ROC_DIGITS})")).agg(
+    tested = scored.where("split = 'test'")
+    bins = tested.groupBy(*named(bin=f"round(probability, {ROC_DIGITS})")).agg(
         *named(yes=f"count_if({outcome})", no=f"count_if(NOT {outcome})", mass="sum(probability)")
     )
     # Each positive case outranks the negative ones of lower bins, and half of those in its own.

@@ -2,7 +2,8 @@
 
 Deals cluster at the ends of quarters and most of all at the end of the year, so there are four
 seasons: the three months of a quarter, with December apart. A few years of history cannot support
-a factor for each of the twelve months.
+a factor for each of the twelve months. The fit is made on square roots, so that one outsized deal
+bends neither trend nor season, and the range reaches further up than down, as bookings do.
 """
 
 from datetime import date
@@ -37,11 +38,13 @@ def bookings_forecast(by_geo: DataFrame, run_date: date) -> DataFrame:
     months = calendar_months(
         by_geo.sparkSession, month_start(new_year, -HISTORY_MONTHS), month_start(new_year, 11)
     )
-    reported = by_geo.groupBy("geo", "period").agg(*named(acv="max(total_acv_usd)", seen="count(*)"))
+    reported = by_geo.groupBy("geo", "period").agg(
+        *named(acv="max(total_acv_usd)", seen="count(*)")
+    )
     series = fill_months(reported, ["geo"], ["acv", "seen"], months).selectExpr(
         "*",
         f"{month_number('period')} - {month_number(literal(new_year))} AS t",
-        f"IF(seen > 0 AND period < {literal(new_year)}, double(acv), NULL) AS y",
+        f"IF(seen > 0 AND period < {literal(new_year)}, sign(acv) * sqrt(abs(acv)), NULL) AS y",
     )
 
     rough = series.selectExpr("*", f"count(y) {_BY_GEO} AS n", f"{_line_through('y')} AS rough")
@@ -56,14 +59,14 @@ def bookings_forecast(by_geo: DataFrame, run_date: date) -> DataFrame:
     ranged = fitted.selectExpr(
         "*",
         f"{T_80} * sqrt({variance} * (1 + {leverage})) AS margin",
-        f"sum(y) {_BY_GEO} / {HISTORY_MONTHS} AS flat_usd",
+        f"double(sum(IF(t < 0, acv, 0)) {_BY_GEO}) / {HISTORY_MONTHS} AS flat_usd",
     )
     return ranged.where("t >= 0").selectExpr(
         "geo",
         "period",
-        "trend * factor AS forecast_usd",
-        "(trend - margin) * factor AS lower_usd",
-        "(trend + margin) * factor AS upper_usd",
+        f"{_in_dollars('trend')} AS forecast_usd",
+        f"{_in_dollars('trend - margin')} AS lower_usd",
+        f"{_in_dollars('trend + margin')} AS upper_usd",
         f"IF(period < {literal(month_start(run_date))}, acv, NULL) AS actual_usd",
         "flat_usd",
     )
@@ -82,5 +85,9 @@ def forecast_error(forecast: DataFrame) -> DataFrame:
     )
 
 
+def _in_dollars(level: str) -> str:
+    return f"sign({level}) * pow(({level}) * factor, 2)"
+
+
 def _line_through(values: str) -> str:
     return f"regr_intercept({values}, t) {_BY_GEO} + t * regr_slope({values}, t) {_BY_GEO}"

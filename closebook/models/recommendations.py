@@ -39,7 +39,9 @@ def recommend(facts: DataFrame, learn_before: date) -> tuple[DataFrame, DataFram
     )
     hit_rates = customers.where("later & ~owned <> 0").agg(
         *named(
-            n_customers="count(*)", hit_rate=_hit_rate(learned), most_owned_hit_rate=_hit_rate(popular)
+            n_customers="count(*)",
+            hit_rate=_hit_rate(learned),
+            most_owned_hit_rate=_hit_rate(popular),
         )
     )
     return recommendations, hit_rates

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from closebook.catalog import PRODUCTS
 from closebook.functions.sql import named
+from closebook.models.fitting import fit
 from closebook.operators.customers import purchases
 from closebook.sources.scratch import materialize
 
@@ -30,9 +31,15 @@ def mix_segments(facts: DataFrame, segments: int = 4) -> DataFrame:
         return mixes.selectExpr("*", "0 AS segment_no")
     points = mixes.withColumn("features", array_to_vector(mixes["mix"]))
     learner = KMeans(
-        predictionCol="segment_no", k=segments, maxIter=MAX_ITERATIONS, tol=CONVERGED_AT, seed=0
+        predictionCol="segment_no",
+        k=segments,
+        maxIter=MAX_ITERATIONS,
+        tol=CONVERGED_AT,
+        seed=0,
+        # The block solver fails when there are fewer distinct mixes than segments.
+        solver="row",
     )
-    return learner.fit(points).transform(points).drop("features")
+    return fit(learner, points).transform(points).drop("features")
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:

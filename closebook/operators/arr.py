@@ -109,7 +109,8 @@ def arr_walk(monthly: DataFrame, months: DataFrame) -> DataFrame:
 def arr_momentum(balances: DataFrame, months: DataFrame) -> DataFrame:
     """ARR by month, geo and product, with its change over one month and over one year."""
     by_pair = month_end_balances(balances, months).groupBy("geo", "product", "period")
-    dense = fill_months(by_pair.agg(*named(arr=cents_sum("arr"))), ["geo", "product"], ["arr"], months)
+    totals = by_pair.agg(*named(arr=cents_sum("arr")))
+    dense = fill_months(totals, ["geo", "product"], ["arr"], months)
 
     def earlier(lag: int) -> str:
         return f"""max(arr) OVER (PARTITION BY geo, product ORDER BY month_no

@@ -17,9 +17,9 @@ from closebook.functions.sql import literal, literals, named
 from closebook.operators import arr, retention, workforce
 from closebook.operators.frames import stack
 from closebook.operators.live import Crm, booked_deals, booked_totals
-from closebook.operators.reports import with_period, won
+from closebook.operators.reports import won
+from closebook.operators.routing import Locks, approved_facts, in_locked_months
 from closebook.operators.skew import lookup_join
-from closebook.periods import month_end
 from closebook.sources.scratch import materialize
 
 TOLERANCE = Decimal("0.001")
@@ -49,12 +49,13 @@ def reconcile(
 def reported(figures: DataFrame, *metrics: str) -> DataFrame:
     """The reported lines of the metrics that have a value, as ``expected`` by ``period``."""
     lines = figures.where(f"metric IN ({literals(metrics)}) AND reported_value IS NOT NULL")
-    return lines.selectExpr(
-        "metric", f"{period_of('report_month')} AS period", "geo", "ucid", "reported_value AS expected"
-    )
+    period = f"{period_of('report_month')} AS period"
+    return lines.selectExpr("metric", period, "geo", "ucid", "reported_value AS expected")
 
 
-def acv_history(approved: DataFrame, figures: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
+def acv_history(
+    approved: DataFrame, figures: DataFrame, tolerance: Decimal = TOLERANCE
+) -> DataFrame:
     """Approved won bookings against Finance's metrics report, by month and geo."""
     return reconcile(
         _won_as(approved, "actual"), reported(figures, "acv"), ["period", "geo"], tolerance
@@ -62,21 +63,11 @@ def acv_history(approved: DataFrame, figures: DataFrame, tolerance: Decimal = TO
 
 
 def live_vs_flash(
-    flash: DataFrame, crm: Crm, locks: DataFrame, run_date: date, tolerance: Decimal = TOLERANCE
+    flash: DataFrame, crm: Crm, locks: Locks, run_date: date, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:
-    """The live calculation against the approved upload for the last locked month, by geo.
-
-    That month is looked up first, so that both scans can skip everything else.
-    """
-    latest = locks.where("upload_id IS NOT NULL").orderBy(F.desc("period")).first()
-    dated = with_period(flash)
-    if latest is None:
-        live = approved = dated.where("false")
-    else:
-        live = booked_totals(crm, run_date, latest.period, month_end(latest.period))
-        approved = dated.where(
-            f"upload_id = {latest.upload_id} AND period = {literal(latest.period)}"
-        )
+    """The live calculation against the approved upload for the last locked month, by geo."""
+    live = booked_totals(in_locked_months(crm, locks.latest()), run_date)
+    approved = approved_facts(flash, locks.latest())
     return reconcile(
         _won_as(live, "actual"), _won_as(approved, "expected"), ["period", "geo"], tolerance
     )

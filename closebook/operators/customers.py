@@ -49,7 +49,8 @@ def baskets(facts: DataFrame, **conditions: str) -> DataFrame:
     A basket is a bit mask in catalog order of the products bought for a positive amount.
     """
     bought = " + ".join(
-        f"IF({product}_sl + {product}_cpi > 0, {1 << bit}L, 0)" for bit, product in enumerate(PRODUCTS)
+        f"IF({product}_sl + {product}_cpi > 0, {1 << bit}L, 0)"
+        for bit, product in enumerate(PRODUCTS)
     )
     rows = purchases(facts).selectExpr("*", f"{bought} AS bought")
     return rows.groupBy("ucid").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from closebook.functions.money import CENTS_TOTAL, usd_sum
 from closebook.functions.sql import named
 from closebook.operators.live import Crm, booked_totals, with_total
-from closebook.operators.series import period_list
+from closebook.operators.routing import Locks
 from closebook.operators.skew import lookup_join
 from closebook.periods import month_end, month_start
 
@@ -25,22 +25,18 @@ def open_month_bookings(crm: Crm, run_date: date) -> DataFrame:
     )
 
 
-def locked_period_edits(changes: DataFrame, extract: DataFrame, locks: DataFrame) -> DataFrame:
+def locked_period_edits(changes: DataFrame, extract: DataFrame, locks: Locks) -> DataFrame:
     """Each distinct edit whose deal closes in a locked month, as extracted or as edited.
 
     An edit is compared with the extracted row, and ignored if it is older than that.
     """
-    edited = with_total(changes).selectExpr(
-        "change_id", "opportunity_id", "modified_at", "period", "stage", "is_deleted", "native_total"
-    )
+    edited = with_total(changes)
     extracted = with_total(extract).selectExpr(
         "opportunity_id", "struct(modified_at, period, stage, native_total) AS old"
     )
     compared = lookup_join(edited, extracted, ["opportunity_id"], "left", spread_by="change_id")
-    relevant = compared.withColumn("locked", period_list(locks.where("upload_id IS NOT NULL"))).where(
-        """(modified_at < old.modified_at) IS NOT TRUE
-           AND (array_contains(locked, period) OR array_contains(locked, old.period))"""
-    )
+    current = compared.where("(modified_at < old.modified_at) IS NOT TRUE")
+    relevant = current.where(f"{locks.covers('period')} OR {locks.covers('old.period')}")
     return relevant.selectExpr(
         "change_id",
         "opportunity_id",

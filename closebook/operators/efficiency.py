@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from closebook.functions.money import cents_sum, usd_sum
+from closebook.functions.money import CENTS_TOTAL, cents_sum, usd_sum
 from closebook.functions.sql import named, ratio
 from closebook.operators.expenses import in_sales_and_marketing
 from closebook.operators.frames import stack
 
 
 def sales_efficiency(
-    bookings: DataFrame, expense: DataFrame, headcount: DataFrame, tree: DataFrame, months: DataFrame
+    bookings: DataFrame,
+    expense: DataFrame,
+    headcount: DataFrame,
+    tree: DataFrame,
+    months: DataFrame,
 ) -> DataFrame:
     """Won bookings per sales and marketing dollar and head, for each of the months.
 
@@ -63,7 +67,7 @@ def headlines(
 ) -> DataFrame:
     """The main figures of all tabs, one row for each month of ``efficiency``."""
     figures = stack(
-        locks.selectExpr("period", "data_source"),
+        locks.selectExpr("period", "upload_id"),
         momentum.selectExpr("period", "arr"),
         monthly_arr.where("arr > 0").selectExpr("period", "true AS pays"),
         retention.selectExpr("period", "grr", "nrr"),
@@ -71,8 +75,8 @@ def headlines(
     )
     monthly = figures.groupBy("period").agg(
         *named(
-            source="max(data_source)",
-            arr="CAST(sum(arr) AS DECIMAL(28,2))",
+            upload_id="max(upload_id)",
+            arr=f"CAST(sum(arr) AS {CENTS_TOTAL})",
             n_customers="count(pays)",
             grr="max(grr)",
             nrr="max(nrr)",
@@ -81,7 +85,7 @@ def headlines(
     )
     return efficiency.join(monthly, "period", "left").selectExpr(
         "period",
-        "coalesce(source, 'live') AS acv_source",
+        "IF(upload_id IS NULL, 'live', 'flash') AS acv_source",
         "won_acv_usd",
         "arr",
         "coalesce(n_customers, 0) AS n_customers",

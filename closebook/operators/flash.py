@@ -12,18 +12,35 @@ from closebook.catalog import (
     RETIRED_TIERS,
     SHEET_COLUMNS,
     SHEET_DATES,
+    SHEET_HEADERS,
     SHEET_TEXTS,
     WON_STAGES,
 )
+from closebook.errors import SchemaError
 from closebook.functions.cells import cell_amount, cell_date, cell_text
 from closebook.functions.sql import literal, literals, projection
-from closebook.functions.text import strip
+from closebook.functions.text import WHITE_SPACE, strip
 from closebook.sources.schemas import require_columns
 
 # Where a staged row comes from.
 ROW_KEY = ("upload_id", "source_file", "row_no")
 
 
+def bind_headers(export: DataFrame) -> DataFrame:
+    """Stage a CSV or table export of the sheet, whose columns are named by the sheet's headers.
+
+    Headers are stripped and compared exactly. Of repeated ones the rightmost wins, others are left
+    out, and one error names all that are missing.
+    """
+    position = {header.strip(WHITE_SPACE): index for index, header in enumerate(export.columns)}
+    if missing := [header for header in SHEET_HEADERS.values() if header not in position]:
+        raise SchemaError(f"Headers missing from the export: {', '.join(missing)}")
+    numbered = export.toDF(*(f"c{index}" for index in range(len(export.columns))))
+    return numbered.selectExpr(
+        [f"string(c{position[header]}) AS {name}" for name, header in SHEET_HEADERS.items()]
+    )
+
+
 def cleanse_cells(rows: DataFrame, keep: Sequence[str] = ROW_KEY) -> DataFrame:
     """Type every sheet column of every row: stripped text, dates or null, amounts or 0."""
     require_columns(rows, [*keep, *SHEET_COLUMNS], "the staged rows")

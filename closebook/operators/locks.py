@@ -1,8 +1,8 @@
-"""Which source owns each month, and the facts that follow from that.
+"""Which source owns each month.
 
 An upload covers every month from its first fact to its last, even those in which it has no rows,
 and a month is locked to the newest upload that covers it. All other months are read live from the
-CRM. A lock table has one row per calendar month at most, so it is always safe to broadcast.
+CRM.
 """
 
 from datetime import date
@@ -10,14 +10,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.catalog import FACT_COLUMNS, FX_COLUMNS
 from closebook.functions.cells import cell_date
 from closebook.functions.dates import month_range, period_of
 from closebook.functions.money import USD_TOTAL, usd_sum
 from closebook.functions.sql import literal, named
 from closebook.operators.flash import is_kept
 from closebook.operators.frames import stack
-from closebook.operators.live import Crm, live_facts
 from closebook.operators.reports import with_period
 from closebook.periods import month_start
 
@@ -45,32 +43,30 @@ def merge_coverage(known: DataFrame, new: DataFrame) -> DataFrame:
     return coverage_of(ends)
 
 
-def locked_months(coverage: DataFrame) -> DataFrame:
-    """Each covered ``period`` with the ``upload_id`` that it is locked to."""
-    return covered_months(coverage).groupBy("period").agg(*named(upload_id="max(upload_id)"))
-
-
 def covered_months(coverage: DataFrame) -> DataFrame:
     """One row per upload and ``period`` that it covers."""
     months = month_range("first_period", "last_period")
     return coverage.selectExpr("upload_id", f"explode({months}) AS period")
 
 
+def locked_months(coverage: DataFrame) -> DataFrame:
+    """Each covered ``period`` with the ``upload_id`` that it is locked to."""
+    return covered_months(coverage).groupBy("period").agg(*named(upload_id="max(upload_id)"))
+
+
 def lock_table(coverage: DataFrame, run_date: date) -> DataFrame:
     """The source of every month from the first covered one to the open month, without gaps."""
     open_month = literal(month_start(run_date))
-    span = locked_months(coverage).agg(
+    span = coverage.agg(
         *named(
-            first=f"least(min(period), {open_month})",
-            last=f"greatest(max(period), {open_month})",
-            holders="map_from_entries(collect_list(struct(period, upload_id)))",
+            first=f"least(min(first_period), {open_month})",
+            last=f"greatest(max(last_period), {open_month})",
         )
     )
-    months = span.selectExpr("holders", f"explode({month_range('first', 'last')}) AS period")
-    return months.selectExpr(
-        "period",
-        "IF(holders[period] IS NULL, 'live', 'flash') AS data_source",
-        "holders[period] AS upload_id",
+    listed = span.selectExpr(f"explode({month_range('first', 'last')}) AS period")
+    months = stack(listed, covered_months(coverage)).groupBy("period")
+    return months.agg(
+        *named(data_source="IF(count(upload_id) > 0, 'flash', 'live')", upload_id="max(upload_id)")
     )
 
 
@@ -90,7 +86,8 @@ def lock_history(coverage: DataFrame) -> DataFrame:
 
 def restated_totals(facts: DataFrame, history: DataFrame) -> DataFrame:
     """What the books said of each month after each upload: rows held and won bookings."""
-    totals = with_period(facts).groupBy("period", "upload_id").agg(
+    by_month = with_period(facts).groupBy("period", "upload_id")
+    totals = by_month.agg(
         *named(n_rows="count(*)", won=usd_sum("total_acv_usd", where="is_closed_won"))
     )
     return history.join(totals, ["period", "upload_id"], "left").selectExpr(
@@ -100,29 +97,3 @@ def restated_totals(facts: DataFrame, history: DataFrame) -> DataFrame:
         "coalesce(n_rows, 0) AS n_rows",
         f"CAST(coalesce(won, 0) AS {USD_TOTAL}) AS won_acv_usd",
     )
-
-
-def approved_facts(facts: DataFrame, locks: DataFrame) -> DataFrame:
-    """The flash facts whose month is locked to their own upload, with that ``period``."""
-    return with_period(facts).join(F.broadcast(locks), ["period", "upload_id"], "left_semi")
-
-
-def in_locked_months(crm: Crm, locks: DataFrame) -> Crm:
-    """The CRM with only the deals that close in a locked month."""
-    return _route(crm, locks, "left_semi")
-
-
-def unified_facts(flash: DataFrame, crm: Crm, locks: DataFrame, run_date: date) -> DataFrame:
-    """One fact table in which every month comes from exactly one source.
-
-    Deals of locked months are dropped before the CRM's joins, so history is never joined in vain.
-    """
-    live = live_facts(_route(crm, locks, "left_anti"), run_date)
-    both = stack(approved_facts(flash, locks), live)
-    return both.selectExpr("period", "upload_id", *FACT_COLUMNS, *FX_COLUMNS)
-
-
-def _route(crm: Crm, locks: DataFrame, how: str) -> Crm:
-    locked = locks.where("upload_id IS NOT NULL").selectExpr("period AS locked_period")
-    is_locked = F.expr(f"{period_of('close_date')} = locked_period")
-    return crm.with_deals(crm.deals.join(F.broadcast(locked), is_locked, how))

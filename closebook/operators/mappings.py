@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from closebook.catalog import PRODUCTS
 from closebook.functions.money import usd_sum
-from closebook.functions.sql import literal, named
+from closebook.functions.sql import literal, literals, named
+from closebook.operators.frames import stack
 from closebook.operators.reports import PRODUCT_MEASURES, won
 
 
@@ -19,6 +21,42 @@ def single_parents(maps: DataFrame, map_name: str) -> DataFrame:
     return parents.withColumnRenamed("child", map_name)
 
 
+def map_faults(
+    maps: DataFrame, deals: DataFrame, employees: DataFrame, lines: DataFrame
+) -> DataFrame:
+    """The names that a map lacks, gives several parents, or lists although nothing uses them.
+
+    ``n_uses`` counts the deals, employees, ledger lines, catalog products and sub-departments that
+    carry the name. Only a department may be listed without a parent.
+    """
+    entries = maps.where("child_name IS NOT NULL")
+    above = links(maps, "department").distinct().selectExpr("parent AS department")
+    uses = stack(
+        maps.sparkSession.sql(
+            f"SELECT 'product' AS map_name, explode(array({literals(PRODUCTS)})) AS child_name"
+        ),
+        deals.selectExpr("'booking_team' AS map_name", "booking_team AS child_name"),
+        *(
+            table.selectExpr("'department' AS map_name", "department AS child_name")
+            for table in (employees, lines, above)
+        ),
+    )
+    rows = stack(uses.dropna().selectExpr("*", "true AS is_use"), entries)
+    names = rows.groupBy("map_name", "child_name").agg(
+        *named(
+            n_uses="count(is_use)",
+            n_entries="count(*) - count(is_use)",
+            n_parents="count(DISTINCT parent_name)",
+        )
+    )
+    fault = """CASE
+        WHEN n_parents > 1 THEN 'several_parents'
+        WHEN n_uses = 0 THEN 'unused'
+        WHEN n_entries = 0 OR (n_parents = 0 AND map_name <> 'department') THEN 'unmapped'
+    END"""
+    return names.selectExpr("*", f"{fault} AS fault").where("fault IS NOT NULL")
+
+
 def acv_by_product_family(by_product: DataFrame, maps: DataFrame) -> DataFrame:
     """``acv_by_product`` summed by quarter and product family."""
     mapped = by_product.join(single_parents(maps, "product"), "product", "left")
@@ -40,7 +78,8 @@ def acv_by_booking_team(facts: DataFrame, deals: DataFrame, maps: DataFrame) ->
     owners = deals.where("sfdc_opp_id <> ''").groupBy("sfdc_opp_id").agg(
         *named(booking_team="min_by(booking_team, opportunity_id)", in_crm="true")
     )
-    by_team = booked.join(owners, "sfdc_opp_id", "left").groupBy("period", "booking_team", "in_crm").agg(
+    traced = booked.join(owners, "sfdc_opp_id", "left")
+    by_team = traced.groupBy("period", "booking_team", "in_crm").agg(
         *named(n_rows="sum(n_rows)", acv=usd_sum("acv"))
     )
     mapped = by_team.join(single_parents(maps, "booking_team"), "booking_team", "left")

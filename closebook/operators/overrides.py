@@ -26,16 +26,11 @@ def decisions(approved_amounts: DataFrame, overwrites: DataFrame) -> DataFrame:
     require_columns(approved_amounts, [*log_key, "approved_acv_usd"], "the approved amounts")
     require_columns(overwrites, log_key, "the overwrites")
     kinds = {"excluded": "BOOLEAN"} | dict.fromkeys(OVERWRITABLE, "STRING")
-    absent = {
-        name: f"CAST(NULL AS {kind})" for name, kind in kinds.items() if name not in overwrites.columns
-    }
+    absent = {name: f"CAST(NULL AS {kinds[name]})" for name in kinds.keys() - overwrites.columns}
+    amount, labels = f"CAST(approved_acv_usd AS {USD}) AS usd", ", ".join(projection(kinds, absent))
     logs = stack(
-        approved_amounts.selectExpr(
-            "opportunity_id", f"struct(decided_at, CAST(approved_acv_usd AS {USD}) AS usd) AS amount"
-        ),
-        overwrites.selectExpr(
-            "opportunity_id", f"struct(decided_at, {', '.join(projection(kinds, absent))}) AS labels"
-        ),
+        approved_amounts.selectExpr("opportunity_id", f"struct(decided_at, {amount}) AS amount"),
+        overwrites.selectExpr("opportunity_id", f"struct(decided_at, {labels}) AS labels"),
     )
     return logs.groupBy("opportunity_id").agg(
         *named(approved_usd="max(amount).usd", overwrite="max(labels)")
@@ -46,9 +41,10 @@ def apply_overrides(facts: DataFrame, decided: DataFrame) -> DataFrame:
     """Live facts as Finance expects to approve them, with a trail of what was changed.
 
     An approved amount becomes the deal's total and is shared among its amounts in proportion, to
-    the cent, so the row still adds up. An excluded deal stays visible with amounts of 0. A deal
-    that duplicate rates repeat is kept once if its amount is set. ``crm_acv_usd`` is the row's
-    total before, and ``overridden`` lists the fields that changed.
+    the cent, so the row still adds up; amounts that add up to 0 give no proportions and stay. An
+    excluded deal stays visible with amounts of 0. A deal that duplicate rates repeat is kept once
+    if its amount is set. ``crm_acv_usd`` is the row's total before, and ``overridden`` lists the
+    fields that changed.
     """
     joined = facts.join(decided, "opportunity_id", "left").selectExpr(
         "*",
@@ -62,10 +58,12 @@ def apply_overrides(facts: DataFrame, decided: DataFrame) -> DataFrame:
         array(CAST(0 AS {USD})),
         (sums, amount) -> array_append(sums, CAST(element_at(sums, -1) + amount AS {USD}))
     )"""
-    marks = f"transform({running}, reached -> IF(reached = base, target, round(reached * target / base, 2)))"
-    shared = joined.where("target IS NULL OR copy_no = 1").selectExpr(
-        "*", f"IF(target IS NOT NULL AND base <> 0, {marks}, NULL) AS marks"
-    )
+    mark = "IF(reached = base, target, round(reached * target / base, 2))"
+    marks = f"""CASE
+        WHEN target = 0 THEN array_repeat(0, {len(AMOUNTS) + 1})
+        WHEN target <> 0 AND base <> 0 THEN transform({running}, reached -> {mark})
+    END"""
+    shared = joined.where("target IS NULL OR copy_no = 1").selectExpr("*", f"{marks} AS marks")
 
     labels = {name: f"coalesce(overwrite.{name}, {name})" for name in OVERWRITABLE}
     headline = {**labels, "total_acv_usd": "coalesce(target, total_acv_usd)"}
@@ -76,7 +74,7 @@ def apply_overrides(facts: DataFrame, decided: DataFrame) -> DataFrame:
     schedule = {
         name: f"IF(overwrite.excluded, 0, {name})" for name in ("nacv_usd", "nacv_uplift_usd")
     }
-    changed = ", ".join(f"IF({value} <=> {name}, NULL, '{name}')" for name, value in headline.items())
+    changed = ", ".join(f"IF({headline[name]} <=> {name}, NULL, '{name}')" for name in headline)
     return shared.selectExpr(
         *projection(facts.columns, headline | amounts | schedule),
         "total_acv_usd AS crm_acv_usd",

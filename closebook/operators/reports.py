@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from closebook.catalog import PRODUCTS, SERVICES
 from closebook.functions.dates import month_range, period_of
@@ -26,23 +25,27 @@ def won(facts: DataFrame, include_pending: bool = False) -> DataFrame:
     return facts if include_pending else facts.where("is_closed_won")
 
 
+def bookings_by(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bookings, NACV and the number of rows with a deal key, by any keys."""
+    return facts.groupBy(*keys).agg(
+        *named(
+            total_acv_usd=usd_sum("total_acv_usd"),
+            nacv_usd=usd_sum("nacv_usd"),
+            deal_count="count(uoid)",
+        )
+    )
+
+
 def acv_by_geo(
     facts: DataFrame, include_pending: bool = False, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Bookings, NACV and rows with a deal key by month and geo; facts without a geo are left out.
+    """``bookings_by`` month and geo, in that order; facts without a geo are left out.
 
     ``within`` names further leading keys, such as the workbook, here and in the next reports.
     """
     keys = [*within, "period", "geo"]
     located = won(facts, include_pending).where("geo IS NOT NULL")
-    totals = located.groupBy(*keys).agg(
-        *named(
-            total_acv_usd=usd_sum("total_acv_usd"),
-            nacv_usd=usd_sum("nacv_usd"),
-            deal_count="count(uoid)",
-        )
-    )
-    return totals.orderBy(*keys)
+    return bookings_by(located, keys).orderBy(*keys)
 
 
 def acv_by_new_existing(

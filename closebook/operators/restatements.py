@@ -10,8 +10,9 @@ from closebook.functions.money import USD_TOTAL, usd_sum
 from closebook.functions.sql import named
 from closebook.operators.frames import stack
 from closebook.operators.live import Crm, booked_totals
-from closebook.operators.locks import approved_facts, covered_months, in_locked_months
+from closebook.operators.locks import covered_months
 from closebook.operators.reports import with_period, won
+from closebook.operators.routing import Locks, approved_facts, in_locked_months
 from closebook.operators.skew import lookup_join
 from closebook.sources.scratch import materialize
 
@@ -21,7 +22,7 @@ AMOUNT_TOLERANCE = Decimal("0.01")
 _DEAL_ID = "IF(sfdc_opp_id <> '', sfdc_opp_id, NULL) AS sfdc_opp_id"
 
 
-def live_flash_gaps(flash: DataFrame, crm: Crm, locks: DataFrame, run_date: date) -> DataFrame:
+def live_flash_gaps(flash: DataFrame, crm: Crm, locks: Locks, run_date: date) -> DataFrame:
     """Per locked month and deal, the won amount on either side and the kind of ``gap``."""
     sides = {
         "flash": approved_facts(flash, locks),

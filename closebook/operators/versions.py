@@ -4,6 +4,8 @@ Versions are ordered by ``modified_at``. On a tie an edit beats the extracted ro
 ``change_id`` is null, and then the greater ``change_id`` wins.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 
 from closebook.functions.dates import utc_date
@@ -24,6 +26,11 @@ def as_versions(extract: DataFrame) -> DataFrame:
     return extract.selectExpr("*", "CAST(NULL AS BIGINT) AS change_id")
 
 
+def published_by(changes: DataFrame, day: date) -> DataFrame:
+    """The edits that had reached the feed by the end of a UTC day."""
+    return changes.where(f"published_at < TIMESTAMP '{day + timedelta(days=1)} 00:00:00Z'")
+
+
 def newest_versions(versions: DataFrame) -> DataFrame:
     """Each deal's newest version. Every partition picks its own first, so busy deals shrink."""
     newest = versions.groupBy(DEAL).agg(*named(version=f"max_by(struct(*), {_STAMP})"))
@@ -93,7 +100,8 @@ def _in_sequence(versions: DataFrame) -> DataFrame:
         *named(change_id="max(change_id)", state=f"max_by(state, {_STAMP})")
     )
     is_busy = hot_key_test(versions, [DEAL]) or "false"
-    sliced = distinct.selectExpr("*", f"IF({is_busy}, unix_seconds(modified_at) DIV 60, 0) AS slice")
+    minute = "unix_seconds(modified_at) DIV 60"
+    sliced = distinct.selectExpr("*", f"IF({is_busy}, {minute}, 0) AS slice")
 
     within = f"OVER (PARTITION BY {DEAL}, slice ORDER BY modified_at)"
     local = sliced.selectExpr(

@@ -33,7 +33,8 @@ def schema_check(decoded: DataFrame) -> DataFrame:
 
 def field_map(decoded: DataFrame) -> DataFrame:
     """One row per header cell, with the field that it feeds. Of repeats, the rightmost is bound."""
-    fields = f"map_from_arrays(array({literals(SHEET_HEADERS.values())}), array({literals(SHEET_COLUMNS)}))"
+    pairs = (literals([header, field]) for field, header in SHEET_HEADERS.items())
+    fields = f"map({', '.join(pairs)})"
     cells = decoded.selectExpr("workbook_id", "headers", "inline(headers)")
     binding = """CASE
         WHEN field IS NULL THEN 'extra'

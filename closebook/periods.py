@@ -1,6 +1,7 @@
 """The reporting calendar. A period is a calendar month, named by its first day."""
 
-from datetime import date, timedelta
+from calendar import monthrange
+from datetime import date
 
 # The run date that named queries assume when none is given, which keeps their results
 # reproducible. The command line uses today's date instead.
@@ -21,7 +22,8 @@ def month_start(day: date, shift: int = 0) -> date:
 
 def month_end(day: date, shift: int = 0) -> date:
     """The last day of the month that lies ``shift`` months after that of ``day``."""
-    return month_start(day, shift + 1) - timedelta(days=1)
+    first = month_start(day, shift)
+    return first.replace(day=monthrange(first.year, first.month)[1])
 
 
 def year_start(day: date) -> date:

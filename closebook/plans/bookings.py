@@ -136,4 +136,5 @@ def approx_buying_customers(
 ) -> DataFrame:
     """Store a customer sketch per month and geo, and estimate monthly and yearly buyers from it."""
     sketches = sampling.customer_sketches(Books(spark, data_dir, run_date).unified_facts)
-    return sampling.buying_customers(Store(spark, output).write_table("customer_sketches", sketches))
+    stored = Store(spark, output).write_table("customer_sketches", sketches)
+    return sampling.buying_customers(stored)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.books import Books
 from closebook.jobs import close, dashboard, validation
-from closebook.operators import checks
+from closebook.operators import checks, mappings
 from closebook.periods import RUN_DATE, last_closed_month, month_start
-from closebook.sources.scratch import materialize
 from closebook.sources.store import Store
 
 
@@ -74,6 +73,12 @@ def check_fx_coverage(
     return _logged(books, output, "fx_coverage", checks.fx_coverage(books.crm, run_date))
 
 
+def dimension_map_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the products, teams and departments that the maps lack, double or list in vain."""
+    tables = ("dimension_maps", "crm_opportunities", "hr_employees", "expense_lines")
+    return mappings.map_faults(*map(Books(spark, data_dir).table, tables))
+
+
 def publish_gate(
     spark: SparkSession,
     data_dir: str,
@@ -85,7 +90,8 @@ def publish_gate(
     """Run and log a close's checks and judge each metric. If strict, a withheld metric raises."""
     store, books = Store(spark, output), Books(spark, data_dir, run_date)
     month = month_start(close_month or last_closed_month(run_date))
-    verdicts = validation.run_gate(store, books, month, books.flash_facts, materialize(books.locks))
+    with store.commit() as draft:
+        verdicts = validation.run_gate(draft, books, month, books.flash_facts, books.locks)
     if strict:
         validation.require_publishable(store, month)
     return verdicts

@@ -26,6 +26,16 @@ def live_facts(
     return live.as_listing(facts.drop("period"))
 
 
+def live_facts_as_of(
+    spark: SparkSession, data_dir: str, day: date | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Reproduce the open month's facts from the edits published by a day, by default its last."""
+    books, (start, end) = Books(spark, data_dir), _period(None, None, run_date)
+    published = versions.published_by(books.table("crm_opportunity_changes"), day or end)
+    crm = books.crm.with_deals(versions.current_deals(books.crm.deals, published))
+    return live.live_facts(crm, run_date, start, end).drop("period")
+
+
 def live_control_totals(
     spark: SparkSession,
     data_dir: str,
@@ -132,7 +142,7 @@ def live_exclusion_funnel(
 def nacv_product_mismatch(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """List the booked deals whose scheduled NACV is missing, zero or not the sum of their amounts."""
+    """List the booked deals whose NACV is missing, zero or not the sum of their amounts."""
     return crm_quality.nacv_mismatches(Books(spark, data_dir).crm, run_date)
 
 

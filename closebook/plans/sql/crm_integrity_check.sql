@@ -20,6 +20,11 @@ WITH faults(check_name, failed) AS (
            NOT EXISTS (FROM crm_opportunities d WHERE d.opportunity_id = n.opportunity_id)
     FROM crm_nacv n
 )
-SELECT check_name, count(*) AS n_checked, count(*) FILTER (failed) AS n_failed
-FROM faults
+SELECT check_name, count(failed) AS n_checked, count(*) FILTER (failed) AS n_failed
+FROM unnest([
+    'deal_without_account', 'deal_without_close_date', 'deal_without_delete_flag',
+    'deal_shares_uoid', 'deal_without_nacv', 'account_without_geo', 'account_shares_ucid',
+    'nacv_without_deal'
+]) checks(check_name)
+LEFT JOIN faults USING (check_name)
 GROUP BY check_name

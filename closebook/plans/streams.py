@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.books import Books
 from closebook.catalog import DATA_SHEET
 from closebook.periods import RUN_DATE
-from closebook.sources.scratch import materialize
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Warehouse
 from closebook.sources.workbooks import watch_folder
@@ -26,7 +25,11 @@ def stream_workbook_inbox(
     store = Store(spark, output)
     uploads.start_workbook_inbox(watch_folder(spark, folder), store, sheet).awaitTermination()
     return store.read("workbook_receipts").selectExpr(
-        "workbook_id", "status", "rows_out AS n_facts", "won_acv_usd", "array_max(periods) AS last_eom"
+        "workbook_id",
+        "status",
+        "rows_out AS n_facts",
+        "won_acv_usd",
+        "array_max(periods) AS last_eom",
     )
 
 
@@ -65,8 +68,7 @@ def stream_locked_period_alerts(
     """Raise one alert for each CRM edit that touches a month which is locked to an upload."""
     store, books = Store(spark, output), Books(spark, data_dir)
     feed, extract = books.warehouse.stream(_EDIT_FEED), books.table("crm_opportunities")
-    locks = materialize(books.locks)
-    deals.start_locked_period_alerts(feed, extract, locks, store).awaitTermination()
+    deals.start_locked_period_alerts(feed, extract, books.locks, store).awaitTermination()
     return store.read("locked_period_alerts")
 
 

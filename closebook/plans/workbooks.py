@@ -5,8 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.catalog import DATA_SHEET
-from closebook.jobs.workbooks import ingest_workbooks, stage_workbooks, write_report_pack
+from closebook.jobs.workbooks import (
+    ingest_workbooks,
+    stage_workbooks,
+    upload_workbooks,
+    write_report_pack,
+)
 from closebook.operators import workbooks
+from closebook.periods import RUN_DATE
+from closebook.sources.scratch import materialize
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Warehouse
 from closebook.sources.workbooks import decode, read_folder
@@ -23,6 +30,14 @@ def workbook_field_map(spark: SparkSession, data_dir: str, sheet: str = DATA_SHE
     return workbooks.field_map(_layouts(spark, data_dir, sheet))
 
 
+def workbook_ingest_audit(
+    spark: SparkSession, data_dir: str, sheet: str = DATA_SHEET, cutoff: date | None = None
+) -> DataFrame:
+    """Give every workbook in the warehouse its verdict, rows in and out, periods and won total."""
+    decoded = materialize(decode(Warehouse(spark, data_dir).table("flash_workbooks"), sheet))
+    return workbooks.receipts(decoded, workbooks.workbook_facts(decoded, cutoff), cutoff)
+
+
 def workbook_rows(
     spark: SparkSession, folder: str, sheet: str = DATA_SHEET, output: str | None = None
 ) -> DataFrame:
@@ -57,5 +72,19 @@ def flash_report_pack(
     return workbooks.stack_reports(reports)
 
 
+def workbook_upload(
+    spark: SparkSession,
+    folder: str,
+    upload_id: int,
+    output: str,
+    sheet: str = DATA_SHEET,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Store a folder of workbooks as Finance's next upload, and show the locks that result."""
+    files = read_folder(spark, folder)
+    stored = upload_workbooks(Store(spark, output), files, upload_id, run_date, sheet)
+    return stored.read("period_locks")
+
+
 def _layouts(spark: SparkSession, data_dir: str, sheet: str) -> DataFrame:
     return decode(Warehouse(spark, data_dir).table("flash_workbooks"), sheet, with_rows=False)

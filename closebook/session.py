@@ -41,7 +41,7 @@ def use_all_cores(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(frame) >= cores * spark._jconf.filesOpenCostInBytes():
+    if frame.isStreaming or estimated_bytes(frame) >= cores * spark._jconf.filesOpenCostInBytes():
         return frame
     return frame.repartition(cores)
 

@@ -161,6 +161,10 @@ class Draft(Snapshot):
             schema = StructType([rows.schema[name] for name in names])
             self._list(table, schema, {_UNPARTITIONED: written.get(table, [])})
 
+    def declare(self, table: str, schema: StructType) -> None:
+        """Make a table readable, as an empty one, before anything is written to it."""
+        self._list(table, schema, self._folders(table))
+
     def forget(self, table: str, partitions: Iterable[Any] | None = None) -> None:
         """Leave a table, or some partitions of it, out of this and later commits."""
         if partitions is None:

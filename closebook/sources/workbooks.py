@@ -28,7 +28,7 @@ ROWS_PER_BATCH = 8192
 
 # An upload portal passes on the id and day of an upload by naming the file
 # "<id>__<yyyy-mm-dd>__<original name, percent-encoded>".
-_REGISTERED_NAME = literal(r"(?s)^(\d{1,18})__(\d{4}-\d\d-\d\d)__(.*)")
+_REGISTERED_NAME = literal(r"(?s)^(-?\d+)__(\d{4}-\d\d-\d\d)__(.*)")
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 _ZERO = re.compile(r"[+-]?[0.]+(?:[eE].*)?")
@@ -140,11 +140,9 @@ def _decode_file(
 
 
 def _headers(book: xlsx.Workbook, sheet: str) -> list[tuple[int, str]]:
-    for row_no, cells in book.rows(sheet):
-        if row_no == HEADER_ROW:
-            texts = ((number, cells[number][0].strip(WHITE_SPACE)) for number in sorted(cells))
-            return [(column_no, text) for column_no, text in texts if text]
-    return []
+    cells = next((cells for row_no, cells in book.rows(sheet) if row_no == HEADER_ROW), {})
+    texts = ((number, cells[number][0].strip(WHITE_SPACE)) for number in sorted(cells))
+    return [(column_no, text) for column_no, text in texts if text]
 
 
 def _pick(cells: dict[int, xlsx.Cell], layout: list[tuple[int, bool]]) -> list[str | None]:

@@ -9,6 +9,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import cache
 from xml.etree import ElementTree
 from xml.parsers import expat
 from zipfile import BadZipFile, ZipFile
@@ -30,6 +31,7 @@ DAMAGE = (
 _DATE_FORMAT_IDS = {*range(14, 23), *range(45, 48)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_CHUNK_BYTES = 4096
 
 # A cell's text, and whether the cell holds a number or a boolean.
 Cell = tuple[str, bool]
@@ -53,19 +55,19 @@ class Workbook:
         )
         self._epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
         shared = self._parts.get("sharedStrings")
-        self._strings = [self._text(item) for item in self._stream(shared, "si")] if shared else []
+        self._strings = list(map(self._text, self._children(shared, "*"))) if shared else []
         self._date_styles = self._find_date_styles()
 
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, Cell]]]:
         """Each row's number and its filled cells by column number, both counted from 1."""
-        row_no = 0
-        for row in self._stream(self.sheets[sheet], "row"):
+        row_no, column_number = 0, cache(_column_number)
+        for row in self._children(self.sheets[sheet], f"*/{self._tag}sheetData"):
             row_no = int(row.get("r", row_no + 1))
             cells = {}
             column_no = 0
             for element in row:
-                address = element.get("r")
-                column_no = _column_number(address) if address else column_no + 1
+                letters = element.get("r", "").rstrip("0123456789")
+                column_no = column_number(letters) if letters else column_no + 1
                 if (cell := self._cell(element))[0]:
                     cells[column_no] = cell
             yield row_no, cells
@@ -104,8 +106,10 @@ class Workbook:
 
     def _text(self, item: ElementTree.Element) -> str:
         """Plain or styled text, without phonetic hints."""
-        pieces = [item, *item.findall(self._tag + "r")]
-        return _unescape("".join([piece.findtext(self._tag + "t", "") for piece in pieces]))
+        text = item.findtext(self._tag + "t", "")
+        for run in item.findall(self._tag + "r"):
+            text += run.findtext(self._tag + "t", "")
+        return _unescape(text)
 
     def _find_date_styles(self) -> set[str]:
         if "styles" not in self._parts:
@@ -130,23 +134,29 @@ class Workbook:
     def _tree(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(part))
 
-    def _stream(self, part: str, name: str) -> Iterator[ElementTree.Element]:
-        """The named elements of a part one at a time, so that a long sheet is never one tree."""
-        tag = self._tag + name
+    def _children(self, part: str, path: str) -> Iterator[ElementTree.Element]:
+        """The children of an element as they are parsed, so a long sheet is never one tree."""
+        builder = ElementTree.TreeBuilder()
+        holder = builder.start("holder", {})
+        parser = ElementTree.XMLParser(target=builder)
         with self._archive.open(part) as source:
-            for _, element in ElementTree.iterparse(source):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+            while chunk := source.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in holder.findall(path):
+                    # The last child may still be open.
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from holder.iterfind(f"{path}/*")
 
 
 def _attribute(element: ElementTree.Element, name: str) -> str:
     return {key.rpartition("}")[2]: value for key, value in element.items()}[name]
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

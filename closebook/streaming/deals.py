@@ -10,6 +10,7 @@ from closebook.functions.sql import named
 from closebook.operators import edits, versions
 from closebook.operators.frames import stack
 from closebook.operators.live import Crm
+from closebook.operators.routing import Locks
 from closebook.sources.keyed_table import KeyedTable
 from closebook.sources.scratch import materialize
 from closebook.sources.store import Draft, Store
@@ -54,9 +55,12 @@ def start_live_bookings(
 
 
 def start_locked_period_alerts(
-    changes: DataFrame, extract: DataFrame, locks: DataFrame, store: Store, every: str | None = None
+    changes: DataFrame, extract: DataFrame, locks: Locks, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Append to ``locked_period_alerts`` each edit that touches a locked month, once."""
+    """Append to ``locked_period_alerts`` each edit that touches a locked month, once.
+
+    Edits are judged by the locks given here, so restart the query when an upload has moved them.
+    """
 
     def alert(batch: DataFrame, draft: Draft) -> None:
         alerts = edits.locked_period_edits(batch, extract, locks)
@@ -102,9 +106,12 @@ def _with_stored(rows: DataFrame, draft: Draft, table: str) -> DataFrame:
     return stack(rows, draft.read(table)) if table in draft.tables else rows
 
 
-def _corrected(totals: DataFrame, before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _corrected(
+    totals: DataFrame, before: DataFrame, after: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """``totals - before + after`` in every column but the keys."""
-    signed = stack(stack(totals, after).selectExpr("*", "1 AS sign"), before.selectExpr("*", "-1 AS sign"))
+    added = stack(totals, after).selectExpr("*", "1 AS sign")
+    signed = stack(added, before.selectExpr("*", "-1 AS sign"))
     sums = {
         name: f"CAST(sum(IF(sign = 1, {name}, -{name})) AS {kind})"
         for name, kind in totals.dtypes

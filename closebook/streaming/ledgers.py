@@ -10,7 +10,9 @@ from closebook.sources.store import Draft, Store
 from closebook.streaming.runner import commit_batches, state_on_disk
 
 
-def start_arr_refresh(balances: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_arr_refresh(
+    balances: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep ``arr_totals`` at the newest balance date seen so far, by geo and product.
 
     Sums per customer are kept for that one date only, which makes the customer count exact across
@@ -35,7 +37,9 @@ def start_arr_refresh(balances: DataFrame, store: Store, every: str | None = Non
     return commit_batches(balances, store, "arr_refresh", switch, every)
 
 
-def start_expense_postings(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_expense_postings(
+    lines: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep ``expense_totals`` current, by posting month and department.
 
     A copy of a line may come at any time, so there is no watermark and every line id is

@@ -39,6 +39,8 @@ def start_workbook_inbox(
         receipts = draft.append("workbook_receipts", workbooks.receipts(decoded, facts))
         warn_about(receipts.where("rows_out = 0"), sheet)
 
+    if "workbook_receipts" not in store.snapshot().tables:
+        _declare_inbox(store, decode(files, sheet))
     return commit_batches(files, store, "workbook_inbox", take_in, every)
 
 
@@ -66,3 +68,11 @@ def start_restatement(
         draft.replace("approved_totals", approved.selectExpr(totals.columns))
 
     return commit_batches(running, store, "restatement", restate, every, output_mode="complete")
+
+
+def _declare_inbox(store: Store, decoded: DataFrame) -> None:
+    """An inbox may stay empty for long, and its tables should be readable meanwhile."""
+    facts = workbooks.workbook_facts(decoded)
+    with store.commit() as draft:
+        draft.declare("workbook_facts", facts.schema)
+        draft.declare("workbook_receipts", workbooks.receipts(decoded, facts).schema)
