@@ -8,10 +8,12 @@ _YEAR = r"(?!0000)\d{4}"
 _YEAR_FIRST = literal(rf"^{_YEAR}-\d\d?-\d\d?\z")
 _MONTH_FIRST = literal(rf"^(\d\d?)/(\d\d?)/({_YEAR})\z")
 
+_BARE_NUMBER = literal(r"^-?\d++\.?+\d*+\z")
 _PADDING = r"\p{IsWhite_Space}*+"
 _DIGITS = r"(?:\d++\.?+\d*+|\.\d++)"
 # Longer exponents overflow or vanish, and rounding 1e-9999999 would stall a task for seconds.
 _NUMBER = literal(rf"^{_PADDING}[+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,5}})?{_PADDING}\z")
+# Numbers that are truly 0 at six places, however long their exponent.
 _NOUGHT = literal(
     rf"^{_PADDING}[+-]?(?:(?:0++\.?+0*+|\.0++)[eE]\+?|{_DIGITS}[eE]-)\d++{_PADDING}\z"
 )
@@ -33,7 +35,7 @@ def cell_date(cell: str) -> str:
 
 def cell_amount(cell: str) -> str:
     """The plain decimal number in the cell, to six places; 0 for anything else."""
-    return f"CAST(coalesce({_number(cell)}, 0) AS {USD})"
+    return f"IF({cell} <> '0', coalesce({_number(cell)}, 0), 0)"
 
 
 def is_unreadable_amount(cell: str) -> str:
@@ -47,8 +49,8 @@ def is_unreadable_date(cell: str) -> str:
 
 
 def _number(cell: str) -> str:
-    """The number in the cell, or null. Most filled cells are a bare 0 and skip the pattern."""
-    return f"""CASE
-        WHEN {cell} = '0' THEN 0
-        WHEN {cell} RLIKE {_NUMBER} THEN try_cast({strip(cell)} AS {USD})
-    END"""
+    """The number in the cell, or null. Nearly all are bare digits, which take the cheap test."""
+    return f"""try_cast(CASE
+        WHEN {cell} RLIKE {_BARE_NUMBER} THEN {cell}
+        WHEN {cell} RLIKE {_NUMBER} THEN {strip(cell)}
+    END AS {USD})"""

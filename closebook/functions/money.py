@@ -22,11 +22,8 @@ def to_usd(amount: str, divisor: str) -> str:
 
     Decimal division is costly and most amounts are empty or already in dollars, so those skip it.
     """
-    return f"""CAST(CASE
-        WHEN {amount} IS NULL OR {amount} = 0 THEN 0
-        WHEN {divisor} = 1 THEN {amount}
-        ELSE round({amount} / {divisor}, 2)
-    END AS {USD})"""
+    converted = f"IF({divisor} = 1, {amount}, round({amount} / {divisor}, 2))"
+    return f"IF({amount} <> 0, CAST({converted} AS {USD}), 0)"
 
 
 def usd_sum(amount: str, where: str | None = None) -> str:

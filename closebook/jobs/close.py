@@ -18,7 +18,7 @@ from closebook.operators.series import calendar_months
 from closebook.periods import month_start
 from closebook.session import concurrently
 from closebook.sources.scratch import materialize
-from closebook.sources.store import Store
+from closebook.sources.store import Snapshot, Store
 
 log = logging.getLogger(__name__)
 
@@ -63,14 +63,14 @@ def close_month(store: Store, books: Books, month: date) -> DataFrame:
     flash = stored.read("upload_facts", locks.upload_ids)
     merged = unified_facts(flash, books.crm, locks, books.run_date)
     with store.commit() as draft:
-        facts, verdicts = concurrently(
+        _, verdicts = concurrently(
             spark,
-            lambda: draft.replace("unified_facts", merged),
+            lambda: draft.replace("unified_facts", merged, by="period"),
             lambda: validation.run_gate(draft, books, month, flash, locks),
         )
     by_metric = {
-        "acv_history": _bookings(facts, month),
-        "acv_live": _bookings(facts, month_start(books.run_date)),
+        "acv_history": _bookings(draft, month),
+        "acv_live": _bookings(draft, month_start(books.run_date)),
         "arr": recurring,
         "retention": retained,
         "headcount": employed,
@@ -121,8 +121,8 @@ def _figures(by_metric: dict[str, DataFrame]) -> DataFrame:
     return stack(*rows).selectExpr("metric", "explode(figures) AS (figure, computed_value)")
 
 
-def _bookings(facts: DataFrame, month: date) -> DataFrame:
-    of_month = reports.won(facts).where(f"period = {literal(month)}")
+def _bookings(merged: Snapshot, month: date) -> DataFrame:
+    of_month = reports.won(merged.read("unified_facts", [month]))
     return reports.bookings_by(of_month, ["period", "data_source", "geo", "new_vs_existing"])
 
 

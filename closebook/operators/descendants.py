@@ -23,7 +23,7 @@ def count_descendants(nodes: DataFrame) -> DataFrame:
     loop_members = climbed.where("next IS NOT NULL").selectExpr("next AS id", "true AS on_loop")
     placed = climbed.join(loop_members.distinct(), "id", "left").fillna({"on_loop": False})
 
-    # What a loop member has gathered went round and round, so only other children are believed.
+    # What a loop member has gathered has been circling, so only other children are believed.
     from_children = placed.where("parent <> id").groupBy(*named(id="parent")).agg(
         *named(
             direct="count_if(counted)",
@@ -37,7 +37,7 @@ def count_descendants(nodes: DataFrame) -> DataFrame:
 
 
 def _climb(nodes: DataFrame) -> DataFrame:
-    """Double every node's stride until its walk has left the hierarchy or gone round a loop.
+    """Double every node's stride until its walk has left the hierarchy or circled a loop.
 
     ``gathered`` counts, and ``height`` is the distance of the farthest among, the counted nodes
     less than a stride below, the node itself included. At the end ``next`` is null or on a loop,
@@ -80,7 +80,8 @@ def _around_loops(members: DataFrame) -> DataFrame:
 
     ``reach`` is how far a member's farthest counted node is from the loop's lowest id. Nodes of
     members further from that id pass this member on their way there; those of nearer members have
-    to go round first. Scanning the loop in both directions finds the greatest reach of each kind.
+    to pass the lowest id first. Scanning the loop in both directions finds the greatest reach of
+    each kind.
     """
     scans = members.selectExpr(
         "*",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from closebook.catalog import SALES_AND_MARKETING
-from closebook.functions.dates import period_of, utc_date
+from closebook.functions.dates import period_of
 from closebook.functions.money import cents_sum
 from closebook.functions.sql import literal, named
 from closebook.operators.hierarchy import ancestors
@@ -24,44 +24,34 @@ def in_sales_and_marketing(rows: DataFrame, tree: DataFrame, spread_by: str) ->
     return marked.where(f"{top} IN (department, ancestor)").drop("ancestor")
 
 
-def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
-    """Each ledger line once, with its ``period``, amount and further columns; streams work too.
+def postings(lines: DataFrame, *columns: str) -> DataFrame:
+    """Ledger lines cut down to their id, posting ``period``, amount and further columns.
 
-    Rows with the same line id are copies, so long memos stay out of the shuffle.
+    Rows with the same line id are copies, so the distinct postings hold each line once, and long
+    memos stay out of the shuffle that finds them.
     """
-    narrow = lines.selectExpr(
-        "line_id", f"{period_of('posting_date')} AS period", "amount_usd", *columns
-    )
-    return narrow.dropDuplicates(["line_id"]) if lines.isStreaming else narrow.distinct()
+    period = f"{period_of('posting_date')} AS period"
+    return lines.selectExpr("line_id", period, "amount_usd", *columns)
 
 
 def sales_and_marketing_expense(lines: DataFrame, tree: DataFrame) -> DataFrame:
     """Sales and marketing expense by posting month and ledger account."""
     posted = in_sales_and_marketing(lines.where("posting_date IS NOT NULL"), tree, "line_id")
-    return distinct_lines(posted, "gl_account").groupBy("period", "gl_account").agg(
+    return postings(posted, "gl_account").distinct().groupBy("period", "gl_account").agg(
         *named(n_lines="count(*)", expense_usd=cents_sum("amount_usd"))
     )
 
 
-def expense_by_department(lines: DataFrame) -> DataFrame:
-    """Expense by posting month and department, and how much was entered in a later month."""
-    is_late = f"{utc_date('entered_at')} > last_day(posting_date) AS is_late"
-    return distinct_lines(lines, "department", is_late).groupBy("period", "department").agg(
-        *named(
-            n_lines="count(*)",
-            expense_usd=cents_sum("amount_usd"),
-            late_usd=cents_sum("amount_usd", where="is_late"),
-        )
-    )
-
-
 def department_rollup(lines: DataFrame, tree: DataFrame) -> DataFrame:
     """Monthly expense of every department, on its own and with everything below it.
 
     Lines are summed per department first, and only those sums travel up the tree. A department
     with two parents counts fully under both, and once under an ancestor that they share.
     """
-    own = expense_by_department(lines.dropna(subset=["posting_date", "department"]))
+    booked = postings(lines.dropna(subset=["posting_date", "department"]), "department").distinct()
+    own = booked.groupBy("period", "department").agg(
+        *named(n_lines="count(*)", expense_usd=cents_sum("amount_usd"))
+    )
     themselves = tree.selectExpr("department", "department AS ancestor").distinct()
     shares = own.join(tree.unionByName(themselves), "department", "left").selectExpr(
         "*", "coalesce(ancestor, department) AS level"

@@ -1,9 +1,12 @@
 """Combining frames."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from closebook.functions.sql import named
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of the frames, matched by column name, with null where a frame lacks a column.
@@ -12,3 +15,15 @@ def stack(*frames: DataFrame) -> DataFrame:
     shuffle, aggregates before it, and lets null keys match.
     """
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def adjust(
+    totals: DataFrame, keys: Sequence[str], plus: DataFrame, minus: DataFrame | None = None
+) -> DataFrame:
+    """Totals with other totals added and taken away by key, in every column but the keys."""
+    measures = {name: kind for name, kind in totals.dtypes if name not in keys}
+    terms = [totals, plus]
+    if minus is not None:
+        terms.append(minus.selectExpr(*keys, *(f"-{name} AS {name}" for name in measures)))
+    sums = {name: f"CAST(sum({name}) AS {kind})" for name, kind in measures.items()}
+    return stack(*terms).groupBy(*keys).agg(*named(**sums))

@@ -14,7 +14,7 @@ QUANTILES = {"p25_usd": 0.25, "p50_usd": 0.5, "p75_usd": 0.75, "p95_usd": 0.95}
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
-# 2^14 registers estimate a distinct count with a standard error of 0.8%.
+# A sketch keeps the 2^14 smallest hashes: exact up to that many, then a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
@@ -54,23 +54,24 @@ def deal_size_quantiles(facts: DataFrame) -> DataFrame:
 
 
 def customer_sketches(facts: DataFrame) -> DataFrame:
-    """One HyperLogLog ``sketch`` of the buying customers per month and geo.
+    """One theta ``sketch`` of the buying customers per month and geo.
 
-    Sketches combine with ``hll_union_agg``, so any range of months or geos is counted without
-    going back to the facts.
+    Sketches combine with ``theta_union_agg``, so any range of months or geos is counted without
+    going back to the facts. Their estimates do not depend on the order or repetition of rows.
     """
     return won(facts).where("ucid <> ''").groupBy("period", "geo").agg(
-        *named(n_rows="count(*)", sketch=f"hll_sketch_agg(ucid, {SKETCH_BITS})")
+        *named(n_rows="count(*)", sketch=f"theta_sketch_agg(ucid, {SKETCH_BITS})")
     )
 
 
 def buying_customers(sketches: DataFrame) -> DataFrame:
     """Estimated customers per month and geo, and over the twelve months that end with it."""
     trailing = f"PARTITION BY geo ORDER BY {month_number('period')} RANGE 11 PRECEDING"
+    last_year = f"theta_union_agg(sketch, {SKETCH_BITS}) OVER ({trailing})"
     return sketches.selectExpr(
         "period",
         "geo",
         "n_rows",
-        "hll_sketch_estimate(sketch) AS customers",
-        f"hll_sketch_estimate(hll_union_agg(sketch) OVER ({trailing})) AS ttm_customers",
+        "theta_sketch_estimate(sketch) AS customers",
+        f"theta_sketch_estimate({last_year}) AS ttm_customers",
     )

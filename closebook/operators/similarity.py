@@ -13,6 +13,7 @@ characters are deleted from each. So no block is ever compared all against all.
 from pyspark.sql import DataFrame
 
 from closebook.operators.skew import lookup_join
+from closebook.session import use_all_cores
 from closebook.sources.scratch import materialize
 
 PIECES = 6
@@ -34,7 +35,8 @@ def similar_pairs(sought: DataFrame, known: DataFrame, text: str) -> DataFrame:
         probes = _split_blocks(probes, crowded, text)
         index = _split_blocks(index, crowded, "known_text")
 
-    compared = probes.drop("blanked").join(index.drop("blanked"), "signature")
+    # Spark's size estimates do not see the fan-out, so it must not choose a broadcast here.
+    compared = probes.drop("blanked").join(index.drop("blanked").hint("merge"), "signature")
     pairs = compared.selectExpr("*", f"levenshtein({text}, known_text, 2) AS n_edits")
     return pairs.where("n_edits >= 0").drop("signature", "known_text")
 
@@ -43,7 +45,8 @@ def _signatures(rows: DataFrame, text: str, length_change: int) -> DataFrame:
     """One row per mask: pieces ``i`` and ``j``, longer by ``di`` and ``dj`` than when known."""
     changes = f"sequence({-length_change}, {length_change})"
     masks = (
-        rows.selectExpr("*", f"length({text}) AS own_length", f"explode({changes}) AS di")
+        use_all_cores(rows)
+        .selectExpr("*", f"length({text}) AS own_length", f"explode({changes}) AS di")
         .selectExpr("*", f"explode({changes}) AS dj")
         .selectExpr("*", "own_length - di - dj AS n", f"explode(sequence(0, {PIECES - 2})) AS i")
         .selectExpr("*", f"explode(sequence(i + 1, {PIECES - 1})) AS j")

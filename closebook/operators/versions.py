@@ -16,6 +16,7 @@ from closebook.operators.frames import stack
 from closebook.operators.skew import hot_key_test
 
 DEAL = "opportunity_id"
+MOVE_KEY = ("move_date", "from_status", "to_status")
 
 # Structs compare field by field with null lowest, which is exactly the order of versions.
 _STAMP = "struct(modified_at, change_id)"
@@ -86,7 +87,7 @@ def stage_moves(deal_statuses: DataFrame) -> DataFrame:
         "coalesce(previous_state, 'new') AS from_status",
         "state AS to_status",
     )
-    moves = steps.where("from_status <> to_status").groupBy("move_date", "from_status", "to_status")
+    moves = steps.where("from_status <> to_status").groupBy(*MOVE_KEY)
     return moves.agg(*named(n_moves="count(*)", n_deals=f"count(DISTINCT {DEAL})"))
 
 

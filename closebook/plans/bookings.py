@@ -15,7 +15,7 @@ def unified_facts(
 ) -> DataFrame:
     """Store one deal-level fact table that takes each month from exactly one source."""
     facts = Books(spark, data_dir, run_date).unified_facts
-    return Store(spark, output).write_table("unified_facts", facts)
+    return Store(spark, output).write_table("unified_facts", facts, by="period")
 
 
 def acv_by_geo(

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles longer methods, and fifty fused columns make one. Spark then splits it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column costs more than planning a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -55,14 +55,11 @@ class KeyedTable:
         if self._patches not in draft.tables:
             return
         rows = self.read(draft)
-        draft.forget(self.name)
+        if self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by)
+        draft.replace(self.name, rows, self.partition_by)
         draft.forget(self._patches)
         draft.notes[self._patches] = 0
-        if self.partition_by:
-            clustered = rows.hint("rebalance", self.partition_by)
-            draft.replace_partitions(self.name, clustered, self.partition_by)
-        else:
-            draft.replace(self.name, rows)
 
     def _is_due(self, snapshot: Snapshot) -> bool:
         if self._patches not in snapshot.tables:

@@ -4,11 +4,14 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.errors import ClosebookError
+from closebook.sources.files import Files
 
 _choosing_root = threading.Lock()
 
@@ -24,7 +27,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts its lineage in a way that survives the loss of any executor. It also gives Spark the
     result's true size, so that later joins are planned on facts rather than estimates.
     """
-    folder = scratch_folder(frame.sparkSession)
+    return _write_and_read(frame, scratch_folder(frame.sparkSession))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream leaves nothing behind."""
+    own_folder = scratch_folder(frame.sparkSession)
+    try:
+        yield _write_and_read(frame, own_folder)
+    finally:
+        Files(frame.sparkSession, own_folder).remove(own_folder)
+
+
+def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 

@@ -32,7 +32,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
-        self.location = location or scratch_folder(spark)
+        self.location = str(location) if location else scratch_folder(spark)
         self.files = Files(spark, self.location)
         self._known_version = 0
 
@@ -44,10 +44,10 @@ class Store:
         """One table as of the newest commit."""
         return self.snapshot().read(table, partitions)
 
-    def write_table(self, table: str, rows: DataFrame) -> DataFrame:
+    def write_table(self, table: str, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Replace one table in a commit of its own, and return the rows as written."""
         with self.commit() as draft:
-            return draft.replace(table, rows)
+            return draft.replace(table, rows, by)
 
     def write_tables(self, **tables: DataFrame) -> "Snapshot":
         """Replace several tables in one commit."""
@@ -118,9 +118,12 @@ class Draft(Snapshot):
         super().__init__(store, version)
         self._listing = threading.Lock()
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a whole table, and return the rows as written."""
-        self._list(table, rows.schema, {_UNPARTITIONED: [self._write(table, rows)]})
+    def replace(self, table: str, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Replace a whole table, partitioned ``by`` a column or not, and return it as written."""
+        if by:
+            self._list(table, rows.schema, self._write_parts(table, rows, by))
+        else:
+            self._list(table, rows.schema, {_UNPARTITIONED: [self._write(table, rows)]})
         return self.read(table)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -135,10 +138,10 @@ class Draft(Snapshot):
         return self._scan(rows.schema, [folder])
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, column: str, clear: Iterable[Any] = ()
+        self, table: str, rows: DataFrame, by: str, clear: Iterable[Any] = ()
     ) -> None:
         """Replace the partitions found in ``rows``, and empty any others named in ``clear``."""
-        written = self._write_parts(table, rows, column)
+        written = self._write_parts(table, rows, by)
         with self._listing:
             self.forget(table, clear)
             self._list(table, rows.schema, self._folders(table) | written)

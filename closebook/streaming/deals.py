@@ -1,18 +1,16 @@
 """Consumers of the CRM's edit feed, in which edits come late, twice and out of order."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from closebook.functions.sql import named
 from closebook.operators import edits, versions
-from closebook.operators.frames import stack
+from closebook.operators.frames import adjust, stack
 from closebook.operators.live import Crm
 from closebook.operators.routing import Locks
 from closebook.sources.keyed_table import KeyedTable
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import materialized
 from closebook.sources.store import Draft, Store
 from closebook.streaming.runner import commit_batches
 
@@ -48,7 +46,7 @@ def start_live_bookings(
             edits.open_month_bookings(crm.with_deals(deals), run_date)
             for deals in (versions.versions_of(known, fresh), fresh)
         )
-        totals = _corrected(draft.read("open_month_bookings"), before, after, ["geo"])
+        totals = adjust(draft.read("open_month_bookings"), ["geo"], plus=after, minus=before)
         draft.replace("open_month_bookings", totals.where("won_rows + pending_rows > 0"))
 
     return commit_batches(changes, store, "live_bookings", update, every)
@@ -83,16 +81,14 @@ def start_stage_moves(
     def recount(batch: DataFrame, draft: Draft) -> None:
         extracted = versions.statuses(versions.as_versions(extract))
         known = _with_stored(extracted, draft, "edit_statuses")
-        is_first = "edit_statuses" not in draft.tables
         arrived = draft.append("edit_statuses", versions.statuses(batch))
         touched = arrived.select(versions.DEAL).distinct()
-        earlier = materialize(known.join(touched, versions.DEAL, "left_semi"))
-        counts = versions.stage_moves(stack(earlier, arrived))
-        if not is_first:
-            keys = ["move_date", "from_status", "to_status"]
-            before = versions.stage_moves(earlier)
-            counts = _corrected(draft.read("stage_moves"), before, counts, keys)
-        draft.replace("stage_moves", counts.where("n_moves > 0"))
+        with materialized(known.join(touched, versions.DEAL, "left_semi")) as earlier:
+            counts = versions.stage_moves(stack(earlier, arrived))
+            if "stage_moves" in draft.tables:
+                before = versions.stage_moves(earlier)
+                counts = adjust(draft.read("stage_moves"), versions.MOVE_KEY, counts, minus=before)
+            draft.replace("stage_moves", counts.where("n_moves > 0"))
 
     return commit_batches(changes, store, "stage_moves", recount, every)
 
@@ -104,17 +100,3 @@ def _seed(store: Store, table: str, rows: DataFrame) -> None:
 
 def _with_stored(rows: DataFrame, draft: Draft, table: str) -> DataFrame:
     return stack(rows, draft.read(table)) if table in draft.tables else rows
-
-
-def _corrected(
-    totals: DataFrame, before: DataFrame, after: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """``totals - before + after`` in every column but the keys."""
-    added = stack(totals, after).selectExpr("*", "1 AS sign")
-    signed = stack(added, before.selectExpr("*", "-1 AS sign"))
-    sums = {
-        name: f"CAST(sum(IF(sign = 1, {name}, -{name})) AS {kind})"
-        for name, kind in totals.dtypes
-        if name not in keys
-    }
-    return signed.groupBy(*keys).agg(*named(**sums))

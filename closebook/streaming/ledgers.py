@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from closebook.functions.dates import utc_date
 from closebook.functions.money import cents_sum
 from closebook.functions.sql import literal, named
 from closebook.operators import arr, expenses
+from closebook.operators.frames import adjust
 from closebook.sources.store import Draft, Store
 from closebook.streaming.runner import commit_batches, state_on_disk
 
@@ -40,15 +42,37 @@ def start_arr_refresh(
 def start_expense_postings(
     lines: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``expense_totals`` current, by posting month and department.
+    """Keep ``expense_totals`` by posting month and department, with the part entered late.
 
-    A copy of a line may come at any time, so there is no watermark and every line id is
-    remembered. That state is spread evenly by line id and kept on disk.
+    A copy of a line may come at any time, so there is no watermark and every line is remembered.
+    That state is spread evenly over the partitions and kept on disk.
     """
+    keys = ("period", "department")
 
-    def replace_totals(totals: DataFrame, draft: Draft) -> None:
+    def add(new_lines: DataFrame, draft: Draft) -> None:
+        totals = new_lines.groupBy(*keys).agg(
+            *named(
+                n_lines="count(*)",
+                expense_usd=cents_sum("amount_usd"),
+                late_usd=cents_sum("amount_usd", where="is_late"),
+            )
+        )
+        if "expense_totals" in draft.tables:
+            totals = adjust(totals, keys, plus=draft.read("expense_totals"))
         draft.replace("expense_totals", totals)
 
-    running = expenses.expense_by_department(lines)
+    is_late = f"{utc_date('entered_at')} > last_day(posting_date) AS is_late"
+    unseen = _first_sightings(expenses.postings(lines, "department", is_late))
     with state_on_disk(store.spark):
-        return commit_batches(running, store, "expense_postings", replace_totals, every, "complete")
+        return commit_batches(unseen, store, "expense_postings", add, every, output_mode="update")
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first comes (update mode).
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation merges
+    them before the shuffle. Within a stream, the current time is that of the batch.
+    """
+    seen = rows.selectExpr("*", "current_timestamp() AS batch_time").groupBy(rows.columns)
+    times = seen.agg(*named(first_seen="min(batch_time)", last_seen="max(batch_time)"))
+    return times.where("first_seen = last_seen").select(rows.columns)

@@ -1,7 +1,6 @@
 """Finance's uploads as they arrive: workbook files, and staged rows that restate history."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +11,7 @@ from closebook.functions.money import usd_sum
 from closebook.functions.sql import named
 from closebook.jobs.workbooks import warn_about
 from closebook.operators import flash, locks, reports, workbooks
-from closebook.session import concurrently
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import materialized
 from closebook.sources.store import Draft, Store
 from closebook.sources.workbooks import decode
 from closebook.streaming.runner import commit_batches
@@ -28,15 +26,13 @@ def start_workbook_inbox(
     """
 
     def take_in(batch: DataFrame, draft: Draft) -> None:
-        decoded = materialize(decode(batch, sheet))
-        refused = workbooks.schema_check(decoded).where("status <> 'ok'")
-        quarantined = refused.join(batch.select("workbook_id", "file_bytes"), "workbook_id")
-        facts, _ = concurrently(
-            store.spark,
-            lambda: draft.append("workbook_facts", workbooks.workbook_facts(decoded)),
-            partial(draft.append, "refused_workbooks", quarantined),
-        )
-        receipts = draft.append("workbook_receipts", workbooks.receipts(decoded, facts))
+        with materialized(decode(batch, sheet)) as decoded:
+            facts = draft.append("workbook_facts", workbooks.workbook_facts(decoded))
+            receipts = draft.append("workbook_receipts", workbooks.receipts(decoded, facts))
+        refused = receipts.where("status <> 'ok'")
+        if not refused.isEmpty():
+            contents = batch.select("workbook_id", "file_bytes")
+            draft.append("refused_workbooks", refused.join(contents, "workbook_id"))
         warn_about(receipts.where("rows_out = 0"), sheet)
 
     if "workbook_receipts" not in store.snapshot().tables:
