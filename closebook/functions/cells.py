@@ -20,8 +20,12 @@ _NOUGHT = literal(
 
 
 def cell_text(cell: str) -> str:
-    """Stripped text. An empty cell is null, while one holding only blanks is the empty string."""
-    return f"CASE WHEN {cell} <> '' THEN {strip(cell)} END"
+    """Stripped text. An empty cell is null, while one holding only blanks is the empty string.
+
+    Most cells start and end with a visible ASCII character, which is cheaper to see than to strip.
+    """
+    is_bare = f"{cell} >= '!' AND {cell} < '~' AND right({cell}, 1) BETWEEN '!' AND '~'"
+    return f"CASE WHEN {is_bare} THEN {cell} WHEN {cell} <> '' THEN {strip(cell)} END"
 
 
 def cell_date(cell: str) -> str:

@@ -1,21 +1,17 @@
 """The datasets behind the dashboard's four tabs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from closebook.books import Books
-from closebook.operators import arr, efficiency, locks, reports, retention
+from closebook.functions.money import CENTS_TOTAL
+from closebook.functions.sql import named
+from closebook.operators import arr, efficiency, reports, retention
+from closebook.operators.routing import Locks
 from closebook.session import concurrently
 from closebook.sources.scratch import materialize
-from closebook.sources.store import Store
-
-# The finest grain that the filters of the bookings tab can ask for.
-BOOKINGS_GRAIN = (
-    "period",
-    "data_source",
-    "is_closed_won",
-    *reports.FILTER_DIMENSIONS,
-    "new_vs_existing",
-)
+from closebook.sources.store import Snapshot, Store
 
 
 def refresh_dashboard(store: Store, books: Books) -> DataFrame:
@@ -23,32 +19,61 @@ def refresh_dashboard(store: Store, books: Books) -> DataFrame:
 
     The tabs are ``tab_recurring_revenue``, ``tab_bookings``, ``tab_retention`` and
     ``tab_efficiency``. A reader that takes one snapshot of the store sees the old set or the new,
-    never a mix. Headlines are computed from the written tabs, so the two always agree. No gate is
+    never a mix. Headlines are read off the written tabs, so the two always agree. No gate is
     applied here: that is the close's decision.
     """
-
-    def customers() -> tuple[DataFrame, DataFrame]:
-        monthly = materialize(books.monthly_arr.select("period", "ucid", "arr"))
-        retained = retention.customer_retention(monthly, books.balance_months)
-        return monthly, draft.replace("tab_retention", retention.retention_trend(retained))
-
     with store.commit() as draft:
-        bookings, momentum, (monthly_arr, trend), expense, headcount, sources = concurrently(
+        momentum = arr.arr_momentum(books.balances, books.balance_months)
+        bookings, expense, *_ = concurrently(
             store.spark,
-            lambda: draft.replace(
-                "tab_bookings", reports.bookings_by(books.unified_facts, BOOKINGS_GRAIN)
-            ),
-            lambda: draft.replace(
-                "tab_recurring_revenue", arr.arr_momentum(books.balances, books.balance_months)
-            ),
-            customers,
+            lambda: draft.replace("tab_bookings", _bookings_tab(books)),
             lambda: materialize(books.sales_and_marketing_expense),
-            lambda: materialize(books.headcount),
-            lambda: materialize(locks.locked_months(books.coverage)),
+            lambda: draft.replace("tab_retention", _retention_tab(books)),
+            partial(draft.replace, "tab_recurring_revenue", momentum),
         )
-        ratios = efficiency.sales_efficiency(
-            reports.won(bookings), expense, headcount, books.department_tree, books.reported_months
-        )
-        ratios = draft.replace("tab_efficiency", ratios)
-        headlines = efficiency.headlines(ratios, sources, momentum, monthly_arr, trend, headcount)
-        return draft.replace("headlines", headlines)
+        draft.replace("tab_efficiency", _efficiency_tab(books, bookings, expense))
+        return draft.replace("headlines", _headlines(draft, books.locks))
+
+
+def _bookings_tab(books: Books) -> DataFrame:
+    """Won and pending bookings at the finest grain that the tab's filters can ask for."""
+    filters = ("is_closed_won", *reports.FILTER_DIMENSIONS, "new_vs_existing")
+    return reports.bookings_by(books.unified_facts, ("period", "data_source", *filters))
+
+
+def _retention_tab(books: Books) -> DataFrame:
+    """The retention trend beside each month's number of paying customers."""
+    paying = materialize(books.monthly_arr.where("arr > 0").select("period", "ucid", "arr"))
+    trend = retention.retention_trend(retention.customer_retention(paying, books.balance_months))
+    return paying.groupBy("period").agg(*named(n_paying="count(*)")).join(trend, "period", "full")
+
+
+def _efficiency_tab(books: Books, bookings: DataFrame, expense: DataFrame) -> DataFrame:
+    """The sales efficiency of each reported month beside the whole company's headcount."""
+    ratios = efficiency.sales_efficiency(
+        reports.won(bookings),
+        expense,
+        books.headcount,
+        books.department_tree,
+        books.reported_months,
+    )
+    everyone = books.headcount.groupBy("period").agg(*named(headcount="sum(headcount)"))
+    return ratios.join(everyone, "period", "left").fillna({"headcount": 0})
+
+
+def _headlines(tabs: Snapshot, locks: Locks) -> DataFrame:
+    by_month = tabs.read("tab_recurring_revenue").groupBy("period")
+    recurring = by_month.agg(*named(arr=f"CAST(sum(arr) AS {CENTS_TOTAL})"))
+    months = tabs.read("tab_efficiency").join(recurring, "period", "left")
+    return months.join(tabs.read("tab_retention"), "period", "left").selectExpr(
+        "period",
+        f"IF({locks.covers('period')}, 'flash', 'live') AS acv_source",
+        "won_acv_usd",
+        "arr",
+        "coalesce(n_paying, 0) AS n_customers",
+        "grr",
+        "nrr",
+        "headcount",
+        "sm_expense_usd",
+        "acv_per_dollar",
+    )

@@ -41,15 +41,15 @@ def backfill(
     if progress.get("request") == request:
         start = date.fromisoformat(progress["resume_at"])
 
-    steps = _steps(crm.deals, start, end, run_date, months_per_commit)
-    for step_start, step_end in steps:
+    for step_start, step_end in _steps(crm.deals, start, end, run_date, months_per_commit):
         with store.commit() as draft:
             _rebuild(draft, crm, run_date, step_start, step_end)
-            if step_end == end:
-                draft.notes.pop("backfill", None)
-            else:
+            draft.notes.pop("backfill", None)
+            if step_end != end:
                 resume_at = str(month_start(step_end, 1))
                 draft.notes["backfill"] = {"request": request, "resume_at": resume_at}
+            elif not first_month and not last_month:
+                draft.notes["complete_until"] = str(horizon(run_date))
     return FACTS.read(draft)
 
 
@@ -70,6 +70,7 @@ def refresh(store: Store, crm: Crm, feed: DataFrame, run_date: date, batches: in
 
     The new span of ``published_at`` is cut into ``batches`` equal parts, each its own commit.
     """
+    _reach_horizon(store, crm, run_date)
     merged_until = store.snapshot().notes.get("published_until")
     if merged_until is not None:
         feed = feed.where(f"published_at >= timestamp_micros({merged_until})")
@@ -87,6 +88,16 @@ def refresh(store: Store, crm: Crm, feed: DataFrame, run_date: date, batches: in
     return FACTS.read(store.snapshot())
 
 
+def _reach_horizon(store: Store, crm: Crm, run_date: date) -> None:
+    """Build what edits cannot bring: all history at first, later the months that come in range."""
+    noted = store.snapshot().notes.get("complete_until")
+    if noted != str(horizon(run_date)):
+        start = noted and month_start(min(date.fromisoformat(noted), horizon(run_date)), 1)
+        with store.commit() as draft:
+            _rebuild(draft, crm, run_date, start, None)
+            draft.notes["complete_until"] = str(horizon(run_date))
+
+
 def _merge(draft: Draft, crm: Crm, changes: DataFrame, batch_id: str, run_date: date) -> None:
     known = [versions.as_versions(crm.deals)]
     if EDITS in draft.tables:

@@ -1,8 +1,8 @@
-"""Bookings against what it cost to win them, and the dashboard's monthly headlines."""
+"""Bookings against what it cost to win them."""
 
 from pyspark.sql import DataFrame
 
-from closebook.functions.money import CENTS_TOTAL, cents_sum, usd_sum
+from closebook.functions.money import cents_sum, usd_sum
 from closebook.functions.sql import named, ratio
 from closebook.operators.expenses import in_sales_and_marketing
 from closebook.operators.frames import stack
@@ -55,43 +55,3 @@ def sales_efficiency(
         f"{ratio('won_acv_usd', 'sm_headcount')} AS acv_per_head",
         "trailing AS ttm_acv_per_dollar",
     )
-
-
-def headlines(
-    efficiency: DataFrame,
-    locks: DataFrame,
-    momentum: DataFrame,
-    monthly_arr: DataFrame,
-    retention: DataFrame,
-    headcount: DataFrame,
-) -> DataFrame:
-    """The main figures of all tabs, one row for each month of ``efficiency``."""
-    figures = stack(
-        locks.selectExpr("period", "upload_id"),
-        momentum.selectExpr("period", "arr"),
-        monthly_arr.where("arr > 0").selectExpr("period", "true AS pays"),
-        retention.selectExpr("period", "grr", "nrr"),
-        headcount.selectExpr("period", "headcount"),
-    )
-    monthly = figures.groupBy("period").agg(
-        *named(
-            upload_id="max(upload_id)",
-            arr=f"CAST(sum(arr) AS {CENTS_TOTAL})",
-            n_customers="count(pays)",
-            grr="max(grr)",
-            nrr="max(nrr)",
-            headcount="sum(headcount)",
-        )
-    )
-    return efficiency.join(monthly, "period", "left").selectExpr(
-        "period",
-        "IF(upload_id IS NULL, 'live', 'flash') AS acv_source",
-        "won_acv_usd",
-        "arr",
-        "coalesce(n_customers, 0) AS n_customers",
-        "grr",
-        "nrr",
-        "coalesce(headcount, 0) AS headcount",
-        "sm_expense_usd",
-        "acv_per_dollar",
-    )

@@ -19,7 +19,7 @@ from closebook.catalog import (
 from closebook.errors import SchemaError
 from closebook.functions.cells import cell_amount, cell_date, cell_text
 from closebook.functions.sql import literal, literals, projection
-from closebook.functions.text import WHITE_SPACE, strip
+from closebook.functions.text import WHITE_SPACE
 from closebook.sources.schemas import require_columns
 
 # Where a staged row comes from.
@@ -68,9 +68,15 @@ def flash_facts(
     return typed.selectExpr(projection([*keep, *FACT_COLUMNS], derived))
 
 
+def with_kept_eom(rows: DataFrame, cutoff: date | None = None) -> DataFrame:
+    """Add ``kept_eom`` to staged rows: the month end of those that become facts, else null."""
+    dated = rows.selectExpr("*", f"IF({has_stage(BOOKED_STAGES)}, {cell_date('eom')}, NULL) AS day")
+    return dated.selectExpr("*", f"IF(day <= {cutoff_date(cutoff)}, day, NULL) AS kept_eom")
+
+
 def has_stage(stages: Sequence[str]) -> str:
     """SQL on a staged row: its stripped stage is exactly one of these."""
-    return f"{strip('stage')} IN ({literals(stages)})"
+    return f"({cell_text('stage')} IN ({literals(stages)}))"
 
 
 def cutoff_date(cutoff: date | None) -> str:

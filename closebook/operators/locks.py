@@ -10,11 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.cells import cell_date
 from closebook.functions.dates import month_range, period_of
 from closebook.functions.money import USD_TOTAL, usd_sum
 from closebook.functions.sql import literal, named
-from closebook.operators.flash import is_kept
+from closebook.operators.flash import with_kept_eom
 from closebook.operators.frames import stack
 from closebook.operators.reports import with_period
 from closebook.periods import month_start
@@ -22,9 +21,7 @@ from closebook.periods import month_start
 
 def upload_coverage(rows: DataFrame) -> DataFrame:
     """Per upload of staged rows, its ``first_period`` and ``last_period``; null without facts."""
-    kept = rows.selectExpr(
-        "upload_id", f"IF({is_kept(None)}, {period_of(cell_date('eom'))}, NULL) AS period"
-    )
+    kept = with_kept_eom(rows).selectExpr("upload_id", f"{period_of('kept_eom')} AS period")
     return coverage_of(kept)
 
 

@@ -88,8 +88,6 @@ def live_incremental_refresh(
 ) -> DataFrame:
     """Merge newly published CRM edits into the stored live facts, backfilling an empty store."""
     store, books = Store(spark, output), Books(spark, data_dir)
-    if live_history.FACTS.name not in store.snapshot().tables:
-        live_history.backfill(store, books.crm, run_date)
     feed = books.table("crm_opportunity_changes")
     return live_history.refresh(store, books.crm, feed, run_date, batches)
 

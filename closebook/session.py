@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles longer methods, and fifty fused columns make one. Spark then splits it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One close generates several hundred classes, and later steps reuse many of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column costs more than planning a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

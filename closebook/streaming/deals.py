@@ -1,6 +1,7 @@
 """Consumers of the CRM's edit feed, in which edits come late, twice and out of order."""
 
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +10,7 @@ from closebook.operators import edits, versions
 from closebook.operators.frames import adjust, stack
 from closebook.operators.live import Crm
 from closebook.operators.routing import Locks
+from closebook.periods import month_start
 from closebook.sources.keyed_table import KeyedTable
 from closebook.sources.scratch import materialized
 from closebook.sources.store import Draft, Store
@@ -21,7 +23,8 @@ def start_deal_upsert(
     changes: DataFrame, extract: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``DEALS``, which starts as a copy of the extract, at each deal's newest version."""
-    _seed(store, DEALS.name, versions.as_versions(extract))
+    if DEALS.name not in store.snapshot().tables:
+        store.write_table(DEALS.name, versions.as_versions(extract))
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
         DEALS.merge(draft, versions.fresh_edits(batch, DEALS.read(draft)))
@@ -34,10 +37,10 @@ def start_live_bookings(
 ) -> StreamingQuery:
     """Keep ``open_month_bookings`` current: won and pending rows and amounts by geo.
 
-    A batch takes back what its deals contributed before and adds what they contribute now. That
-    holds as long as accounts and rates stay as they are; start a new store when they change.
+    A batch takes back what its deals contributed before and adds what they contribute now. A start
+    in a new month, or on new files of deals, accounts or rates, first totals the month afresh.
     """
-    _seed(store, "open_month_bookings", edits.open_month_bookings(crm, run_date))
+    _rebase_bookings(store, crm, run_date)
 
     def update(batch: DataFrame, draft: Draft) -> None:
         known = _with_stored(versions.as_versions(crm.deals), draft, "booked_edits")
@@ -93,9 +96,17 @@ def start_stage_moves(
     return commit_batches(changes, store, "stage_moves", recount, every)
 
 
-def _seed(store: Store, table: str, rows: DataFrame) -> None:
-    if table not in store.snapshot().tables:
-        store.write_table(table, rows)
+def _rebase_bookings(store: Store, crm: Crm, run_date: date) -> None:
+    """Total the open month in full, unless the stored totals rest on the same month and files."""
+    files = sorted(crm.deals.inputFiles() + crm.accounts.inputFiles() + crm.rates.inputFiles())
+    basis = sha256(repr((month_start(run_date), files)).encode()).hexdigest()
+    if store.snapshot().notes.get("bookings_basis") == basis:
+        return
+    with store.commit() as draft:
+        if "booked_edits" in draft.tables:
+            crm = crm.with_deals(versions.current_deals(crm.deals, draft.read("booked_edits")))
+        draft.replace("open_month_bookings", edits.open_month_bookings(crm, run_date))
+        draft.notes["bookings_basis"] = basis
 
 
 def _with_stored(rows: DataFrame, draft: Draft, table: str) -> DataFrame:

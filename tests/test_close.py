@@ -96,4 +96,5 @@ def test_dashboard_tabs_change_together(spark, store, agreed_books, tmp_path, cr
     may = headlines.where("period = '2026-05-01'")
     assert listed(may, "acv_source", "won_acv_usd", "arr", "nrr") == [("flash", 100, 100, 2)]
     assert all(store.snapshot().tables[tab] != before.tables[tab] for tab in TABS)
-    assert listed(before.read("tab_retention"), "nrr") == [(1.2,)]
+    old_tab = rows_of(before.read("tab_retention"), "period", "n_paying", "nrr")
+    assert old_tab == [("2025-05-01", 1, None), ("2026-05-01", 1, 1.2)]

@@ -76,3 +76,11 @@ def test_a_refresh_goes_on_from_the_last_merged_batch(spark, store, crash):
     refresh(store, tables, feed, RUN_DATE)
     assert stored(store) == [(5, 5, 1), (7, 6, 0), (8, 6, 0)]
     assert store.snapshot().version == version
+
+
+def test_a_refresh_brings_in_untouched_deals_when_the_horizon_moves(spark, store):
+    tables = crm(spark, deals_of(1, months=(8, 9)))
+    refresh(store, tables, edits(spark), RUN_DATE)
+    assert stored(store) == [(8, 8, 1)]
+    refresh(store, tables, edits(spark), date(2026, 7, 1))
+    assert stored(store) == [(8, 8, 1), (9, 9, 1)]

@@ -85,3 +85,21 @@ def test_a_store_whose_checkpoint_is_gone_is_refused(spark, store, tmp_path):
     feed = Warehouse(spark, write_warehouse(tmp_path)).stream("flash_rows")
     with pytest.raises(StoreError, match="is gone"):
         uploads.start_restatement(feed, store, date(2026, 6, 15))
+
+
+def test_live_bookings_start_afresh_in_a_new_month_or_with_new_rates(spark, store, tmp_path):
+    def won_usd(run_date: date) -> list[tuple]:
+        totals = streams.stream_live_bookings(spark, data_dir, run_date, output=store.location)
+        return rows_of(totals, "won_acv_usd")
+
+    slipped = {"close_date": "2026-07-02", "currency": "EUR", "alder_sl": 8}
+    data_dir = write_warehouse(
+        tmp_path,
+        crm_accounts=[{}],
+        crm_opportunities=[{"alder_sl": 1}, {"alder_sl": 2}],
+        crm_opportunity_changes=[slipped],
+    )
+    assert won_usd(date(2026, 6, 30)) == [(2,)]
+    assert won_usd(date(2026, 7, 1)) == [(8,)]
+    add_file(tmp_path, "fx_rates", [{"start_date": "2026-07-01", "rate": 2}])
+    assert won_usd(date(2026, 7, 1)) == [(4,)]
