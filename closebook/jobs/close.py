@@ -22,17 +22,6 @@ from closebook.sources.store import Snapshot, Store
 
 log = logging.getLogger(__name__)
 
-INPUTS = (
-    "flash_rows",
-    "crm_opportunities",
-    "crm_accounts",
-    "crm_nacv",
-    "fx_rates",
-    "arr_balances",
-    "hr_employees",
-    "reported_figures",
-)
-
 # The headline figures of each metric, as aggregates of the metric's report.
 FIGURES = {
     "acv_history": {"closed_acv": "coalesce(sum(total_acv_usd), 0)"},
@@ -51,7 +40,6 @@ def close_month(store: Store, books: Books, month: date) -> DataFrame:
     its own earlier result, and publishing is the last, so a close that stopped is simply run again.
     """
     spark = store.spark
-    books.warehouse.verify(*INPUTS)
     stored, recurring, retained, employed = concurrently(
         spark,
         lambda: uploads.store_uploads(store, books.staged_rows, books.run_date),

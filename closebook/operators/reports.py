@@ -116,21 +116,24 @@ def acv_subtotals(facts: DataFrame) -> DataFrame:
     """Monthly won rows, customers and bookings for every combination of the dashboard's filters.
 
     ``rolled_up`` has one bit per dimension that is totalled over, the first being the highest,
-    which tells a total from a real null. Facts are reduced to one row per customer and cell before
-    the cube multiplies them.
+    which tells a total from a real null. Facts are first reduced to one row per customer and cell.
+    Those few rows of a customer and month are then brought together, so that the cube's sixteen
+    copies of each are made and merged again within a task, without ever being shuffled.
     """
-    cells = won(facts).groupBy("period", *FILTER_DIMENSIONS, "ucid").agg(
+    customer = named(ucid="IF(ucid <> '', ucid, NULL)")
+    cells = won(facts).groupBy("period", *FILTER_DIMENSIONS, *customer).agg(
         *named(n_rows="count(*)", acv="sum(total_acv_usd)")
     )
-    dimensions = ", ".join(FILTER_DIMENSIONS)
-    return facts.sparkSession.sql(
-        f"""SELECT period, int(grouping_id()) AS rolled_up, {dimensions},
-                   sum(n_rows) AS n_rows,
-                   count(DISTINCT IF(ucid <> '', ucid, NULL)) AS n_customers,
-                   {usd_sum("acv")} AS total_acv_usd
-            FROM {{cells}}
-            GROUP BY period, CUBE({dimensions})""",
-        cells=cells,
+    bits = dict(zip(FILTER_DIMENSIONS, reversed(range(len(FILTER_DIMENSIONS)))))
+    every_subset = f"explode(sequence(0, {2 ** len(bits) - 1})) AS rolled_up"
+    shown = {name: f"IF(getbit(rolled_up, {bit}) = 0, {name}, NULL)" for name, bit in bits.items()}
+    cube = cells.repartition("period", "ucid").selectExpr("*", every_subset)
+    return cube.groupBy("period", "rolled_up", *named(**shown)).agg(
+        *named(
+            n_rows="sum(n_rows)",
+            n_customers="count(DISTINCT ucid)",
+            total_acv_usd=usd_sum("acv"),
+        )
     )
 
 

@@ -13,6 +13,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isDirectory()
+
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 

@@ -1,13 +1,20 @@
 """The input tables, kept as ``<name>.parquet`` files or folders under one location."""
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.session import estimated_bytes
+from closebook.sources.files import Files
 from closebook.sources.schemas import TABLES, ddl, require_columns
 
-# Caps one micro-batch, so that a large backlog is worked off in steps that are each committed.
-BYTES_PER_BATCH = 256 * 1024**3
+STREAM_OPTIONS = {
+    # A large backlog is worked off in steps that are each committed.
+    "maxBytesPerTrigger": 256 * 1024**3,
+    # By default, Spark ignores an arriving file whose modification time is a week behind.
+    "maxFileAge": "36500d",
+}
 
 
 @dataclass(frozen=True)
@@ -16,20 +23,24 @@ class Warehouse:
     location: str
 
     def table(self, name: str) -> DataFrame:
-        """A table under its declared schema. No file is opened until the frame is used."""
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(self._path(name))
+        """A table under its declared schema. One that lacks declared columns is refused."""
+        path = f"{self.location}/{name}.parquet"
+        declared = self.spark.read.schema(ddl(TABLES[name])).parquet(path)
+        _verify(self.spark, name, path, estimated_bytes(declared))
+        return declared
 
     def stream(self, name: str) -> DataFrame:
         """A table's files as a stream under its declared schema, those added later included."""
-        reader = self.spark.readStream.schema(ddl(TABLES[name]))
-        # As a glob, the path may name a single file as well as a folder.
-        pattern = f"{self.location}/{{{name}.parquet}}"
-        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
-
-    def verify(self, *names: str) -> None:
-        """Refuse tables that lack declared columns, which Parquet would silently read as null."""
-        for name in names:
-            require_columns(self.spark.read.parquet(self._path(name)), TABLES[name], name)
-
-    def _path(self, name: str) -> str:
-        return f"{self.location}/{name}.parquet"
+        reader = self.spark.readStream.schema(self.table(name).schema)
+        path = f"{self.location}/{name}.parquet"
+        if not Files(self.spark, path).is_folder(path):
+            # A stream takes a single file only in the form of a glob.
+            path = f"{self.location}/{{{name}.parquet}}"
+        return reader.options(**STREAM_OPTIONS).parquet(path)
+
+
+@lru_cache
+def _verify(spark: SparkSession, name: str, path: str, size: int) -> None:
+    """Parquet would read a missing column as null. Checked again whenever the size changes."""
+    if size:
+        require_columns(spark.read.parquet(path), TABLES[name], name)

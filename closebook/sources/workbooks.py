@@ -8,7 +8,7 @@ import re
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,7 +21,7 @@ from closebook.functions.sql import literal
 from closebook.functions.text import WHITE_SPACE
 from closebook.session import use_all_cores
 from closebook.sources import xlsx
-from closebook.sources.warehouse import BYTES_PER_BATCH
+from closebook.sources.warehouse import STREAM_OPTIONS
 
 HEADER_ROW = 2
 ROWS_PER_BATCH = 8192
@@ -62,7 +62,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``read_folder`` as a stream that delivers each file once."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
+    reader = spark.readStream.options(recursiveFileLookup=True, **STREAM_OPTIONS)
     return _identify(reader.load(folder, "binaryFile", _FILE_SCHEMA))
 
 
@@ -122,20 +122,18 @@ def _decode_file(
         return [_file_record(identity, list(book.sheets))]
     headers = _headers(book, sheet)
     position = {header: column_no for column_no, header in headers}
+    layout = [(position.get(SHEET_HEADERS[name]), name in SHEET_TEXTS) for name in SHEET_COLUMNS]
+    is_complete = all(column_no for column_no, _ in layout)
     chunks, last_row_no = [], HEADER_ROW
-    if with_rows and position.keys() >= set(SHEET_HEADERS.values()):
-        layout = [(position[SHEET_HEADERS[name]], name in SHEET_TEXTS) for name in SHEET_COLUMNS]
-        rows = book.rows(sheet)
-        while block := list(islice(rows, ROWS_PER_BATCH)):
-            last_row_no = max(last_row_no, block[-1][0])
+    for block in batched(book.rows(sheet), ROWS_PER_BATCH):
+        last_row_no = max(last_row_no, block[-1][0])
+        if with_rows and is_complete:
             records = [
                 (*identity, None, None, None, row_no, *values)
                 for row_no, cells in block
                 if row_no > HEADER_ROW and any(values := _pick(cells, layout))
             ]
             chunks.append(_as_batch(records))
-    else:
-        book.verify(sheet)
     return [_file_record(identity, list(book.sheets), headers, last_row_no - HEADER_ROW), *chunks]
 
 

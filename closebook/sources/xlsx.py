@@ -11,11 +11,11 @@ from collections.abc import Iterator
 from datetime import datetime, timedelta
 from functools import cache
 from xml.etree import ElementTree
-from xml.parsers import expat
 from zipfile import BadZipFile, ZipFile
 
 # What a truncated, encrypted or otherwise damaged file can raise while it is read.
 DAMAGE = (
+    ArithmeticError,
     BadZipFile,
     EOFError,
     ElementTree.ParseError,
@@ -23,7 +23,6 @@ DAMAGE = (
     OSError,
     RuntimeError,
     ValueError,
-    expat.ExpatError,
     zlib.error,
 )
 
@@ -72,11 +71,6 @@ class Workbook:
                     cells[column_no] = cell
             yield row_no, cells
 
-    def verify(self, sheet: str) -> None:
-        """Raise unless a sheet's XML is whole, without the cost of reading its cells."""
-        with self._archive.open(self.sheets[sheet]) as part:
-            expat.ParserCreate().ParseFile(part)
-
     def _cell(self, element: ElementTree.Element) -> Cell:
         kind = element.get("t", "n")
         if kind == "inlineStr":

@@ -86,13 +86,13 @@ def arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(records, pa.schema({k: kind for k, (kind, _) in kinds.items()}))
 
 
-def add_file(data_dir: Path, table: str, rows: Iterable[dict] | pa.Table) -> None:
+def add_file(data_dir: Path, table: str, rows: Iterable[dict] | pa.Table) -> Path:
     """Deliver one more file of a table into a warehouse folder, hidden until it is whole."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(table, rows)
     pq.write_table(content, folder / "_incoming")
-    (folder / "_incoming").rename(folder / f"{uuid4().hex}.parquet")
+    return (folder / "_incoming").rename(folder / f"{uuid4().hex}.parquet")
 
 
 def write_warehouse(data_dir: Path, **tables: Iterable[dict]) -> str:

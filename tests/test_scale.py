@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.books import Books
-from closebook.operators import arr, versions
+from closebook.operators import versions
 from closebook.operators.ordering import with_running
 from closebook.operators.skew import hot_key_test, lookup_join
-from closebook.plans import bookings, crm, streams
+from closebook.plans import bookings, crm, revenue, streams
 from closebook.plans.definitions import definition
 from tests.support.compare import assert_same_table, run_sql
 from tests.support.tables import frame, rows_of, write_warehouse
@@ -122,6 +122,9 @@ def test_top_deals_are_limited_before_the_shuffle(spark, sample_dir):
 
 
 def test_only_the_newest_balance_partition_is_read(spark, sample_dir, tmp_path):
-    Books(spark, sample_dir).balances.write.parquet(str(tmp_path / "t"), partitionBy="balance_date")
-    latest = arr.latest_balances(spark.read.parquet(str(tmp_path / "t")))
+    balances = Books(spark, sample_dir).balances
+    balances.write.parquet(f"{tmp_path}/arr_balances.parquet", partitionBy="balance_date")
+    latest = revenue.latest_arr_balances(spark, str(tmp_path))
     assert re.search(r"PartitionFilters: \[[^]]*= 2026-05-31", plan_of(latest))
+    streamed = streams.stream_arr_refresh(spark, str(tmp_path))
+    assert rows_of(streamed, "sum(n_rows)") == [(latest.count(),)]

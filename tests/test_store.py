@@ -100,3 +100,13 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
     assert scratch_folder(configured).startswith("hdfs:///c/closebook-")
     with pytest.raises(ClosebookError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    local = SimpleNamespace(sparkContext=context, conf={})
+    first, second = scratch_folder(local), scratch_folder(local)
+    assert first != second and len(chosen) == 2 and first.startswith(chosen[-1])

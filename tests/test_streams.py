@@ -1,5 +1,6 @@
 """Streams end at their batch definition however their input is cut up, and whenever they die."""
 
+import os
 import random
 from datetime import date
 from pathlib import Path
@@ -103,3 +104,11 @@ def test_live_bookings_start_afresh_in_a_new_month_or_with_new_rates(spark, stor
     assert won_usd(date(2026, 7, 1)) == [(8,)]
     add_file(tmp_path, "fx_rates", [{"start_date": "2026-07-01", "rate": 2}])
     assert won_usd(date(2026, 7, 1)) == [(4,)]
+
+
+def test_a_file_that_arrives_with_an_old_modification_time_still_counts(spark, store, tmp_path):
+    data_dir = write_warehouse(tmp_path, arr_balances=[{}])
+    streams.stream_arr_refresh(spark, data_dir, output=store.location)
+    os.utime(add_file(tmp_path, "arr_balances", [{}]), (1e9, 1e9))
+    totals = streams.stream_arr_refresh(spark, data_dir, output=store.location)
+    assert rows_of(totals, "n_rows") == [(2,)]
