@@ -20,8 +20,9 @@ def department_tree(maps: DataFrame) -> DataFrame:
 def in_sales_and_marketing(rows: DataFrame, tree: DataFrame, spread_by: str) -> DataFrame:
     """The rows whose ``department`` is sales and marketing or lies anywhere below it."""
     top = literal(SALES_AND_MARKETING)
-    marked = lookup_join(rows, tree.where(f"ancestor = {top}"), ["department"], "left", spread_by)
-    return marked.where(f"{top} IN (department, ancestor)").drop("ancestor")
+    below = tree.where(f"ancestor = {top}").select("department")
+    members = below.union(rows.sparkSession.sql(f"SELECT {top}"))
+    return lookup_join(rows, members, ["department"], "left_semi", spread_by)
 
 
 def postings(lines: DataFrame, *columns: str) -> DataFrame:
@@ -36,8 +37,9 @@ def postings(lines: DataFrame, *columns: str) -> DataFrame:
 
 def sales_and_marketing_expense(lines: DataFrame, tree: DataFrame) -> DataFrame:
     """Sales and marketing expense by posting month and ledger account."""
-    posted = in_sales_and_marketing(lines.where("posting_date IS NOT NULL"), tree, "line_id")
-    return postings(posted, "gl_account").distinct().groupBy("period", "gl_account").agg(
+    posted = postings(lines.where("posting_date IS NOT NULL"), "department", "gl_account")
+    own = in_sales_and_marketing(posted.distinct(), tree, spread_by="line_id")
+    return own.groupBy("period", "gl_account").agg(
         *named(n_lines="count(*)", expense_usd=cents_sum("amount_usd"))
     )
 

@@ -145,8 +145,11 @@ def live_facts(
 
 
 def as_listing(facts: DataFrame) -> DataFrame:
-    """Facts in the order in which people read them: newest close date first, then by deal key."""
-    return facts.orderBy(F.desc("close_date"), "uoid")
+    """Facts in the order in which people read them: newest close date first, then by deal key.
+
+    The deal's id breaks ties, so that many deals of one day and key can be split over tasks.
+    """
+    return facts.orderBy(F.desc("close_date"), "uoid", "opportunity_id")
 
 
 def classify_deals(crm: Crm) -> DataFrame:

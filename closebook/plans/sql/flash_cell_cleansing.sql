@@ -1,7 +1,10 @@
 SELECT
     upload_id, source_file, row_no,
     regexp_replace(
-        nullif(COLUMNS('^(ucid|account_name|uoid|sfdc_opp_id|geo|tier|enterprise_flag|segment|fulfillment_channel|new_vs_existing|deal_type|stage)$'), ''),
+        nullif(COLUMNS([
+            'ucid', 'account_name', 'uoid', 'sfdc_opp_id', 'geo', 'tier', 'enterprise_flag',
+            'segment', 'fulfillment_channel', 'new_vs_existing', 'deal_type', 'stage'
+        ]), ''),
         '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'
     ),
     try_strptime(
