@@ -21,10 +21,12 @@ class Books:
         self.run_date = run_date
 
     def table(self, name: str) -> DataFrame:
+        """One input table."""
         return self.warehouse.table(name)
 
     @cached_property
     def crm(self) -> Crm:
+        """Deals as extracted, with their accounts, contract schedule and rates."""
         return Crm(
             deals=self.table("crm_opportunities"),
             accounts=self.table("crm_accounts"),
@@ -34,57 +36,71 @@ class Books:
 
     @cached_property
     def staged_rows(self) -> DataFrame:
+        """The sheet rows of all Finance's uploads, as text."""
         return self.table("flash_rows")
 
     @cached_property
     def flash_facts(self) -> DataFrame:
+        """The facts of all uploads, superseded ones included."""
         return flash.flash_facts(self.staged_rows)
 
     @cached_property
     def coverage(self) -> DataFrame:
+        """The first and last month of each upload."""
         return locks.upload_coverage(self.staged_rows)
 
     @cached_property
     def locks(self) -> routing.Locks:
+        """The upload that holds each locked month."""
         return routing.Locks.of(locks.locked_months(self.coverage))
 
     @cached_property
     def approved_facts(self) -> DataFrame:
+        """The facts of locked months, each from the upload that holds it."""
         return routing.approved_facts(self.flash_facts, self.locks)
 
     @cached_property
     def unified_facts(self) -> DataFrame:
+        """Approved facts for locked months and live facts for all others."""
         return routing.unified_facts(self.flash_facts, self.crm, self.locks, self.run_date)
 
     @cached_property
     def balances(self) -> DataFrame:
+        """The ARR of every subscription on every balance date."""
         return self.table("arr_balances")
 
     @cached_property
     def balance_months(self) -> DataFrame:
+        """The months that have balances, each with its last balance date."""
         return arr.balance_months(self.balances)
 
     @cached_property
     def monthly_arr(self) -> DataFrame:
+        """Each customer's ARR at the end of each of those months."""
         return arr.customer_monthly_arr(self.balances, self.balance_months)
 
     @cached_property
     def retention(self) -> DataFrame:
+        """Each customer's twelve-month retention in each of those months."""
         return retention.customer_retention(self.monthly_arr, self.balance_months)
 
     @cached_property
     def reported_months(self) -> DataFrame:
+        """The months from the first reported to the last closed."""
         return calendar_months(self.spark, FIRST_REPORTED_MONTH, last_closed_month(self.run_date))
 
     @cached_property
     def headcount(self) -> DataFrame:
+        """Headcount, joiners and leavers of the reported months."""
         return workforce.headcount_monthly(self.table("hr_employees"), self.reported_months)
 
     @cached_property
     def department_tree(self) -> DataFrame:
+        """Each department paired with all that lie above it."""
         return expenses.department_tree(self.table("dimension_maps"))
 
     @cached_property
     def sales_and_marketing_expense(self) -> DataFrame:
+        """What sales and marketing spent, by month and ledger account."""
         lines = self.table("expense_lines")
         return expenses.sales_and_marketing_expense(lines, self.department_tree)

@@ -111,11 +111,11 @@ def _rebuild(draft: Draft, crm: Crm, run_date: date, start: date | None, end: da
     if EDITS in draft.tables:
         FACTS.fold(draft)
         crm = crm.with_deals(versions.current_deals(crm.deals, draft.read(EDITS)))
-    stored = map(date.fromisoformat, draft.partitions(FACTS.name))
+    stored = map(date.fromisoformat, draft.partitions(FACTS.base))
     in_range = [month for month in stored if (start or date.min) <= month <= (end or date.max)]
     # Rebalancing gathers each month into few files, and still splits a large one over many tasks.
     facts = live_facts(crm, run_date, start, end).hint("rebalance", "period")
-    draft.replace_partitions(FACTS.name, facts, "period", clear=in_range)
+    draft.replace_partitions(FACTS.base, facts, "period", clear=in_range)
 
 
 def _steps(

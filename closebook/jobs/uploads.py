@@ -54,8 +54,9 @@ def store_uploads(store: Store, rows: DataFrame, run_date: date) -> Snapshot:
     """Store the whole uploads among the rows that are not stored yet, and lock their months.
 
     Each upload becomes one partition of ``upload_facts`` and is never rewritten. Restating history
-    only moves locks, so every earlier state stays readable. Facts and locks share one commit: a
-    stop between the two leaves neither, and the next run takes the upload in afresh.
+    only moves locks, and ``lock_history`` keeps them as they stood after each upload in turn, so
+    every earlier state stays readable whether uploads come singly or together. Facts and locks
+    share one commit: a stop between the two leaves neither, and the next run starts afresh.
     """
     before = store.snapshot()
     stored = before.notes.get("upload_sizes", {})
@@ -72,20 +73,23 @@ def store_uploads(store: Store, rows: DataFrame, run_date: date) -> Snapshot:
         concurrently(
             store.spark,
             lambda: draft.replace_partitions("upload_facts", facts, "upload_id"),
-            lambda: record_coverage(draft, locks.upload_coverage(arrived), run_date),
+            lambda: _lock_in_order(draft, arrived, run_date),
         )
         draft.notes |= notes
     return draft
 
 
 def approved_as_of(snapshot: Snapshot, upload_id: int) -> DataFrame:
-    """The approved facts as they stood once the given upload and all before it were in."""
-    known = snapshot.read("upload_coverage").where(f"upload_id <= {upload_id:d}")
-    held = Locks.of(locks.locked_months(known))
+    """The approved facts as they stood once a stored upload and all before it were in."""
+    held = Locks.of(snapshot.read("lock_history").where(f"as_of_upload = {upload_id:d}"))
     return approved_facts(snapshot.read("upload_facts", held.upload_ids), held)
 
 
 def restatement_history(snapshot: Snapshot) -> DataFrame:
     """Each month's rows and won bookings as they stood after each stored upload."""
-    history = locks.lock_history(snapshot.read("upload_coverage"))
-    return locks.restated_totals(snapshot.read("upload_facts"), history)
+    return locks.restated_totals(snapshot.read("upload_facts"), snapshot.read("lock_history"))
+
+
+def _lock_in_order(draft: Draft, rows: DataFrame, run_date: date) -> None:
+    record_coverage(draft, locks.upload_coverage(rows), run_date)
+    draft.replace("lock_history", locks.lock_history(draft.read("upload_coverage")))

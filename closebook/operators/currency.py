@@ -28,7 +28,8 @@ def as_of_revaluation(crm: Crm, run_date: date) -> DataFrame:
     """Each booked foreign deal as reported, and at the last usable rate on its close date.
 
     The as-of lookup is an equi-join: every rate is listed under each month in which it is in
-    force, so a deal only chooses among the few rates of its own month.
+    force, so a deal only chooses among the few rates of its own month. The duplicate rates of a
+    month travel as a list too, which keeps one row per deal without grouping the deals.
     """
     monthly = crm.rates.groupBy("currency", "start_date").agg(
         *named(divisors="collect_list(IF(rate <> 0, rate, 1))")

@@ -1,11 +1,15 @@
 """Small files and listings on whichever file system Spark reads a path from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 class Files:
+    """The Hadoop file system of a location: local disk, HDFS or an object store alike."""
+
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -19,8 +23,15 @@ class Files:
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
-    def remove(self, folder: str) -> None:
-        self._system.delete(self._path(folder), True)
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder under ``parent``, and remove that one folder when the block ends."""
+        own_folder = self._path(parent, f"closebook-{uuid4().hex}")
+        self._system.mkdirs(own_folder)
+        try:
+            yield own_folder.toString()
+        finally:
+            self._system.delete(own_folder, True)
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

@@ -19,17 +19,24 @@ MAX_PATCHES = 256
 
 @dataclass(frozen=True)
 class KeyedTable:
+    """A table that a store holds as ``<name>_base`` and ``<name>_patches``. Keys may repeat."""
+
     name: str
     key: str
     partition_by: str | None = None
 
+    @property
+    def base(self) -> str:
+        """The stored table that holds the rows as of the last fold."""
+        return f"{self.name}_base"
+
     @property
     def _patches(self) -> str:
         return f"{self.name}_patches"
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The table with all merges applied."""
-        base = snapshot.read(self.name)
+        base = snapshot.read(self.base)
         if self._patches not in snapshot.tables:
             return base
         patches = snapshot.read(self._patches)
@@ -57,13 +64,13 @@ class KeyedTable:
         rows = self.read(draft)
         if self.partition_by:
             rows = rows.hint("rebalance", self.partition_by)
-        draft.replace(self.name, rows, self.partition_by)
+        draft.replace(self.base, rows, self.partition_by)
         draft.forget(self._patches)
         draft.notes[self._patches] = 0
 
     def _is_due(self, snapshot: Snapshot) -> bool:
         if self._patches not in snapshot.tables:
             return False
-        allowed = MAX_PATCH_SHARE * estimated_bytes(snapshot.read(self.name))
+        allowed = MAX_PATCH_SHARE * estimated_bytes(snapshot.read(self.base))
         too_large = estimated_bytes(snapshot.read(self._patches)) > allowed
         return too_large or snapshot.notes[self._patches] >= MAX_PATCHES

@@ -33,11 +33,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(frame: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a stream leaves nothing behind."""
-    own_folder = scratch_folder(frame.sparkSession)
-    try:
-        yield _write_and_read(frame, own_folder)
-    finally:
-        Files(frame.sparkSession, own_folder).remove(own_folder)
+    root = _shared_root(frame.sparkSession)
+    with Files(frame.sparkSession, root).temporary_folder(root) as folder:
+        yield _write_and_read(frame, f"{folder}/rows")
 
 
 def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:

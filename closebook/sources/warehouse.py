@@ -19,6 +19,8 @@ STREAM_OPTIONS = {
 
 @dataclass(frozen=True)
 class Warehouse:
+    """Reads the input tables of one location, as batches or as streams."""
+
     spark: SparkSession
     location: str
 

@@ -25,6 +25,7 @@ from closebook.sources.warehouse import STREAM_OPTIONS
 
 HEADER_ROW = 2
 ROWS_PER_BATCH = 8192
+CHUNKS_PER_BATCH = 128
 
 # An upload portal passes on the id and day of an upload by naming the file
 # "<id>__<yyyy-mm-dd>__<original name, percent-encoded>".
@@ -95,7 +96,8 @@ def _identify(files: DataFrame) -> DataFrame:
 def _decode_files(
     batches: Iterator[pa.RecordBatch], sheet: str, with_rows: bool
 ) -> Iterator[pa.RecordBatch]:
-    ready, n_ready = [], 0
+    """The records of all files, those of small files sent on together."""
+    ready = []
     for batch in batches:
         for values in zip(*batch.columns):
             *identity, content = (value.as_py() for value in values)
@@ -105,10 +107,9 @@ def _decode_files(
                 records = [_file_record(identity)]
             for chunk in records:
                 ready.append(chunk)
-                n_ready += chunk.num_rows
-                if n_ready >= ROWS_PER_BATCH:
+                if len(ready) >= CHUNKS_PER_BATCH or sum(map(len, ready)) >= ROWS_PER_BATCH:
                     yield pa.concat_batches(ready)
-                    ready, n_ready = [], 0
+                    ready = []
     if ready:
         yield pa.concat_batches(ready)
 

@@ -37,6 +37,8 @@ Cell = tuple[str, bool]
 
 
 class Workbook:
+    """An opened file. ``sheets`` has the sheet names as its keys, in the workbook's own order."""
+
     def __init__(self, content: bytes):
         self._archive = ZipFile(io.BytesIO(content))
         if self._archive.testzip() is not None:

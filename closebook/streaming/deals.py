@@ -23,8 +23,8 @@ def start_deal_upsert(
     changes: DataFrame, extract: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``DEALS``, which starts as a copy of the extract, at each deal's newest version."""
-    if DEALS.name not in store.snapshot().tables:
-        store.write_table(DEALS.name, versions.as_versions(extract))
+    if DEALS.base not in store.snapshot().tables:
+        store.write_table(DEALS.base, versions.as_versions(extract))
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
         DEALS.merge(draft, versions.fresh_edits(batch, DEALS.read(draft)))

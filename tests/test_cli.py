@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,12 @@ def test_every_query_is_a_command_with_help(capsys):
     assert set(named_queries()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for name, query in named_queries().items():
+        assert f"| `{name}` | {query.__doc__} |" in readme
+
+
 def test_the_run_date_defaults_to_today():
     assert build_parser().parse_args(["live_facts", "anywhere"]).run_date == date.today()
 

@@ -46,6 +46,7 @@ def test_dates_must_fill_the_first_ten_characters(spark):
 
 def test_amounts_fall_back_to_zero_and_are_then_listed(spark):
     readable = {"\xa012.5 ": 12.5, "1.5E+03": 1500, "+.5": 0.5, "5.": 5, "-0.0000005": -0.000001}
+    readable |= {"0.0000004" + "9" * 50: 0, "0" * 50 + "7." + "0" * 50: 7}
     true_zeros = ["0", "-0.0", "0e50", "1e-9999999", "", " ", None]
     unreadable = ["1,000", "$5", "(5)", "-", "nan", "inf", "1_0", "１２", "1e", "1d", "1e12"]
     unreadable += ["999999999999.9999995", "1e9999999"]

@@ -77,6 +77,29 @@ def test_later_balances_change_no_test_probability(small):
     assert rows_of(before, "ucid", "probability") == rows_of(after, "ucid", "probability")
 
 
+def test_churn_is_judged_exactly_six_months_on_even_without_account_or_history(spark, tmp_path):
+    histories = {
+        "gone": {"2025-05-31": 9, "2025-11-30": 4, "2026-04-30": 4},
+        "credited": {"2025-11-30": 5, "2026-05-31": -5},
+        "paused": {"2025-04-30": 1, "2025-11-30": 5, "2026-05-31": 5},
+        "new": {"2026-05-31": 1},
+        None: {"2025-11-30": 5},
+    }
+    balances = [
+        {"ucid": ucid, "balance_date": day, "arr": amount}
+        for ucid, history in histories.items()
+        for day, amount in history.items()
+    ]
+    cases = estimates.churn_risk(spark, write_warehouse(tmp_path, arr_balances=balances))
+    assert rows_of(cases.where("probability BETWEEN 0 AND 1"), "split", "ucid", "churned") == [
+        ("score", "new", None),
+        ("score", "paused", None),
+        ("test", "credited", True),
+        ("test", "gone", True),
+        ("test", "paused", False),
+    ]
+
+
 def test_the_forecast_beats_a_flat_guess(spark, store, large_dir):
     months = estimates.bookings_forecast(spark, large_dir, output=store.location)
     error = store.read("bookings_forecast_error").first()

@@ -47,27 +47,27 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
 def test_merges_insert_replace_and_remove_and_folding_changes_nothing(spark, store):
     table = KeyedTable("t", key="key")
     base = spark.range(10, 20_000).selectExpr("int(id) AS key", "string(id) AS value")
-    store.write_table("t", base.union(pairs(spark, (1, "a"), (2, "b"), (2, "b"), (3, "c"))))
+    store.write_table(table.base, base.union(pairs(spark, (1, "a"), (2, "b"), (2, "b"), (3, "c"))))
     with store.commit() as draft:
         table.merge(draft, pairs(spark, (2, "x"), (4, "d")), keys=pairs(spark, (3, ""), (2, "")))
     with store.commit() as draft:
         table.merge(draft, pairs(spark, (3, "y"), (3, "y")), keys=pairs(spark, (4, "")))
     expected = [(1, "a"), (2, "x"), (3, "y"), (3, "y")]
     assert rows_of(table.read(draft).where("key < 10")) == expected
-    assert draft.tables["t"] == store.snapshot(1).tables["t"]
+    assert draft.tables[table.base] == store.snapshot(1).tables[table.base]
 
     with store.commit() as draft:
         table.fold(draft)
-    assert rows_of(store.read("t").where("key < 10")) == expected
+    assert rows_of(store.read(table.base).where("key < 10")) == expected
 
 
 def test_patches_that_outgrow_their_table_are_folded_in(spark, store):
     table = KeyedTable("t", key="key")
-    store.write_table("t", pairs(spark, (1, "a")))
+    store.write_table(table.base, pairs(spark, (1, "a")))
     for row in [(1, "b"), (2, "c")]:
         with store.commit() as draft:
             table.merge(draft, pairs(spark, row))
-    assert rows_of(store.read("t")) == [(1, "b")]
+    assert rows_of(store.read(table.base)) == [(1, "b")]
     assert rows_of(table.read(draft)) == [(1, "b"), (2, "c")]
 
 
