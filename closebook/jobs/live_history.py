@@ -103,7 +103,7 @@ def _merge(draft: Draft, crm: Crm, changes: DataFrame, batch_id: str, run_date:
     if EDITS in draft.tables:
         known.append(draft.read(EDITS))
     fresh = draft.append(EDITS, versions.fresh_edits(changes, stack(*known)))
-    FACTS.merge(draft, live_facts(crm.with_deals(fresh), run_date), keys=fresh)
+    FACTS.merge(draft, live_facts(crm.narrowed_to(fresh), run_date), keys=fresh)
     draft.notes.setdefault("merged_batches", []).append(batch_id)
 
 

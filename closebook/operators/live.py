@@ -24,6 +24,7 @@ from closebook.functions.stages import IS_BOOKED, IS_PENDING, IS_WON
 from closebook.functions.text import is_label, mentions
 from closebook.operators.skew import lookup_join
 from closebook.periods import horizon
+from closebook.session import fits_broadcast
 
 _LABELS = {
     "is_closed_won": IS_WON,
@@ -63,6 +64,19 @@ class Crm:
         """The same accounts, schedule and rates around other deals."""
         return replace(self, deals=deals)
 
+    def narrowed_to(self, deals: DataFrame) -> "Crm":
+        """``with_deals`` for a batch of edited deals.
+
+        If their keys fit a broadcast, accounts and schedule are cut down to them while being
+        scanned, so that the batch does not cost a shuffle of either whole table.
+        """
+        keys = deals.selectExpr("opportunity_id", "account_id")
+        if not fits_broadcast(keys):
+            return self.with_deals(deals)
+        accounts = self.accounts.join(F.broadcast(keys), "account_id", "left_semi")
+        schedule = self.schedule.join(F.broadcast(keys), "opportunity_id", "left_semi")
+        return Crm(deals, accounts, schedule, self.rates)
+
 
 def first_period_nacv(schedule: DataFrame) -> DataFrame:
     """One row per deal: the greatest NACV and, separately, uplift of its first contract period."""

@@ -40,7 +40,7 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
 def fresh_edits(changes: DataFrame, known: DataFrame) -> DataFrame:
     """Each changed deal's newest edit, unless a known version of the deal is at least as new."""
-    relevant = known.join(changes.selectExpr(DEAL).distinct(), DEAL, "left_semi")
+    relevant = known.join(changes.select(DEAL).distinct(), DEAL, "left_semi")
     stamps = relevant.groupBy(DEAL).agg(*named(known_stamp=f"max({_STAMP})"))
     edits = newest_versions(changes.drop("published_at")).join(stamps, DEAL, "left")
     return edits.where(f"known_stamp IS NULL OR {_STAMP} > known_stamp").drop("known_stamp")
@@ -48,7 +48,7 @@ def fresh_edits(changes: DataFrame, known: DataFrame) -> DataFrame:
 
 def versions_of(versions: DataFrame, deals: DataFrame) -> DataFrame:
     """The newest version of just those deals that occur in ``deals``."""
-    return newest_versions(versions.join(deals.selectExpr(DEAL), DEAL, "left_semi"))
+    return newest_versions(versions.join(deals.select(DEAL), DEAL, "left_semi"))
 
 
 def current_deals(extract: DataFrame, edits: DataFrame) -> DataFrame:

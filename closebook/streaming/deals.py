@@ -45,12 +45,14 @@ def start_live_bookings(
     def update(batch: DataFrame, draft: Draft) -> None:
         known = _with_stored(versions.as_versions(crm.deals), draft, "booked_edits")
         fresh = draft.append("booked_edits", versions.fresh_edits(batch, known))
-        before, after = (
-            edits.open_month_bookings(crm.with_deals(deals), run_date)
-            for deals in (versions.versions_of(known, fresh), fresh)
-        )
-        totals = adjust(draft.read("open_month_bookings"), ["geo"], plus=after, minus=before)
-        draft.replace("open_month_bookings", totals.where("won_rows + pending_rows > 0"))
+        with materialized(versions.versions_of(known, fresh)) as replaced:
+            totals = adjust(
+                draft.read("open_month_bookings"),
+                ["geo"],
+                plus=edits.open_month_bookings(crm.narrowed_to(fresh), run_date),
+                minus=edits.open_month_bookings(crm.narrowed_to(replaced), run_date),
+            )
+            draft.replace("open_month_bookings", totals.where("won_rows + pending_rows > 0"))
 
     return commit_batches(changes, store, "live_bookings", update, every)
 
