@@ -1,6 +1,10 @@
 """Every query with a plain SQL definition gives exactly that definition's result."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from closebook.cli import named_queries
 from closebook.plans.definitions import defined_names, definition
@@ -25,30 +29,39 @@ EMPTY_INPUT_MATTERS = [
     "dashboard_refresh",
 ]
 
-
-@pytest.fixture(scope="module")
-def messy_dir(tmp_path_factory) -> str:
-    return write_messy_warehouse(tmp_path_factory.mktemp("messy"))
+CASES = [
+    *((name, data) for name in DEFINED for data in ("sample", "messy")),
+    *((name, "empty") for name in EMPTY_INPUT_MATTERS),
+]
 
 
-def assert_matches_definition(spark, name: str, data_dir: str) -> None:
+def compare(spark: SparkSession, data_dir: str, name: str) -> None:
     result = QUERIES[name](spark, data_dir)
     assert_same_table(result, run_sql(definition(name), data_dir))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, data_root, name):
-    assert_matches_definition(spark, name, str(data_root / "sf0.01"))
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_messy_data_far_from_utc(spark, settings, messy_dir, name):
-    settings({"spark.sql.session.timeZone": "Pacific/Auckland"})
-    assert_matches_definition(spark, name, messy_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
+    """The selected cases, started several at a time, as each alone leaves most cores idle."""
+    far_from_utc = spark.newSession()
+    far_from_utc.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    inputs = {
+        "sample": (spark, str(data_root / "sf0.01")),
+        "messy": (far_from_utc, write_messy_warehouse(tmp_path_factory.mktemp("messy"))),
+        "empty": (spark, write_warehouse(tmp_path_factory.mktemp("empty"))),
+    }
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, data): pool.submit(compare, *inputs[data], name) for name, data in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EMPTY_INPUT_MATTERS)
-def test_on_empty_tables(spark, tmp_path, name):
-    assert_matches_definition(spark, name, write_warehouse(tmp_path))
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_the_result_matches_the_definition(comparisons, name, data):
+    comparisons[name, data].result()
