@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from closebook.catalog import PRODUCTS
 from closebook.functions.sql import literal, named
 from closebook.operators.customers import baskets
+from closebook.operators.skew import lookup_join
 from closebook.sources.scratch import materialize
 
 SUGGESTIONS = 3
@@ -31,17 +32,23 @@ def recommend(facts: DataFrame, learn_before: date) -> tuple[DataFrame, DataFram
     history = baskets(facts, owned=f"period < {split}", later=f"period >= {split}")
     customers = materialize(history.where("owned <> 0"))
     together = _co_ownership(customers)
-    learned, popular = _best_unowned(_regression(together)), _best_unowned(_popularity(together))
+    # Customers with the same basket get the same offers, so each basket is scored only once.
+    offers = customers.select("owned").distinct().selectExpr(
+        "owned",
+        f"{_best_unowned(_regression(together))} AS learned",
+        f"{_best_unowned(_popularity(together))} AS popular",
+    )
+    offered = lookup_join(customers, materialize(offers), ["owned"], "inner", spread_by="ucid")
 
-    picks = customers.selectExpr("ucid", f"posexplode({learned}) AS (position, pick)")
+    picks = offered.selectExpr("ucid", "posexplode(learned) AS (position, pick)")
     recommendations = picks.selectExpr(
         "ucid", "position + 1 AS rank_no", "pick.product", "-pick.place AS score"
     )
-    hit_rates = customers.where("later & ~owned <> 0").agg(
+    hit_rates = offered.where("later & ~owned <> 0").agg(
         *named(
             n_customers="count(*)",
-            hit_rate=_hit_rate(learned),
-            most_owned_hit_rate=_hit_rate(popular),
+            hit_rate=_hit_rate("learned"),
+            most_owned_hit_rate=_hit_rate("popular"),
         )
     )
     return recommendations, hit_rates

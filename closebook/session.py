@@ -38,14 +38,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def use_all_cores(frame: DataFrame) -> DataFrame:
-    """Spread an input that has fewer file splits than there are cores, before costly row work.
+def use_all_cores(frame: DataFrame, up_to_mb_per_core: int = 4) -> DataFrame:
+    """Deal a small input evenly over the cores, before work that costs far more than a shuffle.
 
-    Larger inputs already occupy the cluster and are returned as they are, without a shuffle.
+    Larger inputs have enough file splits to occupy the cluster, and are returned as they are.
     """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if frame.isStreaming or estimated_bytes(frame) >= cores * spark._jconf.filesOpenCostInBytes():
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.isStreaming or estimated_bytes(frame) >= cores * up_to_mb_per_core * 1024**2:
         return frame
     return frame.repartition(cores)
 

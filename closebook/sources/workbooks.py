@@ -77,7 +77,9 @@ def decode(workbooks: DataFrame, sheet: str = DATA_SHEET, with_rows: bool = True
     """
     files = workbooks.select("workbook_id", "source_file", "uploaded_on", "file_bytes")
     decoder = partial(_decode_files, sheet=sheet, with_rows=with_rows)
-    return use_all_cores(files).mapInArrow(decoder, from_arrow_schema(_DECODED))
+    # Spark packs the largest files into the first tasks, which the others would have to wait for.
+    mixed = use_all_cores(files, up_to_mb_per_core=128)
+    return mixed.mapInArrow(decoder, from_arrow_schema(_DECODED))
 
 
 def _identify(files: DataFrame) -> DataFrame:
