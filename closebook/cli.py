@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -28,21 +29,23 @@ log = logging.getLogger("closebook")
 QUERY_MODULES = (workbooks, uploads, crm, bookings, revenue, costs, close, streams, estimates)
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+def named_queries(
+    modules: Sequence[ModuleType] = QUERY_MODULES,
+) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules, by its name."""
     return {
         name: member
-        for module in QUERY_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = QUERY_MODULES) -> argparse.ArgumentParser:
     """One command per query, with an option for each of the query's optional parameters."""
     parser = argparse.ArgumentParser(prog="closebook", description="Run a reporting query or job.")
     commands = parser.add_subparsers(required=True, metavar="query")
-    for name, query in named_queries().items():
+    for name, query in named_queries(modules).items():
         summary = inspect.getdoc(query)
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         for parameter in list(inspect.signature(query).parameters.values())[1:]:
@@ -53,9 +56,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = QUERY_MODULES) -> int:
     """Run one query. The exit status is 1 if an input, a commit or a publication is refused."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     query, show, save = (arguments.pop(name) for name in ("query", "show", "save"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)

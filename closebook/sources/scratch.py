@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.errors import ClosebookError
 from closebook.sources.files import Files
 
+Hold = Callable[[DataFrame], DataFrame]
+
 _choosing_root = threading.Lock()
 
 
@@ -21,25 +23,32 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_shared_root(spark).rstrip('/')}/closebook-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Write a frame to shared storage and read it back.
 
     This cuts its lineage in a way that survives the loss of any executor. It also gives Spark the
     result's true size, so that later joins are planned on facts rather than estimates.
     """
-    return _write_and_read(frame, scratch_folder(frame.sparkSession))
+    return _write_and_read(frame, scratch_folder(frame.sparkSession), compression)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Hold]:
+    """A ``materialize`` for the steps of one job, whose results are removed when the block ends."""
+    root = _shared_root(spark)
+    with Files(spark, root).temporary_folder(root) as folder:
+        yield lambda frame: _write_and_read(frame, f"{folder}/{uuid4().hex}")
 
 
 @contextmanager
 def materialized(frame: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a stream leaves nothing behind."""
-    root = _shared_root(frame.sparkSession)
-    with Files(frame.sparkSession, root).temporary_folder(root) as folder:
-        yield _write_and_read(frame, f"{folder}/rows")
+    with workspace(frame.sparkSession) as hold:
+        yield hold(frame)
 
 
-def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
+def _write_and_read(frame: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    frame.write.parquet(folder, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
