@@ -1,0 +1,194 @@
+"""Finding and removing credentials in text and code.
+
+Fixed patterns find the commonest forms. Beyond them, a string in a sensitive context is reported
+if it is *novel*: a zstandard compressor, primed with a dictionary of identifiers and given the
+surrounding text, needs nearly as many more bytes for it as a random string would take. Names,
+paths and placeholders are made of pieces that the compressor has seen; keys are not.
+"""
+
+import re
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+from itertools import accumulate
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import DataFrame
+
+from closebook.llm.batches import annotate, text_column
+
+# By kind: a pattern whose last group is the secret, and the fewest characters that it must have.
+BASE_PATTERNS = {
+    "assign": (
+        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        6,
+    ),
+    "access": (r"(AKIA[A-Z0-9]{16,})", 20),
+    "hex": (r"([0-9a-f]{24,})", 24),
+}
+NOVEL = "novel"
+MASK = "[REDACTED]"
+
+# Words that announce a credential, as whole words or as parts of an identifier.
+SENSITIVE_WORDS = (
+    "apikey auth authorization bearer credential key passphrase passwd password pwd secret "
+    "session signature token"
+).split()
+# Words that identifiers, settings and placeholders are commonly made of.
+IDENTIFIER_WORDS = (
+    "access account admin api application auth authentication authorization backend base bucket "
+    "builder cache callback certificate change client code config configuration connection "
+    "content context controller create credentials current data database default delete "
+    "development directory dummy encryption endpoint env environment error example expiration "
+    "factory field file format from generate get handler header here host identifier index insert "
+    "internal invalid key length list load local location login manager max message method "
+    "middleware name none number object options parameter password path placeholder policy private "
+    "process production profile property provider public read refresh replace request required "
+    "reset resource response sample secret security server service session set settings signature "
+    "signing storage store string test timeout token type update url user validate value variable "
+    "version with your"
+).split()
+
+_STRING = r"[A-Za-z0-9+/_.-]{16,}={0,2}"
+# Contexts that are sensitive by their form: vendors' key prefixes, a URL's password, a private key.
+_SENSITIVE_FORMS = (
+    rf"\b((?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ){_STRING})",
+    r"://[^\s/:@]{1,64}:([^\s/@]{12,256})@",
+    r"PRIVATE KEY-----\s+([A-Za-z0-9+/=\r\n]{31,}[A-Za-z0-9+/=])",
+)
+_REACH = 48
+_CONTEXT = 512
+_HEX = re.compile(r"[0-9A-Fa-f-]+")
+_FINDING = pa.struct(
+    [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("novelty", pa.float64())]
+)
+
+Finding = tuple[str, int, int, float]
+
+
+def find_secrets(
+    docs: DataFrame,
+    text: str = "text",
+    keep: Sequence[str] = ("doc_id",),
+    min_novelty: float = 1.0,
+    identifiers: Sequence[str] = IDENTIFIER_WORDS,
+) -> DataFrame:
+    """Every whole text's ``findings``: ``kind, start, end, novelty``, by start and then by kind.
+
+    Places are code points, ends exclusive, and cover the secret without the name it is assigned
+    to. Matches of ``BASE_PATTERNS`` are always reported. Any other string in a sensitive context is
+    reported as ``NOVEL`` from ``min_novelty`` on: its marginal compressed size over the entropy of
+    a random hex or base64 string of its length. ``identifiers`` prime the compressor.
+
+    Null and empty texts have no findings, every repeated row is returned, and an empty table gives
+    an empty result.
+    """
+    scanner = _Scanner(min_novelty, identifiers)
+    results = pa.schema([("findings", pa.list_(_FINDING))])
+    return annotate(docs, [text_column(text)], keep, results, lambda texts: [scanner(texts)])
+
+
+def redact_secrets(
+    docs: DataFrame,
+    text: str = "text",
+    keep: Sequence[str] = ("doc_id",),
+    min_novelty: float = 1.0,
+    identifiers: Sequence[str] = IDENTIFIER_WORDS,
+) -> DataFrame:
+    """Every text with ``MASK`` in place of what ``find_secrets`` reports, and ``n_secrets``.
+
+    Overlapping findings share one mask. A text without findings, null included, stays as it is.
+    """
+    scanner = _Scanner(min_novelty, identifiers)
+
+    def compute(texts: pa.Array) -> list:
+        findings = scanner(texts)
+        masked = [_masked(texts[n].as_py(), found) for n, found in enumerate(findings) if found]
+        changed = pa.array(map(bool, findings), pa.bool_())
+        redacted = pc.replace_with_mask(texts, changed, pa.array(masked, texts.type))
+        return [redacted, list(map(len, findings))]
+
+    results = pa.schema([(text, pa.string()), ("n_secrets", pa.int64())])
+    return annotate(docs, [text_column(text)], keep, results, compute)
+
+
+def _masked(text: str, findings: list[Finding]) -> str:
+    parts, done = [], 0
+    for _, start, end, _ in findings:
+        if start >= done:
+            parts += [text[done:start], MASK]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
+class _Scanner:
+    def __init__(self, min_novelty: float, identifiers: Sequence[str]):
+        self._min_novelty = min_novelty
+        self._identifiers = list(identifiers)
+        self._base = {kind: (re.compile(p, re.ASCII), n) for kind, (p, n) in BASE_PATTERNS.items()}
+        self._forms = [re.compile(pattern, re.ASCII) for pattern in _SENSITIVE_FORMS]
+        word = f"(?i:(?:{'|'.join(SENSITIVE_WORDS)})s?)"
+        word_start = r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
+        self._sensitive_word = re.compile(rf"{word_start}{word}(?![a-z])", re.ASCII)
+        self._string = re.compile(_STRING)
+        patterns = [pattern for pattern, _ in BASE_PATTERNS.values()]
+        self._any_sign = "|".join([*patterns, *_SENSITIVE_FORMS, word])
+
+    def __call__(self, texts: pa.Array) -> list[list[Finding]]:
+        """One linear-time search over the slice tells which texts can hold a finding at all."""
+        suspect = pc.match_substring_regex(texts, self._any_sign).to_pylist()
+        return [self._scan(texts[n].as_py()) if flag else [] for n, flag in enumerate(suspect)]
+
+    def _scan(self, text: str) -> list[Finding]:
+        spans = [
+            (kind, *match.span(1))
+            for kind, (pattern, min_length) in self._base.items()
+            for match in pattern.finditer(text)
+            if len(match[1]) >= min_length
+        ]
+        spans.sort(key=lambda span: span[1])
+        starts = [start for _, start, _ in spans]
+        covered_to = [0, *accumulate((end for _, _, end in spans), max)]
+        findings = [(kind, *span, self._novelty(text, *span)) for kind, *span in spans]
+
+        reported_to = 0
+        for start, end in sorted(self._candidates(text), key=lambda span: (span[0], -span[1])):
+            if end <= max(reported_to, covered_to[bisect_right(starts, start)]):
+                continue
+            if (novelty := self._novelty(text, start, end)) >= self._min_novelty:
+                findings.append((NOVEL, start, end, novelty))
+                reported_to = end
+        return sorted(findings, key=lambda finding: finding[1])
+
+    def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
+        for form in self._forms:
+            yield from (match.span(1) for match in form.finditer(text))
+        for match in self._string.finditer(text):
+            start, value = match.start(), match[0].rstrip(".")
+            is_plain_word = value.isalpha() and (value[1:].islower() or value.isupper())
+            if is_plain_word or not value:
+                continue
+            reach = max(start - _REACH, 0)
+            if self._sensitive_word.search(text, max(reach, text.rfind("\n", reach, start)), start):
+                yield start, start + len(value)
+
+    def _novelty(self, text: str, start: int, end: int) -> float:
+        candidate = text[start:end]
+        around = text[end : end + _CONTEXT] + text[max(start - _CONTEXT, 0) : start]
+        # A secret is no less secret for being written twice.
+        context = around.replace(candidate, "").encode()
+        compress = self._compressor.compress
+        marginal = len(compress(context + candidate.encode())) - len(compress(context))
+        bits_per_character = 4 if _HEX.fullmatch(candidate) else 6
+        return max(8 * marginal, 0) / (bits_per_character * len(candidate))
+
+    @cached_property
+    def _compressor(self) -> zstandard.ZstdCompressor:
+        snake = "_".join(self._identifiers)
+        styles = [snake.upper(), snake.replace("_", "-"), snake.title().replace("_", ""), snake]
+        dictionary = zstandard.ZstdCompressionDict(
+            "\n".join(styles).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT
+        )
+        return zstandard.ZstdCompressor(level=16, dict_data=dictionary, write_content_size=False)
