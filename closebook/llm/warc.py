@@ -54,7 +54,10 @@ def read_warc(
         min_partitions=spark.sparkContext.defaultParallelism,
         verify=verify,
     )
-    return records if where is None else records.where(where)
+    wanted = records if where is None else records.where(where)
+    # Spark keeps the predicates last pushed to a loaded Python source, and applies them to other
+    # queries on the same frame too. No later filter is pushed past this one, which keeps all rows.
+    return wanted.where(F.spark_partition_id() >= 0)
 
 
 def write_pages(

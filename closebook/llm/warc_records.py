@@ -31,27 +31,27 @@ class Block:
     """The content of one record, which can be read until the next record is asked for."""
 
     def __init__(self, stream: BinaryIO, length: int):
-        self._stream, self._left = stream, length
+        self._stream, self.unread = stream, length
 
     def readline(self, limit: int) -> bytes:
-        line = self._stream.readline(min(limit, self._left))
-        self._left -= len(line)
+        line = self._stream.readline(min(limit, self.unread))
+        self.unread -= len(line)
         return line
 
     def read(self, limit: int | None = None) -> bytes:
-        wanted = self._left if limit is None else min(limit, self._left)
+        wanted = self.unread if limit is None else min(limit, self.unread)
         data = self._stream.read(wanted)
         if len(data) < wanted:
             raise DamagedArchive("a record is cut short")
-        self._left -= wanted
+        self.unread -= wanted
         return data
 
     def skip(self) -> None:
-        if self._left and self._stream.seekable():
+        if self.unread and self._stream.seekable():
             # The last byte is still read, to notice a file that ends early.
-            self._stream.seek(self._left - 1, io.SEEK_CUR)
-            self._left = 1
-        while self._left:
+            self._stream.seek(self.unread - 1, io.SEEK_CUR)
+            self.unread = 1
+        while self.unread:
             self.read(_SKIP_BYTES)
 
 
@@ -90,7 +90,8 @@ def read_records(file: BinaryIO) -> Iterator[tuple[int, dict[str, str], Block]]:
         while _find_record(member):
             headers, block = _open_record(member)
             yield offset, headers, block
-            if length:
+            # A record that was read is inflated to its end, which verifies its checksum.
+            if length and block.unread:
                 file.seek(offset)
                 Block(file, length).skip()
                 break

@@ -79,6 +79,9 @@ class WarcDataSource(ds.DataSource):
     Reading takes the options ``partition_bytes``, ``min_partitions`` and ``verify``, which checks
     each payload that is read against its SHA-1. Writing takes ``file_bytes`` and ``compression``,
     a gzip level or "none".
+
+    Spark remembers pushed predicates for each ``load``, so load anew for every query, or use
+    ``warc.read_warc``, whose result can be filtered and reused freely.
     """
 
     @classmethod
