@@ -33,6 +33,8 @@ _FURNITURE_WORDS = frozenset(
 # Classes that describe a wrapper's layout or a post's topics, such as "has-sidebar" or "tag-ads".
 _DESCRIPTIVE = re.compile(r"(?:^|\s)(?:\S*-)?(?:has|no|with|without|tag|category)-\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A character reference with more digits than Python will convert.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 # The open elements that a start tag ends, where their own end tags may be left out.
 _ENDED_BY = {
     "li": {"li"},
@@ -57,8 +59,8 @@ def content_lines(html: str) -> PageLines:
     Elements that are marked as furniture are left out, and so are lines of links outside articles.
     """
     parser = _LineParser()
-    parser.feed(html)
-    parser.close()
+    # A tag or comment that is left open takes the rest of the page with it, as in a browser.
+    parser.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html) + "<br>")
     parser.end_line()
     zone = max(parser.lines, default=UNMARKED)
     return PageLines(zone, parser.lines.get(zone, []))
@@ -104,6 +106,10 @@ class _LineParser(HTMLParser):
             if self._depth["a"]:
                 self._linked += sum(map(str.isalnum, data))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read "<![" as the start of a comment, where the base class may raise."""
+        return self.parse_bogus_comment(i, report)
+
     def end_line(self) -> None:
         if not self._pieces:
             return
