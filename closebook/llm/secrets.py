@@ -1,7 +1,7 @@
 """Finding and removing credentials in text and code.
 
 Fixed patterns find the commonest forms. Beyond them, a string in a sensitive context is reported
-if it is *novel*: a zstandard compressor, primed with a dictionary of identifiers and given the
+if it is *novel*: a zstandard compressor, primed with a dictionary of identifiers and of the
 surrounding text, needs nearly as many more bytes for it as a random string would take. Names,
 paths and placeholders are made of pieces that the compressor has seen; keys are not.
 """
@@ -9,7 +9,6 @@ paths and placeholders are made of pieces that the compressor has seen; keys are
 import re
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from functools import cached_property
 from itertools import accumulate
 
 import pyarrow as pa
@@ -29,6 +28,7 @@ BASE_PATTERNS = {
     "hex": (r"([0-9a-f]{24,})", 24),
 }
 NOVEL = "novel"
+MIN_NOVELTY = 0.92
 MASK = "[REDACTED]"
 
 # Words that announce a credential, as whole words or as parts of an identifier.
@@ -59,7 +59,11 @@ _SENSITIVE_FORMS = (
     r"PRIVATE KEY-----\s+([A-Za-z0-9+/=\r\n]{31,}[A-Za-z0-9+/=])",
 )
 _REACH = 48
-_CONTEXT = 512
+_CONTEXT = 2048
+# The most thorough search, for the shortest matches, with tables that suit a few kilobytes.
+_SEARCH = {"strategy": zstandard.STRATEGY_BTULTRA, "min_match": 3, "hash_log": 12, "chain_log": 14}
+# Compressible bytes before a candidate, which bear the fixed costs of a compressed block.
+_OPENING = bytes(32)
 _HEX = re.compile(r"[0-9A-Fa-f-]+")
 _FINDING = pa.struct(
     [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("novelty", pa.float64())]
@@ -72,15 +76,16 @@ def find_secrets(
     docs: DataFrame,
     text: str = "text",
     keep: Sequence[str] = ("doc_id",),
-    min_novelty: float = 1.0,
+    min_novelty: float = MIN_NOVELTY,
     identifiers: Sequence[str] = IDENTIFIER_WORDS,
 ) -> DataFrame:
     """Every whole text's ``findings``: ``kind, start, end, novelty``, by start and then by kind.
 
     Places are code points, ends exclusive, and cover the secret without the name it is assigned
     to. Matches of ``BASE_PATTERNS`` are always reported. Any other string in a sensitive context is
-    reported as ``NOVEL`` from ``min_novelty`` on: its marginal compressed size over the entropy of
-    a random hex or base64 string of its length. ``identifiers`` prime the compressor.
+    reported as ``NOVEL`` from ``min_novelty`` on: its marginal compressed size over that of a
+    string without meaning. For that stands its own reversal, or if that is cheaper, the entropy of
+    random characters. ``identifiers`` prime the compressor.
 
     Null and empty texts have no findings, every repeated row is returned, and an empty table gives
     an empty result.
@@ -94,7 +99,7 @@ def redact_secrets(
     docs: DataFrame,
     text: str = "text",
     keep: Sequence[str] = ("doc_id",),
-    min_novelty: float = 1.0,
+    min_novelty: float = MIN_NOVELTY,
     identifiers: Sequence[str] = IDENTIFIER_WORDS,
 ) -> DataFrame:
     """Every text with ``MASK`` in place of what ``find_secrets`` reports, and ``n_secrets``.
@@ -126,7 +131,7 @@ def _masked(text: str, findings: list[Finding]) -> str:
 class _Scanner:
     def __init__(self, min_novelty: float, identifiers: Sequence[str]):
         self._min_novelty = min_novelty
-        self._identifiers = list(identifiers)
+        self._identifiers = _folded(" ".join(identifiers))
         self._base = {kind: (re.compile(p, re.ASCII), n) for kind, (p, n) in BASE_PATTERNS.items()}
         self._forms = [re.compile(pattern, re.ASCII) for pattern in _SENSITIVE_FORMS]
         word = f"(?i:(?:{'|'.join(SENSITIVE_WORDS)})s?)"
@@ -176,19 +181,20 @@ class _Scanner:
 
     def _novelty(self, text: str, start: int, end: int) -> float:
         candidate = text[start:end]
-        around = text[end : end + _CONTEXT] + text[max(start - _CONTEXT, 0) : start]
+        around = text[max(start - _CONTEXT, 0) : start] + text[end : end + _CONTEXT]
         # A secret is no less secret for being written twice.
-        context = around.replace(candidate, "").encode()
-        compress = self._compressor.compress
-        marginal = len(compress(context + candidate.encode())) - len(compress(context))
-        bits_per_character = 4 if _HEX.fullmatch(candidate) else 6
-        return max(8 * marginal, 0) / (bits_per_character * len(candidate))
-
-    @cached_property
-    def _compressor(self) -> zstandard.ZstdCompressor:
-        snake = "_".join(self._identifiers)
-        styles = [snake.upper(), snake.replace("_", "-"), snake.title().replace("_", ""), snake]
-        dictionary = zstandard.ZstdCompressionDict(
-            "\n".join(styles).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT
+        known = self._identifiers + _folded(around.replace(candidate, " "))
+        dictionary = zstandard.ZstdCompressionDict(known, zstandard.DICT_TYPE_RAWCONTENT)
+        settings = zstandard.ZstdCompressionParameters(**_SEARCH)
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+        letters = _folded(candidate)
+        alone, forwards, backwards = (
+            len(compressor.compress(_OPENING + added)) for added in (b"", letters, letters[::-1])
         )
-        return zstandard.ZstdCompressor(level=16, dict_data=dictionary, write_content_size=False)
+        entropy = len(letters) * (4 if _HEX.fullmatch(candidate) else 5) / 8
+        return max(forwards - alone, 0) / max(backwards - alone, entropy, 1)
+
+
+def _folded(text: str) -> bytes:
+    """Text without case and joining signs, so that a name is known in any naming style."""
+    return text.encode().lower().translate(None, b"_-./")
