@@ -17,13 +17,13 @@ BASE_TEMPLATES = (
     Template("reserved", "[All rights reserved]"),
 )
 
-# By SPDX identifier: the licence's name, and sentences of its public text or standard notice.
+# By SPDX-style label: the licence's name, and sentences of its public text or standard notice.
 _WORDINGS = {
     "apache-2.0": (
         "[Apache License], Version [2.0]",
         "You may obtain a copy of the License at http://www.[apache.org/licenses/LICENSE-2.0]",
     ),
-    "bsd": (
+    "bsd-style": (
         "[Redistribution and use in source and binary forms], with or without modification, "
         "[are permitted] provided that the following conditions are met",
     ),

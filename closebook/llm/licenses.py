@@ -104,7 +104,7 @@ def _steps(compiled: list[dict], postings: dict[str, list[int]]) -> dict[str, st
 
 
 def _stands(phrase: str, place: str) -> str:
-    """Whether a phrase is at its place in the candidate ``c``, give or take the template's slack."""
+    """Whether a phrase is at its place in the candidate ``c``, give or take the slack."""
     first = f"c.start + {place} + shift"
     found = f"IF({first} < 0, false, slice(words, {first} + 1, size({phrase})) = {phrase})"
     return f"exists(sequence(-c.template.slack, c.template.slack), shift -> {found})"
