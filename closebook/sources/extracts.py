@@ -3,7 +3,10 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from closebook.functions.money import CENTS
+from closebook.functions.sql import literal, projection
 from closebook.sources.schemas import TABLES, ddl
 
 DEAL_FIELDS = TABLES["crm_opportunities"]
@@ -18,18 +21,29 @@ CSV_DIALECT = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# The text that each type holds without loss. Spark's own parsers would also take "12,50" for 1250,
+# round a third decimal away, and read a bare year as a timestamp.
+_DAY = r"\d{4}-\d\d-\d\d"
+_FORMS = {
+    "BIGINT": r"[+-]?\d+",
+    "BOOLEAN": "(?i:true|false)",
+    "DATE": _DAY,
+    "TIMESTAMP": _DAY + r"[T ]\d\d:\d\d:\d\d(\.\d{1,6}0*)?(Z|[+-]\d\d(:?\d\d)?)?",
+    CENTS: r"[+-]?(\d+\.?|\d*\.\d\d?0*)",
+}
+
 
 def read_deal_extract(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
     """The records of CSV files under the deal schema, plus ``source_file`` and ``raw_record``.
 
-    ``raw_record`` is the text of a record that does not fit the schema, and null for all others.
-    An empty field is null and a quoted empty field is the empty string. A file whose header
-    differs from the schema fails the action that reads it. Fields may hold line breaks, so files
-    are not split and the read scales by their number.
+    ``raw_record`` is the text of a record that does not fit the schema, with every field as it was
+    written, and null for all others. An empty field is null and a quoted empty field is the empty
+    string. A file whose header differs from the schema fails the action that reads it. Fields may
+    hold line breaks, so files are not split and the read scales by their number.
     """
-    records = spark.read.options(**CSV_DIALECT, enableDateTimeParsingFallback="false").csv(
+    records = spark.read.options(**CSV_DIALECT).csv(
         path,
-        schema=ddl({**DEAL_FIELDS, "raw_record": "STRING"}),
+        schema=ddl(dict.fromkeys([*DEAL_FIELDS, "raw_record"], "STRING")),
         sep=delimiter,
         multiLine=True,
         enforceSchema=False,
@@ -38,4 +52,19 @@ def read_deal_extract(spark: SparkSession, path: str, delimiter: str = ",") -> D
         # Spark reads a quoted empty field as null too, unless null has some other spelling.
         nullValue=uuid4().hex,
     )
-    return records.selectExpr("*", "_metadata.file_path AS source_file")
+    typed = {name: _typed(name, kind) for name, kind in DEAL_FIELDS.items() if kind != "STRING"}
+    both = records.selectExpr(
+        *projection(DEAL_FIELDS, typed),
+        f"struct({', '.join(DEAL_FIELDS)}) AS written",
+        "raw_record",
+        "_metadata.file_path AS source_file",
+    )
+    misfits = (f"{name} IS NULL AND written.{name} IS NOT NULL" for name in typed)
+    text = F.to_csv("written", {**CSV_DIALECT, "sep": delimiter})
+    raw_record = F.coalesce("raw_record", F.when(F.expr(" OR ".join(misfits)), text))
+    return both.withColumn("raw_record", raw_record).drop("written")
+
+
+def _typed(name: str, kind: str) -> str:
+    form = literal(rf"^{_FORMS[kind]}\z")
+    return f"IF({name} RLIKE {form}, try_cast({name} AS {kind}), NULL)"

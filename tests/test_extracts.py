@@ -60,3 +60,18 @@ def test_a_file_with_another_header_is_refused_by_name(spark, store, tmp_path, h
     with pytest.raises(SchemaError, match="part1.csv"):
         load(spark, store, tmp_path, [HEADER, record(opportunity_id=1)], [header, record()])
     assert not store.snapshot().tables
+
+
+def test_values_that_a_lenient_parser_would_alter_are_quarantined(spark, store, tmp_path):
+    altered = [
+        record(opportunity_id=1, alder_sl='"12,50"', uoid='""', stage=" padded "),
+        record(opportunity_id=2, alder_sl="1.239"),
+        record(opportunity_id=3, created_at="2026"),
+        record(opportunity_id=4, created_at="2026-06-01 00:00:00.0000001"),
+        record(opportunity_id=5, close_date="2026-06-01 and so on"),
+        record(opportunity_id=6, account_id="1.5"),
+        record(opportunity_id=7, alder_sl="1" * 17),
+    ]
+    loaded = load(spark, store, tmp_path, [HEADER, *altered, record(alder_sl="1.2300")])
+    assert rows_of(loaded.where("accepted"), "alder_sl") == [(1.23,)]
+    assert rows_of(store.read("malformed_records"), "raw_record") == [(text,) for text in altered]
