@@ -11,6 +11,10 @@ USD = "DECIMAL(18,6)"
 USD_TOTAL = "DECIMAL(28,6)"
 RATE = "DECIMAL(18,6)"
 
+_TOO_LARGE = """format_string(
+    'Deal %s in %s comes to a trillion dollars or more. Check its amounts and its rate.',
+    opportunity_id, currency)"""
+
 
 def row_total(amounts: Sequence[str] = AMOUNTS) -> str:
     """The sum of a row's amounts, with null as 0."""
@@ -18,12 +22,14 @@ def row_total(amounts: Sequence[str] = AMOUNTS) -> str:
 
 
 def to_usd(amount: str, divisor: str) -> str:
-    """A native amount in dollars, rounded to cents with halves away from zero; null is 0.
+    """A deal's native amount in dollars, rounded to cents with halves away from zero; null is 0.
 
     Decimal division is costly and most amounts are empty or already in dollars, so those skip it.
+    An amount that dollars cannot hold fails the job with the deal's id and currency.
     """
     converted = f"IF({divisor} = 1, {amount}, round({amount} / {divisor}, 2))"
-    return f"IF({amount} <> 0, CAST({converted} AS {USD}), 0)"
+    held = f"coalesce(try_cast({converted} AS {USD}), raise_error({_TOO_LARGE}))"
+    return f"IF({amount} <> 0, {held}, 0)"
 
 
 def usd_sum(amount: str, where: str | None = None) -> str:

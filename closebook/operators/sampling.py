@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from closebook.functions.dates import month_number
-from closebook.functions.money import USD_TOTAL
+from closebook.functions.money import USD, USD_TOTAL
 from closebook.functions.sql import named
 from closebook.operators.flash import ROW_KEY
 from closebook.operators.ordering import with_running
@@ -11,8 +11,8 @@ from closebook.operators.reports import won
 
 QUANTILES = {"p25_usd": 0.25, "p50_usd": 0.5, "p75_usd": 0.75, "p95_usd": 0.95}
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+# A sketch is exact up to this many amounts. Beyond, a rank is off by less than about 0.1%.
+QUANTILE_SKETCH_SIZE = 4096
 
 # A sketch keeps the 2^14 smallest hashes: exact up to that many, then a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -41,15 +41,18 @@ def monetary_unit_sample(approved: DataFrame, points: int = 25) -> DataFrame:
 
 
 def deal_size_quantiles(facts: DataFrame) -> DataFrame:
-    """Estimated quantiles of won deal sizes by quarter and geo, from mergeable summaries."""
-    shares = ", ".join(map(str, QUANTILES.values()))
+    """Estimated quantiles of won deal sizes by quarter and geo, each a size that occurs there.
+
+    The mergeable sketches hold whole millionths, since a double cannot hold every amount.
+    """
+    shares = ", ".join(f"{share}D" for share in QUANTILES.values())
+    sketch = f"kll_sketch_agg_bigint(bigint(total_acv_usd * 1000000), {QUANTILE_SKETCH_SIZE})"
     groups = won(facts).groupBy(*named(quarter_start="trunc(period, 'QUARTER')"), "geo").agg(
         *named(
-            n_rows="count(*)",
-            sizes=f"percentile_approx(total_acv_usd, array({shares}), {QUANTILE_ACCURACY})",
+            n_rows="count(*)", sizes=f"kll_sketch_get_quantile_bigint({sketch}, array({shares}))"
         )
     )
-    sizes = (f"sizes[{index}] AS {name}" for index, name in enumerate(QUANTILES))
+    sizes = (f"CAST(sizes[{n}] * 0.000001 AS {USD}) AS {name}" for n, name in enumerate(QUANTILES))
     return groups.selectExpr("quarter_start", "geo", "n_rows", *sizes)
 
 
