@@ -10,7 +10,7 @@ from closebook.functions.sql import named
 from closebook.operators.frames import stack
 from closebook.operators.ordering import with_running
 from closebook.operators.skew import lookup_join
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import Hold, materialize, workspace
 
 
 def count_descendants(nodes: DataFrame) -> DataFrame:
@@ -19,7 +19,14 @@ def count_descendants(nodes: DataFrame) -> DataFrame:
     ``direct`` counts those one step away and ``total`` all of them; ``depth`` is the most steps
     that any needs to first arrive. A loop's members are below each other but not below themselves.
     """
-    climbed = _climb(nodes)
+    with workspace(nodes.sparkSession) as hold:
+        own_trees = materialize(_own_trees(_climb(nodes, hold)))
+    counts = stack(own_trees.where("NOT on_loop"), _around_loops(own_trees.where("on_loop")))
+    return counts.where("total > 0").selectExpr("id", "direct", "total", "depth")
+
+
+def _own_trees(climbed: DataFrame) -> DataFrame:
+    """Each node's counts without what reaches it along a loop, and whether it is ``on_loop``."""
     loop_members = climbed.where("next IS NOT NULL").selectExpr("next AS id", "true AS on_loop")
     placed = climbed.join(loop_members.distinct(), "id", "left").fillna({"on_loop": False})
 
@@ -31,12 +38,10 @@ def count_descendants(nodes: DataFrame) -> DataFrame:
             depth="max(IF(on_loop, NULL, height)) + 1",
         )
     )
-    own_trees = materialize(placed.join(from_children, "id", "left").fillna(0, ["direct", "total"]))
-    counts = stack(own_trees.where("NOT on_loop"), _around_loops(own_trees.where("on_loop")))
-    return counts.where("total > 0").selectExpr("id", "direct", "total", "depth")
+    return placed.join(from_children, "id", "left").fillna(0, ["direct", "total"])
 
 
-def _climb(nodes: DataFrame) -> DataFrame:
+def _climb(nodes: DataFrame, hold: Hold) -> DataFrame:
     """Double every node's stride until its walk has left the hierarchy or circled a loop.
 
     ``gathered`` counts, and ``height`` is the distance of the farthest among, the counted nodes
@@ -69,7 +74,7 @@ def _climb(nodes: DataFrame) -> DataFrame:
             "try_add(gathered, coalesce(more, 0)) AS gathered",
             "greatest(height, higher) AS height",
         )
-        state = materialize(doubled)
+        state = hold(doubled)
         if state.where("next IS NOT NULL AND NOT circled").isEmpty():
             return state
         stride *= 2

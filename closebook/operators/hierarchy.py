@@ -1,7 +1,7 @@
 """Chains, trees and clusters of any depth, loops included.
 
 Every walk here doubles its stride with each pass, so a chain of n links takes about log2(n)
-passes, and each pass is written to shared storage.
+passes. Each pass is written to shared storage, and released once the result is.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from closebook.functions.sql import named
 from closebook.operators.frames import stack
 from closebook.operators.skew import lookup_join
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import Hold, materialize, workspace
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -20,6 +20,11 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     ``next`` one. A pass appends the stretch of ``next``. If both stretches have the same lowest
     node, that node was passed twice with nothing lower in between, so it is the loop's smallest.
     """
+    with workspace(nodes.sparkSession) as hold:
+        return materialize(_walk_to_roots(nodes, hold))
+
+
+def _walk_to_roots(nodes: DataFrame, hold: Hold) -> DataFrame:
     walking = nodes.selectExpr(
         "id", "id AS last", "id AS lowest", "parent AS next", "IF(parent IS NULL, id, NULL) AS root"
     )
@@ -42,7 +47,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
             "ahead.next",
             f"{root} AS root",
         )
-        walking = materialize(extended)
+        walking = hold(extended)
         if walking.where("root IS NULL").isEmpty():
             return stack(walking, *arrived).selectExpr("id", "root")
 
@@ -53,24 +58,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is Boruvka's contraction. Every node joins its smallest neighbour, the trees that result
     become the nodes of the next pass, and so the number of nodes at least halves each time.
     """
-    remaining = materialize(links.where("a <> b"))
+    with workspace(links.sparkSession) as hold:
+        return materialize(_contract(links, hold))
+
+
+def _contract(links: DataFrame, hold: Hold) -> DataFrame:
+    remaining = hold(links.where("a <> b"))
     levels = []
     while not remaining.isEmpty():
         both_ways = remaining.selectExpr("stack(2, a, b, b, a) AS (id, neighbour)")
         nearest = both_ways.groupBy("id").agg(*named(parent="min(neighbour)"))
-        roots = find_roots(materialize(nearest))
+        roots = _walk_to_roots(hold(nearest), hold)
         levels.append(roots)
         for end, other in (("a", "b"), ("b", "a")):
             renamed = roots.selectExpr(f"id AS {end}", f"root AS {end}_root")
             remaining = lookup_join(remaining, renamed, [end], "inner", spread_by=other)
         between_trees = remaining.where("a_root <> b_root").selectExpr("a_root AS a", "b_root AS b")
-        remaining = materialize(between_trees.distinct())
+        remaining = hold(between_trees.distinct())
 
     merged = levels.pop() if levels else remaining.selectExpr("a AS id", "b AS root")
     for level in reversed(levels):
         later = merged.selectExpr("id AS root", "root AS later_root")
         joined = lookup_join(level, later, ["root"], "left", spread_by="id")
-        merged = materialize(joined.selectExpr("id", "coalesce(later_root, root) AS root"))
+        merged = hold(joined.selectExpr("id", "coalesce(later_root, root) AS root"))
     return merged
 
 
@@ -82,12 +92,12 @@ def ancestors(links: DataFrame) -> DataFrame:
     """
     pairs = links.selectExpr("child", "parent AS ancestor", "1L AS steps").distinct()
     stride = 1
-    while True:
-        farthest = pairs.where(f"steps = {stride}").selectExpr("child", "ancestor AS middle")
-        onward = pairs.selectExpr("child AS middle", "ancestor", f"steps + {stride} AS steps")
-        longer = farthest.join(onward, "middle").drop("middle")
-        shortest = stack(pairs, longer).groupBy("child", "ancestor").agg(*named(steps="min(steps)"))
-        stride *= 2
-        pairs = materialize(shortest)
-        if pairs.where(f"steps = {stride}").isEmpty():
-            return pairs.drop("steps")
+    with workspace(links.sparkSession) as hold:
+        while True:
+            farthest = pairs.where(f"steps = {stride}").selectExpr("child", "ancestor AS middle")
+            onward = pairs.selectExpr("child AS middle", "ancestor", f"steps + {stride} AS steps")
+            reached = stack(pairs, farthest.join(onward, "middle").drop("middle"))
+            pairs = hold(reached.groupBy("child", "ancestor").agg(*named(steps="min(steps)")))
+            stride *= 2
+            if pairs.where(f"steps = {stride}").isEmpty():
+                return materialize(pairs.drop("steps"))
