@@ -22,6 +22,7 @@ from closebook.functions.money import RATE, row_total, to_usd
 from closebook.functions.sql import literal, named, projection
 from closebook.functions.stages import IS_BOOKED, IS_PENDING, IS_WON
 from closebook.functions.text import is_label, mentions
+from closebook.operators.bloom import roughly_among
 from closebook.operators.skew import lookup_join
 from closebook.periods import horizon
 from closebook.session import fits_broadcast
@@ -67,15 +68,10 @@ class Crm:
     def narrowed_to(self, deals: DataFrame) -> "Crm":
         """``with_deals`` for a batch of edited deals.
 
-        If their keys fit a broadcast, accounts and schedule are cut down to them while being
-        scanned, so that the batch does not cost a shuffle of either whole table.
+        Accounts that do not fit a broadcast are cut down to the batch while being scanned, so that
+        it does not cost a shuffle of them all.
         """
-        keys = deals.selectExpr("opportunity_id", "account_id")
-        if not fits_broadcast(keys):
-            return self.with_deals(deals)
-        accounts = self.accounts.join(F.broadcast(keys), "account_id", "left_semi")
-        schedule = self.schedule.join(F.broadcast(keys), "opportunity_id", "left_semi")
-        return Crm(deals, accounts, schedule, self.rates)
+        return replace(self, deals=deals, accounts=_cut_down(self.accounts, deals, "account_id"))
 
 
 def first_period_nacv(schedule: DataFrame) -> DataFrame:
@@ -90,7 +86,10 @@ def with_total(deals: DataFrame) -> DataFrame:
     """Add the close month as ``period`` and the sum of all amounts as ``native_total``.
 
     This comes before any join, so that a query which needs only the total shuffles one amount.
+    Deals that have both already are returned as they are.
     """
+    if {"period", "native_total"} <= set(deals.columns):
+        return deals
     return deals.selectExpr(
         "*", f"{period_of('close_date')} AS period", f"{row_total()} AS native_total"
     )
@@ -131,12 +130,7 @@ def booked_deals(
     It must close between ``start`` and ``end``, where given, and within the run date's horizon.
     Deals that are deleted, lack the delete flag or lack an account are left out.
     """
-    last = min(end or date.max, horizon(run_date))
-    conditions = ["is_deleted = false", f"close_date <= {literal(last)}"]
-    if start:
-        conditions.append(f"close_date >= {literal(start)}")
-    closed = crm.deals.where(" AND ".join([*conditions, IS_BOOKED]))
-    return with_account(with_total(closed), crm.accounts)
+    return with_account(with_total(_closed(crm.deals, run_date, start, end)), crm.accounts)
 
 
 def booked_totals(
@@ -155,7 +149,8 @@ def live_facts(
     rated = with_rate(booked_deals(crm, run_date, start, end), crm.rates)
     derived = _LABELS | _CONVERTED | {"eom": "last_day(close_date)", "data_source": "'live'"}
     columns = ["period", "opportunity_id", *FACT_COLUMNS, *FX_COLUMNS]
-    return with_nacv(rated, crm.schedule).selectExpr(projection(columns, derived))
+    schedule = _cut_down(crm.schedule, _closed(crm.deals, run_date, start, end), "opportunity_id")
+    return with_nacv(rated, schedule).selectExpr(projection(columns, derived))
 
 
 def as_listing(facts: DataFrame) -> DataFrame:
@@ -203,3 +198,16 @@ def control_totals(
         )
     )
     return totals.orderBy(F.desc("total_acv_usd"), "geo")
+
+
+def _closed(deals: DataFrame, run_date: date, start: date | None, end: date | None) -> DataFrame:
+    last = min(end or date.max, horizon(run_date))
+    conditions = ["is_deleted = false", f"close_date <= {literal(last)}"]
+    if start:
+        conditions.append(f"close_date >= {literal(start)}")
+    return deals.where(" AND ".join([*conditions, IS_BOOKED]))
+
+
+def _cut_down(table: DataFrame, deals: DataFrame, key: str) -> DataFrame:
+    """A table that is about to be joined to the deals, without most rows that match none."""
+    return table if fits_broadcast(table) else roughly_among(table, deals, key)
