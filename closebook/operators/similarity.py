@@ -5,80 +5,117 @@ what remains when each pair of pieces is blanked out. A sought text probes for e
 every change in length that an edit in each could have caused. No match is missed, and texts meet
 only if two thirds of them agree.
 
-Many texts may still agree that far, such as the numbered branches of one company. Such a crowded
-block is split by the blanked-out text: two texts within two edits become equal when up to two
-characters are deleted from each. So no block is ever compared all against all.
+Many texts may still agree that far, such as the numbered branches of one company. A block that is
+crowded on both sides has its two blanked pieces cut in three, and is split by the pairs of those.
+That goes on until a side is small or the pieces are single characters, when all its pairs match.
+Texts that vary in one place stay crowded only in the blocks that blank it, so their index grows
+with their length and not with its square. A block with one large side is spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
 
+from closebook.functions.sql import named
+from closebook.operators.frames import stack
 from closebook.operators.skew import lookup_join
 from closebook.session import use_all_cores
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import Hold, materialize, workspace
 
 PIECES = 6
 MAX_BLOCK_SIZE = 64
+ROWS_PER_TILE = 4096
+
+_CUTS = PIECES // 2
+_SIDES = ("sought", "known")
 
 
 def similar_pairs(sought: DataFrame, known: DataFrame, text: str) -> DataFrame:
     """Join rows whose ``text`` differs by at most two inserted, deleted or replaced characters.
 
     Both sides should hold each text once. The result has the columns of both, with the sought
-    side's text, plus ``n_edits``. A pair may appear several times.
+    side's text, plus ``n_edits``. Blocks are joined on hashes of the texts, and each pair that
+    meets in any of them is compared once.
     """
-    probes = _signatures(sought, text, length_change=1)
-    index = _signatures(known.withColumnRenamed(text, "known_text"), "known_text", length_change=0)
-
-    sizes = index.groupBy("signature").count()
-    crowded = materialize(sizes.where(f"count > {MAX_BLOCK_SIZE}"))
-    if not crowded.isEmpty():
-        probes = _split_blocks(probes, crowded, text)
-        index = _split_blocks(index, crowded, "known_text")
+    with workspace(sought.sparkSession) as hold:
+        entries = index_entries(sought, known, text, hold)
+        probes, index = (_tiled(entries, side) for side in _SIDES)
+        # Spark's size estimates do not see the fan-out, so it must not choose a broadcast here.
+        met = probes.join(index.hint("merge"), ["signature", "sought_tile", "known_tile"])
+        pairs = materialize(met.select(*_SIDES).distinct())
+    for side, other, rows in (("sought", "known", sought), ("known", "sought", known)):
+        hashed = rows.selectExpr(f"xxhash64({text}) AS {side}", f"struct(*) AS {side}_row")
+        pairs = lookup_join(pairs, hashed, [side], "inner", spread_by=other)
+    compared = pairs.selectExpr(
+        "sought_row.*",
+        *(f"known_row.{name}" for name in known.columns if name != text),
+        f"levenshtein(sought_row.{text}, known_row.{text}, 2) AS n_edits",
+    )
+    return compared.where("n_edits >= 0")
 
-    # Spark's size estimates do not see the fan-out, so it must not choose a broadcast here.
-    compared = probes.drop("blanked").join(index.drop("blanked").hint("merge"), "signature")
-    pairs = compared.selectExpr("*", f"levenshtein({text}, known_text, 2) AS n_edits")
-    return pairs.where("n_edits >= 0").drop("signature", "known_text")
 
+def index_entries(sought: DataFrame, known: DataFrame, text: str, hold: Hold) -> DataFrame:
+    """Hashes of ``sought`` and ``known`` texts under each ``signature`` that is not split.
 
-def _signatures(rows: DataFrame, text: str, length_change: int) -> DataFrame:
-    """One row per mask: pieces ``i`` and ``j``, longer by ``di`` and ``dj`` than when known."""
-    changes = f"sequence({-length_change}, {length_change})"
+    Large blocks also have their sizes, as ``n_sought`` and ``n_known``.
+    """
+    texts = stack(
+        sought.selectExpr(f"{text} AS text", f"xxhash64({text}) AS sought", "1 AS leeway"),
+        known.selectExpr(f"{text} AS text", f"xxhash64({text}) AS known", "0 AS leeway"),
+    )
+    # The whole text is the block in which both of two pieces are blanked.
+    crowded = use_all_cores(texts).selectExpr(
+        "*", "0 AS i", "1 AS j", "explode(sequence(-2 * leeway, 2 * leeway)) AS growth"
+    )
+    settled, pieces = [], PIECES
+    while True:
+        masks = _finer_masks(crowded.select(*texts.columns, "growth", "i", "j"))
+        signed = _signed(masks.distinct() if settled else masks, pieces)
+        sizes = signed.groupBy("signature").agg(
+            *named(n_sought="count(sought)", n_known="count(known)", n="max(n)")
+        )
+        must_split = f"least(n_sought, n_known) > {MAX_BLOCK_SIZE} AND n > {pieces}"
+        large = sizes.selectExpr("*", f"{must_split} AS split").drop("n")
+        large = hold(large.where(f"split OR greatest(n_sought, n_known) > {ROWS_PER_TILE}"))
+        marked = lookup_join(signed, large, ["signature"], "left", spread_by="text")
+        settled.append(marked.where("split IS NOT TRUE"))
+        if large.where("split").isEmpty():
+            return stack(*settled)
+        crowded, pieces = hold(marked.where("split")), pieces * _CUTS
+
+
+def _finer_masks(blocks: DataFrame) -> DataFrame:
+    """Each pair ``i, j`` of the parts of two pieces, grown by ``di`` and ``dj`` since known."""
+    parts = ", ".join(f"{_CUTS} * {piece} + {n}" for piece in "ij" for n in range(_CUTS))
     masks = (
-        use_all_cores(rows)
-        .selectExpr("*", f"length({text}) AS own_length", f"explode({changes}) AS di")
-        .selectExpr("*", f"explode({changes}) AS dj")
-        .selectExpr("*", "own_length - di - dj AS n", f"explode(sequence(0, {PIECES - 2})) AS i")
-        .selectExpr("*", f"explode(sequence(i + 1, {PIECES - 1})) AS j")
+        blocks.selectExpr("*", f"array({parts}) AS parts")
+        .drop("i", "j")
+        .selectExpr("*", "explode(sequence(-leeway, leeway)) AS di")
+        .selectExpr("*", "growth - di AS dj", "explode(parts) AS i")
+        .selectExpr("*", "explode(parts) AS j")
     )
+    return masks.where("abs(dj) <= leeway AND i < j").drop("parts")
+
+
+def _signed(masks: DataFrame, pieces: int) -> DataFrame:
+    """Add the known length ``n``, and as ``signature`` a hash of all but the blanked pieces."""
 
     def cut(piece: str) -> str:
-        return f"int(n * ({piece}) DIV {PIECES})"
-
-    def span(start: str, end: str) -> str:
-        return f"substr({text}, {start} + 1, ({end}) - ({start}))"
-
-    before = f"left({text}, {cut('i')})"
-    first = span(cut("i"), f"{cut('i + 1')} + di")
-    between = span(f"{cut('i + 1')} + di", f"{cut('j')} + di")
-    second = span(f"{cut('j')} + di", f"{cut('j + 1')} + di + dj")
-    after = f"right({text}, n - {cut('j + 1')})"
-    return masks.selectExpr(
-        *rows.columns,
-        f"xxhash64(n, i, j, {before}, {between}, {after}) AS signature",
-        f"concat({first}, {second}) AS blanked",
+        return f"int(bigint(n) * ({piece}) DIV {pieces})"
+
+    before = f"left(text, {cut('i')})"
+    between = f"substr(text, {cut('i + 1')} + di + 1, {cut('j')} - {cut('i + 1')})"
+    after = f"right(text, n - {cut('j + 1')})"
+    return masks.selectExpr("*", "length(text) - growth AS n").selectExpr(
+        "*", f"xxhash64(n, {pieces}, i, j, {before}, {between}, {after}) AS signature"
     )
 
 
-def _split_blocks(signed: DataFrame, crowded: DataFrame, text: str) -> DataFrame:
-    """Extend crowded signatures by each way to delete up to two of the blanked characters."""
-    marked = lookup_join(signed, crowded, ["signature"], "left", spread_by=text)
-    # A position beyond the end deletes nothing.
-    positions = (
-        marked.selectExpr("*", "IF(count IS NULL, '', blanked) AS rest")
-        .selectExpr("*", "explode(sequence(1, length(rest) + 1)) AS later")
-        .selectExpr("*", "explode(sequence(1, later)) AS earlier")
+def _tiled(entries: DataFrame, side: str) -> DataFrame:
+    """One side's entries, each in one tile of its own side and in all tiles of the other."""
+    (other,) = set(_SIDES) - {side}
+    last_own, last_other = (f"coalesce(n_{name} DIV {ROWS_PER_TILE}, 0)" for name in (side, other))
+    return entries.where(f"{side} IS NOT NULL").selectExpr(
+        side,
+        "signature",
+        f"pmod(xxhash64(text), {last_own} + 1) AS {side}_tile",
+        f"explode(sequence(0, {last_other})) AS {other}_tile",
     )
-    variant = "overlay(overlay(rest, '', later, 1), '', earlier, 1)"
-    others = (name for name in signed.columns if name != "signature")
-    return positions.selectExpr(*others, f"xxhash64(signature, {variant}) AS signature")

@@ -1,17 +1,23 @@
 """The similarity join against a comparison of all pairs."""
 
 import random
+from itertools import product
+from os.path import commonprefix
 
 import pyarrow as pa
 import pytest
 
 from closebook.operators import similarity
+from closebook.sources.scratch import workspace
 from tests.support.tables import rows_of
 
 ALPHABET = "abé \N{DECIDUOUS TREE}"
 
 
 def edit_distance(a: str, b: str) -> int:
+    for _ in ("start", "end"):
+        shared = len(commonprefix([a, b]))
+        a, b = a[shared:][::-1], b[shared:][::-1]
     costs = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):
         above, costs = costs, [i]
@@ -20,6 +26,15 @@ def edit_distance(a: str, b: str) -> int:
     return costs[-1]
 
 
+def is_near(a: str, b: str) -> bool:
+    return abs(len(a) - len(b)) <= 2
+
+
+def branches(length: int, count: int = 70) -> set[str]:
+    stem = "".join(random.Random(0).choices(ALPHABET, k=length - 4))
+    return {f"{stem}{n:04d}" for n in range(count)}
+
+
 def mistype(generator: random.Random, text: str) -> str:
     for _ in range(generator.randint(0, 3)):
         at = generator.randint(0, len(text))
@@ -27,18 +42,36 @@ def mistype(generator: random.Random, text: str) -> str:
     return text
 
 
-@pytest.mark.parametrize("block_size", [0, 2, similarity.MAX_BLOCK_SIZE])
-def test_no_pair_is_missed_whichever_blocks_are_split(spark, monkeypatch, block_size):
+@pytest.mark.parametrize(("block_size", "long"), [(0, 0), (2, 0), (similarity.MAX_BLOCK_SIZE, 70)])
+def test_no_pair_is_missed_whichever_blocks_are_split(spark, monkeypatch, block_size, long):
     monkeypatch.setattr(similarity, "MAX_BLOCK_SIZE", block_size)
     generator = random.Random(block_size)
     known = {"".join(generator.choices(ALPHABET, k=1 + n % 20)) for n in range(80)}
-    known |= {f"branch office no {n:02d}" for n in range(70)}
+    known |= {f"branch office no {n:02d}" for n in range(70)} | branches(240, long)
     sought = {mistype(generator, text) for text in sorted(known) * 2} - {""}
 
     frames = (spark.createDataFrame(pa.table({"name": list(names)})) for names in (sought, known))
     left, right = frames
     pairs = similarity.similar_pairs(left, right.selectExpr("name", "name AS match"), "name")
 
-    distances = ((a, b, edit_distance(a, b)) for a in sought for b in known)
+    distances = ((a, b, edit_distance(a, b)) for a, b in product(sought, known) if is_near(a, b))
     expected = sorted(pair for pair in distances if pair[2] <= 2)
     assert rows_of(pairs.distinct(), "name", "match", "n_edits") == expected
+
+
+def test_the_index_of_near_equal_names_grows_no_faster_than_their_length(spark):
+    def index_rows(length: int) -> int:
+        names = spark.createDataFrame(pa.table({"name": list(branches(length))}))
+        with workspace(spark) as hold:
+            entries = similarity.index_entries(names, names, "name", hold)
+            return entries.where("known IS NOT NULL").count()
+
+    assert index_rows(270) <= 10 * index_rows(30)
+
+
+def test_a_signature_that_many_sought_names_share_is_cut_into_tiles(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "ROWS_PER_TILE", 10)
+    tables = (pa.table({"name": list(branches(30, count))}) for count in (99, 25))
+    sought, known = map(spark.createDataFrame, tables)
+    pairs = similarity.similar_pairs(sought, known.selectExpr("name", "name AS match"), "name")
+    assert pairs.distinct().count() == 99 * 25
