@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame
 
 from closebook.functions.dates import period_of
 from closebook.functions.sql import literal
+from closebook.jobs.deal_index import DealIndex
 from closebook.operators import versions
-from closebook.operators.frames import stack
+from closebook.operators.bloom import roughly_among
 from closebook.operators.live import Crm, live_facts
 from closebook.periods import horizon, month_end, month_start
 from closebook.sources.keyed_table import KeyedTable
+from closebook.sources.scratch import workspace
 from closebook.sources.store import Draft, Store
 
 FACTS = KeyedTable("live_facts", key="opportunity_id", partition_by="period")
 EDITS = "merged_edits"
+SEEN = "seen_changes"
 
 
 def backfill(
@@ -62,32 +65,38 @@ def merge_batch(store: Store, crm: Crm, changes: DataFrame, batch_id: str, run_d
     if batch_id in store.snapshot().notes.get("merged_batches", []):
         return
     with store.commit() as draft:
-        _merge(draft, crm, changes, batch_id, run_date)
+        _merge(draft, crm, DealIndex(crm.deals), changes, batch_id, run_date)
 
 
 def refresh(store: Store, crm: Crm, feed: DataFrame, run_date: date, batches: int = 2) -> DataFrame:
-    """Merge what the feed has published since the last refresh, and return the stored table.
+    """Merge the edits of the feed that no batch has held yet, and return the stored table.
 
-    The new span of ``published_at`` is cut into ``batches`` equal parts, each its own commit.
+    They are known by their ids, so one that lands late is merged whatever its time. Their span of
+    ``published_at`` is cut into ``batches`` equal parts, each its own commit.
     """
     _reach_horizon(store, crm, run_date)
-    merged_until = store.snapshot().notes.get("published_until")
-    if merged_until is not None:
-        feed = feed.where(f"published_at >= timestamp_micros({merged_until})")
-    first, last = feed.selectExpr(
-        "unix_micros(min(published_at))", "unix_micros(max(published_at))"
-    ).first()
-    if last is not None and last != merged_until:
-        cuts = sorted({first + (last + 1 - first) * n // batches for n in range(batches + 1)})
-        for opens, next_opens in pairwise(cuts):
-            closes = next_opens - 1
+    unseen = feed.selectExpr("change_id", "unix_micros(published_at) AS micros")
+    if SEEN in store.snapshot().tables:
+        unseen = unseen.join(store.read(SEEN), "change_id", "left_anti")
+    with workspace(store.spark) as hold:
+        unseen, index = hold(unseen), DealIndex(crm.deals)
+        for opens, closes in _spans(unseen, batches):
             span = f"published_at BETWEEN timestamp_micros({opens}) AND timestamp_micros({closes})"
+            changes = roughly_among(feed.where(span), unseen, "change_id")
             with store.commit() as draft:
-                _merge(draft, crm, feed.where(span), f"published {opens}-{closes}", run_date)
-                draft.notes["published_until"] = closes
+                _merge(draft, crm, index, hold(changes), f"published {opens}-{closes}", run_date)
     return FACTS.read(store.snapshot())
 
 
+def _spans(unseen: DataFrame, count: int) -> list[tuple[int, int]]:
+    """Equal ranges of microseconds, both ends included, that cover all ``micros``."""
+    first, last = unseen.selectExpr("min(micros)", "max(micros)").first()
+    if first is None:
+        return []
+    cuts = sorted({first + (last + 1 - first) * n // count for n in range(count + 1)})
+    return [(opens, next_opens - 1) for opens, next_opens in pairwise(cuts)]
+
+
 def _reach_horizon(store: Store, crm: Crm, run_date: date) -> None:
     """Build what edits cannot bring: all history at first, later the months that come in range."""
     noted = store.snapshot().notes.get("complete_until")
@@ -98,11 +107,11 @@ def _reach_horizon(store: Store, crm: Crm, run_date: date) -> None:
             draft.notes["complete_until"] = str(horizon(run_date))
 
 
-def _merge(draft: Draft, crm: Crm, changes: DataFrame, batch_id: str, run_date: date) -> None:
-    known = [versions.as_versions(crm.deals)]
-    if EDITS in draft.tables:
-        known.append(draft.read(EDITS))
-    fresh = draft.append(EDITS, versions.fresh_edits(changes, stack(*known)))
+def _merge(
+    draft: Draft, crm: Crm, index: DealIndex, changes: DataFrame, batch_id: str, run_date: date
+) -> None:
+    fresh = draft.append(EDITS, versions.fresh_edits(changes, index.known(draft, changes, EDITS)))
+    draft.append(SEEN, changes.select("change_id"))
     FACTS.merge(draft, live_facts(crm.narrowed_to(fresh), run_date), keys=fresh)
     draft.notes.setdefault("merged_batches", []).append(batch_id)
 

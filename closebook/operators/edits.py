@@ -12,15 +12,18 @@ from closebook.operators.skew import lookup_join
 from closebook.periods import month_end, month_start
 
 
-def open_month_bookings(crm: Crm, run_date: date) -> DataFrame:
-    """Won and pending fact rows and amounts of the run date's month, by geo."""
+def open_month_bookings(crm: Crm, run_date: date, sign: str = "1") -> DataFrame:
+    """Won and pending fact rows and amounts of the run date's month, by geo.
+
+    Deals for which the expression ``sign`` is -1 are taken away instead of added.
+    """
     facts = booked_totals(crm, run_date, month_start(run_date), month_end(run_date))
     return facts.groupBy("geo").agg(
         *named(
-            won_rows="count_if(is_closed_won)",
-            pending_rows="count_if(NOT is_closed_won)",
-            won_acv_usd=usd_sum("total_acv_usd", where="is_closed_won"),
-            pending_acv_usd=usd_sum("total_acv_usd", where="NOT is_closed_won"),
+            won_rows=f"sum(IF(is_closed_won, {sign}, 0))",
+            pending_rows=f"sum(IF(is_closed_won, 0, {sign}))",
+            won_acv_usd=usd_sum(f"{sign} * total_acv_usd", where="is_closed_won"),
+            pending_acv_usd=usd_sum(f"{sign} * total_acv_usd", where="NOT is_closed_won"),
         )
     )
 

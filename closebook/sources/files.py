@@ -2,9 +2,20 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from hashlib import sha256
+from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Listed(NamedTuple):
+    """A file's full path, its size in bytes and its modification time in epoch milliseconds."""
+
+    path: str
+    size: int
+    modified: int
 
 
 class Files:
@@ -20,9 +31,26 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def status(self, path: str) -> Listed:
+        return _listed(self._system.getFileStatus(self._path(path)))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths of what a path or glob names."""
+        found = self._system.globStatus(self._path(pattern)) or []
+        return [entry.getPath().toString() for entry in found]
+
+    def walk(self, path: str) -> Iterator[Listed]:
+        """Every file at or under a path, whatever its name or size."""
+        for entry in self._system.listStatus(self._path(path)):
+            listed = _listed(entry)
+            yield from self.walk(listed.path) if entry.isDirectory() else [listed]
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a new folder under ``parent``, and remove that one folder when the block ends."""
@@ -42,10 +70,24 @@ class Files:
 
     def create_text(self, path: str, text: str) -> bool:
         """Make a file appear whole or not at all. False if the path is already taken."""
-        draft = self._path(f"{path}.{uuid4().hex}.tmp")
+        draft = self._path(self._path(path).getParent(), f"_{uuid4().hex}.tmp")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         return not self.exists(path) and self._system.rename(draft, self._path(path))
+
+
+def input_signature(*frames: DataFrame) -> str:
+    """A text that changes when a file behind the frames does; always, if one has no files."""
+    digest = sha256()
+    for frame in frames:
+        paths = sorted(map(unquote, frame.inputFiles()))
+        files = map(Files(frame.sparkSession, paths[0]).status, paths) if paths else [uuid4()]
+        digest.update(repr(list(files)).encode())
+    return digest.hexdigest()
+
+
+def _listed(entry) -> Listed:
+    return Listed(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())

@@ -23,6 +23,10 @@ from closebook.session import concurrently
 from closebook.sources.files import Files
 from closebook.sources.scratch import scratch_folder
 
+# After so many appends, a table's folders are rewritten as one.
+MAX_APPENDS = 256
+
+_SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
 _PART = "part"
 _UNPARTITIONED = ""
 
@@ -130,10 +134,17 @@ class Draft(Snapshot):
         """Replace several tables, writing them side by side."""
         concurrently(self.store.spark, *(partial(self.replace, *pair) for pair in tables.items()))
 
+    def replace_clustered(self, table: str, rows: DataFrame, key: str) -> None:
+        """Replace a table, sorted into small pages so that a filter on the key skips the others."""
+        folder = self._write(table, rows.orderBy(key), **_SMALL_PAGES)
+        self._list(table, rows.schema, {_UNPARTITIONED: [folder]})
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to an unpartitioned table, and return just those as written."""
         folder = self._write(table, rows)
         earlier = self._folders(table).get(_UNPARTITIONED, [])
+        if len(earlier) >= MAX_APPENDS:
+            earlier = [self._write(table, self._scan(rows.schema, earlier))]
         self._list(table, rows.schema, {_UNPARTITIONED: [*earlier, folder]})
         return self._scan(rows.schema, [folder])
 
@@ -178,9 +189,9 @@ class Draft(Snapshot):
     def _list(self, table: str, schema: StructType, folders: dict[str, list[str]]) -> None:
         self.tables[table] = {"schema": schema.jsonValue(), "folders": folders}
 
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _write(self, table: str, rows: DataFrame, by: str | None = None, **options: str) -> str:
         folder = f"data/{table}/{self.version + 1:012d}-{uuid4().hex}"
-        rows.write.parquet(f"{self.store.location}/{folder}", partitionBy=partition_by)
+        rows.write.options(**options).parquet(f"{self.store.location}/{folder}", partitionBy=by)
         return folder
 
     def _write_parts(self, table: str, rows: DataFrame, value: str) -> dict[str, list[str]]:

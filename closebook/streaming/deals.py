@@ -1,16 +1,18 @@
 """Consumers of the CRM's edit feed, in which edits come late, twice and out of order."""
 
 from datetime import date
-from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from closebook.jobs.deal_index import DealIndex, outlines
 from closebook.operators import edits, versions
+from closebook.operators.bloom import roughly_among
 from closebook.operators.frames import adjust, stack
 from closebook.operators.live import Crm
 from closebook.operators.routing import Locks
 from closebook.periods import month_start
+from closebook.sources.files import input_signature
 from closebook.sources.keyed_table import KeyedTable
 from closebook.sources.scratch import materialized
 from closebook.sources.store import Draft, Store
@@ -24,10 +26,18 @@ def start_deal_upsert(
 ) -> StreamingQuery:
     """Keep ``DEALS``, which starts as a copy of the extract, at each deal's newest version."""
     if DEALS.base not in store.snapshot().tables:
-        store.write_table(DEALS.base, versions.as_versions(extract))
+        with store.commit() as first:
+            first.replace(DEALS.base, versions.as_versions(extract))
+            first.notes["deals_copied_at"] = first.version + 1
+    # Edits are judged against that copy, whatever becomes of the extract afterwards.
+    copied = store.snapshot(store.snapshot().notes["deals_copied_at"]).read(DEALS.base)
+    index = DealIndex(copied.drop("change_id"), table="copied_outlines")
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
-        DEALS.merge(draft, versions.fresh_edits(batch, DEALS.read(draft)))
+        known = index.known(draft, batch, "upserted_edits")
+        with materialized(versions.fresh_edits(batch, known)) as fresh:
+            DEALS.merge(draft, fresh)
+            draft.append("upserted_edits", outlines(fresh))
 
     return commit_batches(changes, store, "deal_upsert", upsert, every)
 
@@ -41,17 +51,17 @@ def start_live_bookings(
     in a new month, or on new files of deals, accounts or rates, first totals the month afresh.
     """
     _rebase_bookings(store, crm, run_date)
+    index = DealIndex(crm.deals)
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        known = _with_stored(versions.as_versions(crm.deals), draft, "booked_edits")
-        fresh = draft.append("booked_edits", versions.fresh_edits(batch, known))
-        with materialized(versions.versions_of(known, fresh)) as replaced:
-            totals = adjust(
-                draft.read("open_month_bookings"),
-                ["geo"],
-                plus=edits.open_month_bookings(crm.narrowed_to(fresh), run_date),
-                minus=edits.open_month_bookings(crm.narrowed_to(replaced), run_date),
+        with materialized(index.known(draft, batch, "booked_edits")) as known:
+            fresh = draft.append("booked_edits", versions.fresh_edits(outlines(batch), known))
+            signed = stack(
+                fresh.selectExpr("*", "1 AS sign"),
+                versions.versions_of(known, fresh).selectExpr("*", "-1 AS sign"),
             )
+            change = edits.open_month_bookings(crm.narrowed_to(signed), run_date, sign="sign")
+            totals = adjust(draft.read("open_month_bookings"), ["geo"], change)
             draft.replace("open_month_bookings", totals.where("won_rows + pending_rows > 0"))
 
     return commit_batches(changes, store, "live_bookings", update, every)
@@ -64,11 +74,13 @@ def start_locked_period_alerts(
 
     Edits are judged by the locks given here, so restart the query when an upload has moved them.
     """
+    index = DealIndex(extract)
 
     def alert(batch: DataFrame, draft: Draft) -> None:
-        alerts = edits.locked_period_edits(batch, extract, locks)
+        alerts = edits.locked_period_edits(batch, index.known(draft, batch), locks)
         if "locked_period_alerts" in draft.tables:
-            alerts = alerts.join(draft.read("locked_period_alerts"), "change_id", "left_anti")
+            raised = roughly_among(draft.read("locked_period_alerts"), batch, "change_id")
+            alerts = alerts.join(raised, "change_id", "left_anti")
         draft.append("locked_period_alerts", alerts)
 
     return commit_batches(changes, store, "locked_period_alerts", alert, every)
@@ -82,11 +94,11 @@ def start_stage_moves(
     A late edit can change the move after it as well as its own. So a batch recounts the deals that
     it touches, without it and with it, and corrects the stored counts by the difference.
     """
+    index = DealIndex(extract)
 
     def recount(batch: DataFrame, draft: Draft) -> None:
-        extracted = versions.statuses(versions.as_versions(extract))
-        known = _with_stored(extracted, draft, "edit_statuses")
-        arrived = draft.append("edit_statuses", versions.statuses(batch))
+        known = versions.statuses(index.known(draft, batch, "edit_outlines"))
+        arrived = versions.statuses(draft.append("edit_outlines", outlines(batch)))
         touched = arrived.select(versions.DEAL).distinct()
         with materialized(known.join(touched, versions.DEAL, "left_semi")) as earlier:
             counts = versions.stage_moves(stack(earlier, arrived))
@@ -100,16 +112,12 @@ def start_stage_moves(
 
 def _rebase_bookings(store: Store, crm: Crm, run_date: date) -> None:
     """Total the open month in full, unless the stored totals rest on the same month and files."""
-    files = sorted(crm.deals.inputFiles() + crm.accounts.inputFiles() + crm.rates.inputFiles())
-    basis = sha256(repr((month_start(run_date), files)).encode()).hexdigest()
+    basis = f"{month_start(run_date)} {input_signature(crm.deals, crm.accounts, crm.rates)}"
     if store.snapshot().notes.get("bookings_basis") == basis:
         return
     with store.commit() as draft:
         if "booked_edits" in draft.tables:
-            crm = crm.with_deals(versions.current_deals(crm.deals, draft.read("booked_edits")))
+            extract = outlines(versions.as_versions(crm.deals)).drop("change_id")
+            crm = crm.with_deals(versions.current_deals(extract, draft.read("booked_edits")))
         draft.replace("open_month_bookings", edits.open_month_bookings(crm, run_date))
         draft.notes["bookings_basis"] = basis
-
-
-def _with_stored(rows: DataFrame, draft: Draft, table: str) -> DataFrame:
-    return stack(rows, draft.read(table)) if table in draft.tables else rows

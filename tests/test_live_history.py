@@ -84,3 +84,13 @@ def test_a_refresh_brings_in_untouched_deals_when_the_horizon_moves(spark, store
     assert stored(store) == [(8, 8, 1)]
     refresh(store, tables, edits(spark), date(2026, 7, 1))
     assert stored(store) == [(8, 8, 1), (9, 9, 1)]
+
+
+def test_edits_that_land_after_later_ones_are_still_merged(spark, store):
+    tables = crm(spark, deals_of(1, months=(5,)))
+    first = {"opportunity_id": 7, "published_at": "2026-06-22 00:00:00"}
+    refresh(store, tables, edits(spark, first), RUN_DATE)
+    at_the_same_time = first | {"opportunity_id": 8}
+    earlier = {"opportunity_id": 5, "alder_sl": 9, "published_at": "2026-06-17 00:00:00"}
+    refresh(store, tables, edits(spark, first, at_the_same_time, earlier), RUN_DATE)
+    assert stored(store) == [(5, 6, 9), (7, 6, 0), (8, 6, 0)]
