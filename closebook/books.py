@@ -1,24 +1,45 @@
 """The tables that many reports start from, wired to one warehouse."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.operators import arr, expenses, flash, locks, retention, routing, workforce
 from closebook.operators.live import Crm
 from closebook.operators.series import calendar_months
-from closebook.periods import FIRST_REPORTED_MONTH, RUN_DATE, last_closed_month
+from closebook.periods import FIRST_REPORTED_MONTH, RUN_DATE, last_closed_month, month_start
+from closebook.sources.store import Store
 from closebook.sources.warehouse import Warehouse
 
 
 class Books:
-    """The company's books on a run date. Each table is planned when it is first asked for."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, run_date: date = RUN_DATE):
+    """The company's books on a run date. Each table is planned when it is first asked for.
+
+    Uploads and balances that have been loaded into ``store`` are read from there, as of one commit,
+    in place of the warehouse's ``flash_rows`` and ``arr_balances``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        run_date: date = RUN_DATE,
+        store: str | None = None,
+    ):
         self.spark = spark
         self.warehouse = Warehouse(spark, data_dir)
         self.run_date = run_date
+        self._stored = Store(spark, store).snapshot() if store else None
+
+    def reading(self, store: Store) -> "Books":
+        """The same books over what a store holds now."""
+        return Books(self.spark, self.warehouse.location, self.run_date, store.location)
+
+    def _is_stored(self, table: str) -> bool:
+        return self._stored is not None and table in self._stored.tables
 
     def table(self, name: str) -> DataFrame:
         """One input table."""
@@ -42,37 +63,66 @@ class Books:
     @cached_property
     def flash_facts(self) -> DataFrame:
         """The facts of all uploads, superseded ones included."""
+        if self._is_stored("upload_facts"):
+            return self._stored.read("upload_facts")
         return flash.flash_facts(self.staged_rows)
 
     @cached_property
     def coverage(self) -> DataFrame:
         """The first and last month of each upload."""
+        if self._is_stored("upload_facts"):
+            return self._stored.read("upload_coverage")
         return locks.upload_coverage(self.staged_rows)
 
     @cached_property
     def locks(self) -> routing.Locks:
         """The upload that holds each locked month."""
+        if self._is_stored("upload_facts"):
+            return routing.Locks.of(self._stored.read("period_locks"))
         return routing.Locks.of(locks.locked_months(self.coverage))
 
+    @cached_property
+    def current_uploads(self) -> DataFrame:
+        """``flash_facts``, without listing the stored files of uploads that hold no month."""
+        if self._is_stored("upload_facts"):
+            return self._stored.read("upload_facts", self.locks.upload_ids)
+        return self.flash_facts
+
     @cached_property
     def approved_facts(self) -> DataFrame:
         """The facts of locked months, each from the upload that holds it."""
-        return routing.approved_facts(self.flash_facts, self.locks)
+        return routing.approved_facts(self.current_uploads, self.locks)
 
     @cached_property
     def unified_facts(self) -> DataFrame:
         """Approved facts for locked months and live facts for all others."""
-        return routing.unified_facts(self.flash_facts, self.crm, self.locks, self.run_date)
+        return routing.unified_facts(self.current_uploads, self.crm, self.locks, self.run_date)
 
     @cached_property
     def balances(self) -> DataFrame:
         """The ARR of every subscription on every balance date."""
+        if self._is_stored("arr_balances"):
+            return self._stored.read("arr_balances")
         return self.table("arr_balances")
 
+    def balances_on(self, days: Sequence[date]) -> DataFrame:
+        """The balances of some dates. As constants, they let the scan skip all other dates."""
+        if self._is_stored("arr_balances"):
+            return self._stored.read("arr_balances", days)
+        return self.balances.where(F.col("balance_date").isin(list(days)))
+
+    @cached_property
+    def balance_dates(self) -> list[date]:
+        """The last balance date of each month that has one, in order."""
+        if self._is_stored("arr_balances"):
+            days = map(date.fromisoformat, self._stored.partitions("arr_balances"))
+            return list({month_start(day): day for day in days}.values())
+        return sorted(row.balance_date for row in arr.balance_months(self.balances).collect())
+
     @cached_property
     def balance_months(self) -> DataFrame:
         """The months that have balances, each with its last balance date."""
-        return arr.balance_months(self.balances)
+        return arr.months_of(self.spark, self.balance_dates)
 
     @cached_property
     def monthly_arr(self) -> DataFrame:

@@ -1,18 +1,21 @@
 """Taking in Finance's staged uploads: facts, audit, quarantine, locks and restatement."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from closebook.catalog import SHEET_COLUMNS
 from closebook.errors import StoreError
+from closebook.functions.sql import literals, named
+from closebook.jobs.warnings import warn_of
 from closebook.operators import flash, flash_quality, locks
 from closebook.operators.routing import Locks, approved_facts
 from closebook.periods import month_start
 from closebook.session import concurrently
 from closebook.sources.store import Draft, Snapshot, Store
 
-log = logging.getLogger(__name__)
+_DIGESTS = "upload_digests"
 
 
 def write_facts(store: Store, rows: DataFrame, cutoff: date | None = None) -> DataFrame:
@@ -26,8 +29,8 @@ def write_facts(store: Store, rows: DataFrame, cutoff: date | None = None) -> Da
 def audit_files(store: Store, rows: DataFrame, cutoff: date | None = None) -> DataFrame:
     """Store each staged file's audit line as ``ingest_audit``, and warn of files without facts."""
     audit = store.write_table("ingest_audit", flash_quality.ingest_audit(rows, cutoff))
-    for file in audit.where("rows_out = 0").toLocalIterator():
-        log.warning("%s of upload %d yields no rows", file.source_file, file.upload_id)
+    describe = "{0.source_file} of upload {0.upload_id} yields no rows".format
+    warn_of(audit.where("rows_out = 0"), "ingest_audit", describe)
     return audit
 
 
@@ -56,29 +59,59 @@ def store_uploads(store: Store, rows: DataFrame, run_date: date) -> Snapshot:
     Each upload becomes one partition of ``upload_facts`` and is never rewritten. Restating history
     only moves locks, and ``lock_history`` keeps them as they stood after each upload in turn, so
     every earlier state stays readable whether uploads come singly or together. Facts and locks
-    share one commit: a stop between the two leaves neither, and the next run starts afresh.
+    share one commit: a stop between the two leaves neither, and the next run starts afresh. An
+    upload that is offered again with other content is an error.
     """
-    before = store.snapshot()
-    stored = before.notes.get("upload_sizes", {})
-    offered = {str(upload): size for upload, size in rows.groupBy("upload_id").count().collect()}
-    if changed := [upload for upload, size in offered.items() if stored.get(upload, size) != size]:
-        raise StoreError(f"Upload {', '.join(changed)} has changed; corrections need a new upload")
-    notes = {"upload_sizes": stored | offered, "open_month": str(month_start(run_date))}
-    if before.notes | notes == before.notes:
+    before, digests = store.snapshot(), content_digests(rows)
+    if altered := changed(before, digests):
+        raise StoreError(f"Upload {literals(altered)} has changed; corrections need a new upload")
+    is_current = before.notes.get("open_month") == str(month_start(run_date))
+    if is_current and not _unstored(before, digests):
         return before
-
-    arrived = rows.where(f"upload_id NOT IN ({', '.join(stored)})") if stored else rows
-    facts = flash.flash_facts(arrived)
     with store.commit() as draft:
-        concurrently(
-            store.spark,
-            lambda: draft.replace_partitions("upload_facts", facts, "upload_id"),
-            lambda: _lock_in_order(draft, arrived, run_date),
-        )
-        draft.notes |= notes
+        add_uploads(draft, rows, digests, run_date)
     return draft
 
 
+def content_digests(rows: DataFrame) -> dict[int, str]:
+    """For each upload, a digest of its rows that does not depend on their order.
+
+    The day of upload counts only by which rows it cuts off, so the same files may come again later.
+    """
+    # The hash passes over nulls, so that without the flags a value could move to an empty cell.
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in SHEET_COLUMNS)
+    row_hash = f"xxhash64(source_file, {flash.is_kept(None)} IS TRUE, {cells})"
+    hashed = rows.selectExpr("upload_id", f"CAST({row_hash} AS DECIMAL(28,0)) AS row_hash")
+    sums = hashed.groupBy("upload_id").agg(*named(n_rows="count(*)", total="sum(row_hash)"))
+    return {upload: f"{n_rows}:{total}" for upload, n_rows, total in sums.collect()}
+
+
+def changed(snapshot: Snapshot, digests: dict[int, str]) -> list[int]:
+    """The uploads that are stored with other content."""
+    stored = snapshot.notes.get(_DIGESTS, {})
+    return [upload for upload, given in digests.items() if stored.get(str(upload), given) != given]
+
+
+def add_uploads(draft: Draft, rows: DataFrame, digests: dict[int, str], run_date: date) -> None:
+    """Add the facts and locks of those uploads in ``digests`` that are not stored yet."""
+    new = _unstored(draft, digests)
+    arrived = rows.where(F.col("upload_id").isin(new))
+    concurrently(
+        draft.store.spark,
+        lambda: draft.replace_partitions("upload_facts", flash.flash_facts(arrived), "upload_id"),
+        lambda: _lock_in_order(draft, arrived, run_date),
+    )
+    draft.notes.setdefault(_DIGESTS, {}).update({str(upload): digests[upload] for upload in new})
+    draft.notes["open_month"] = str(month_start(run_date))
+
+
+def locked_totals(snapshot: Snapshot) -> DataFrame:
+    """The stored lock table, with the rows and won bookings that each month's upload holds."""
+    lock_table = snapshot.read("period_locks")
+    facts = snapshot.read("upload_facts", Locks.of(lock_table).upload_ids)
+    return locks.restated_totals(facts, lock_table)
+
+
 def approved_as_of(snapshot: Snapshot, upload_id: int) -> DataFrame:
     """The approved facts as they stood once a stored upload and all before it were in."""
     held = Locks.of(snapshot.read("lock_history").where(f"as_of_upload = {upload_id:d}"))
@@ -90,6 +123,10 @@ def restatement_history(snapshot: Snapshot) -> DataFrame:
     return locks.restated_totals(snapshot.read("upload_facts"), snapshot.read("lock_history"))
 
 
+def _unstored(snapshot: Snapshot, digests: dict[int, str]) -> list[int]:
+    return [upload for upload in digests if str(upload) not in snapshot.notes.get(_DIGESTS, {})]
+
+
 def _lock_in_order(draft: Draft, rows: DataFrame, run_date: date) -> None:
     record_coverage(draft, locks.upload_coverage(rows), run_date)
     draft.replace("lock_history", locks.lock_history(draft.read("upload_coverage")))

@@ -1,0 +1,19 @@
+"""Warnings about rows of a stored table, however many there are."""
+
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row
+
+MAX_NAMED = 20
+
+log = logging.getLogger(__name__)
+
+
+def warn_of(rows: DataFrame, table: str, describe: Callable[[Row], str]) -> None:
+    """Log a few of the rows. For any others, log their number and the table that lists them."""
+    first = rows.take(MAX_NAMED + 1)
+    for row in first[:MAX_NAMED]:
+        log.warning("%s", describe(row))
+    if len(first) > MAX_NAMED:
+        log.warning("%d more such files are listed in %s", rows.count() - MAX_NAMED, table)

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from closebook.catalog import DATA_SHEET, SHEET_COLUMNS
-from closebook.errors import SchemaError
-from closebook.jobs.uploads import store_uploads
+from closebook.jobs import uploads
+from closebook.jobs.warnings import warn_of
 from closebook.operators import workbooks
-from closebook.sources.scratch import materialize
+from closebook.operators.flash import cutoff_date
+from closebook.session import concurrently
+from closebook.sources.scratch import materialized
 from closebook.sources.store import Draft, Snapshot, Store
 from closebook.sources.workbooks import decode
 
@@ -31,33 +33,63 @@ def stage_workbooks(store: Store, files: DataFrame, sheet: str = DATA_SHEET) ->
         )
         verdicts = workbooks.schema_check(draft.read("workbook_layouts"))
         refused = draft.replace("workbook_checks", verdicts).where("status <> 'ok'")
-    warn_about(refused, sheet)
+    warn_about(refused, "workbook_checks", sheet)
     return draft
 
 
-def upload_workbooks(
-    store: Store, files: DataFrame, upload_id: int, run_date: date, sheet: str = DATA_SHEET
-) -> Snapshot:
-    """Take the files in as one upload of the run date, which locks the months that they cover.
+def take_in_uploads(
+    store: Store,
+    files: DataFrame,
+    run_date: date,
+    sheet: str = DATA_SHEET,
+    cutoff: date | None = None,
+) -> dict[int | None, str]:
+    """Store the files of each ``upload_id`` as one upload, which locks the months it covers.
 
-    An upload replaces its months as a whole, so here one refused file refuses them all.
+    An upload replaces its months as a whole, so one bad file refuses all of it, as does an id that
+    is stored with other content. The other uploads are still taken in. Every file gets a line in
+    ``upload_receipts``, in the same commit as the facts and locks. Returns, by id, why uploads
+    were refused. Without a cutoff, each file's day of upload is its own.
     """
-    staged = stage_workbooks(Store(store.spark), files, sheet)
-    if n_refused := staged.read("workbook_checks").where("status <> 'ok'").count():
-        raise SchemaError(f"Upload {upload_id} is not stored: {n_refused} file(s) were refused")
-    rows = staged.read("workbook_rows").withColumns(
-        {"upload_id": F.lit(upload_id).cast("bigint"), "uploaded_on": F.lit(run_date)}
-    )
-    return store_uploads(store, rows, run_date)
+    with materialized(decode(files, sheet)) as decoded, store.commit() as draft:
+        dated = decoded.withColumn("uploaded_on", F.expr(cutoff_date(cutoff)))
+        rows = dated.where("row_no IS NOT NULL")
+        verdicts = workbooks.schema_check(decoded, ["upload_id"]).groupBy("upload_id")
+        n_bad, digests = concurrently(
+            store.spark,
+            verdicts.agg(F.count_if(F.col("status") != "ok")).collect,
+            lambda: uploads.content_digests(rows),
+        )
+        refused = dict.fromkeys(uploads.changed(draft, digests), "its id holds other content")
+        refused |= {upload: f"{n} file(s) were refused" for upload, n in n_bad if n}
+        refused |= {None: "its folder is not named by an id" for id_, _ in n_bad if id_ is None}
+
+        facts = workbooks.workbook_facts(decoded, cutoff)
+        accepted = [upload for upload, _ in n_bad if upload not in refused]
+        receipts = workbooks.receipts(decoded, facts, cutoff, ["upload_id"]).withColumn(
+            "accepted", F.col("upload_id").isin(accepted).eqNullSafe(True)
+        )
+        digests = {upload: digests[upload] for upload in accepted if upload in digests}
+        concurrently(
+            store.spark,
+            lambda: draft.replace_partitions("upload_receipts", receipts, "upload_id"),
+            lambda: uploads.add_uploads(draft, rows, digests, run_date),
+        )
+    for upload, reason in refused.items():
+        log.error("Upload %s is not stored: %s", upload, reason)
+    if refused:
+        bad_files = draft.read("upload_receipts", refused).where("status <> 'ok'")
+        warn_about(bad_files, "upload_receipts", sheet)
+    return refused
 
 
 def ingest_workbooks(
     store: Store, files: DataFrame, sheet: str = DATA_SHEET, cutoff: date | None = None
 ) -> Snapshot:
     """Store ``workbook_facts``, and each file's verdict and audit in ``workbook_receipts``."""
-    with store.commit() as draft:
-        draft.replace("workbook_receipts", _write_facts(draft, files, sheet, cutoff))
-    warn_about(draft.read("workbook_receipts").where("rows_out = 0"), sheet)
+    with materialized(decode(files, sheet)) as decoded, store.commit() as draft:
+        draft.replace("workbook_receipts", _write_facts(draft, decoded, cutoff))
+    warn_about(draft.read("workbook_receipts").where("rows_out = 0"), "workbook_receipts", sheet)
     return draft
 
 
@@ -69,24 +101,26 @@ def write_report_pack(
     include_pending: bool = False,
 ) -> dict[str, DataFrame]:
     """``ingest_workbooks``, and then each of the three reports as a table ``report_<name>``."""
-    with store.commit() as draft:
-        receipts = _write_facts(draft, files, sheet, cutoff)
+    with materialized(decode(files, sheet)) as decoded, store.commit() as draft:
+        receipts = _write_facts(draft, decoded, cutoff)
         reports = workbooks.standard_reports(draft.read("workbook_facts"), include_pending)
         tables = {f"report_{name}": report for name, report in reports.items()}
         draft.replace_all({"workbook_receipts": receipts, **tables})
-    warn_about(draft.read("workbook_receipts").where("rows_out = 0"), sheet)
+    warn_about(draft.read("workbook_receipts").where("rows_out = 0"), "workbook_receipts", sheet)
     return {name: draft.read(f"report_{name}") for name in reports}
 
 
-def warn_about(fruitless: DataFrame, sheet: str) -> None:
-    """Log for each of these files why it gave no rows."""
-    for file in fruitless.toLocalIterator(prefetchPartitions=True):
-        log.warning("Workbook %d (%s) %s", file.workbook_id, file.source_file, _reason(file, sheet))
+def warn_about(fruitless: DataFrame, table: str, sheet: str) -> None:
+    """Log why these files, which are listed in a table, gave no rows."""
+
+    def describe(file: Row) -> str:
+        return f"Workbook {file.workbook_id} ({file.source_file}) {_reason(file, sheet)}"
+
+    warn_of(fruitless, table, describe)
 
 
-def _write_facts(draft: Draft, files: DataFrame, sheet: str, cutoff: date | None) -> DataFrame:
-    """Decode every file once, write the facts, and return the plan for the receipts."""
-    decoded = materialize(decode(files, sheet))
+def _write_facts(draft: Draft, decoded: DataFrame, cutoff: date | None) -> DataFrame:
+    """Write the facts, and return the plan for the receipts."""
     facts = draft.replace("workbook_facts", workbooks.workbook_facts(decoded, cutoff))
     return workbooks.receipts(decoded, facts, cutoff)
 

@@ -5,14 +5,15 @@ A customer has one monthly row per calendar month at most, however many subscrip
 so windows over a customer's monthly rows are small.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import month_number, period_of
 from closebook.functions.money import CENTS_TOTAL, cents_sum
-from closebook.functions.sql import named, ratio
+from closebook.functions.sql import literal, named, ratio
 from closebook.operators.ordering import with_running
 from closebook.operators.series import fill_months
 
@@ -55,6 +56,13 @@ def balance_months(balances: DataFrame) -> DataFrame:
     return by_month.agg(*named(balance_date="max(balance_date)"))
 
 
+def months_of(spark: SparkSession, balance_dates: Sequence[date]) -> DataFrame:
+    """``balance_months`` for dates that are already known, one of each month."""
+    values = ", ".join(f"({literal(day)})" for day in balance_dates) or "(date(NULL))"
+    days = spark.sql(f"VALUES {values} AS days(balance_date)").dropna()
+    return days.selectExpr(f"{period_of('balance_date')} AS period", "balance_date")
+
+
 def month_end_balances(balances: DataFrame, months: DataFrame) -> DataFrame:
     """The rows of each month's last balance date, with their ``period``."""
     return balances.join(F.broadcast(months), "balance_date")

@@ -82,15 +82,13 @@ def lock_history(coverage: DataFrame) -> DataFrame:
 
 
 def restated_totals(facts: DataFrame, history: DataFrame) -> DataFrame:
-    """What the books said of each month after each upload: rows held and won bookings."""
+    """Add to each lock, past or present, the rows and won bookings that its upload holds."""
     by_month = with_period(facts).groupBy("period", "upload_id")
     totals = by_month.agg(
         *named(n_rows="count(*)", won=usd_sum("total_acv_usd", where="is_closed_won"))
     )
     return history.join(totals, ["period", "upload_id"], "left").selectExpr(
-        "as_of_upload",
-        "period",
-        "upload_id",
+        *history.columns,
         "coalesce(n_rows, 0) AS n_rows",
         f"CAST(coalesce(won, 0) AS {USD_TOTAL}) AS won_acv_usd",
     )

@@ -3,6 +3,7 @@
 ``decoded`` is the output of ``sources.workbooks.decode``.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,12 +17,11 @@ from closebook.operators.flash import cutoff_date, flash_facts
 _FILE = ("workbook_id", "source_file", "uploaded_on")
 
 
-def schema_check(decoded: DataFrame) -> DataFrame:
+def schema_check(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per file with its ``status``, its ``sheets`` and all its ``missing_headers``."""
     required = f"array({literals(sorted(SHEET_HEADERS.values()))})"
-    files = decoded.where("row_no IS NULL").selectExpr(
-        *_FILE, "rows_in", "sheets", f"array_except({required}, headers.header) AS missing_headers"
-    )
+    missing = f"array_except({required}, headers.header) AS missing_headers"
+    files = decoded.where("row_no IS NULL").selectExpr(*keep, *_FILE, "rows_in", "sheets", missing)
     status = """CASE
         WHEN sheets IS NULL THEN 'unreadable'
         WHEN missing_headers IS NULL THEN 'no_sheet'
@@ -56,7 +56,9 @@ def workbook_facts(decoded: DataFrame, cutoff: date | None = None) -> DataFrame:
     return flash_facts(staged_rows(decoded), cutoff, keep=("workbook_id", "source_file", "row_no"))
 
 
-def receipts(decoded: DataFrame, facts: DataFrame, cutoff: date | None = None) -> DataFrame:
+def receipts(
+    decoded: DataFrame, facts: DataFrame, cutoff: date | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """One line per file, refused ones included, with its verdict and what its facts amount to."""
     taken = facts.groupBy("workbook_id").agg(
         *named(
@@ -66,7 +68,8 @@ def receipts(decoded: DataFrame, facts: DataFrame, cutoff: date | None = None) -
             periods="sort_array(collect_set(eom))",
         )
     )
-    return schema_check(decoded).join(taken, "workbook_id", "left").selectExpr(
+    return schema_check(decoded, keep).join(taken, "workbook_id", "left").selectExpr(
+        *keep,
         *_FILE,
         "status",
         "sheets",

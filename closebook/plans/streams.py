@@ -12,7 +12,6 @@ from closebook.catalog import DATA_SHEET
 from closebook.periods import RUN_DATE
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Warehouse
-from closebook.sources.workbooks import watch_folder
 from closebook.streaming import deals, ledgers, uploads
 
 _EDIT_FEED = "crm_opportunity_changes"
@@ -23,7 +22,7 @@ def stream_workbook_inbox(
 ) -> DataFrame:
     """Parse each workbook that arrives in a folder exactly once, and give a receipt for each."""
     store = Store(spark, output)
-    uploads.start_workbook_inbox(watch_folder(spark, folder), store, sheet).awaitTermination()
+    uploads.start_workbook_inbox(folder, store, sheet).awaitTermination()
     return store.read("workbook_receipts").selectExpr(
         "workbook_id",
         "status",
@@ -66,7 +65,7 @@ def stream_locked_period_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Raise one alert for each CRM edit that touches a month which is locked to an upload."""
-    store, books = Store(spark, output), Books(spark, data_dir)
+    store, books = Store(spark, output), Books(spark, data_dir, store=output)
     feed, extract = books.warehouse.stream(_EDIT_FEED), books.table("crm_opportunities")
     deals.start_locked_period_alerts(feed, extract, books.locks, store).awaitTermination()
     return store.read("locked_period_alerts")

@@ -5,18 +5,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.catalog import DATA_SHEET
+from closebook.errors import SchemaError
+from closebook.jobs.uploads import locked_totals
 from closebook.jobs.workbooks import (
     ingest_workbooks,
     stage_workbooks,
-    upload_workbooks,
+    take_in_uploads,
     write_report_pack,
 )
 from closebook.operators import workbooks
 from closebook.periods import RUN_DATE
+from closebook.sources.folders import read_folder, read_upload_folders
 from closebook.sources.scratch import materialize
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Warehouse
-from closebook.sources.workbooks import decode, read_folder
+from closebook.sources.workbooks import decode
 
 
 def workbook_schema_check(spark: SparkSession, data_dir: str, sheet: str = DATA_SHEET) -> DataFrame:
@@ -78,12 +81,29 @@ def workbook_upload(
     upload_id: int,
     output: str,
     sheet: str = DATA_SHEET,
+    cutoff: date | None = None,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Store a folder of workbooks as Finance's next upload, and show the locks that result."""
-    files = read_folder(spark, folder)
-    stored = upload_workbooks(Store(spark, output), files, upload_id, run_date, sheet)
-    return stored.read("period_locks")
+    store = Store(spark, output)
+    files = read_folder(spark, folder).selectExpr("*", f"bigint({upload_id:d}) AS upload_id")
+    if refused := take_in_uploads(store, files, run_date, sheet, cutoff):
+        raise SchemaError(f"Upload {upload_id} is not stored: {refused[upload_id]}")
+    return locked_totals(store.snapshot())
+
+
+def workbook_uploads(
+    spark: SparkSession,
+    parent: str,
+    output: str,
+    sheet: str = DATA_SHEET,
+    cutoff: date | None = None,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Store each folder ``<parent>/<upload id>`` that has no bad file, and show the locks."""
+    store = Store(spark, output)
+    take_in_uploads(store, read_upload_folders(spark, parent), run_date, sheet, cutoff)
+    return locked_totals(store.snapshot())
 
 
 def _layouts(spark: SparkSession, data_dir: str, sheet: str) -> DataFrame:

@@ -62,6 +62,29 @@ TABLES = {
         "uploaded_on": "DATE",
         "file_bytes": "BINARY",
     },
+    "upload_workbooks": {
+        "workbook_id": "BIGINT",
+        "upload_id": "BIGINT",
+        "source_file": "STRING",
+        "uploaded_on": "DATE",
+        "file_bytes": "BINARY",
+    },
+    "finance_approvals": {
+        "decision_id": "BIGINT",
+        "opportunity_id": "BIGINT",
+        "decided_at": "TIMESTAMP",
+        "approved_acv_usd": CENTS,
+    },
+    "finance_overwrites": {
+        "decision_id": "BIGINT",
+        "opportunity_id": "BIGINT",
+        "decided_at": "TIMESTAMP",
+        "geo": "STRING",
+        "segment": "STRING",
+        "fulfillment_channel": "STRING",
+        "new_vs_existing": "STRING",
+        "excluded": "BOOLEAN",
+    },
     "arr_balances": {
         "ucid": "STRING",
         "balance_date": "DATE",

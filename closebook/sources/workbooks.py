@@ -1,4 +1,4 @@
-"""Uploaded workbooks: finding them in a folder and decoding them on the executors.
+"""Decoding uploaded workbooks on the executors.
 
 A workbook cannot be split, so the work scales by the number of files. The format caps a sheet at
 about a million rows, which bounds what one task holds at a time.
@@ -12,32 +12,26 @@ from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from closebook.catalog import DATA_SHEET, SHEET_COLUMNS, SHEET_HEADERS, SHEET_TEXTS
-from closebook.functions.dates import utc_date
-from closebook.functions.sql import literal
 from closebook.functions.text import WHITE_SPACE
 from closebook.session import use_all_cores
 from closebook.sources import xlsx
-from closebook.sources.warehouse import STREAM_OPTIONS
 
 HEADER_ROW = 2
 ROWS_PER_BATCH = 8192
 CHUNKS_PER_BATCH = 128
 
-# An upload portal passes on the id and day of an upload by naming the file
-# "<id>__<yyyy-mm-dd>__<original name, percent-encoded>".
-_REGISTERED_NAME = literal(r"(?s)^(-?\d+)__(\d{4}-\d\d-\d\d)__(.*)")
-_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 _ZERO = re.compile(r"[+-]?[0.]+(?:[eE].*)?")
 _DECODED = pa.schema(
     [
         ("workbook_id", pa.int64()),
         ("source_file", pa.string()),
         ("uploaded_on", pa.date32()),
+        ("upload_id", pa.int64()),
+        ("refused_bytes", pa.binary()),
         ("sheets", pa.list_(pa.string())),
         ("headers", pa.list_(pa.struct([("column_no", pa.int32()), ("header", pa.string())]))),
         ("rows_in", pa.int64()),
@@ -51,62 +45,42 @@ cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a path as ``workbook_id, source_file, uploaded_on, file_bytes``.
-
-    A file whose name carries no id and day is identified by a hash of its path and dated by its
-    modification time. Files of any type are read, so that a wrong upload is refused and not
-    overlooked. Spark itself skips empty files and names that start with "." or "_".
-    """
-    return _identify(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
-
-
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_folder`` as a stream that delivers each file once."""
-    reader = spark.readStream.options(recursiveFileLookup=True, **STREAM_OPTIONS)
-    return _identify(reader.load(folder, "binaryFile", _FILE_SCHEMA))
-
-
-def decode(workbooks: DataFrame, sheet: str = DATA_SHEET, with_rows: bool = True) -> DataFrame:
+def decode(
+    workbooks: DataFrame,
+    sheet: str = DATA_SHEET,
+    with_rows: bool = True,
+    keep_refused: bool = False,
+) -> DataFrame:
     """Open every workbook once, giving two kinds of record.
 
     Each file has one record with a null ``row_no``. It holds the file's ``sheets`` (null if it is
     unreadable), the ``headers`` of the data sheet (null without that sheet) and ``rows_in``, the
     number of rows below them. A file with all required headers also has a record for each of
-    those rows that is not blank, with the sheet columns as text.
+    those rows that is not blank, with the sheet columns as text. With ``keep_refused``, any other
+    file's record holds its ``refused_bytes``. An ``upload_id`` of the files is passed on.
     """
-    files = workbooks.select("workbook_id", "source_file", "uploaded_on", "file_bytes")
-    decoder = partial(_decode_files, sheet=sheet, with_rows=with_rows)
+    if "upload_id" not in workbooks.columns:
+        workbooks = workbooks.selectExpr("*", "bigint(NULL) AS upload_id")
+    files = workbooks.select("workbook_id", "source_file", "uploaded_on", "upload_id", "file_bytes")
+    decoder = partial(_decode_files, sheet=sheet, with_rows=with_rows, keep_refused=keep_refused)
     # Spark packs the largest files into the first tasks, which the others would have to wait for.
     mixed = use_all_cores(files, up_to_mb_per_core=128)
     return mixed.mapInArrow(decoder, from_arrow_schema(_DECODED))
 
 
-def _identify(files: DataFrame) -> DataFrame:
-    name = "substring_index(path, '/', -1)"
-    number, day, rest = (f"regexp_extract({name}, {_REGISTERED_NAME}, {n})" for n in (1, 2, 3))
-    original = f"try_url_decode(replace({rest}, '+', '%2B'))"
-    return files.selectExpr(
-        f"coalesce(try_cast(nullif({number}, '') AS BIGINT), xxhash64(path)) AS workbook_id",
-        f"coalesce(IF({number} = '', NULL, {original}), {name}) AS source_file",
-        f"coalesce(try_cast(nullif({day}, '') AS DATE), {utc_date('modificationTime')})"
-        " AS uploaded_on",
-        "content AS file_bytes",
-    )
-
-
 def _decode_files(
-    batches: Iterator[pa.RecordBatch], sheet: str, with_rows: bool
+    batches: Iterator[pa.RecordBatch], sheet: str, with_rows: bool, keep_refused: bool
 ) -> Iterator[pa.RecordBatch]:
     """The records of all files, those of small files sent on together."""
     ready = []
     for batch in batches:
         for values in zip(*batch.columns):
             *identity, content = (value.as_py() for value in values)
+            if_refused = content if keep_refused else None
             try:
-                records = _decode_file(identity, content, sheet, with_rows)
+                records = _decode_file(identity, content, sheet, with_rows, if_refused)
             except xlsx.DAMAGE:
-                records = [_file_record(identity)]
+                records = [_file_record(identity, if_refused)]
             for chunk in records:
                 ready.append(chunk)
                 if len(ready) >= CHUNKS_PER_BATCH or sum(map(len, ready)) >= ROWS_PER_BATCH:
@@ -117,12 +91,12 @@ def _decode_files(
 
 
 def _decode_file(
-    identity: list, content: bytes, sheet: str, with_rows: bool
+    identity: list, content: bytes, sheet: str, with_rows: bool, if_refused: bytes | None
 ) -> list[pa.RecordBatch]:
     """A file's records. They are held back until its end, as a damaged file gives no rows."""
     book = xlsx.Workbook(content)
     if sheet not in book.sheets:
-        return [_file_record(identity, list(book.sheets))]
+        return [_file_record(identity, if_refused, list(book.sheets))]
     headers = _headers(book, sheet)
     position = {header: column_no for column_no, header in headers}
     layout = [(position.get(SHEET_HEADERS[name]), name in SHEET_TEXTS) for name in SHEET_COLUMNS]
@@ -132,12 +106,13 @@ def _decode_file(
         last_row_no = max(last_row_no, block[-1][0])
         if with_rows and is_complete:
             records = [
-                (*identity, None, None, None, row_no, *values)
+                (*identity, None, None, None, None, row_no, *values)
                 for row_no, cells in block
                 if row_no > HEADER_ROW and any(values := _pick(cells, layout))
             ]
             chunks.append(_as_batch(records))
-    return [_file_record(identity, list(book.sheets), headers, last_row_no - HEADER_ROW), *chunks]
+    found = list(book.sheets), headers, last_row_no - HEADER_ROW
+    return [_file_record(identity, None if is_complete else if_refused, *found), *chunks]
 
 
 def _headers(book: xlsx.Workbook, sheet: str) -> list[tuple[int, str]]:
@@ -156,9 +131,14 @@ def _pick(cells: dict[int, xlsx.Cell], layout: list[tuple[int, bool]]) -> list[s
 
 
 def _file_record(
-    identity: list, sheets: list | None = None, headers: list | None = None, rows_in: int = 0
+    identity: list,
+    refused_bytes: bytes | None,
+    sheets: list | None = None,
+    headers: list | None = None,
+    rows_in: int = 0,
 ) -> pa.RecordBatch:
-    return _as_batch([(*identity, sheets, headers, rows_in, None, *[None] * len(SHEET_COLUMNS))])
+    no_row = [None] * (1 + len(SHEET_COLUMNS))
+    return _as_batch([(*identity, refused_bytes, sheets, headers, rows_in, *no_row)])
 
 
 def _as_batch(records: list[tuple]) -> pa.RecordBatch:

@@ -1,5 +1,7 @@
 """Finance's uploads as they arrive: workbook files, and staged rows that restate history."""
 
+import threading
+import time
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,14 +13,18 @@ from closebook.functions.money import usd_sum
 from closebook.functions.sql import named
 from closebook.jobs.workbooks import warn_about
 from closebook.operators import flash, locks, reports, workbooks
+from closebook.sources.folders import WatchedFolder
 from closebook.sources.scratch import materialized
 from closebook.sources.store import Draft, Store
 from closebook.sources.workbooks import decode
 from closebook.streaming.runner import commit_batches
 
+# How often a running inbox looks for the files that Spark passes over.
+SWEEP_SECONDS = 30
+
 
 def start_workbook_inbox(
-    files: DataFrame, store: Store, sheet: str = DATA_SHEET, every: str | None = None
+    folder: str, store: Store, sheet: str = DATA_SHEET, every: str | None = None
 ) -> StreamingQuery:
     """Parse each arriving workbook once into ``workbook_facts`` and ``workbook_receipts``.
 
@@ -26,18 +32,28 @@ def start_workbook_inbox(
     """
 
     def take_in(batch: DataFrame, draft: Draft) -> None:
-        with materialized(decode(batch, sheet)) as decoded:
+        with materialized(decode(batch, sheet, keep_refused=True)) as decoded:
             facts = draft.append("workbook_facts", workbooks.workbook_facts(decoded))
             receipts = draft.append("workbook_receipts", workbooks.receipts(decoded, facts))
-        refused = receipts.where("status <> 'ok'")
-        if not refused.isEmpty():
-            contents = batch.select("workbook_id", "file_bytes")
-            draft.append("refused_workbooks", refused.join(contents, "workbook_id"))
-        warn_about(receipts.where("rows_out = 0"), sheet)
+            refused = receipts.where("status <> 'ok'")
+            if not refused.isEmpty():
+                contents = decoded.selectExpr("workbook_id", "refused_bytes AS file_bytes").dropna()
+                draft.append("refused_workbooks", refused.join(contents, "workbook_id"))
+        warn_about(receipts.where("rows_out = 0"), "workbook_receipts", sheet)
+
+    def keep_sweeping() -> None:
+        while query.isActive:
+            watched.sweep()
+            time.sleep(SWEEP_SECONDS)
 
+    watched = WatchedFolder(store.spark, folder, notices=f"{store.location}/inbox_notices")
+    files = watched.stream()
     if "workbook_receipts" not in store.snapshot().tables:
         _declare_inbox(store, decode(files, sheet))
-    return commit_batches(files, store, "workbook_inbox", take_in, every)
+    query = commit_batches(files, store, "workbook_inbox", take_in, every)
+    if every:
+        threading.Thread(target=keep_sweeping, daemon=True).start()
+    return query
 
 
 def start_restatement(

@@ -56,3 +56,13 @@ def test_uploads_stored_one_by_one_keep_every_earlier_state(spark, store, crash)
 
     with pytest.raises(StoreError, match="Upload 1 has changed"):
         take_in(spark, store, FIRST[:2])
+
+
+def test_an_upload_of_the_same_size_with_other_content_is_refused(spark, store):
+    rows = [{"row_no": 3, "alder_sl": 100}, {"row_no": 4}]
+    version = take_in(spark, store, rows).version
+    resent = [row | {"uploaded_on": "2026-06-16"} for row in reversed(rows)]
+    assert take_in(spark, store, resent).version == version
+    for corrected in ({"alder_sl": 250}, {"alder_cpi": 100}):
+        with pytest.raises(StoreError, match="Upload 1 has changed"):
+            take_in(spark, store, [{"row_no": 3, **corrected}, rows[1]])

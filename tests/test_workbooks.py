@@ -1,6 +1,7 @@
 """Workbook files from folder to reports. Damaged files are made up for these tests."""
 
 import os
+import time
 from datetime import UTC, date, datetime
 
 import pytest
@@ -8,8 +9,10 @@ import pytest
 from closebook.catalog import DATA_SHEET, FACT_COLUMNS, SHEET_HEADERS
 from closebook.errors import SchemaError
 from closebook.operators.workbooks import schema_check, staged_rows
+from closebook.periods import RUN_DATE
 from closebook.plans import streams, workbooks
 from closebook.sources.workbooks import ROWS_PER_BATCH, decode
+from closebook.streaming import uploads
 from tests.support.tables import frame, listed, rows_of, write_warehouse
 from tests.support.xlsx import Raw, deal_sheet, deal_workbook, sheet_xml, workbook
 
@@ -170,7 +173,7 @@ def test_each_workbook_gets_its_own_three_reports(spark, store, tmp_path):
 def test_an_upload_locks_its_months_unless_a_file_is_refused(spark, store, tmp_path):
     folder = folder_of(tmp_path, {"may.xlsx": GOOD})
     locks = workbooks.workbook_upload(spark, folder, 4, store.location)
-    assert rows_of(locks) == [("2026-05-01", "flash", 4), ("2026-06-01", "live", None)]
+    assert rows_of(locks) == [("2026-05-01", "flash", 4, 1, 10), ("2026-06-01", "live", None, 0, 0)]
     with pytest.raises(SchemaError, match="Upload 5 is not stored"):
         workbooks.workbook_upload(spark, folder_of(tmp_path, REFUSED), 5, store.location)
     assert store.snapshot().partitions("upload_facts") == ["4"]
@@ -193,3 +196,78 @@ def test_the_inbox_takes_each_file_once_across_a_crash(spark, store, tmp_path, c
     ]
     assert rows_of(store.read("workbook_facts"), "workbook_id") == [(1,), (3,)]
     assert listed(store.read("refused_workbooks"), "file_bytes") == [(REFUSED["cut.xlsx"],)]
+
+
+def overlooked_files(tmp_path) -> str:
+    files = {"amer.xlsx": GOOD, "_emea 50%.xlsx": GOOD, ".latam.xlsx": GOOD, "apac.xlsx": b""}
+    return folder_of(tmp_path, files | {"_SUCCESS": b""})
+
+
+EVERY_RECEIPT = [
+    (".latam.xlsx", "ok", 1),
+    ("_emea 50%.xlsx", "ok", 1),
+    ("amer.xlsx", "ok", 1),
+    ("apac.xlsx", "unreadable", 0),
+]
+
+
+@pytest.mark.parametrize("job", [workbooks.workbook_facts, streams.stream_workbook_inbox])
+def test_empty_and_oddly_named_files_get_one_receipt_each(spark, store, tmp_path, job):
+    folder = overlooked_files(tmp_path)
+    for _ in range(2):
+        job(spark, folder, output=store.location)
+    receipts = store.read("workbook_receipts")
+    assert rows_of(receipts, "source_file", "status", "rows_in") == EVERY_RECEIPT
+
+
+def test_an_empty_file_refuses_its_upload(spark, store, tmp_path):
+    with pytest.raises(SchemaError, match="1 file"):
+        workbooks.workbook_upload(spark, overlooked_files(tmp_path), 4, store.location)
+    receipts = store.read("upload_receipts").where("NOT accepted")
+    assert rows_of(receipts, "source_file", "status", "rows_in") == EVERY_RECEIPT
+    assert rows_of(store.read("period_locks"), "upload_id") == [(None,)]
+
+
+def test_a_running_inbox_notices_a_lone_oddly_named_file(store, tmp_path, monkeypatch):
+    monkeypatch.setattr(uploads, "SWEEP_SECONDS", 0.1)
+    query = uploads.start_workbook_inbox(folder_of(tmp_path, {}), store, every="100 milliseconds")
+    try:
+        (tmp_path / "whole").write_bytes(GOOD)
+        (tmp_path / "whole").rename(f"{folder_of(tmp_path, {})}/_late.xlsx")
+        deadline = time.monotonic() + 60
+        while store.read("workbook_receipts").isEmpty() and time.monotonic() < deadline:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(store.read("workbook_receipts"), "source_file") == [("_late.xlsx",)]
+
+
+def test_refused_uploads_do_not_hold_back_the_others(spark, store, tmp_path, crash, caplog):
+    def take_in(files: dict[str, bytes]) -> list[tuple]:
+        for name, content in files.items():
+            (path := tmp_path / "uploads" / name).parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(content)
+        parent = str(tmp_path / "uploads")
+        return rows_of(workbooks.workbook_uploads(spark, parent, store.location, cutoff=RUN_DATE))
+
+    quarter = deal_workbook([{"eom": "2026-03-31", "total_acv_usd": 3}, {"total_acv_usd": 5}])
+    files = {"1/a.xlsx": quarter, "2/a.xlsx": GOOD, "2/_twice.xlsx": GOOD, "stray.xlsx": GOOD}
+    with crash():
+        take_in(files | {"3/a.xlsx": quarter, "3/b.xlsx": REFUSED["headers.xlsx"]})
+    assert not store.snapshot().tables
+    expected = [
+        ("2026-03-01", "flash", 1, 1, 3),
+        ("2026-04-01", "flash", 1, 0, 0),
+        ("2026-05-01", "flash", 2, 2, 20),
+        ("2026-06-01", "live", None, 0, 0),
+    ]
+    assert take_in({}) == take_in({"2/a.xlsx": quarter}) == expected
+    for said in ("Upload 3 is not", "(b.xlsx) is refused", "other content", "not named by an id"):
+        assert said in caplog.text
+    assert store.read("upload_receipts").count() == 6
+
+
+def test_only_a_few_of_many_fruitless_files_are_logged_by_name(spark, tmp_path, caplog):
+    workbooks.workbook_facts(spark, folder_of(tmp_path, {f"{n}.txt": b"x" for n in range(25)}))
+    assert caplog.text.count("is refused") == 20
+    assert "5 more such files are listed in workbook_receipts" in caplog.text
