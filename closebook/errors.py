@@ -9,6 +9,10 @@ class SchemaError(ClosebookError):
     """An input lacks columns or headers that a job needs."""
 
 
+class HistoryError(ClosebookError):
+    """A past state was asked for that the inputs no longer hold."""
+
+
 class StoreError(ClosebookError):
     """A store cannot serve a read or accept a commit."""
 

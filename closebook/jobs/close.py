@@ -8,17 +8,13 @@ from pyspark.sql import DataFrame
 
 from closebook.books import Books
 from closebook.errors import PublishRefused
-from closebook.functions.money import cents_sum
 from closebook.functions.sql import literal, named
 from closebook.jobs import uploads, validation
-from closebook.operators import arr, reports, retention, workforce
+from closebook.jobs.month import MonthFigures
 from closebook.operators.frames import stack
-from closebook.operators.routing import Locks, unified_facts
-from closebook.operators.series import calendar_months
-from closebook.periods import month_start
 from closebook.session import concurrently
-from closebook.sources.scratch import materialize
-from closebook.sources.store import Snapshot, Store
+from closebook.sources.scratch import Hold, workspace
+from closebook.sources.store import Draft, Store
 
 log = logging.getLogger(__name__)
 
@@ -39,40 +35,33 @@ def close_month(store: Store, books: Books, month: date) -> DataFrame:
     ``withheld_metrics``, and does not hold back the others. Each step is one commit that replaces
     its own earlier result, and publishing is the last, so a close that stopped is simply run again.
     """
-    spark = store.spark
-    stored, recurring, retained, employed = concurrently(
-        spark,
-        lambda: uploads.store_uploads(store, books.staged_rows, books.run_date),
-        lambda: materialize(_recurring_revenue(books)),
-        lambda: materialize(_retention(books, month)),
-        lambda: materialize(_headcount(books, month)),
-    )
-    locks = Locks.of(stored.read("period_locks"))
-    flash = stored.read("upload_facts", locks.upload_ids)
-    merged = unified_facts(flash, books.crm, locks, books.run_date)
-    with store.commit() as draft:
-        _, verdicts = concurrently(
-            spark,
-            lambda: draft.replace("unified_facts", merged, by="period"),
-            lambda: validation.run_gate(draft, books, month, flash, locks),
-        )
-    by_metric = {
-        "acv_history": _bookings(draft, month),
-        "acv_live": _bookings(draft, month_start(books.run_date)),
-        "arr": recurring,
-        "retention": retained,
-        "headcount": employed,
-    }
-    return _publish(store, month, by_metric, verdicts)
-
-
-def _publish(
-    store: Store, month: date, by_metric: dict[str, DataFrame], verdicts: DataFrame
-) -> DataFrame:
+    uploads.store_uploads(store, books.staged_rows, books.run_date)
+    with workspace(store.spark) as hold:
+        with store.commit() as draft:
+            figures = check_month(draft, books.reading(store), month, hold)
+        with store.commit() as draft:
+            return publish_month(draft, figures)
+
+
+def write_unified_facts(draft: Draft, books: Books) -> DataFrame:
+    """Replace ``unified_facts``, with each month in few files but a large one still split."""
+    return draft.replace("unified_facts", books.unified_facts.hint("rebalance", "period"), "period")
+
+
+def check_month(draft: Draft, books: Books, month: date, hold: Hold) -> MonthFigures:
+    """Write the unified facts, work out the month's figures, and pass them through the gate."""
+    figures = MonthFigures(books, month, partial(write_unified_facts, draft, books), hold)
+    validation.run_gate(draft, figures)
+    return figures
+
+
+def publish_month(draft: Draft, figures: MonthFigures) -> DataFrame:
+    """Publish the metrics that passed the gate, withdraw the others, and return every figure."""
+    month, by_metric = figures.month, figures.reports()
+    verdicts = draft.read(validation.GATE, [month])
     withheld = validation.refusals(verdicts.collect())
-    dated = f"{literal(month)} AS close_month"
     judged = _figures(by_metric).join(verdicts, "metric").selectExpr(
-        dated,
+        "close_month",
         "figure",
         "metric",
         "computed_value",
@@ -80,22 +69,21 @@ def _publish(
         "IF(publishable, computed_value, NULL) AS published_value",
         "n_failed",
     )
-    with store.commit() as draft:
-        summary = draft.replace_partition("close_summary", month, judged)
-        released = summary.where("published").select("close_month", "figure", "published_value")
-        failures = verdicts.where("NOT publishable").selectExpr(dated, "*")
-        for metric in withheld:
-            validation.withdraw(draft, month, metric)
-        concurrently(
-            store.spark,
-            partial(draft.replace_partition, "published_figures", month, released),
-            partial(draft.replace_partition, "withheld_metrics", month, failures),
-            *(
-                partial(validation.publish, draft, month, metric, report)
-                for metric, report in by_metric.items()
-                if metric not in withheld
-            ),
-        )
+    summary = draft.replace_partition("close_summary", month, judged)
+    released = summary.where("published").select("close_month", "figure", "published_value")
+    failures = verdicts.where("NOT publishable")
+    for metric in withheld:
+        validation.withdraw(draft, month, metric)
+    concurrently(
+        draft.store.spark,
+        partial(draft.replace_partition, "published_figures", month, released),
+        partial(draft.replace_partition, "withheld_metrics", month, failures),
+        *(
+            partial(validation.publish, draft, month, metric, report)
+            for metric, report in by_metric.items()
+            if metric not in withheld
+        ),
+    )
     if withheld:
         log.error("The close of %s is incomplete. %s", f"{month:%Y-%m}", PublishRefused(withheld))
     return summary.drop("close_month")
@@ -107,25 +95,3 @@ def _figures(by_metric: dict[str, DataFrame]) -> DataFrame:
         values = ", ".join(f"'{figure}', double({value})" for figure, value in figures.items())
         rows.append(by_metric[metric].agg(*named(metric=literal(metric), figures=f"map({values})")))
     return stack(*rows).selectExpr("metric", "explode(figures) AS (figure, computed_value)")
-
-
-def _bookings(merged: Snapshot, month: date) -> DataFrame:
-    of_month = reports.won(merged.read("unified_facts", [month]))
-    return reports.bookings_by(of_month, ["period", "data_source", "geo", "new_vs_existing"])
-
-
-def _recurring_revenue(books: Books) -> DataFrame:
-    latest = arr.latest_balances(books.balances)
-    return latest.groupBy("balance_date", "geo", "product").agg(*named(arr=cents_sum("arr")))
-
-
-def _retention(books: Books, month: date) -> DataFrame:
-    closing = calendar_months(books.spark, month, month)
-    months = retention.months_needed(books.balance_months, closing)
-    monthly = arr.customer_monthly_arr(books.balances, months)
-    return retention.retention_trend(retention.customer_retention(monthly, months))
-
-
-def _headcount(books: Books, month: date) -> DataFrame:
-    months = calendar_months(books.spark, month, month)
-    return workforce.headcount_monthly(books.table("hr_employees"), months)

@@ -10,25 +10,25 @@ from closebook.functions.sql import named
 from closebook.operators import arr, efficiency, reports, retention
 from closebook.operators.routing import Locks
 from closebook.session import concurrently
-from closebook.sources.scratch import materialize
-from closebook.sources.store import Snapshot, Store
+from closebook.sources.scratch import Hold, workspace
+from closebook.sources.store import Draft, Snapshot
 
 
-def refresh_dashboard(store: Store, books: Books) -> DataFrame:
-    """Write every tab and the ``headlines`` in one commit, and return the headlines.
+def refresh_dashboard(draft: Draft, books: Books) -> DataFrame:
+    """Write every tab and the ``headlines`` into one commit, and return the headlines.
 
     The tabs are ``tab_recurring_revenue``, ``tab_bookings``, ``tab_retention`` and
     ``tab_efficiency``. A reader that takes one snapshot of the store sees the old set or the new,
     never a mix. Headlines are read off the written tabs, so the two always agree. No gate is
     applied here: that is the close's decision.
     """
-    with store.commit() as draft:
+    with workspace(books.spark) as hold:
         momentum = arr.arr_momentum(books.balances, books.balance_months)
         bookings, expense, *_ = concurrently(
-            store.spark,
+            books.spark,
             lambda: draft.replace("tab_bookings", _bookings_tab(books)),
-            lambda: materialize(books.sales_and_marketing_expense),
-            lambda: draft.replace("tab_retention", _retention_tab(books)),
+            lambda: hold(books.sales_and_marketing_expense),
+            lambda: draft.replace("tab_retention", _retention_tab(books, hold)),
             partial(draft.replace, "tab_recurring_revenue", momentum),
         )
         draft.replace("tab_efficiency", _efficiency_tab(books, bookings, expense))
@@ -41,9 +41,9 @@ def _bookings_tab(books: Books) -> DataFrame:
     return reports.bookings_by(books.unified_facts, ("period", "data_source", *filters))
 
 
-def _retention_tab(books: Books) -> DataFrame:
+def _retention_tab(books: Books, hold: Hold) -> DataFrame:
     """The retention trend beside each month's number of paying customers."""
-    paying = materialize(books.monthly_arr.where("arr > 0").select("period", "ucid", "arr"))
+    paying = hold(books.monthly_arr.where("arr > 0").select("period", "ucid", "arr"))
     trend = retention.retention_trend(retention.customer_retention(paying, books.balance_months))
     return paying.groupBy("period").agg(*named(n_paying="count(*)")).join(trend, "period", "full")
 

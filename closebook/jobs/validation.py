@@ -7,15 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from closebook.books import Books
 from closebook.errors import PublishRefused
 from closebook.functions.sql import literal
-from closebook.operators import checks, gate
+from closebook.jobs.month import MonthFigures
+from closebook.operators import gate
 from closebook.operators.frames import stack
-from closebook.operators.routing import Locks, approved_facts
-from closebook.periods import month_end, month_start
 from closebook.session import concurrently
-from closebook.sources.store import Draft, Store
+from closebook.sources.store import Draft, Snapshot
 
 LOG = "validation_log"
 GATE = "publish_gate"
@@ -23,6 +21,7 @@ GATE = "publish_gate"
 # The metric that each check guards.
 METRIC_OF = {
     "acv_history": "acv_history",
+    "overrides_settled": "acv_history",
     "live_vs_flash": "acv_live",
     "fx_coverage": "acv_live",
     "arr_total": "arr",
@@ -32,32 +31,29 @@ METRIC_OF = {
 }
 
 
-def record_check(store: Store, close_month: date, check: str, results: DataFrame) -> DataFrame:
-    """Log a check that is run on its own, and return its rows as they were logged.
+def record_check(draft: Draft, close_month: date, check: str, results: DataFrame) -> DataFrame:
+    """Store the rows of a check that is run on its own as ``check_<name>``, log and return them.
 
-    They replace the entries of its last such run for the close month, and do not affect the gate.
+    They replace those of its last such run for the close month, and do not affect the gate.
     """
-    with store.commit() as draft:
-        entries = _log(draft, close_month, check, results, gating=False)
-    detail = F.from_json("detail", results.drop("passed").schema).alias("detail")
-    return entries.select(detail, "passed").selectExpr("detail.*", "passed")
+    stored = draft.replace_partition(f"check_{check}", close_month, results)
+    _log(draft, close_month, check, stored, gating=False)
+    return stored
 
 
-def run_gate(
-    draft: Draft, books: Books, close_month: date, flash: DataFrame, locks: Locks
-) -> DataFrame:
+def run_gate(draft: Draft, figures: MonthFigures) -> DataFrame:
     """Run and log every check of a close, and store and return the verdict on each metric.
 
     A rerun replaces the month's entries and verdicts.
     """
 
     def run(check: str, results: Callable[[], DataFrame]) -> DataFrame:
-        return _log(draft, close_month, check, results(), gating=True)
+        return _log(draft, figures.month, check, results(), gating=True)
 
-    planned = _close_checks(books, close_month, flash, locks)
-    entries = concurrently(books.spark, *(partial(run, *pair) for pair in planned.items()))
-    verdicts = gate.verdicts(stack(*entries)).withColumn("close_month", F.lit(close_month))
-    return draft.replace_partition(GATE, close_month, verdicts).drop("close_month")
+    planned = (partial(run, *pair) for pair in figures.checks().items())
+    entries = concurrently(draft.store.spark, *planned)
+    verdicts = gate.verdicts(stack(*entries)).withColumn("close_month", F.lit(figures.month))
+    return draft.replace_partition(GATE, figures.month, verdicts).drop("close_month")
 
 
 def refusals(verdicts: Iterable[Row], metrics: Iterable[str] = gate.METRICS) -> dict[str, str]:
@@ -74,10 +70,9 @@ def refusals(verdicts: Iterable[Row], metrics: Iterable[str] = gate.METRICS) ->
 
 
 def require_publishable(
-    store: Store, close_month: date, metrics: Iterable[str] = gate.METRICS
+    snapshot: Snapshot, close_month: date, metrics: Iterable[str] = gate.METRICS
 ) -> None:
     """Raise an error naming each of the metrics that failed the month's gate or never met it."""
-    snapshot = store.snapshot()
     verdicts = snapshot.read(GATE, [close_month]).collect() if GATE in snapshot.tables else []
     if reasons := refusals(verdicts, metrics):
         raise PublishRefused(reasons)
@@ -85,7 +80,7 @@ def require_publishable(
 
 def publish(draft: Draft, close_month: date, metric: str, report: DataFrame) -> None:
     """Release a metric's report of the month as ``published_<metric>``, if the gate allows it."""
-    require_publishable(draft.store, close_month, [metric])
+    require_publishable(draft, close_month, [metric])
     dated = report.withColumn("close_month", F.lit(close_month))
     draft.replace_partition(f"published_{metric}", close_month, dated)
 
@@ -95,27 +90,6 @@ def withdraw(draft: Draft, close_month: date, metric: str) -> None:
     draft.forget(f"published_{metric}", [close_month])
 
 
-def _close_checks(
-    books: Books, close_month: date, flash: DataFrame, locks: Locks
-) -> dict[str, Callable[[], DataFrame]]:
-    """The checks that a close depends on, with their inputs narrowed to the months in question."""
-    crm, balances, run_date = books.crm, books.balances, books.run_date
-    figures = books.table("reported_figures")
-    first, last = literal(close_month), literal(month_end(close_month))
-    of_month = figures.where(f"report_month BETWEEN {first} AND {last}")
-    month_lock = locks.for_month(close_month)
-    open_month = month_start(run_date), month_end(run_date)
-    return {
-        "acv_history": lambda: checks.acv_history(approved_facts(flash, month_lock), of_month),
-        "live_vs_flash": lambda: checks.live_vs_flash(flash, crm, locks, run_date),
-        "fx_coverage": lambda: checks.fx_coverage(crm, run_date, *open_month),
-        "arr_total": lambda: checks.arr_total(balances, figures),
-        "watchlist": lambda: checks.watchlist(balances, of_month),
-        "retention": lambda: checks.customer_retention(balances, of_month),
-        "headcount": lambda: checks.headcount(books.table("hr_employees"), of_month),
-    }
-
-
 def _log(
     draft: Draft, close_month: date, check: str, results: DataFrame, gating: bool
 ) -> DataFrame:

@@ -14,13 +14,11 @@ from closebook.catalog import REPORTING_CURRENCY
 from closebook.functions.dates import period_of
 from closebook.functions.money import USD_TOTAL, cents_sum
 from closebook.functions.sql import literal, literals, named
-from closebook.operators import arr, retention, workforce
 from closebook.operators.frames import stack
 from closebook.operators.live import Crm, booked_deals, booked_totals
 from closebook.operators.reports import won
 from closebook.operators.routing import Locks, approved_facts, in_locked_months
 from closebook.operators.skew import lookup_join
-from closebook.sources.scratch import materialize
 
 TOLERANCE = Decimal("0.001")
 EXACT = Decimal(0)
@@ -73,51 +71,55 @@ def live_vs_flash(
     )
 
 
-def arr_total(balances: DataFrame, figures: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """All ARR of the newest balance date against the details reported for its month; one row."""
-    newest = F.lit(arr.newest_balance_date(balances)).cast("date")
-    actual = balances.where(F.col("balance_date") == newest).withColumnRenamed("arr", "actual")
-    expected = reported(figures, "arr").where(F.col("period") == F.trunc(newest, "month"))
-    return reconcile(actual, expected, [], tolerance).select(newest.alias("balance_date"), "*")
+def arr_total(
+    snapshot: DataFrame, day: date | None, figures: DataFrame, tolerance: Decimal = TOLERANCE
+) -> DataFrame:
+    """All ``arr`` of one balance date against the details reported for its month; one row."""
+    dated = F.lit(day).cast("date")
+    actual = snapshot.withColumnRenamed("arr", "actual")
+    expected = reported(figures, "arr").where(F.col("period") == F.trunc(dated, "month"))
+    return reconcile(actual, expected, [], tolerance).select(dated.alias("balance_date"), "*")
+
+
+def retention_lines(figures: DataFrame) -> DataFrame:
+    """The gross and net retention that Finance reported for named customers."""
+    return reported(figures, "grr", "nrr").where("ucid IS NOT NULL")
 
 
 def customer_retention(
-    balances: DataFrame, figures: DataFrame, tolerance: Decimal = TOLERANCE
+    computed: DataFrame, figures: DataFrame, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:
     """Every customer's gross and net retention against Finance's, in the months it reported."""
-    named_lines = reported(figures, "grr", "nrr").where("ucid IS NOT NULL")
-    lines = named_lines.withColumnRenamed("metric", "measure")
-    periods = lines.selectExpr("period").distinct()
-    months = retention.months_needed(arr.balance_months(balances), periods)
-    computed = retention.customer_retention(
-        arr.customer_monthly_arr(balances, months),
-        months.join(F.broadcast(periods), "period", "left_semi"),
+    lines = retention_lines(figures).withColumnRenamed("metric", "measure")
+    actual = _in_months_of(lines, computed).unpivot(
+        ["period", "ucid"], ["grr", "nrr"], "measure", "actual"
     )
-    actual = computed.unpivot(["period", "ucid"], ["grr", "nrr"], "measure", "actual")
     pairs = stack(actual, lines).groupBy("period", "ucid", "measure").agg(
         *named(actual="max(actual)", expected="double(max(expected))")
     )
     return pairs.selectExpr("*", _verdict(tolerance))
 
 
-def headcount(employees: DataFrame, figures: DataFrame) -> DataFrame:
-    """Active employees against the HR report, by geo, in the months it covers; no tolerance."""
+def headcount(counts: DataFrame, figures: DataFrame) -> DataFrame:
+    """Month-end headcount against the HR report, by geo, in the months it covers; no tolerance."""
     lines = reported(figures, "headcount")
-    counts = workforce.headcount_monthly(employees, lines.selectExpr("period").distinct(), ["geo"])
-    active = counts.where("headcount > 0").withColumnRenamed("headcount", "actual")
-    compared = reconcile(active, lines, ["period", "geo"], EXACT)
+    active = _in_months_of(lines, counts).where("headcount > 0")
+    actual = active.withColumnRenamed("headcount", "actual")
+    compared = reconcile(actual, lines, ["period", "geo"], EXACT)
     return compared.withColumn("actual", F.expr("bigint(actual)"))
 
 
-def watchlist(balances: DataFrame, figures: DataFrame) -> DataFrame:
-    """The ARR of the watched customers against what was signed off; one cent fails."""
+def watched(figures: DataFrame) -> DataFrame:
+    """The ARR that was signed off, as ``expected`` by ``ucid`` and ``period``."""
+    signed_off = reported(figures, "watch_arr").where("ucid IS NOT NULL").groupBy("ucid", "period")
+    return signed_off.agg(*named(expected="max(expected)"))
+
+
+def watchlist(month_ends: DataFrame, signed_off: DataFrame) -> DataFrame:
+    """The month-end ``arr`` of the ``watched`` customers against theirs; one cent fails."""
     keys = ["ucid", "period"]
-    signed_off = reported(figures, "watch_arr").where("ucid IS NOT NULL").groupBy(*keys)
-    # Written down, the list is known to be short and filters the balances without a shuffle.
-    watched = materialize(signed_off.agg(*named(expected="max(expected)")))
-    month_ends = arr.month_end_balances(balances, arr.balance_months(balances))
-    theirs = lookup_join(month_ends, watched, keys, "left_semi", "subscription_id, product, arr")
-    return reconcile(theirs.selectExpr("*", "coalesce(arr, 0) AS actual"), watched, keys, EXACT)
+    theirs = lookup_join(month_ends, signed_off, keys, "left_semi", ", ".join(month_ends.columns))
+    return reconcile(theirs.selectExpr("*", "coalesce(arr, 0) AS actual"), signed_off, keys, EXACT)
 
 
 def fx_coverage(
@@ -144,6 +146,10 @@ def fx_coverage(
     return judged.selectExpr("*", "status = 'ok' AS passed")
 
 
+def _in_months_of(lines: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(lines.select("period").distinct()), "period", "left_semi")
+
+
 def _won_as(facts: DataFrame, side: str) -> DataFrame:
     return won(facts).withColumnRenamed("total_acv_usd", side)
 

@@ -12,28 +12,47 @@ CRM", so a decision is withdrawn by logging an empty entry.
 from pyspark.sql import DataFrame
 
 from closebook.catalog import AMOUNTS
+from closebook.functions.cells import cell_text
+from closebook.functions.dates import period_of
 from closebook.functions.money import USD, row_total
 from closebook.functions.sql import named, projection
 from closebook.operators.frames import stack
+from closebook.operators.routing import Locks
+from closebook.operators.skew import lookup_join
 from closebook.sources.schemas import require_columns
 
 OVERWRITABLE = ("geo", "segment", "fulfillment_channel", "new_vs_existing")
 
 
 def decisions(approved_amounts: DataFrame, overwrites: DataFrame) -> DataFrame:
-    """One row per deal with the decisions in force. Ties in time go to the greater values."""
+    """One row per deal with its standing ``approved_usd``, ``approval_id`` and ``overwrite``.
+
+    Ties in time go to the greater ``decision_id``, or in a log without one to the greater values.
+    Labels are stripped of white space, and a blank one sets nothing.
+    """
     log_key = ["opportunity_id", "decided_at"]
     require_columns(approved_amounts, [*log_key, "approved_acv_usd"], "the approved amounts")
     require_columns(overwrites, log_key, "the overwrites")
-    kinds = {"excluded": "BOOLEAN"} | dict.fromkeys(OVERWRITABLE, "STRING")
-    absent = {name: f"CAST(NULL AS {kinds[name]})" for name in kinds.keys() - overwrites.columns}
-    amount, labels = f"CAST(approved_acv_usd AS {USD}) AS usd", ", ".join(projection(kinds, absent))
+    labels = {name: f"nullif({cell_text(name)}, '')" for name in OVERWRITABLE}
+    kinds = {"decision_id": "BIGINT", "excluded": "BOOLEAN"} | dict.fromkeys(OVERWRITABLE, "STRING")
+
+    def entry(log: DataFrame, fields: list[str]) -> str:
+        absent = {name: f"CAST(NULL AS {kinds[name]})" for name in kinds.keys() - log.columns}
+        values = projection(["decided_at", "decision_id", *fields], labels | absent)
+        return f"struct({', '.join(values)})"
+
+    amount = entry(approved_amounts, ["approved_acv_usd"])
+    overwrite = entry(overwrites, ["excluded", *OVERWRITABLE])
     logs = stack(
-        approved_amounts.selectExpr("opportunity_id", f"struct(decided_at, {amount}) AS amount"),
-        overwrites.selectExpr("opportunity_id", f"struct(decided_at, {labels}) AS labels"),
+        approved_amounts.selectExpr("opportunity_id", f"{amount} AS amount"),
+        overwrites.selectExpr("opportunity_id", f"{overwrite} AS overwrite"),
     )
     return logs.groupBy("opportunity_id").agg(
-        *named(approved_usd="max(amount).usd", overwrite="max(labels)")
+        *named(
+            approved_usd="max(amount).approved_acv_usd",
+            approval_id="max(amount).decision_id",
+            overwrite="max(overwrite)",
+        )
     )
 
 
@@ -48,7 +67,7 @@ def apply_overrides(facts: DataFrame, decided: DataFrame) -> DataFrame:
     """
     joined = facts.join(decided, "opportunity_id", "left").selectExpr(
         "*",
-        "IF(overwrite.excluded, 0, approved_usd) AS target",
+        f"IF(overwrite.excluded, 0, CAST(approved_usd AS {USD})) AS target",
         f"{row_total()} AS base",
         "row_number() OVER (PARTITION BY opportunity_id ORDER BY fx_rate DESC) AS copy_no",
     )
@@ -86,3 +105,52 @@ def apply_overrides(facts: DataFrame, decided: DataFrame) -> DataFrame:
 def unmatched_decisions(facts: DataFrame, decided: DataFrame) -> DataFrame:
     """The decisions on deals that are no live facts, and so have no effect."""
     return decided.join(facts, "opportunity_id", "left_anti")
+
+
+def settlement(
+    decided: DataFrame, deals: DataFrame, approved: DataFrame, locks: Locks
+) -> DataFrame:
+    """Whether the approved upload shows each field that is overridden on a deal of a locked month.
+
+    A deal's sheet rows are the approved facts of its close month that have its CRM key. An
+    exclusion is "settled" if there are none, and hides the deal's other fields. Any other field is
+    "missing" without rows, and "settled" if all have the label, or add up to the amount within a
+    cent. All else "differs".
+    """
+    locked = deals.where(locks.covers("close_date")).selectExpr(
+        "opportunity_id", "sfdc_opp_id", f"{period_of('close_date')} AS period"
+    )
+    shared = {
+        name: f"IF(count({name}) = count(*) AND min({name}) = max({name}), min({name}), NULL)"
+        for name in OVERWRITABLE
+    }
+    keys = ["period", "sfdc_opp_id"]
+    sheet = approved.where("sfdc_opp_id <> ''").groupBy(*keys)
+    sheet = sheet.agg(*named(n_rows="count(*)", total="sum(total_acv_usd)", **shared))
+    overridden = locked.join(decided, "opportunity_id")
+    joined = lookup_join(overridden, sheet, keys, "left", spread_by="opportunity_id")
+
+    # For each field: the decision behind it, whether that sets it, and whether the sheet agrees.
+    fields = {
+        "excluded": "overwrite.decision_id, overwrite.excluded, n_rows IS NULL",
+        "total_acv_usd": "approval_id, approved_usd IS NOT NULL, abs(total - approved_usd) <= 0.01",
+        **{
+            name: f"overwrite.decision_id, overwrite.{name} IS NOT NULL, {name} = overwrite.{name}"
+            for name in OVERWRITABLE
+        },
+    }
+    rows = ", ".join(f"'{field}', {values}" for field, values in fields.items())
+    judged = joined.selectExpr(
+        "*", f"stack({len(fields)}, {rows}) AS (field, decision_id, is_set, agrees)"
+    )
+    status = "CASE WHEN agrees THEN 'settled' WHEN n_rows IS NULL THEN 'missing' ELSE 'differs' END"
+    in_force = judged.where("is_set AND (field = 'excluded' OR overwrite.excluded IS NOT TRUE)")
+    return in_force.selectExpr(
+        "opportunity_id",
+        "field",
+        "period",
+        "decision_id",
+        "coalesce(n_rows, 0) AS n_rows",
+        f"{status} AS status",
+        "agrees IS TRUE AS passed",
+    )

@@ -1,10 +1,14 @@
 """Rolling twelve-month revenue retention: gross (GRR) ignores growth, and net (NRR) counts it."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.money import cents_sum
 from closebook.functions.sql import named
+from closebook.periods import month_start
 
 WINDOW_MONTHS = 12
 
@@ -28,10 +32,10 @@ def customer_retention(monthly: DataFrame, months: DataFrame) -> DataFrame:
     )
 
 
-def months_needed(months: DataFrame, periods: DataFrame) -> DataFrame:
-    """The balance months on which the retention of the given periods depends."""
-    ends = f"explode(array(period, add_months(period, -{WINDOW_MONTHS}))) AS period"
-    return months.join(F.broadcast(periods.selectExpr(ends)), "period", "left_semi")
+def dates_needed(balance_dates: Iterable[date], periods: Iterable[date]) -> list[date]:
+    """The balance dates on which the retention of the given periods depends."""
+    months = {month_start(period, shift) for period in periods for shift in (0, -WINDOW_MONTHS)}
+    return [day for day in balance_dates if month_start(day) in months]
 
 
 def retention_trend(retention: DataFrame) -> DataFrame:

@@ -58,6 +58,12 @@ class Locks:
         held = (span for span in self.spans if span.first_day <= period <= span.last_day)
         return Locks(tuple(Span(period, month_end(period), span.upload_id) for span in held))
 
+    def up_to(self, period: date) -> "Locks":
+        """The locks of a month and of all before it."""
+        last = month_end(period)
+        begun = (span for span in self.spans if span.first_day <= last)
+        return Locks(tuple(span._replace(last_day=min(span.last_day, last)) for span in begun))
+
     def latest(self) -> "Locks":
         """The lock of the last locked month alone."""
         return self.for_month(self.spans[-1].last_day.replace(day=1)) if self.spans else self

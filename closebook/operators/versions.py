@@ -8,6 +8,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from closebook.errors import HistoryError
 from closebook.functions.dates import utc_date
 from closebook.functions.money import CENTS_TOTAL, row_total
 from closebook.functions.sql import named
@@ -32,6 +33,14 @@ def published_by(changes: DataFrame, day: date) -> DataFrame:
     return changes.where(f"published_at < TIMESTAMP '{day + timedelta(days=1)} 00:00:00Z'")
 
 
+def deals_as_of(extract: DataFrame, changes: DataFrame, day: date) -> DataFrame:
+    """Every deal as it was known at the end of a UTC day, which must not precede the extract."""
+    extracted_on = extract.selectExpr(utc_date("max(modified_at)")).first()[0]
+    if extracted_on and day < extracted_on:
+        raise HistoryError(f"The extract holds edits of {extracted_on}, so {day} cannot be rebuilt")
+    return current_deals(extract, published_by(changes, day))
+
+
 def newest_versions(versions: DataFrame) -> DataFrame:
     """Each deal's newest version. Every partition picks its own first, so busy deals shrink."""
     newest = versions.groupBy(DEAL).agg(*named(version=f"max_by(struct(*), {_STAMP})"))

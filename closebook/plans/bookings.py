@@ -1,10 +1,15 @@
-"""Queries on the unified facts: approved history for locked months, the live CRM for the rest."""
+"""Queries on the unified facts: approved history for locked months, the live CRM for the rest.
+
+Uploads that have been taken into ``store``, or into the ``output`` of a query that writes, are read
+from there with their locks.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.books import Books
+from closebook.jobs.close import write_unified_facts
 from closebook.operators import customers, mappings, reports, restatements, sampling
 from closebook.periods import RUN_DATE, last_closed_month
 from closebook.sources.store import Store
@@ -14,73 +19,104 @@ def unified_facts(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Store one deal-level fact table that takes each month from exactly one source."""
-    facts = Books(spark, data_dir, run_date).unified_facts
-    return Store(spark, output).write_table("unified_facts", facts, by="period")
+    with Store(spark, output).commit() as draft:
+        return write_unified_facts(draft, Books(spark, data_dir, run_date, output))
 
 
 def acv_by_geo(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, include_pending: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    include_pending: bool = False,
+    store: str | None = None,
 ) -> DataFrame:
     """Report won bookings by month and geo."""
-    return reports.acv_by_geo(Books(spark, data_dir, run_date).unified_facts, include_pending)
+    facts = Books(spark, data_dir, run_date, store).unified_facts
+    return reports.acv_by_geo(facts, include_pending)
 
 
 def acv_by_product(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, include_pending: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    include_pending: bool = False,
+    store: str | None = None,
 ) -> DataFrame:
     """Report won bookings by month and product, split into sales-led and price uplift."""
-    return reports.acv_by_product(Books(spark, data_dir, run_date).unified_facts, include_pending)
+    facts = Books(spark, data_dir, run_date, store).unified_facts
+    return reports.acv_by_product(facts, include_pending)
 
 
 def acv_by_new_existing(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, include_pending: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    include_pending: bool = False,
+    store: str | None = None,
 ) -> DataFrame:
     """Report won bookings by month and geo, split between new and existing customers."""
-    facts = Books(spark, data_dir, run_date).unified_facts
+    facts = Books(spark, data_dir, run_date, store).unified_facts
     return reports.acv_by_new_existing(facts, include_pending)
 
 
 def product_ranking(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, include_pending: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    include_pending: bool = False,
+    store: str | None = None,
 ) -> DataFrame:
     """Rank the products by their won bookings over all months."""
-    return reports.product_ranking(acv_by_product(spark, data_dir, run_date, include_pending))
+    by_month = acv_by_product(spark, data_dir, run_date, include_pending, store)
+    return reports.product_ranking(by_month)
 
 
-def acv_with_pending(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def acv_with_pending(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store: str | None = None
+) -> DataFrame:
     """Show each month's outlook by geo, with pending bookings beside the won ones."""
-    return reports.acv_with_pending(Books(spark, data_dir, run_date).unified_facts)
+    return reports.acv_with_pending(Books(spark, data_dir, run_date, store).unified_facts)
 
 
-def acv_subtotals(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def acv_subtotals(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store: str | None = None
+) -> DataFrame:
     """Precompute monthly bookings for every combination of geo, class, segment and channel."""
-    return reports.acv_subtotals(Books(spark, data_dir, run_date).unified_facts)
+    return reports.acv_subtotals(Books(spark, data_dir, run_date, store).unified_facts)
 
 
-def acv_period_trends(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def acv_period_trends(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store: str | None = None
+) -> DataFrame:
     """Give each geo's quarter-to-date, year-to-date, trailing and year-on-year bookings."""
-    return reports.period_trends(acv_by_geo(spark, data_dir, run_date))
+    return reports.period_trends(acv_by_geo(spark, data_dir, run_date, store=store))
 
 
 def top_deals(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    count: int = 10,
+    store: str | None = None,
 ) -> DataFrame:
     """List the largest won deals of each month and geo."""
-    return reports.top_deals(Books(spark, data_dir, run_date).unified_facts, count)
+    return reports.top_deals(Books(spark, data_dir, run_date, store).unified_facts, count)
 
 
 def acv_by_product_family(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store: str | None = None
 ) -> DataFrame:
     """Roll product bookings up to product families by quarter."""
-    books = Books(spark, data_dir, run_date)
+    books = Books(spark, data_dir, run_date, store)
     by_product = reports.acv_by_product(books.unified_facts)
     return mappings.acv_by_product_family(by_product, books.table("dimension_maps"))
 
 
-def acv_by_booking_team(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def acv_by_booking_team(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store: str | None = None
+) -> DataFrame:
     """Credit each month's won bookings to the sales team groups behind them."""
-    books = Books(spark, data_dir, run_date)
+    books = Books(spark, data_dir, run_date, store)
     maps = books.table("dimension_maps")
     return mappings.acv_by_booking_team(books.unified_facts, books.crm.deals, maps)
 
@@ -89,52 +125,52 @@ def deal_product_lines(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Store the facts in long form: a line per deal, product and kind of amount."""
-    lines = reports.product_lines(Books(spark, data_dir, run_date).unified_facts)
+    lines = reports.product_lines(Books(spark, data_dir, run_date, output).unified_facts)
     return Store(spark, output).write_table("deal_product_lines", lines)
 
 
 def live_flash_deal_gaps(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store: str | None = None
 ) -> DataFrame:
     """Explain, deal by deal, why live and approved bookings of the locked months differ."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, store=store)
     return restatements.live_flash_gaps(books.flash_facts, books.crm, books.locks, run_date)
 
 
 def pending_deal_outcomes(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store: str | None = None
 ) -> DataFrame:
     """Show how much of each upload's pending business was won, slipped, stayed or dropped out."""
-    books = Books(spark, data_dir, run_date)
+    books = Books(spark, data_dir, run_date, store)
     return restatements.pending_outcomes(books.flash_facts, books.unified_facts)
 
 
 def customer_concentration(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store: str | None = None
 ) -> DataFrame:
     """Rank all customers by their bookings of the last twelve closed months, with their shares."""
-    facts = Books(spark, data_dir, run_date).unified_facts
+    facts = Books(spark, data_dir, run_date, store).unified_facts
     return customers.concentration(facts, last_closed_month(run_date))
 
 
 def product_attach_rates(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store: str | None = None
 ) -> DataFrame:
     """Measure cross-selling: how often the owners of one product also own another."""
-    return customers.attach_rates(Books(spark, data_dir, run_date).unified_facts)
+    return customers.attach_rates(Books(spark, data_dir, run_date, store).unified_facts)
 
 
 def approx_deal_size_quantiles(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store: str | None = None
 ) -> DataFrame:
     """Estimate typical and large deal sizes by quarter and geo."""
-    return sampling.deal_size_quantiles(Books(spark, data_dir, run_date).unified_facts)
+    return sampling.deal_size_quantiles(Books(spark, data_dir, run_date, store).unified_facts)
 
 
 def approx_buying_customers(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Store a customer sketch per month and geo, and estimate monthly and yearly buyers from it."""
-    sketches = sampling.customer_sketches(Books(spark, data_dir, run_date).unified_facts)
+    sketches = sampling.customer_sketches(Books(spark, data_dir, run_date, output).unified_facts)
     stored = Store(spark, output).write_table("customer_sketches", sketches)
     return sampling.buying_customers(stored)

@@ -1,13 +1,19 @@
-"""The checks, the publish gate, the month-end close and the dashboard refresh."""
+"""The checks, the publish gate, the month-end close and the dashboard refresh.
+
+Uploads and balances that have been loaded into ``output`` are read from there.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.books import Books
-from closebook.jobs import close, dashboard, validation
-from closebook.operators import checks, mappings
+from closebook.jobs import close, dashboard, deliveries, validation
+from closebook.jobs.month import MonthFigures
+from closebook.operators import arr, checks, mappings, overrides, retention, workforce
 from closebook.periods import RUN_DATE, last_closed_month, month_start
+from closebook.sources.folders import read_upload_folders
+from closebook.sources.scratch import materialized, workspace
 from closebook.sources.store import Store
 
 
@@ -15,7 +21,7 @@ def check_acv_history(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Check and log approved bookings against Finance's metrics report, within 0.1%."""
-    books = Books(spark, data_dir, run_date)
+    books = Books(spark, data_dir, run_date, output)
     results = checks.acv_history(books.approved_facts, books.table("reported_figures"))
     return _logged(books, output, "acv_history", results)
 
@@ -24,8 +30,8 @@ def check_live_vs_flash(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Check and log live geo totals against the upload of the last locked month, within 0.1%."""
-    books = Books(spark, data_dir, run_date)
-    results = checks.live_vs_flash(books.flash_facts, books.crm, books.locks, run_date)
+    books = Books(spark, data_dir, run_date, output)
+    results = checks.live_vs_flash(books.current_uploads, books.crm, books.locks, run_date)
     return _logged(books, output, "live_vs_flash", results)
 
 
@@ -33,8 +39,9 @@ def check_arr_total(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Check and log the newest balances' total against the reported ARR details, within 0.1%."""
-    books = Books(spark, data_dir, run_date)
-    results = checks.arr_total(books.balances, books.table("reported_figures"))
+    books = Books(spark, data_dir, run_date, output)
+    newest, figures = books.balance_dates[-1:], books.table("reported_figures")
+    results = checks.arr_total(books.balances_on(newest), max(newest, default=None), figures)
     return _logged(books, output, "arr_total", results)
 
 
@@ -42,8 +49,13 @@ def check_retention(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Check and log each customer's gross and net retention against Finance's, within 0.1%."""
-    books = Books(spark, data_dir, run_date)
-    results = checks.customer_retention(books.balances, books.table("reported_figures"))
+    books = Books(spark, data_dir, run_date, output)
+    figures = books.table("reported_figures")
+    periods = checks.retention_lines(figures).select("period").distinct().collect()
+    days = retention.dates_needed(books.balance_dates, (row.period for row in periods))
+    months = arr.months_of(spark, days)
+    monthly = arr.customer_monthly_arr(books.balances_on(days), months)
+    results = checks.customer_retention(retention.customer_retention(monthly, months), figures)
     return _logged(books, output, "retention", results)
 
 
@@ -51,28 +63,43 @@ def check_headcount(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Check and log active employees by geo against the HR report, exactly."""
-    books = Books(spark, data_dir, run_date)
-    results = checks.headcount(books.table("hr_employees"), books.table("reported_figures"))
-    return _logged(books, output, "headcount", results)
+    books = Books(spark, data_dir, run_date, output)
+    figures = books.table("reported_figures")
+    months = checks.reported(figures, "headcount").select("period").distinct()
+    counts = workforce.headcount_monthly(books.table("hr_employees"), months, ["geo"])
+    return _logged(books, output, "headcount", checks.headcount(counts, figures))
 
 
 def check_watchlist(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Check and log the watched customers' ARR against what was signed off, to the cent."""
-    books = Books(spark, data_dir, run_date)
-    results = checks.watchlist(books.balances, books.table("reported_figures"))
-    return _logged(books, output, "watchlist", results)
+    books = Books(spark, data_dir, run_date, output)
+    month_ends = arr.month_end_balances(books.balances, books.balance_months)
+    # Written down, the list is known to be short and filters the balances without a shuffle.
+    with materialized(checks.watched(books.table("reported_figures"))) as signed_off:
+        return _logged(books, output, "watchlist", checks.watchlist(month_ends, signed_off))
 
 
 def check_fx_coverage(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Check and log that each currency and month with live deals has exactly one usable rate."""
-    books = Books(spark, data_dir, run_date)
+    books = Books(spark, data_dir, run_date, output)
     return _logged(books, output, "fx_coverage", checks.fx_coverage(books.crm, run_date))
 
 
+def check_overrides_settled(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
+) -> DataFrame:
+    """Check and log that Finance's overrides in locked months show in the approved upload."""
+    books = Books(spark, data_dir, run_date, output)
+    decided = overrides.decisions(*map(books.table, ["finance_approvals", "finance_overwrites"]))
+    deals = books.table("crm_opportunities")
+    results = overrides.settlement(decided, deals, books.approved_facts, books.locks)
+    return _logged(books, output, "overrides_settled", results).drop("passed")
+
+
 def dimension_map_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the products, teams and departments that the maps lack, double or list in vain."""
     tables = ("dimension_maps", "crm_opportunities", "hr_employees", "expense_lines")
@@ -88,12 +115,13 @@ def publish_gate(
     output: str | None = None,
 ) -> DataFrame:
     """Run and log a close's checks and judge each metric. If strict, a withheld metric raises."""
-    store, books = Store(spark, output), Books(spark, data_dir, run_date)
+    store, books = Store(spark, output), Books(spark, data_dir, run_date, output)
     month = month_start(close_month or last_closed_month(run_date))
-    with store.commit() as draft:
-        verdicts = validation.run_gate(draft, books, month, books.flash_facts, books.locks)
+    with workspace(spark) as hold, store.commit() as draft:
+        figures = MonthFigures(books, month, lambda: books.approved_facts, hold)
+        verdicts = validation.run_gate(draft, figures)
     if strict:
-        validation.require_publishable(store, month)
+        validation.require_publishable(store.snapshot(), month)
     return verdicts
 
 
@@ -108,9 +136,9 @@ def monthly_close(
     """Close a month and publish what passes. If strict, a withheld metric raises afterwards."""
     store = Store(spark, output)
     month = month_start(close_month or last_closed_month(run_date))
-    figures = close.close_month(store, Books(spark, data_dir, run_date), month)
+    figures = close.close_month(store, Books(spark, data_dir, run_date, output), month)
     if strict:
-        validation.require_publishable(store, month)
+        validation.require_publishable(store.snapshot(), month)
     return figures
 
 
@@ -118,9 +146,24 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Replace the datasets of the dashboard's four tabs at once, and give the monthly headlines."""
-    return dashboard.refresh_dashboard(Store(spark, output), Books(spark, data_dir, run_date))
+    with Store(spark, output).commit() as draft:
+        return dashboard.refresh_dashboard(draft, Books(spark, data_dir, run_date, output))
+
+
+def deliveries_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    balances_dir: str,
+    uploads_dir: str,
+    output: str,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Load new balances and upload folders, close the month, and compare the headlines."""
+    store, books = Store(spark, output), Books(spark, data_dir, run_date)
+    balances, files = Books(spark, balances_dir).balances, read_upload_folders(spark, uploads_dir)
+    return deliveries.carry_through(store, books, balances, files)
 
 
 def _logged(books: Books, output: str | None, check: str, results: DataFrame) -> DataFrame:
-    store = Store(books.spark, output)
-    return validation.record_check(store, last_closed_month(books.run_date), check, results)
+    with Store(books.spark, output).commit() as draft:
+        return validation.record_check(draft, last_closed_month(books.run_date), check, results)

@@ -33,9 +33,11 @@ def department_expense_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return expenses.department_rollup(books.table("expense_lines"), books.department_tree)
 
 
-def sales_efficiency(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def sales_efficiency(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store: str | None = None
+) -> DataFrame:
     """Relate each closed month's won bookings to sales and marketing spend and headcount."""
-    books = Books(spark, data_dir, run_date)
+    books = Books(spark, data_dir, run_date, store)
     return efficiency.sales_efficiency(
         reports.won(books.unified_facts),
         books.sales_and_marketing_expense,

@@ -29,10 +29,10 @@ def live_facts(
 def live_facts_as_of(
     spark: SparkSession, data_dir: str, day: date | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Reproduce the open month's facts from the edits published by a day, by default its last."""
+    """Reproduce the open month's facts as of a day since the extract, by default its last."""
     books, (start, end) = Books(spark, data_dir), _period(None, None, run_date)
-    published = versions.published_by(books.table("crm_opportunity_changes"), day or end)
-    crm = books.crm.with_deals(versions.current_deals(books.crm.deals, published))
+    feed = books.table("crm_opportunity_changes")
+    crm = books.crm.with_deals(versions.deals_as_of(books.crm.deals, feed, day or end))
     return live.live_facts(crm, run_date, start, end).drop("period")
 
 
@@ -95,15 +95,16 @@ def live_incremental_refresh(
 def finance_overrides_merge(
     spark: SparkSession,
     data_dir: str,
-    approved_amounts: str,
-    overwrites: str,
+    approved_amounts: str | None = None,
+    overwrites: str | None = None,
     run_date: date = RUN_DATE,
     output: str | None = None,
 ) -> DataFrame:
-    """Apply Finance's approved amounts and deal overwrites, two Parquet tables, to live facts."""
-    facts = live.live_facts(Books(spark, data_dir).crm, run_date)
-    logs = spark.read.parquet(approved_amounts), spark.read.parquet(overwrites)
-    return merge_overrides(Store(spark, output), facts, *logs)
+    """Apply Finance's approvals and overwrites, by default the warehouse's, to live facts."""
+    books = Books(spark, data_dir)
+    paths = {"finance_approvals": approved_amounts, "finance_overwrites": overwrites}
+    logs = (spark.read.parquet(path) if path else books.table(name) for name, path in paths.items())
+    return merge_overrides(Store(spark, output), live.live_facts(books.crm, run_date), *logs)
 
 
 def crm_extract_load(

@@ -31,7 +31,7 @@ def churn_risk(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Estimate each paying customer's chance of having no ARR six months after the last close."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, store=output)
     accounts = books.table("crm_accounts")
     scored = outcomes.churn_risk(books.monthly_arr, accounts, last_closed_month(run_date))
     with Store(spark, output).commit() as draft:
@@ -44,7 +44,7 @@ def bookings_forecast(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Forecast this year's monthly bookings per geo from earlier years, beside the actuals."""
-    by_geo = reports.acv_by_geo(Books(spark, data_dir, run_date).unified_facts)
+    by_geo = reports.acv_by_geo(Books(spark, data_dir, run_date, output).unified_facts)
     with Store(spark, output).commit() as draft:
         months = draft.replace("bookings_forecast", forecast.bookings_forecast(by_geo, run_date))
         _report(draft, "bookings_forecast_error", forecast.forecast_error(months))
@@ -59,7 +59,7 @@ def customer_mix_segments(
     output: str | None = None,
 ) -> DataFrame:
     """Group customers into segments by the mix of products that they have bought."""
-    segmented = segments.mix_segments(Books(spark, data_dir, run_date).unified_facts, count)
+    segmented = segments.mix_segments(Books(spark, data_dir, run_date, output).unified_facts, count)
     written = Store(spark, output).write_tables(
         customer_segments=segmented, segment_profiles=segments.segment_profiles(segmented)
     )
@@ -70,16 +70,18 @@ def next_product_recommendations(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Recommend three more products to each customer from what was bought before this year."""
-    facts = Books(spark, data_dir, run_date).unified_facts
+    facts = Books(spark, data_dir, run_date, output).unified_facts
     picks, hit_rates = recommendations.recommend(facts, learn_before=year_start(run_date))
     with Store(spark, output).commit() as draft:
         _report(draft, "recommendation_hit_rates", hit_rates)
         return draft.replace("recommendations", picks)
 
 
-def flash_row_anomalies(spark: SparkSession, data_dir: str, count: int = 25) -> DataFrame:
+def flash_row_anomalies(
+    spark: SparkSession, data_dir: str, count: int = 25, store: str | None = None
+) -> DataFrame:
     """Rank the rows of each upload that look least like approved rows usually do, with a reason."""
-    scored = anomalies.anomaly_scores(Books(spark, data_dir).flash_facts)
+    scored = anomalies.anomaly_scores(Books(spark, data_dir, store=store).flash_facts)
     return anomalies.most_suspicious(scored, count)
 
 

@@ -26,38 +26,38 @@ def customer_monthly_arr(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store each customer's month-end ARR with its numbers of subscriptions and products."""
-    monthly = Books(spark, data_dir).monthly_arr
+    monthly = Books(spark, data_dir, store=output).monthly_arr
     return Store(spark, output).write_table("customer_monthly_arr", monthly)
 
 
-def arr_walk(spark: SparkSession, data_dir: str) -> DataFrame:
+def arr_walk(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Walk each month's ARR through new, returning, expanded, contracted and churned customers."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, store=store)
     return arr.arr_walk(books.monthly_arr, books.balance_months)
 
 
-def arr_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+def arr_momentum(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Show ARR by month, geo and product with its change over a month and over a year."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, store=store)
     return arr.arr_momentum(books.balances, books.balance_months)
 
 
-def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_retention(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Give every customer's rolling twelve-month gross and net retention for each month."""
-    return Books(spark, data_dir).retention
+    return Books(spark, data_dir, store=store).retention
 
 
-def retention_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_trend(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Report the company's rolling twelve-month gross, net and customer retention by month."""
-    return retention.retention_trend(Books(spark, data_dir).retention)
+    return retention.retention_trend(Books(spark, data_dir, store=store).retention)
 
 
-def arr_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def arr_cohorts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Follow each month's new customers through time: how many remain, and with what ARR."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, store=store)
     return arr.arr_cohorts(books.monthly_arr, books.balance_months)
 
 
-def customer_arr_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_arr_bands(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Report customers, ARR and product breadth by month and customer size."""
-    return arr.customer_bands(Books(spark, data_dir).monthly_arr)
+    return arr.customer_bands(Books(spark, data_dir, store=store).monthly_arr)

@@ -48,6 +48,14 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "booking_team": ["North", "South", "north", None],
         "modified_at": INSTANTS,
     }
+    decision = {"opportunity_id": [*range(170), None], "decided_at": INSTANTS[:2]}
+    approval = {"approved_acv_usd": CENTS}
+    overwrite = {
+        "geo": [*GEOS, None, None],
+        "segment": ["\u2003Core ", "core", " ", None],
+        "new_vs_existing": ["New", "", None],
+        "excluded": [True, False, False, None],
+    }
     sheet = {
         "source_file": ["a.xlsx", "B.xlsx"],
         "ucid": CUSTOMERS,
@@ -140,6 +148,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             *some(16, map_name=["product"], child_name=PRODUCTS, parent_name=["b", "B", "", None]),
             *some(4, map_name=["booking_team"], child_name=["North", None], parent_name=["x", "Y"]),
         ],
+        "finance_approvals": with_copies(some(150, **decision, **approval), "decision_id"),
+        "finance_overwrites": with_copies(some(200, **decision, **overwrite), "decision_id"),
     }
 
 

@@ -1,14 +1,16 @@
 """Checks, the gate, the close and the dashboard, on books small enough to work out by hand."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from closebook.errors import PublishRefused
 from closebook.jobs import validation
 from closebook.operators.checks import reconcile
-from closebook.plans import close
+from closebook.plans import bookings, close, revenue, workbooks
 from tests.support.tables import add_file, listed, rows_of, write_warehouse
+from tests.support.xlsx import deal_workbook
 
 MAY = date(2026, 5, 1)
 TABS = ("tab_recurring_revenue", "tab_bookings", "tab_retention", "tab_efficiency")
@@ -98,3 +100,66 @@ def test_dashboard_tabs_change_together(spark, store, agreed_books, tmp_path, cr
     assert all(store.snapshot().tables[tab] != before.tables[tab] for tab in TABS)
     old_tab = rows_of(before.read("tab_retention"), "period", "n_paying", "nrr")
     assert old_tab == [("2025-05-01", 1, None), ("2026-05-01", 1, 1.2)]
+
+
+def test_an_earlier_month_is_closed_on_its_own_balances_and_lock(spark, store, tmp_path):
+    april = {"report_month": "2026-04-01", "ucid": "C1", "reported_value": 50}
+    data_dir = write_warehouse(
+        tmp_path,
+        flash_rows=[{"eom": "2026-04-30", "geo": "AMER", "total_acv_usd": 4}, {"total_acv_usd": 5}],
+        crm_accounts=[{}],
+        crm_opportunities=[{"close_date": "2026-04-10", "alder_sl": 4}],
+        arr_balances=[{"balance_date": "2026-04-30", "arr": 50}, {"arr": 60}],
+        reported_figures=[april | {"metric": "arr"}, {"metric": "arr", "reported_value": 60}],
+    )
+    for month, expected in ((date(2026, 4, 1), (50, True)), (MAY, (60, False))):
+        figures = close.monthly_close(spark, data_dir, month, output=store.location)
+        by_name = {row.figure: row for row in figures.collect()}
+        assert (by_name["arr"].published_value, by_name["open_acv"].published) == expected
+
+
+@pytest.fixture
+def delivered(tmp_path) -> tuple[str, str]:
+    """May's balances and May's workbook, both newer than what ``agreed_books`` holds."""
+    (upload := tmp_path / "uploads" / "2").mkdir(parents=True)
+    workbook = deal_workbook([{"geo": "AMER", "total_acv_usd": 250}])
+    (upload / "1__2026-06-15__may.xlsx").write_bytes(workbook)
+    add_file(tmp_path / "balances", "arr_balances", [{"arr": 75}])
+    return str(tmp_path / "balances"), str(tmp_path / "uploads")
+
+
+def test_what_was_loaded_reaches_close_dashboard_and_reports(spark, store, agreed_books, delivered):
+    balances_dir, uploads_dir = delivered
+    for data_dir in (agreed_books, balances_dir):
+        revenue.arr_partition_load(spark, data_dir, store.location)
+    workbooks.workbook_upload(spark, f"{uploads_dir}/2", 2, store.location)
+
+    figures = close.monthly_close(spark, agreed_books, output=store.location)
+    computed = dict(rows_of(figures, "figure", "computed_value"))
+    assert (computed["closed_acv"], computed["arr"], computed["nrr"]) == (250, 75, 1.5)
+    headlines = close.dashboard_refresh(spark, agreed_books, output=store.location)
+    assert listed(headlines.where("period = '2026-05-01'"), "won_acv_usd", "arr") == [(250, 75)]
+    checked = close.check_arr_total(spark, agreed_books, output=store.location)
+    assert listed(checked, "actual", "passed") == [(75, False)]
+
+    # The staged rows are corrupted on purpose: a report on the store must not open them.
+    Path(agreed_books, "flash_rows.parquet", "0.parquet").write_bytes(b"no table")
+    report = bookings.acv_by_geo(spark, agreed_books, store=store.location)
+    assert rows_of(report, "period", "total_acv_usd") == [("2026-05-01", 250), ("2026-06-01", 7)]
+
+
+def test_deliveries_show_at_once_and_before_stays_put(spark, store, agreed_books, delivered, crash):
+    revenue.arr_partition_load(spark, agreed_books, store.location)
+    with crash(5):
+        close.deliveries_to_dashboard(spark, agreed_books, *delivered, store.location)
+    assert listed(store.read("headlines").where("period = '2026-05-01'"), "arr") == [(60,)]
+    assert not {"unified_facts", "published_figures"} & store.snapshot().tables.keys()
+
+    both = close.deliveries_to_dashboard(spark, agreed_books, *delivered, store.location)
+    shown = "state", "upload_id", "won_acv_usd", "arr", "nrr", "n_acv_failed", "withheld"
+    assert rows_of(both.where("period = '2026-05-01'"), *shown) == [
+        ("after", 2, 250, 75, 1.5, 1, ["acv_history", "acv_live", "arr", "headcount", "retention"]),
+        ("before", 1, 100, 60, 1.2, 0, None),
+    ]
+    assert rows_of(both, "count(*)", "count(withheld)") == [(2 * 29, 1)]
+    assert rows_of(store.read("acv_by_geo"), "total_acv_usd") == [(7,), (250,)]
