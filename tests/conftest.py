@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from closebook.session import build_session
 from closebook.sources.files import Files
 from closebook.sources.store import Store
+from tests.support.tables import write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -34,6 +37,12 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a query on a warehouse that holds just the given rows."""
+    return lambda query, **tables: query(spark, write_warehouse(tmp_path, **tables))
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

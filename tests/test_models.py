@@ -3,6 +3,7 @@
 from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -107,6 +108,27 @@ def test_the_forecast_beats_a_flat_guess(spark, store, large_dir):
     assert months.where("(forecast_usd BETWEEN lower_usd AND upper_usd) IS NOT TRUE").isEmpty()
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_the_forecast_beats_a_flat_guess_on_a_long_noisy_history(spark, seed):
+    draw, months, geos = np.random.default_rng(seed), np.arange(-30, 5), ["a", "b", "c", "d", "e"]
+    volume = 1.015**months * np.where(months % 3 == 2, 1.6, 1)
+    booked = draw.choice(months, 70_000, p=volume / volume.sum())
+    assert (booked < 0).sum() >= 50_000
+    facts = pd.DataFrame(
+        {
+            "period": [month_start(NEW_YEAR, month) for month in booked.tolist()],
+            "geo": draw.choice(geos, len(booked), p=[0.45, 0.3, 0.15, 0.07, 0.03]),
+            "total_acv_usd": draw.lognormal(9, 1.5, len(booked)),
+        }
+    )
+    by_geo = facts.groupby(["geo", "period"], as_index=False).sum()
+    judged = forecast.bookings_forecast(spark.createDataFrame(by_geo), RUN_DATE).toPandas().dropna()
+    flat = judged.geo.map(facts[booked < 0].groupby("geo").total_acv_usd.sum() / 30)
+    actual = judged.actual_usd.astype(float)
+    assert len(judged) == 25
+    assert (judged.forecast_usd - actual).abs().sum() < 0.7 * (flat - actual).abs().sum()
+
+
 def test_the_forecast_follows_history_alone_and_skips_short_ones(spark):
     def pattern(t: int) -> float:
         return ((100 + t) * (1.5 if t % 3 == 2 else 1.0)) ** 2
