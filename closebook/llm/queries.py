@@ -21,7 +21,7 @@ from closebook.llm.extraction import extract_text
 from closebook.llm.language import fit_language_model, identify_languages
 from closebook.llm.license_templates import BASE_TEMPLATES
 from closebook.llm.licenses import find_licenses
-from closebook.llm.secrets import BASE_PATTERNS, NOVEL, find_secrets
+from closebook.llm.secret_scan import BASE_PATTERNS, NOVEL, find_secrets
 from closebook.sources.scratch import scratch_folder
 
 

@@ -15,7 +15,7 @@ from closebook.llm import queries
 from closebook.llm.corpus import default_tokenizer
 from closebook.llm.definitions import definition
 from tests.llm.support import by_id, words_of
-from tests.llm.test_secrets import base_spans
+from tests.llm.test_secret_scan import base_spans
 from tests.llm.test_simhash import components, fingerprint
 from tests.support.compare import assert_same_table
 
