@@ -16,7 +16,7 @@ from closebook.llm import bpe, toxicity
 from closebook.llm.batches import column
 from closebook.llm.corpus import default_tokenizer, read_table, toxicity_model
 from closebook.llm.decontamination import find_contamination
-from closebook.llm.secrets import redact_secrets
+from closebook.llm.secret_scan import redact_secrets
 from closebook.llm.simhash import drop_near_duplicates
 from closebook.session import build_session
 from closebook.sources.scratch import materialize, workspace
