@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closebook.catalog import SHEET_COLUMNS
 from closebook.errors import StoreError
 from closebook.functions.sql import literals, named
-from closebook.jobs.warnings import warn_of
+from closebook.jobs.logs import warn_of
 from closebook.operators import flash, flash_quality, locks
 from closebook.operators.routing import Locks, approved_facts
 from closebook.periods import month_start

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from closebook.catalog import DATA_SHEET, SHEET_COLUMNS
 from closebook.jobs import uploads
-from closebook.jobs.warnings import warn_of
+from closebook.jobs.logs import warn_of
 from closebook.operators import workbooks
 from closebook.operators.flash import cutoff_date
 from closebook.session import concurrently
