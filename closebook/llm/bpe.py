@@ -3,13 +3,11 @@
 A task encodes megabytes of its partition together, and each distinct word in them once. An index
 maps every adjacent pair of symbols to all its positions. The ranks that occur are applied in
 ascending order, each to all its positions in one step, and only the pairs beside a merge are
-indexed anew. The tokenizer file's own normaliser and pre-tokeniser cut out the words, since their
-Unicode tables are part of the tokenizer's definition.
+indexed anew.
 """
 
 import heapq
 import json
-import re
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -17,20 +15,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from closebook.llm.batches import annotate, bounds_of, column, strings, text_column, utf8_bytes
+from closebook.llm.bpe_words import BYTE_OF, SPECIAL_MARK, WordCutter, chunks, token_bytes
 
 BLOCK_BYTES = 8 << 20
 
+_IDS = pa.list_(pa.int32())
 _NO_SYMBOL = -1
-# The byte-level alphabet: visible Latin-1 bytes stand for themselves, the others follow U+00FF.
-_HIDDEN_BYTES = [n for n in range(256) if not chr(n).isprintable() or n == ord(" ")]
-_BYTE_OF = {chr(256 + _HIDDEN_BYTES.index(n) if n in _HIDDEN_BYTES else n): n for n in range(256)}
-# The last but one UTF-8 byte of every white-space character beyond ASCII.
-_IN_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-_TOKEN_FLAGS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 def encode(
@@ -49,7 +42,7 @@ def encode(
     every repeated row is returned, and an empty table gives an empty result.
     """
     vocabulary = Vocabulary(tokenizer_file)
-    fields = [("n_tokens", pa.int64()), ("ids", pa.binary() if packed else pa.list_(pa.int32()))]
+    fields = [("n_tokens", pa.int64()), ("ids", pa.binary() if packed else _IDS)]
     if with_decoded:
         fields.append(("decoded", pa.string()))
 
@@ -83,41 +76,39 @@ class Vocabulary:
     def __init__(self, path: str):
         source = Path(path).read_text(encoding="utf-8")
         spec = json.loads(source)
-        _require_support(spec)
-        model, cutter = spec["model"], Tokenizer.from_str(source)
-        self._normalizer, self._pre_tokenizer = cutter.normalizer, cutter.pre_tokenizer
+        model, self._cutter = spec["model"], WordCutter(source)
+        if refused := [setting for setting in _UNSUPPORTED if model.get(setting)]:
+            raise ValueError(f"Tokenizers with {', '.join(refused)} are not supported")
+        if model["type"] != "BPE" or (spec["decoder"] and spec["decoder"]["type"] != "ByteLevel"):
+            raise ValueError("Only BPE with a byte-level decoder, or with none, is supported")
 
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        self._letters = np.zeros((2, ord(max(_BYTE_OF)) + 1), np.int32)
-        for letter in _BYTE_OF:
-            self._letters[:, ord(letter)] = ids[letter], ids[letter + suffix]
+        self._byte_ids = np.zeros((2, 256), np.int32)
+        for letter, byte in BYTE_OF.items():
+            self._byte_ids[:, byte] = ids[letter], ids[letter + suffix]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merges = MergeTable([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
 
-        self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self._special_words = pa.array([SPECIAL_MARK + s.encode() for s in special], pa.binary())
+        self._special_ids = pa.array([[number] for number in special.values()], _IDS)
 
         self._spaced = spec["decoder"] is None
-        tokens = {number: token for token, number in (ids | self._special).items()}
-        spell = str.encode if self._spaced else _token_bytes
+        tokens = {number: token for token, number in (ids | special).items()}
+        spell = str.encode if self._spaced else token_bytes
         spelt = [spell(tokens[n]) if n in tokens else None for n in range(max(tokens) + 1)]
         self._spellings = pa.array([*spelt, None], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text: texts are made of chunks, chunks of words, and words of ids."""
-        chunks, chunk_bounds = _chunks(texts)
-        distinct = chunks.dictionary_encode()
-        # Special tokens are the first "words", under their ids so that no text can equal them.
-        numbers: dict[str | int, int] = {token: n for n, token in enumerate(self._special.values())}
-        words, word_bounds = [], [0]
-        for chunk in distinct.dictionary.to_pylist():
-            words += [numbers.setdefault(word, len(numbers)) for word in self._words(chunk)]
-            word_bounds.append(len(words))
-        special = pa.array([[token] for token in self._special.values()], pa.list_(pa.int32()))
-        word_ids = pa.concat_arrays([special, self._encode_words(list(numbers)[len(special) :])])
-        chunk_ids = _concatenate(word_ids, pa.array(words, pa.int32()), word_bounds)
-        return _concatenate(chunk_ids, distinct.indices, chunk_bounds)
+        pieces, text_bounds = chunks(texts)
+        pieces = pieces.dictionary_encode()
+        cut, n_special = self._cutter(pieces.dictionary), len(self._special_words)
+        words = pa.concat_arrays([self._special_words, cut.values]).dictionary_encode()
+        ordinary = self._encode_words(words.dictionary[n_special:])
+        word_ids = pa.concat_arrays([self._special_ids, ordinary])
+        chunk_ids = _concatenate(word_ids, words.indices[n_special:], cut.offsets)
+        return _concatenate(chunk_ids, pieces.indices, text_bounds)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -132,21 +123,10 @@ class Vocabulary:
         joined = pc.binary_join(lists, b"").to_pylist()
         return pa.array([value.decode(errors="replace") for value in joined], pa.string())
 
-    def _words(self, chunk: str) -> list[str | int]:
-        words = []
-        for part in self._special_pattern.split(chunk):
-            if part in self._special:
-                words.append(self._special[part])
-            else:
-                part = self._normalizer.normalize_str(part) if self._normalizer else part
-                words += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(part)]
-        return words
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        letters = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
-        bounds = bounds_of([len(word) for word in words])
-        symbols, last = self._letters[0, letters], bounds[1:] - 1
-        symbols[last] = self._letters[1, letters[last]]
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        data, bounds = utf8_bytes(words)
+        symbols, last = self._byte_ids[0, data], bounds[1:] - 1
+        symbols[last] = self._byte_ids[1, data[last]]
         symbols = self._merges.apply(symbols, bounds)
         alive = symbols != _NO_SYMBOL
         return pa.ListArray.from_arrays(bounds_of(alive)[bounds], symbols[alive])
@@ -186,19 +166,20 @@ class MergeTable:
         while active:
             rank = heapq.heappop(active)
             left, right, merged = self._merges[rank]
-            at = np.concatenate(occurrences.pop(rank))
+            at = np.sort(np.concatenate(occurrences.pop(rank)))
             # A position stays listed when a merge of lower rank takes one of its symbols.
             at = at[(symbols[at] == left) & (symbols[after[at]] == right)]
             if not len(at):
                 continue
             if left == right:
-                at = _without_overlaps(np.sort(at), after)
+                at = _without_overlaps(at, after)
             freed = after[at]
             symbols[at], symbols[freed] = merged, _NO_SYMBOL
             after[at] = after[freed]
             before[after[at]] = at
             earlier = before[at]
-            index(np.union1d(earlier[earlier != outside], at))
+            is_new = (earlier != outside) & (earlier != np.append(outside, at[:-1]))
+            index(np.append(earlier[is_new], at))
         return symbols[:outside]
 
     def _by_rank(self, keys: np.ndarray, positions: np.ndarray) -> list[tuple[int, np.ndarray]]:
@@ -226,18 +207,6 @@ def _without_overlaps(at: np.ndarray, after: np.ndarray) -> np.ndarray:
     return at[(steps - np.maximum.accumulate(steps * starts_run)) % 2 == 0]
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that follows a visible character; no word spans that."""
-    data, text_bounds = utf8_bytes(texts)
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    previous = data[spaces - 1]
-    maybe_white = (previous > 127) & np.isin(data[spaces - 2], _IN_WIDE_SPACE)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[(previous > ord(" ")) & ~maybe_white]] = is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return strings(data, cuts), np.searchsorted(cuts, text_bounds)
-
-
 def _concatenate(lists: pa.ListArray, chosen: pa.Array, bounds: Sequence[int]) -> pa.ListArray:
     """For each run of ``chosen``, the lists that it names, one after another."""
     taken = lists.take(chosen)
@@ -254,28 +223,3 @@ def _unpack(values: pa.Array) -> pa.ListArray:
     if (bounds % 4).any():
         raise ValueError("Packed ids must take four bytes each")
     return pa.ListArray.from_arrays(bounds // 4, data.view("<u4").astype(np.int64))
-
-
-def _token_bytes(token: str) -> bytes:
-    is_byte_level = all(letter in _BYTE_OF for letter in token)
-    return bytes(map(_BYTE_OF.get, token)) if is_byte_level else token.encode()
-
-
-def _require_support(spec: dict) -> None:
-    """Refuse a file whose settings would silently give other ids than the library's."""
-    model, cutter = spec["model"], spec["pre_tokenizer"] or {}
-    last_step = cutter.get("pretokenizers", [cutter])[-1]
-    refused = [setting for setting in _UNSUPPORTED if model.get(setting)]
-    if model.get("type") != "BPE" or last_step.get("type") != "ByteLevel":
-        refused.append("a model other than byte-level BPE")
-    if last_step.get("add_prefix_space"):
-        refused.append("add_prefix_space")
-    if (spec["decoder"] or {}).get("type") not in (None, "ByteLevel"):
-        refused.append("a decoder other than ByteLevel")
-    if re.search('"type": "(Prepend|Strip|Precompiled)"', json.dumps(spec["normalizer"])):
-        refused.append("a normaliser that depends on where a text starts or ends")
-    for token in spec["added_tokens"]:
-        if " " in token["content"] or any(token[flag] for flag in _TOKEN_FLAGS):
-            refused.append(f"the settings of the token {token['content']}")
-    if refused:
-        raise ValueError(f"Unsupported in a tokenizer file: {', '.join(refused)}")
