@@ -8,7 +8,7 @@ from closebook.llm.decontamination import find_contamination
 from closebook.llm.extraction import extract_text
 from closebook.llm.language import fit_language_model, identify_languages
 from closebook.llm.licenses import find_licenses
-from closebook.llm.secrets import find_secrets
+from closebook.llm.secret_scan import find_secrets
 from closebook.llm.toxicity import fit_toxicity, score_toxicity
 
 CLASHING = "c0 words digest kept host content lines a.b".split()
