@@ -16,10 +16,19 @@ def roughly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     one per key at most, and never more than ``MAX_WORDS``. Up to ten million keys, about one other
     row in a hundred passes. With more keys, more pass, but no wanted row is ever lost.
     """
+    return _probe(rows, wanted, key, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows that ``roughly_among`` leaves out."""
+    return _probe(rows, wanted, key, "left_anti")
+
+
+def _probe(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     hashed = f"xxhash64(bigint({key}))"
     word = f"pmod(shiftright({hashed}, 32), {MAX_WORDS})"
     places = (f"int(shiftright({hashed}, {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
     bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
     bloom = wanted.groupBy(*named(bloom_word=word)).agg(*named(bloom_bits=f"bit_or({bits})"))
     passes = F.expr(f"bloom_word = {word} AND ({bits}) & ~bloom_bits = 0")
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    return rows.join(F.broadcast(bloom), passes, how)

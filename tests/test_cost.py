@@ -63,9 +63,11 @@ def test_a_month_shuffles_only_its_own_schedule_rows(spark, as_if_large, tmp_pat
 
 def test_a_bloom_filter_with_far_more_keys_than_words_loses_none(spark, monkeypatch):
     monkeypatch.setattr(bloom, "MAX_WORDS", 200)
-    passed = bloom.roughly_among(spark.range(-50_000, 50_000), spark.range(-500, 500), "id")
+    rows, keys = spark.range(-50_000, 50_000), spark.range(-500, 500)
+    passed = bloom.roughly_among(rows, keys, "id")
     ((wanted, total),) = rows_of(passed, "count_if(id BETWEEN -500 AND 499)", "count(*)")
     assert wanted == 1000 and total < 3000
+    assert bloom.surely_not_among(rows, keys, "id").count() == 100_000 - total
 
 
 @pytest.mark.parametrize("job", [close.monthly_close, close.dashboard_refresh])
