@@ -18,6 +18,9 @@ from closebook.sources.workbooks import decode
 
 log = logging.getLogger(__name__)
 
+# Receipts are kept by outcome, so that a refused attempt does not replace those of a stored upload.
+_OUTCOME = "concat_ws(' ', upload_id, IF(accepted, 'stored', 'refused'))"
+
 
 def stage_workbooks(store: Store, files: DataFrame, sheet: str = DATA_SHEET) -> Snapshot:
     """Store sheet rows as text in ``workbook_rows``, and verdicts in ``workbook_checks``."""
@@ -72,14 +75,14 @@ def take_in_uploads(
         digests = {upload: digests[upload] for upload in accepted if upload in digests}
         concurrently(
             store.spark,
-            lambda: draft.replace_partitions("upload_receipts", receipts, "upload_id"),
+            lambda: draft.replace_partitions("upload_receipts", receipts, _OUTCOME),
             lambda: uploads.add_uploads(draft, rows, digests, run_date),
         )
     for upload, reason in refused.items():
         log.error("Upload %s is not stored: %s", upload, reason)
     if refused:
-        bad_files = draft.read("upload_receipts", refused).where("status <> 'ok'")
-        warn_about(bad_files, "upload_receipts", sheet)
+        turned_down = draft.read("upload_receipts", [f"{upload} refused" for upload in refused])
+        warn_about(turned_down.where("status <> 'ok'"), "upload_receipts", sheet)
     return refused
 
 

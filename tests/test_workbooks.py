@@ -264,7 +264,7 @@ def test_refused_uploads_do_not_hold_back_the_others(spark, store, tmp_path, cra
     assert take_in({}) == take_in({"2/a.xlsx": quarter}) == expected
     for said in ("Upload 3 is not", "(b.xlsx) is refused", "other content", "not named by an id"):
         assert said in caplog.text
-    assert store.read("upload_receipts").count() == 6
+    assert rows_of(store.read("upload_receipts"), "count(*)", "count_if(accepted)") == [(8, 3)]
 
 
 def test_only_a_few_of_many_fruitless_files_are_logged_by_name(spark, tmp_path, caplog):
