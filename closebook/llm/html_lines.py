@@ -5,8 +5,10 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-UNMARKED, MAIN, ARTICLE, FURNITURE = range(4)
+UNMARKED, NAMED, MAIN, ARTICLE, FURNITURE = range(5)
 MAX_LINK_SHARE = 0.8
+# Elements that are only named like content are believed if they hold this much of the text.
+MIN_NAMED_SHARE = 0.4
 
 # Elements by how HTML treats them: without content, within a line, and never part of a text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -30,6 +32,7 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pager pagination popup promo related share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Classes that describe a wrapper's layout or a post's topics, such as "has-sidebar" or "tag-ads".
 _DESCRIPTIVE = re.compile(r"(?:^|\s)(?:\S*-)?(?:has|no|with|without|tag|category)-\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -47,7 +50,7 @@ _ENDED_BY = {
 
 
 class PageLines(NamedTuple):
-    """The lines of the page's articles, or else of its main element, or else of its body."""
+    """The lines of the page's articles, or else of its main content, or else of its body."""
 
     zone: int
     lines: list[str]
@@ -62,14 +65,18 @@ def content_lines(html: str) -> PageLines:
     # A tag or comment that is left open takes the rest of the page with it, as in a browser.
     parser.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html) + "<br>")
     parser.end_line()
-    zone = max(parser.lines, default=UNMARKED)
-    return PageLines(zone, parser.lines.get(zone, []))
+    zone = max((zone for zone, _ in parser.lines), default=UNMARKED)
+    lines = [line for own_zone, line in parser.lines if own_zone == zone]
+    everything = [line for _, line in parser.lines]
+    if zone == NAMED and sum(map(len, lines)) < MIN_NAMED_SHARE * sum(map(len, everything)):
+        return PageLines(UNMARKED, everything)
+    return PageLines(zone, lines)
 
 
 class _LineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.lines: dict[int, list[str]] = {}
+        self.lines: list[tuple[int, str]] = []
         self._open = [("", UNMARKED)]
         self._depth: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -116,22 +123,32 @@ class _LineParser(HTMLParser):
         line = " ".join("".join(self._pieces).split())
         is_links = self._linked and self._linked > MAX_LINK_SHARE * sum(map(str.isalnum, line))
         if line and (self._zone == ARTICLE or not is_links):
-            self.lines.setdefault(self._zone, []).append(line)
+            self.lines.append((self._zone, line))
         self._pieces, self._zone, self._linked = [], UNMARKED, 0
 
 
 def _zone_of(tag: str, attrs: list[tuple[str, str | None]], outer: int) -> int:
-    if outer == FURNITURE or tag in _FURNITURE_TAGS or (tag == "header" and outer == UNMARKED):
-        return FURNITURE
     given = {name: value or "" for name, value in attrs}
     role = given.get("role", "").lower()
-    if given and tag not in ("html", "body", "main"):
-        names = _DESCRIPTIVE.sub("", f"{given.get('class', '')} {given.get('id', '')}")
-        words = {word.lower() for word in _NAME_WORDS.findall(names)}
-        hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-        is_page_header = "header" in words and outer == UNMARKED
-        if hidden or is_page_header or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
-            return FURNITURE
+    if "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):
+        return FURNITURE
+    # A main element is content even inside a form, or a wrapper that is named like furniture.
+    if "main" in (tag, role):
+        return ARTICLE if outer == ARTICLE or tag == "article" else MAIN
+    words = _name_words(tag, given) if given else set()
+    is_page_header = outer == UNMARKED and (tag == "header" or "header" in words)
+    is_marked = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS
+    if outer == FURNITURE or is_page_header or is_marked:
+        return FURNITURE
     if "article" in (tag, role):
         return ARTICLE
-    return max(outer, MAIN) if "main" in (tag, role) else outer
+    return max(outer, NAMED) if words & _CONTENT_WORDS else outer
+
+
+def _name_words(tag: str, given: dict[str, str]) -> set[str]:
+    """The words that say what an element is. A page's and an article's many classes do not."""
+    if tag in ("html", "body"):
+        return set()
+    classes = given.get("class", "").split()[: 1 if tag == "article" else None]
+    names = _DESCRIPTIVE.sub("", " ".join([*classes, given.get("id", "")]))
+    return {word.lower() for word in _NAME_WORDS.findall(names)}

@@ -33,8 +33,12 @@ def divs(*lines):
         ("1 < 2 <![bogus[ x ]]> <", ["1 < 2 <"]),
         ("&#" + "9" * 5000 + "; cut " + "<a " * 50_000, ["\N{REPLACEMENT CHARACTER} cut"]),
         ("shown" + "<!-- open" * 50_000, ["shown"]),
+        ("<form><div class=sidebar-layout>out<main>kept</main></div></form>", ["kept"]),
+        ("<div>Buy now</div><div id=post-7>The whole story</div>", ["The whole story"]),
+        ("<div class=content>Hi</div><div>The whole story</div>", ["Hi", "The whole story"]),
+        ("<article class='post comments-open'>a<article class=comment>c</article>", ["a"]),
     ],
-    ids=range(12),
+    ids=range(16),
 )
 def test_markup_gives_lines_without_furniture(html, lines):
     assert content_lines(html).lines == lines
