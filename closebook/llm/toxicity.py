@@ -97,8 +97,7 @@ def fit_toxicity(
     """
     rows = docs.select(column(doc_id).alias("id"), text_column(text).alias("text"))
     given = labels.select(column(doc_id).alias("id"), column(label).cast("boolean").alias("toxic"))
-    verdicts = given.dropna().groupBy("id").agg(*named(toxic="max(toxic)"))
-    drawn = verdicts.orderBy(F.xxhash64("id"), "id").limit(max_examples)
+    drawn = _draw_labels(given.dropna(), max_examples)
 
     with workspace(docs.sparkSession) as hold:
         examples = _without_near_copies(hold(rows.join(F.broadcast(drawn), "id")), hold)
@@ -145,6 +144,14 @@ def score_toxicity(
     return annotate(docs, [text_column(text)], keep, pa.schema(results), model)
 
 
+def _draw_labels(given: DataFrame, limit: int) -> DataFrame:
+    """The ids of lowest hash. A filter leaves about twice as many, so few meet in one task."""
+    draw = F.xxhash64("id") / 2.0**64 + 0.5
+    share = 2 * limit / max(given.select(F.approx_count_distinct("id")).first()[0], 1)
+    verdicts = given.where(draw < share).groupBy("id").agg(*named(toxic="max(toxic)"))
+    return verdicts.orderBy(draw, "id").limit(limit)
+
+
 def _without_near_copies(examples: DataFrame, hold: Hold) -> DataFrame:
     """The examples that are the first of their label to hold half of their min-hash sketch."""
 
