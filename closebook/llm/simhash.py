@@ -19,6 +19,7 @@ from xxhash import xxh64_intdigest
 from closebook.functions.sql import named
 from closebook.llm.batches import annotate, bounds_of, column, slices, text_column
 from closebook.llm.components import STARS, Links, component_ids, to_stars
+from closebook.operators.bloom import roughly_among, surely_not_among
 from closebook.operators.frames import stack
 from closebook.operators.skew import lookup_join
 from closebook.sources.scratch import Hold, materialize, workspace
@@ -92,12 +93,16 @@ def drop_near_duplicates(
     grouped = near_duplicates(texts, shingle_words=shingle_words, max_distance=max_distance)
     counted = grouped.groupBy("doc_id", "component_id").count()
     verdicts = counted.selectExpr("doc_id", "doc_id = component_id AS stays", "count")
-    contested = materialize(verdicts.where("NOT stays OR count > 1").drop("count"))
-
-    judged = lookup_join(rows, contested, ["doc_id"], "left", spread_by="string(row)")
-    kept = judged.where("stays IS NULL")
-    if not contested.where("stays").isEmpty():
-        kept = kept.unionByName(judged.where("stays").dropDuplicates(["doc_id"]))
+    verdicts, key = materialize(verdicts), "xxhash64(doc_id)"
+    contested = verdicts.where("NOT stays OR count > 1")
+
+    # A Bloom filter clears nearly all rows that stay where they are read. Only the few that it
+    # cannot tell from the contested ones have their text shuffled for an exact join.
+    kept = surely_not_among(rows, contested, key)
+    doubtful = materialize(roughly_among(verdicts.where("stays"), contested, key))
+    if not doubtful.isEmpty():
+        candidates = roughly_among(rows, doubtful, key).dropDuplicates(["doc_id"])
+        kept = kept.unionByName(candidates.join(doubtful, "doc_id", "left_semi"))
     return kept.select("row.*")
 
 

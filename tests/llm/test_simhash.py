@@ -6,6 +6,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from closebook.llm import simhash
+from closebook.operators import bloom
 from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, documents, prose, smallest_reachable
 
 ALL_BITS = (1 << 64) - 1
@@ -56,11 +57,15 @@ def test_null_and_repeated_ids_are_all_returned(spark):
     assert sorted(map(tuple, rows), key=str) == [(7, 7), (7, 7), (None, 7), (None, None)]
 
 
-def test_exactly_one_row_of_each_group_stays(spark, as_if_large):
+@pytest.mark.parametrize("filter_words", [bloom.MAX_WORDS, 1])
+def test_exactly_one_row_of_each_group_stays(spark, as_if_large, monkeypatch, filter_words):
+    monkeypatch.setattr(bloom, "MAX_WORDS", filter_words)
     texts = ["a", "A", "a", "b", "B", None, "", "c", "d"]
     ids = [7, 7, None, None, None, 2, 1, 5, 5]
     docs = documents(spark, texts * 2, doc_id=ids * 2, fingerprint=[0] * 18, **{"row.x": [1] * 18})
-    kept = simhash.drop_near_duplicates(docs)
+    lone = documents(spark, [f"z{n}" for n in range(100, 300)], doc_id=range(100, 300))
+    kept = simhash.drop_near_duplicates(docs.unionByName(lone, allowMissingColumns=True))
     assert kept.columns == docs.columns
     found = sorted((row.text.lower(), row.doc_id) for row in kept.collect())
-    assert found == [("", 1), ("a", 7), ("b", None), ("c", 5), ("d", 5)]
+    assert found[5:] == [(f"z{n}", n) for n in range(100, 300)]
+    assert found[:5] == [("", 1), ("a", 7), ("b", None), ("c", 5), ("d", 5)]
