@@ -1,5 +1,6 @@
 """Taking in Finance's staged uploads: facts, audit, quarantine, locks and restatement."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from closebook.periods import month_start
 from closebook.session import concurrently
 from closebook.sources.store import Draft, Snapshot, Store
 
+log = logging.getLogger(__name__)
+
 _DIGESTS = "upload_digests"
 
 

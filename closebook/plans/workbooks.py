@@ -100,7 +100,7 @@ def workbook_uploads(
     cutoff: date | None = None,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Store each folder ``<parent>/<upload id>`` that has no bad file, and show the locks."""
+    """Store each subfolder, named by its upload id, that has no bad file, and show the locks."""
     store = Store(spark, output)
     take_in_uploads(store, read_upload_folders(spark, parent), run_date, sheet, cutoff)
     return locked_totals(store.snapshot())
