@@ -1,17 +1,16 @@
-"""Near-duplicate vectors, by counting collisions on sorted one-dimensional projections.
+"""Near-duplicate vectors, by collision-counting projections.
 
-Each unit vector is projected on many random lines, and each line is sorted. A vector collides with
-those that lie in a window centred on it. Close pairs collide on most lines and others on few, so
-only pairs that reach a count, calibrated to the wanted recall, have their cosine checked.
+A window on a projection holds a fixed share of all vectors, so counting collisions is quadratic. A
+large group is therefore first dealt into small cells by the signs of further projections, as many
+times over as the recall asks, and a pair counts in the first deal that brings it together.
 
-A window holds a fixed share of all vectors, so counting is quadratic. A large group is therefore
-first dealt into small cells by the signs of further projections, as many times over as the recall
-asks. A cell that stays crowded, as near copies make it, is cut into tiles that cover all its pairs.
+Near copies stay together in every deal. Their cell is cut into tiles that cover all its pairs, but
+for those within one *ball*: vectors within half the linking angle of one centre all link with each
+other, so they are counted without being compared, and a huge group of them costs only its size.
 """
 
 import math
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,63 +19,22 @@ from pyspark.sql import functions as F
 
 from closebook.functions.sql import named
 from closebook.llm.batches import annotate, column
-from closebook.llm.components import component_ids, local_roots
+from closebook.llm.collisions import NO_BALL, Search, as_matrix, link_tile
+from closebook.llm.components import component_ids
 from closebook.operators.skew import lookup_join
 from closebook.sources.scratch import Hold, materialize, workspace
 
+# Centres come from a sample of the most crowded cells. They decide the work, never the links.
+MAX_CENTRES = 512
+CENTRE_SAMPLE = 256
+
 _GROUP = ["label", "dimension"]
 _CELL = [*_GROUP, "deal", "cell"]
-_QUERIES_AT_ONCE = 128
 _USABLE = """label IS NOT NULL
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))
     AND exists(vector, x -> x <> 0)"""
 
 
-@dataclass(frozen=True)
-class Search:
-    """What counts as a link, and how surely one is found.
-
-    A pair exactly at ``min_cosine`` is found with probability ``recall`` or more at every size of
-    input, and closer pairs more surely. Cells and counts may each lose half of the rest.
-    """
-
-    min_cosine: float = 0.93
-    recall: float = 0.999
-    lines: int = 32
-    cell_rows: int = 2048
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        if not (0 < self.min_cosine < 1 and 0 < self.recall < 1):
-            raise ValueError("min_cosine and recall must lie between 0 and 1")
-        if not (0 < self.lines < 256 and 0 < self.cell_rows <= 8192):
-            raise ValueError("There can be up to 255 lines and 8192 rows in a cell")
-
-    @property
-    def half_window(self) -> float:
-        """Twice the standard deviation of the gap on a line between the farthest linked vectors."""
-        return 2 * math.sqrt(2 - 2 * self.min_cosine)
-
-    @cached_property
-    def min_collisions(self) -> int:
-        """The highest count that the farthest linked pair reaches surely enough."""
-        hit, lines, missed = math.erf(math.sqrt(2)), self.lines, 0.0
-        for count in range(lines):
-            missed += math.comb(lines, count) * hit**count * (1 - hit) ** (lines - count)
-            if missed > (1 - self.recall) / 2:
-                return count
-        return lines
-
-    def deals(self, signs: int) -> int:
-        """How often a group is dealt by so many signs for that pair to share a cell."""
-        together = (1 - math.acos(self.min_cosine) / math.pi) ** signs
-        return math.ceil(math.log((1 - self.recall) / 2, 1 - together)) if signs else 1
-
-    def directions(self, dimension: int, count: int, purpose: int) -> np.ndarray:
-        """Gaussian directions that are the same in every task and attempt."""
-        return np.random.default_rng([self.seed, purpose]).standard_normal((dimension, count))
-
-
 def near_duplicates(
     embeddings: DataFrame,
     vec_id: str = "vec_id",
@@ -113,12 +71,8 @@ def near_duplicates(
                 "*", "size(vector) AS dimension", "monotonically_increasing_id() AS node"
             )
         )
-        tiles = _tiles(_with_cells(nodes, search, hold), search, hold)
-        found = hold(
-            tiles.groupBy(*_CELL, "low_part", "high_part").applyInArrow(
-                lambda tile: _link_tile(tile, search), "node BIGINT, root BIGINT, links BIGINT"
-            )
-        )
+        placed = _with_balls(_with_cells(nodes, search, hold), search, hold)
+        found = hold(_tile_links(placed, search, hold).union(_ball_links(placed, hold)))
         counts = found.groupBy("node").agg(*named(links="sum(links)"))
         names = component_ids(nodes, found.select("node", "root"), hold)
         linked = nodes.join(counts, "node", "left").join(names, "node", "left")
@@ -160,99 +114,98 @@ def _deal(vectors: pa.ListArray, signs: pa.Array, search: Search) -> list[list[n
     for dimension, n_signs in np.unique(shapes, axis=0).tolist():
         rows = np.flatnonzero((shapes == (dimension, n_signs)).all(axis=1))
         deals = search.deals(n_signs)
-        sides = _matrix(vectors.take(rows)) @ search.directions(dimension, deals * n_signs, 1) > 0
+        planes = search.directions(dimension, deals * n_signs, purpose=1)
+        sides = as_matrix(vectors.take(rows)) @ planes > 0
         codes = sides.reshape(len(rows), deals, n_signs) @ (1 << np.arange(n_signs))
         for row, code in zip(rows, codes):
             cells[row] = code
     return [cells]
 
 
-def _tiles(placed: DataFrame, search: Search, hold: Hold) -> DataFrame:
-    """Each vector once per tile. A crowded cell is cut into parts, and a tile is a pair of them."""
-    entries = placed.selectExpr("*", "posexplode(cells) AS (deal, cell)")
-    crowded = entries.groupBy(*_CELL).count().where(f"count > {2 * search.cell_rows}")
-    parts = hold(crowded.selectExpr(*_CELL, f"int(ceil(count / {search.cell_rows})) AS parts"))
-    cut = lookup_join(entries, parts, _CELL, "left", spread_by="node").selectExpr(
-        "*",
-        "pmod(hash(node), coalesce(parts, 1)) AS part",
-        "explode(sequence(0, coalesce(parts, 1) - 1)) AS other_part",
-    )
-    return cut.selectExpr(
-        *_CELL,
-        "least(part, other_part) AS low_part",
-        "greatest(part, other_part) AS high_part",
-        "part <= other_part AS is_query",
-        "part >= other_part AS is_target",
-        "slice(cells, 1, deal) AS earlier_cells",
-        "node",
-        "copies",
-        "vector",
+def _with_balls(placed: DataFrame, search: Search, hold: Hold) -> DataFrame:
+    """Add the ``ball`` that a vector lies in, if crowded cells give any."""
+    first_deal = placed.selectExpr("*", "0 AS deal", "cells[0] AS cell")
+    crowded = hold(first_deal.groupBy(*_CELL).count().where(f"count > {2 * search.cell_rows}"))
+    if crowded.isEmpty():
+        return placed.withColumn("ball", F.lit(NO_BALL))
+    inside = lookup_join(first_deal, crowded, _CELL, "inner", spread_by="node")
+    samples = inside.where(f"pmod(xxhash64(vector), count) < {CENTRE_SAMPLE}").groupBy(*_CELL)
+    found = samples.applyInArrow(
+        lambda sample: _densest_spot(sample, search), "size DOUBLE, centre ARRAY<DOUBLE>"
     )
+    centres = [np.array(row.centre) for row in found.orderBy(F.desc("size")).take(MAX_CENTRES)]
+    results = pa.schema({"ball": pa.int32()})
+    assign = partial(_first_ball, centres=centres, search=search)
+    return hold(annotate(placed, [F.col("vector")], placed.columns, results, assign))
 
 
-def _link_tile(tile: pa.Table, search: Search) -> pa.Table:
-    """For each vector with links in a tile, its root there and the number of rows it links to."""
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    is_query, is_target = tile["is_query"].to_numpy(), tile["is_target"].to_numpy()
-    earlier_cells = _rows(tile["earlier_cells"].combine_chunks())
-    vectors = _matrix(tile["vector"].combine_chunks())
-    norms = np.linalg.norm(vectors, axis=1)
-    lines = (vectors @ search.directions(vectors.shape[1], search.lines, 0) / norms[:, None]).T
+def _densest_spot(sample: pa.Table, search: Search) -> pa.Table:
+    """The centre of the largest neighbourhood in a cell's sample, and its estimated size."""
+    vectors = _unit(as_matrix(sample["vector"].combine_chunks()))
+    close = vectors @ vectors.T >= search.min_cosine
+    members = close[close.sum(axis=1).argmax()]
+    size = members.mean() * sample["count"][0].as_py()
+    return pa.table({"size": [size], "centre": [_unit(vectors[members].sum(axis=0))]})
 
-    queries, targets = np.flatnonzero(is_query), np.flatnonzero(is_target)
-    windows = _Windows(lines[:, queries], lines[:, targets], search.half_window)
-    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        block = slice(start, start + _QUERIES_AT_ONCE)
-        passed = windows.collisions(block) >= search.min_collisions
-        # A vector that is on both sides meets each partner twice.
-        passed &= (queries[block, None] < targets) | ~is_query[targets]
-        has_a, has_b = passed.any(axis=1), passed.any(axis=0)
-        a, b, passed = queries[block][has_a], targets[has_b], passed[has_a][:, has_b]
-        # A pair belongs to the first deal that brings it together.
-        for cells in earlier_cells.T:
-            passed &= cells[a, None] != cells[b]
-        if not passed.any():
-            continue
-        passed &= vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b]) >= search.min_cosine
-        links[a] += passed @ copies[b]
-        links[b] += copies[a] @ passed
-        in_a, in_b = np.nonzero(passed)
-        renamed = np.arange(len(nodes))
-        joined, lowest = local_roots(roots[a[in_a]], roots[b[in_b]])
-        renamed[joined] = lowest
-        roots = renamed[roots]
-    return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
+def _first_ball(vectors: pa.ListArray, centres: list[np.ndarray], search: Search) -> list:
+    dimensions, balls = vectors.value_lengths().to_numpy(), np.full(len(vectors), NO_BALL)
+    # The margin keeps rounding from admitting two vectors that are just too far apart.
+    least_cosine = math.cos(math.acos(search.min_cosine) / 2) + 1e-9
+    for dimension in set(map(len, centres)).intersection(dimensions.tolist()):
+        rows = np.flatnonzero(dimensions == dimension)
+        fitting = np.stack([centre for centre in centres if len(centre) == dimension], axis=1)
+        inside = _unit(as_matrix(vectors.take(rows))) @ fitting >= least_cosine
+        balls[rows] = np.where(inside.any(axis=1), inside.argmax(axis=1), NO_BALL)
+    return [balls]
 
-class _Windows:
-    """The targets sorted along every line, and each query's window there as a range of ranks."""
 
-    def __init__(self, queries: np.ndarray, targets: np.ndarray, half_width: float):
-        order = np.argsort(targets, axis=1)
-        sorted_lines = list(zip(np.take_along_axis(targets, order, axis=1), queries))
-        first = [np.searchsorted(line, at - half_width, "left") for line, at in sorted_lines]
-        end = [np.searchsorted(line, at + half_width, "right") for line, at in sorted_lines]
-        self._ranks = np.argsort(order, axis=1).astype(np.uint16)
-        self._first = np.array(first, np.uint16)
-        self._length = np.array(end, np.uint16) - self._first
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
-    def collisions(self, block: slice) -> np.ndarray:
-        """For some queries and all targets, the number of lines on which they collide."""
-        firsts, lengths = self._first[:, block, None], self._length[:, block, None]
-        counts = np.zeros((firsts.shape[1], self._ranks.shape[1]), np.uint8)
-        for ranks, first, length in zip(self._ranks, firsts, lengths):
-            # A rank before the window wraps around to a large unsigned number.
-            counts += (ranks - first < length).view(np.uint8)
-        return counts
 
+def _ball_links(placed: DataFrame, hold: Hold) -> DataFrame:
+    """``node, root, links`` for the pairs within balls."""
+    members, keys = placed.where(f"ball <> {NO_BALL}"), [*_GROUP, "ball"]
+    balls = hold(members.groupBy(*keys).agg(*named(root="min(node)", size="sum(copies)")))
+    sized = lookup_join(members, balls, keys, "inner", spread_by="node")
+    return sized.selectExpr("node", "root", "size - copies AS links")
 
-def _rows(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), len(lists[0]))
 
+def _tile_links(placed: DataFrame, search: Search, hold: Hold) -> DataFrame:
+    """``node, root, links`` for all other pairs, once per vector and tile.
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors as doubles, each scaled by a power of two so that no product overflows."""
-    values = _rows(vectors).astype(np.float64)
-    _, exponents = np.frexp(np.abs(values).max(axis=1, keepdims=True))
-    return np.ldexp(values, -exponents)
+    A crowded cell is cut into parts, and a tile is a pair of them. The cell's largest ball, its
+    core, has the last parts, which need no tiles with each other.
+    """
+    entries = placed.selectExpr("*", "posexplode(cells) AS (deal, cell)")
+    largest = f"max(struct(count, ball)) FILTER (WHERE ball <> {NO_BALL})"
+    sizes = entries.groupBy(*_CELL, "ball").count().groupBy(*_CELL)
+    sizes = sizes.agg(*named(size="sum(count)", core=largest))
+    crowded = sizes.where(f"size > {2 * search.cell_rows}").selectExpr(
+        *_CELL,
+        "core.ball AS core",
+        f"ceil(core.count / {search.cell_rows}) AS core_parts",
+        f"ceil((size - coalesce(core.count, 0)) / {search.cell_rows}) AS rest_parts",
+    )
+    cut = lookup_join(entries, hold(crowded), _CELL, "left", spread_by="node")
+    cut = cut.fillna({"core_parts": 0, "rest_parts": 1}).selectExpr(
+        "*",
+        """IF(ball = core, rest_parts + pmod(hash(node), core_parts), pmod(hash(node), rest_parts))
+            AS part""",
+        "IF(ball = core, rest_parts, rest_parts + core_parts) AS partners",
+    )
+    other = "explode(sequence(0, partners - 1)) AS other"
+    tiles = cut.where("partners > 0").selectExpr("*", other).selectExpr(
+        *_CELL,
+        "sort_array(array(part, other)) AS parts",
+        "part <= other AS is_query",
+        "part >= other AS is_target",
+        "slice(cells, 1, deal) AS earlier_cells",
+        "node",
+        "copies",
+        "ball",
+        "vector",
+    )
+    schema = "node BIGINT, root BIGINT, links BIGINT"
+    return tiles.groupBy(*_CELL, "parts").applyInArrow(lambda tile: link_tile(tile, search), schema)

@@ -3,8 +3,10 @@ import math
 import numpy as np
 import pytest
 
-from closebook.llm.embeddings import Search, near_duplicates
+from closebook.llm.collisions import Search
+from closebook.llm.embeddings import near_duplicates
 from tests.llm.support import by_id, smallest_reachable
+from tests.support.metrics import steps_run
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
 
@@ -22,7 +24,7 @@ def frame(spark, vectors, labels):
 def test_links_and_groups_equal_a_comparison_of_all_pairs(spark, as_if_large, cell_rows):
     draw = np.random.default_rng(0)
     centres = draw.standard_normal((60, 32))
-    crowd = centres[0] + 0.12 * draw.standard_normal((220, 32))
+    crowd = centres[0] + 0.18 * draw.standard_normal((600, 32))
     scattered = centres[draw.integers(60, size=300)] + 0.25 * draw.standard_normal((300, 32))
     vectors = np.concatenate([crowd, scattered, scattered[:40], 3 * crowd[:5]])
     labels = draw.integers(2, size=len(vectors))
@@ -45,6 +47,16 @@ def test_recall_holds_right_at_the_threshold_and_nothing_below_links(spark, cosi
     assert least <= result.agg({"n_links": "avg"}).first()[0] <= most
 
 
+def test_a_huge_group_of_near_copies_costs_only_its_size(spark):
+    draw, size = np.random.default_rng(2), 20_000
+    vectors = draw.standard_normal(16) + 0.01 * draw.standard_normal((size, 16))
+    table = frame(spark, vectors, np.zeros(size, int))
+    with steps_run(spark) as steps:
+        result = near_duplicates(table, search=Search(cell_rows=100))
+        assert result.select("n_links", "component_id").distinct().collect() == [(size - 1, 0)]
+    assert max(step.rows for step in steps) <= 2 * size
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(vector, 1) for vector in broken * 2] + [([1.0, 2.0], None)] * 2
