@@ -28,6 +28,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The full address of what Spark means by a path, for libraries that lack its defaults."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
