@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from closebook.llm.batches import bounds_of, owners
+from closebook.llm.batches import owners
 
 BLOCK_SIZE = 64
 _FIRST_BLOCKS = 4

@@ -13,7 +13,6 @@ import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from closebook.functions.sql import literal, literals
 from closebook.llm.batches import carried, column, text_column

@@ -14,6 +14,7 @@ from closebook.llm.batches import column, text_column
 from closebook.llm.warc_source import RECORDS, WarcDataSource
 from closebook.operators.skew import lookup_join
 from closebook.session import use_all_cores
+from closebook.sources.files import Files
 from closebook.sources.scratch import materialized
 
 # The revisit profile of the WARC 1.1 standard, and the base32 alphabet of RFC 4648.
@@ -47,7 +48,7 @@ def read_warc(
     register(spark)
     known = from_arrow_schema(RECORDS)
     records = spark.read.load(
-        path,
+        Files(spark, path).uri(path),
         "warc",
         StructType([known[name] for name in columns]),
         partition_bytes=spark._jconf.filesMaxPartitionBytes(),
@@ -91,7 +92,7 @@ def write_pages(
     with materialized(repeated.where("copies > 1").drop("copies")) as originals:
         joined = lookup_join(rows, originals, ["content"], "left", spread_by="page_id")
         records = _records(joined, (crawled_at or datetime.now(UTC)).astimezone(UTC))
-        records.write.save(path, "warc", "append", **options)
+        records.write.save(Files(pages.sparkSession, path).uri(path), "warc", "append", **options)
 
 
 def page_id_of(record_id: str) -> Column:
