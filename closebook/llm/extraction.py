@@ -53,9 +53,10 @@ def extract_text(
 
     A page has up to ``PARTNERS`` on its host: of its neighbours in path order, those with the
     longest common path prefix, then the closer, then the earlier. A line goes if it is shared with
-    two of them, or with the only one. Inside a marked article it must be shared with all, and at
-    least two. Copies are no partners: equal pages of a host count as one, and a page that holds all
-    of another, or over half of its article, is passed over.
+    two of them, or with the only one. Articles may quote the same line by chance, so inside a
+    marked article it must be shared with all neighbours on both sides, and at least two. Copies are
+    no partners: equal pages of a host count as one, and a page that holds all of another, or over
+    half of its article, is passed over.
 
     A null or empty html gives an empty text. A page whose url is null or has no host has no
     partners, and keeps what its markup leaves. Pages of any length are read whole, every repeated
@@ -155,7 +156,7 @@ def _template_lines(page: dict, nearest: list[dict]) -> list[bool]:
         for place in places:
             votes[place] += 1
         partners += 1
-        if partners == PARTNERS:
+        if partners == PARTNERS and not page["in_article"]:
             break
     needed = max(partners, 2) if page["in_article"] else 1 if partners == 1 else 2
     return [count >= needed for count in votes]
