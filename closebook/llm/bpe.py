@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from closebook.llm.batches import annotate, bounds_of, column, strings, text_column, utf8_bytes
 from closebook.llm.bpe_words import BYTE_OF, SPECIAL_MARK, WordCutter, chunks, token_bytes
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 _IDS = pa.list_(pa.int32())
 _NO_SYMBOL = -1
