@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from closebook.operators import arr, expenses, flash, locks, retention, routing, workforce
 from closebook.operators.live import Crm
 from closebook.operators.series import calendar_months
+from closebook.operators.skew import HotKeys
 from closebook.periods import FIRST_REPORTED_MONTH, RUN_DATE, last_closed_month, month_start
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Warehouse
@@ -48,11 +49,13 @@ class Books:
     @cached_property
     def crm(self) -> Crm:
         """Deals as extracted, with their accounts, contract schedule and rates."""
+        deals = self.table("crm_opportunities")
         return Crm(
-            deals=self.table("crm_opportunities"),
+            deals=deals,
             accounts=self.table("crm_accounts"),
             schedule=self.table("crm_nacv"),
             rates=self.table("fx_rates"),
+            hot_accounts=HotKeys(deals, ["account_id"]),
         )
 
     @cached_property

@@ -23,7 +23,7 @@ from closebook.functions.sql import literal, named, projection
 from closebook.functions.stages import IS_BOOKED, IS_PENDING, IS_WON
 from closebook.functions.text import is_label, mentions
 from closebook.operators.bloom import roughly_among
-from closebook.operators.skew import lookup_join
+from closebook.operators.skew import HotKeys, lookup_join
 from closebook.periods import horizon
 from closebook.session import fits_broadcast
 
@@ -54,12 +54,13 @@ _CONVERTED = {
 
 @dataclass(frozen=True)
 class Crm:
-    """The four CRM tables, from whatever source."""
+    """The four CRM tables, from whatever source, and if known the accounts with most deals."""
 
     deals: DataFrame
     accounts: DataFrame
     schedule: DataFrame
     rates: DataFrame
+    hot_accounts: HotKeys | None = None
 
     def with_deals(self, deals: DataFrame) -> "Crm":
         """The same accounts, schedule and rates around other deals."""
@@ -71,7 +72,7 @@ class Crm:
         Accounts that do not fit a broadcast are cut down to the batch while being scanned, so that
         it does not cost a shuffle of them all.
         """
-        return replace(self, deals=deals, accounts=_cut_down(self.accounts, deals, "account_id"))
+        return Crm(deals, _cut_down(self.accounts, deals, "account_id"), self.schedule, self.rates)
 
 
 def first_period_nacv(schedule: DataFrame) -> DataFrame:
@@ -95,10 +96,12 @@ def with_total(deals: DataFrame) -> DataFrame:
     )
 
 
-def with_account(deals: DataFrame, accounts: DataFrame, how: str = "inner") -> DataFrame:
+def with_account(
+    deals: DataFrame, accounts: DataFrame, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Add the present customer key, name, geo and tier of each deal's account."""
     columns = accounts.selectExpr("account_id", "ucid", "account_name", "geo", "tier")
-    return lookup_join(deals, columns, ["account_id"], how, spread_by="opportunity_id")
+    return lookup_join(deals, columns, ["account_id"], how, "opportunity_id", hot)
 
 
 def with_nacv(deals: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -130,7 +133,8 @@ def booked_deals(
     It must close between ``start`` and ``end``, where given, and within the run date's horizon.
     Deals that are deleted, lack the delete flag or lack an account are left out.
     """
-    return with_account(with_total(_closed(crm.deals, run_date, start, end)), crm.accounts)
+    closed = with_total(_closed(crm.deals, run_date, start, end))
+    return with_account(closed, crm.accounts, hot=crm.hot_accounts)
 
 
 def booked_totals(

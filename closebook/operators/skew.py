@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import threading
 from collections.abc import Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,19 +31,36 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
     return f"{fingerprint} IN ({literals(row.fingerprint for row in hottest)})"
 
 
+class HotKeys:
+    """``hot_key_test`` of one table, run when it is first needed and then shared by its joins."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._test, self._running = cache(partial(hot_key_test, rows, keys)), threading.Lock()
+
+    def __call__(self) -> str | None:
+        with self._running:
+            return self._test()
+
+
 def lookup_join(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, spread_by: str
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: str,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left or left semi join of many rows to a dimension with few rows per key.
 
     A dimension within the broadcast threshold is broadcast. Beyond it the join is shuffled, and
     the rows of hot keys are salted over all partitions, each of which gets a copy of just their
     dimension rows. The salt is a hash of ``spread_by``, one or more columns that vary within a
-    key, so a retried task sends every row to the same place again.
+    key, so a retried task sends every row to the same place again. Without the ``hot_keys`` of the
+    table that the rows come from, the rows themselves are sampled.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
-    is_hot = hot_key_test(rows, keys)
+    is_hot = hot_keys() if hot_keys else hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(dimension, list(keys), how)
     salts = f"IF({is_hot}, {_salt_count(rows)}, 1)"

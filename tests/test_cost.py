@@ -2,7 +2,7 @@
 
 import pytest
 
-from closebook.operators import bloom
+from closebook.operators import bloom, skew
 from closebook.operators.hierarchy import connected_components
 from closebook.plans import close, crm, streams
 from closebook.plans.definitions import definition
@@ -78,6 +78,13 @@ def test_the_balances_are_scanned_at_most_three_times(spark, data_root, job):
     assert sum("reported_figures.parquet" in step.description for step in steps) <= 1
 
 
+def test_a_close_samples_the_deals_for_hot_accounts_once(spark, as_if_large, run, monkeypatch):
+    sampled = []
+    monkeypatch.setattr(skew, "hot_key_test", lambda rows, keys: sampled.append(keys))
+    run(close.monthly_close, flash_rows=[{}], crm_accounts=[{}], crm_opportunities=[{}])
+    assert sampled.count(["account_id"]) == 1
+
+
 def test_graph_passes_leave_only_their_result_behind(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("closebook.sources.scratch._shared_root", lambda _: str(tmp_path))
     result = connected_components(spark.range(40).selectExpr("id AS a", "id + 1 AS b"))
