@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closebook.operators import arr, expenses, flash, locks, retention, routing, workforce
 from closebook.operators.live import Crm
 from closebook.operators.series import calendar_months
-from closebook.operators.skew import HotKeys
+from closebook.operators.skew import shared_hot_keys
 from closebook.periods import FIRST_REPORTED_MONTH, RUN_DATE, last_closed_month, month_start
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Warehouse
@@ -55,7 +55,7 @@ class Books:
             accounts=self.table("crm_accounts"),
             schedule=self.table("crm_nacv"),
             rates=self.table("fx_rates"),
-            hot_accounts=HotKeys(deals, ["account_id"]),
+            hot_accounts=shared_hot_keys(deals, ["account_id"]),
         )
 
     @cached_property

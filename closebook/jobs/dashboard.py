@@ -23,18 +23,25 @@ def refresh_dashboard(draft: Draft, books: Books) -> DataFrame:
     applied here: that is the close's decision.
     """
     with workspace(books.spark) as hold:
-        momentum = arr.arr_momentum(books.balances, books.balance_months)
-        bookings, expense, *_ = concurrently(
+        bookings, expense, _ = concurrently(
             books.spark,
             lambda: draft.replace("tab_bookings", _bookings_tab(books)),
             lambda: hold(books.sales_and_marketing_expense),
-            lambda: draft.replace("tab_retention", _retention_tab(books, hold)),
-            partial(draft.replace, "tab_recurring_revenue", momentum),
+            partial(_write_revenue_tabs, draft, books, hold),
         )
         draft.replace("tab_efficiency", _efficiency_tab(books, bookings, expense))
         return draft.replace("headlines", _headlines(draft, books.locks))
 
 
+def _write_revenue_tabs(draft: Draft, books: Books, hold: Hold) -> None:
+    momentum = arr.arr_momentum(books.balances, books.balance_months)
+    concurrently(
+        books.spark,
+        partial(draft.replace, "tab_recurring_revenue", momentum),
+        lambda: draft.replace("tab_retention", _retention_tab(books, hold)),
+    )
+
+
 def _bookings_tab(books: Books) -> DataFrame:
     """Won and pending bookings at the finest grain that the tab's filters can ask for."""
     filters = ("is_closed_won", *reports.FILTER_DIMENSIONS, "new_vs_existing")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -12,86 +13,106 @@ from closebook.functions.sql import literal, literals, named
 from closebook.operators import arr, checks, reports, retention, workforce
 from closebook.operators.series import calendar_months
 from closebook.periods import last_closed_month, month_end, month_start
-from closebook.session import concurrently
+from closebook.session import concurrently, once
 from closebook.sources.scratch import Hold
 
 _BOOKING_KEYS = ["period", "data_source", "geo", "new_vs_existing"]
 
 
+class _Revenue(NamedTuple):
+    by_product: DataFrame
+    by_customer: DataFrame
+    retention: DataFrame
+
+
 class MonthFigures:
     """A month's bookings, ARR, retention and headcount, and what others reported for it.
 
     The last closed month takes the newest balances and the latest lock. An earlier month takes
-    those on or before it, so nothing that came later is published under its name.
+    those on or before it, so nothing that came later is published under its name. Each figure is
+    written down when a check first needs it, so no check waits for the figures of another.
     """
 
     def __init__(self, books: Books, month: date, facts: Callable[[], DataFrame], hold: Hold):
         """``facts`` gives the unified facts, or at least those of the month."""
-        self.books, self.month = books, month
+        self.books, self.month, self._hold = books, month, hold
         self._is_past = month < last_closed_month(books.run_date)
         self._open_month = month_start(books.run_date)
-
-        def bookings() -> DataFrame:
-            wanted = facts().where(f"period IN ({literals([month, self._open_month])})")
-            return hold(reports.bookings_by(reports.won(wanted), [*_BOOKING_KEYS, "is_closed_won"]))
-
-        def headcount() -> DataFrame:
-            months = calendar_months(books.spark, month, month)
-            return hold(workforce.headcount_monthly(books.table("hr_employees"), months))
-
-        self._bookings, self._headcount, _ = concurrently(
-            books.spark, bookings, headcount, lambda: self._read_balances(hold)
-        )
+        self._bookings = once(lambda: self._total_bookings(facts()))
+        self._newest_date = once(self._find_balance_date)
+        self._revenue = once(self._read_balances)
+        self._headcount = once(self._count_heads)
+        self._lines = once(self._read_reported)
 
     def reports(self) -> dict[str, DataFrame]:
         """What is published of each metric."""
-        recurring = f"CAST(coalesce(arr, 0) AS {CENTS_TOTAL}) AS arr"
+        revenue, total = self._revenue(), f"CAST(coalesce(arr, 0) AS {CENTS_TOTAL}) AS arr"
         return {
             "acv_history": self._booked(self.month).drop("is_closed_won"),
             "acv_live": self._booked(self._open_month).drop("is_closed_won"),
-            "arr": self._recurring.selectExpr("balance_date", "geo", "product", recurring),
-            "retention": retention.retention_trend(self._retention),
-            "headcount": self._headcount,
+            "arr": revenue.by_product.selectExpr("balance_date", "geo", "product", total),
+            "retention": retention.retention_trend(revenue.retention),
+            "headcount": self._headcount(),
         }
 
     def checks(self) -> dict[str, Callable[[], DataFrame]]:
         """The checks that the close depends on, each planned when it is called."""
-        books, lines = self.books, self._lines
-        crm, run_date = books.crm, books.run_date
+        books, revenue = self.books, self._revenue
+        crm, uploads, run_date = books.crm, books.current_uploads, books.run_date
         locks = books.locks.up_to(self.month) if self._is_past else books.locks
-        approved = self._booked(self.month).where("data_source = 'flash'")
-        own = lines.where(f"{period_of('report_month')} = {literal(self.month)}")
         open_month = self._open_month, month_end(run_date)
-        uploads = books.current_uploads
+
+        def approved() -> DataFrame:
+            return self._booked(self.month).where("data_source = 'flash'")
+
+        def own() -> DataFrame:
+            return self._lines().where(f"{period_of('report_month')} = {literal(self.month)}")
+
+        def arr_total() -> DataFrame:
+            lines = self._lines()
+            return checks.arr_total(revenue().by_product, self._newest_date(), lines)
+
         return {
-            "acv_history": lambda: checks.acv_history(approved, own),
+            "acv_history": lambda: checks.acv_history(approved(), own()),
             "live_vs_flash": lambda: checks.live_vs_flash(uploads, crm, locks, run_date),
             "fx_coverage": lambda: checks.fx_coverage(crm, run_date, *open_month),
-            "arr_total": lambda: checks.arr_total(self._recurring, self._balance_date, lines),
-            "watchlist": lambda: checks.watchlist(self._customer_arr, checks.watched(own)),
-            "retention": lambda: checks.customer_retention(self._retention, own),
-            "headcount": lambda: checks.headcount(self._headcount, own),
+            "arr_total": arr_total,
+            "watchlist": lambda: checks.watchlist(revenue().by_customer, checks.watched(own())),
+            "retention": lambda: checks.customer_retention(revenue().retention, own()),
+            "headcount": lambda: checks.headcount(self._headcount(), own()),
         }
 
     def _booked(self, month: date) -> DataFrame:
-        return self._bookings.where(f"period = {literal(month)}")
+        return self._bookings().where(f"period = {literal(month)}")
+
+    def _total_bookings(self, facts: DataFrame) -> DataFrame:
+        wanted = reports.won(facts.where(f"period IN ({literals([self.month, self._open_month])})"))
+        return self._hold(reports.bookings_by(wanted, [*_BOOKING_KEYS, "is_closed_won"]))
 
-    def _read_balances(self, hold: Hold) -> None:
-        books, last_day = self.books, month_end(self.month) if self._is_past else date.max
-        newest = [day for day in books.balance_dates if day <= last_day][-1:]
-        by_product = books.balances_on(newest).groupBy("balance_date", "geo", "product")
+    def _find_balance_date(self) -> date | None:
+        last_day = month_end(self.month) if self._is_past else date.max
+        return max((day for day in self.books.balance_dates if day <= last_day), default=None)
 
+    def _read_balances(self) -> _Revenue:
+        books, hold, newest = self.books, self._hold, self._newest_date()
+        snapshot = books.balances_on([newest] if newest else [])
+        products = snapshot.groupBy("balance_date", "geo", "product").agg(*named(arr="sum(arr)"))
         days = retention.dates_needed(books.balance_dates, [self.month])
         months = arr.months_of(books.spark, days)
         customers = arr.customer_monthly_arr(books.balances_on(days), months)
-
-        periods = literals([self.month, *map(month_start, newest)])
-        lines = books.table("reported_figures").where(f"{period_of('report_month')} IN ({periods})")
-        self._recurring, self._customer_arr, self._lines = concurrently(
+        by_product, by_customer = concurrently(
             books.spark,
-            lambda: hold(by_product.agg(*named(arr="sum(arr)"))),
+            lambda: hold(products),
             lambda: hold(customers.select("period", "ucid", "arr")),
-            lambda: hold(lines),
         )
-        self._balance_date = max(newest, default=None)
-        self._retention = hold(retention.customer_retention(self._customer_arr, months))
+        retained = hold(retention.customer_retention(by_customer, months))
+        return _Revenue(by_product, by_customer, retained)
+
+    def _count_heads(self) -> DataFrame:
+        months = calendar_months(self.books.spark, self.month, self.month)
+        return self._hold(workforce.headcount_monthly(self.books.table("hr_employees"), months))
+
+    def _read_reported(self) -> DataFrame:
+        periods = literals([self.month, month_start(self._newest_date() or self.month)])
+        figures = self.books.table("reported_figures")
+        return self._hold(figures.where(f"{period_of('report_month')} IN ({periods})"))

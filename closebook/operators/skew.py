@@ -1,19 +1,19 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import threading
-from collections.abc import Sequence
-from functools import cache, partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.sql import literals
-from closebook.session import fits_broadcast
+from closebook.session import fits_broadcast, once
 
 SAMPLE_SHARE = 0.01
 MIN_HOT_ROWS = 1000
 MAX_HOT_KEYS = 1000
 
+HotKeys = Callable[[], str | None]
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """A SQL condition that holds for the most frequent keys, or None if no key is frequent.
@@ -31,15 +31,9 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
     return f"{fingerprint} IN ({literals(row.fingerprint for row in hottest)})"
 
 
-class HotKeys:
+def shared_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """``hot_key_test`` of one table, run when it is first needed and then shared by its joins."""
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._test, self._running = cache(partial(hot_key_test, rows, keys)), threading.Lock()
-
-    def __call__(self) -> str | None:
-        with self._running:
-            return self._test()
+    return once(lambda: hot_key_test(rows, keys))
 
 
 def lookup_join(

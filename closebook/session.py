@@ -1,7 +1,9 @@
 """Session settings, and helpers that depend on how a session is configured."""
 
+import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -49,6 +51,17 @@ def use_all_cores(frame: DataFrame, up_to_mb_per_core: int = 4) -> DataFrame:
     return frame.repartition(cores)
 
 
+def once(action: Callable[[], Any]) -> Callable[[], Any]:
+    """An action that runs when its result is first asked for, however many threads ask."""
+    remembered, running = cache(action), threading.Lock()
+
+    def result() -> Any:
+        with running:
+            return remembered()
+
+    return result
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
