@@ -6,6 +6,10 @@ vectors over it. Any other word has weight 1 in a dimension of its own: it match
 dilutes, so one stray word in a long text counts for little. A block-max index finds the examples of
 highest cosine exactly. Their vote, weighted by cosine, is mapped to a probability that is fitted on
 each example's vote without itself.
+
+An inflected insult is spread over many forms, each too rare to be learned. The vocabulary therefore
+also holds stems, on the pooled evidence of their forms, and a word that it does not list counts as
+its longest listed stem.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,8 +33,10 @@ from closebook.sources.scratch import Hold, workspace
 THRESHOLD = 0.7
 # A term's examples must be toxic this often, at this rate of false discoveries.
 MIN_TOXIC_SHARE = 0.5
-MIN_TOXIC_EXAMPLES = 2
 FALSE_DISCOVERY_RATE = 0.1
+# A stem is so many letters of a longer word, and is written with a mark that no word holds.
+STEM_LETTERS = range(4, 9)
+STEM_MARK = "-"
 # A weight that votes for neither label, so that a few distant neighbours decide little.
 ABSTENTION = 1.0
 
@@ -90,7 +96,8 @@ def fit_toxicity(
 
     The model is sent to every task, so it is bounded: at most ``max_examples`` labels are drawn, by
     a hash of the id, and indexed in that order up to ``max_postings`` over ``max_terms`` terms.
-    Near copies with the same label count once, so that one text cannot outvote the others.
+    Near copies with the same label count once, so that one text cannot outvote the others, and no
+    term is learned from a single example.
 
     Null labels, null ids and labels without a document are ignored, and of conflicting labels the
     toxic one holds. Without any examples, every text scores 0.5.
@@ -171,7 +178,23 @@ def _without_near_copies(examples: DataFrame, hold: Hold) -> DataFrame:
 
 
 def _select_terms(examples: DataFrame, max_terms: int, hold: Hold) -> pa.Array:
-    """The terms that toxic examples hold too often for chance, by the Benjamini-Hochberg rule."""
+    """The words that the labels tie to toxicity, and then as many such stems as have room."""
+    words = hold(_word_counts(examples))
+    (chance,) = words.selectExpr("coalesce((sum(toxic) + 1) / (sum(total) + 2), 0.5D)").first()
+    lengths = f"sequence({STEM_LETTERS[0]}, least({STEM_LETTERS[-1]}, length(term) - 1))"
+    stem = F.expr(f"explode(transform({lengths}, n -> concat(left(term, n), '{STEM_MARK}')))")
+    forms = words.where(f"length(term) > {STEM_LETTERS[0]}").withColumn("term", stem)
+    whole, stems = concurrently(
+        examples.sparkSession,
+        lambda: _significant(words, chance, max_terms),
+        lambda: _significant(hold(_pooled(forms)), chance, max_terms),
+    )
+    return pa.array([*whole, *stems][:max_terms], pa.large_string())
+
+
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """Per ``term``, its ``toxic`` and ``total`` examples, and the toxic ones' extreme id hashes."""
+    names = ["term", "toxic", "total", "lowest", "highest"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, 4 << 20):
@@ -179,28 +202,39 @@ def _select_terms(examples: DataFrame, max_terms: int, hold: Hold) -> pa.Array:
             encoded = words.values.dictionary_encode()
             terms = encoded.dictionary.cast(pa.string())
             bounds, held, _ = _tally(owners(words.bounds), encoded.indices.to_numpy(), len(piece))
-            toxic = piece["toxic"].to_numpy(zero_copy_only=False)[owners(bounds)]
+            holders = owners(bounds)
+            toxic = piece["toxic"].to_numpy(zero_copy_only=False)[holders]
             counts = [np.bincount(found, minlength=len(terms)) for found in (held[toxic], held)]
-            yield pa.record_batch([terms, *counts], ["term", "toxic", "total"])
+            hashes, limits = piece["hash"].to_numpy()[holders[toxic]], np.iinfo(np.int64)
+            lowest, highest = np.full(len(terms), limits.max), np.full(len(terms), limits.min)
+            np.minimum.at(lowest, held[toxic], hashes)
+            np.maximum.at(highest, held[toxic], hashes)
+            yield pa.record_batch([terms, *counts, lowest, highest], names)
+
+    rows = use_all_cores(examples.selectExpr("text", "toxic", "xxhash64(id) AS hash"))
+    schema = "term STRING, toxic BIGINT, total BIGINT, lowest BIGINT, highest BIGINT"
+    return _pooled(rows.mapInArrow(count, schema))
 
-    partial = use_all_cores(examples.select("text", "toxic"))
-    partial = partial.mapInArrow(count, "term STRING, toxic BIGINT, total BIGINT")
-    counts = hold(partial.groupBy("term").agg(*named(toxic="sum(toxic)", total="sum(total)")))
-    chance, tested = counts.selectExpr(
-        "(sum(toxic) + 1) / (sum(total) + 2)", f"count_if(total >= {MIN_TOXIC_EXAMPLES})"
-    ).first()
-    if not tested:
-        return pa.array([], pa.large_string())
 
+def _pooled(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(
+        *named(toxic="sum(toxic)", total="sum(total)", lowest="min(lowest)", highest="max(highest)")
+    )
+
+
+def _significant(counts: DataFrame, chance: float, limit: int) -> list[str]:
+    """The terms that toxic examples hold too often for chance, by the Benjamini-Hochberg rule."""
     # The Chernoff bound: chance gives so many toxic examples with probability below exp(-surprise).
     surprise = f"""toxic * ln(toxic / total / {chance}D)
         + (total - toxic) * coalesce(ln((1 - toxic / total) / {1 - chance}D), 0)"""
-    leaning = counts.where(f"toxic >= greatest({MIN_TOXIC_EXAMPLES}, {MIN_TOXIC_SHARE} * total)")
+    in_several_toxic_examples = "lowest < highest"
+    leaning = counts.where(f"{in_several_toxic_examples} AND toxic >= {MIN_TOXIC_SHARE} * total")
     ranked = leaning.select("term", *named(surprise=surprise)).orderBy(F.desc("surprise"), "term")
-    best = ranked.take(max_terms)
-    allowed = FALSE_DISCOVERY_RATE * np.arange(1, len(best) + 1) / tested
+    if not (best := ranked.take(limit)):
+        return []
+    allowed = FALSE_DISCOVERY_RATE * np.arange(1, len(best) + 1) / counts.where("total > 1").count()
     passing = np.flatnonzero(np.exp([-row.surprise for row in best]) <= allowed)
-    return pa.array([row.term for row in best[: passing.max(initial=-1) + 1]], pa.large_string())
+    return [row.term for row in best[: passing.max(initial=-1) + 1]]
 
 
 def _inverse_frequencies(rows: DataFrame, vocabulary: pa.Array) -> np.ndarray:
@@ -245,12 +279,25 @@ def _words(texts: pa.Array) -> Words:
 def _count_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[Sparse, np.ndarray]:
     """How often each text holds each term, and how many other words it has."""
     words = _words(texts)
-    rows, terms = owners(words.bounds), pc.index_in(words.values, vocabulary)
+    encoded = words.values.dictionary_encode()
+    rows = owners(words.bounds)
+    terms = _term_numbers(encoded.dictionary, vocabulary).take(encoded.indices)
     known = terms.is_valid().to_numpy(zero_copy_only=False)
     n_others = np.diff(words.bounds) - np.bincount(rows[known], minlength=len(texts))
     return _tally(rows[known], terms.drop_null().to_numpy(), len(texts)), n_others
 
 
+def _term_numbers(words: pa.Array, vocabulary: pa.Array) -> pa.Array:
+    """Each word's place in the vocabulary, or else that of its longest stem there, or null."""
+    letters, choices = pc.utf8_length(words), [pc.index_in(words, vocabulary)]
+    mark, nothing = pa.scalar(STEM_MARK, words.type), pa.scalar("", words.type)
+    for length in reversed(STEM_LETTERS):
+        longer = pc.if_else(pc.greater(letters, length), words, None)
+        stems = pc.utf8_slice_codeunits(longer, 0, length)
+        choices.append(pc.index_in(pc.binary_join_element_wise(stems, mark, nothing), vocabulary))
+    return pc.coalesce(*choices)
+
+
 def _tally(rows: np.ndarray, terms: np.ndarray, n_rows: int) -> Sparse:
     """The bounds of each row, its distinct terms in order, and how often each occurs."""
     keys, counts = np.unique(rows << 32 | terms, return_counts=True)

@@ -5,7 +5,7 @@ import pytest
 
 from closebook.llm.batches import bounds_of
 from closebook.llm.block_max import BlockMaxIndex
-from closebook.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from closebook.llm.toxicity import STEM_MARK, THRESHOLD, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 # Insults that are made up for the test.
@@ -43,7 +43,28 @@ def test_held_out_texts_are_judged_right_with_evidence(spark, model):
 
 
 def test_the_words_of_one_much_copied_text_do_not_become_toxic(model):
-    assert sorted(model.vocabulary.to_pylist()) == sorted(INSULTS)
+    stems = [word[:n] + STEM_MARK for word in INSULTS for n in range(4, min(len(word), 9))]
+    assert sorted(model.vocabulary.to_pylist()) == sorted(INSULTS + stems)
+
+
+def test_forms_that_no_example_holds_are_known_by_their_stem(spark):
+    def inflected(seed):
+        endings = [f"{ending}{seed}" for ending in prose(-seed, 3).split()] if seed % 8 == 0 else []
+        return " ".join([prose(seed, 100), *(f"zürgel{ending}" for ending in endings)])
+
+    verdicts = labels(spark, [(n, int(n % 8 == 0)) for n in range(160)])
+    model = fit_toxicity(documents(spark, list(map(inflected, range(160)))), verdicts)
+    seeds = range(1000, 1080)
+    *rows, bare = by_id(score_toxicity(documents(spark, [*map(inflected, seeds), "zürg"]), model))
+    assert [row.score >= THRESHOLD for row in rows] == [seed % 8 == 0 for seed in seeds]
+    assert bare.toxic_terms == []
+
+
+def test_many_forms_in_one_example_make_no_stem(spark):
+    texts = [prose(seed, 100) for seed in range(40)]
+    texts[0] += "".join(f" teapot{n}" for n in range(50))
+    verdicts = labels(spark, [(n, int(n == 0)) for n in range(40)])
+    assert len(fit_toxicity(documents(spark, texts), verdicts).vocabulary) == 0
 
 
 def test_texts_are_read_whole_and_a_stray_word_is_diluted(spark, model):
