@@ -4,13 +4,16 @@ Every window of every benchmark text goes into one Aho-Corasick automaton, and e
 scanned once, where it lies. The automaton reads words rather than characters: each word is spelt
 as three digits of its number in the benchmark's vocabulary. That keeps the automaton small, and
 the place of a match is the number of a word, which leads back to the original text.
+
+A benchmark whose automaton would not fit a task is cut into portions. The corpus is then sieved
+once for the passages that may hold a window, and each portion's automaton scans only those.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
-from functools import cached_property
-from itertools import pairwise
+from functools import cached_property, partial
+from itertools import islice, pairwise
 
 import ahocorasick
 import numpy as np
@@ -21,10 +24,12 @@ from pyspark.sql import functions as F
 
 from closebook.functions.sql import named
 from closebook.llm.batches import annotate, carried, column, text_column, utf8_bytes
+from closebook.llm.window_sieve import PASSAGES, WindowSieve
 from closebook.llm.words import FOLDED, Words, split_words
+from closebook.operators.bloom import roughly_among, surely_not_among
 from closebook.operators.frames import stack
 from closebook.operators.skew import lookup_join
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import materialize, workspace
 
 _DIGITS = 3
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
@@ -37,6 +42,8 @@ _RESULTS = pa.schema(
     ]
 )
 
+Portion = list[tuple[str, bytes]]
+
 
 def find_contamination(
     docs: DataFrame,
@@ -57,7 +64,7 @@ def find_contamination(
     original, ends exclusive) and ``contaminated``: some words, at least ``min_share``, are hit.
 
     An automaton holds up to ``automaton_words`` windows of about 2 kB each. A larger benchmark
-    takes one more scan for each such portion, and gives the same result.
+    gives the same result, and reads the corpus at most four times however many automata it takes.
 
     Null and empty texts have no words, on either side, so such a document is clean, as all are
     against an empty benchmark. Texts of any length are scanned whole, and repeated documents each
@@ -73,16 +80,14 @@ def find_contamination(
         F.coalesce(text_column(item_id), F.lit("")),
         F.explode(F.array(*map(text_column, item_texts))),
     )
-    scanners = (_Scanner(part, window) for part in _portions(items, window, automaton_words))
-    first = next(scanners)
+    portions = partial(_portions, items, window, automaton_words)
+    first, *more = islice(portions(), 2)
     inputs = [F.col("text")]
-    if others := [_hits_by_digest(rows, scanner) for scanner in scanners]:
-        found = stack(*others).groupBy("digest")
-        found = found.agg(*named(earlier="collect_set(struct(item_ids, spans))"))
-        rows = lookup_join(rows, found, ["digest"], "left", spread_by="string(kept)")
-        inputs.append(F.col("earlier"))
+    if more:
+        rows = _with_earlier(rows, _hits_by_digest(rows, portions, window))
+        first, inputs = [], [*inputs, F.col("earlier")]
 
-    scanned = annotate(rows, inputs, ["kept"], _RESULTS, first)
+    scanned = annotate(rows, inputs, ["kept"], _RESULTS, _Scanner(first, window))
     enough = f"n_hit * {min_share.denominator} >= n_words * {min_share.numerator}"
     return scanned.select(
         *(F.col("kept")[name].alias(name) for name in names),
@@ -91,7 +96,7 @@ def find_contamination(
     )
 
 
-def _portions(items: DataFrame, window: int, limit: int) -> Iterator[list[tuple[str, bytes]]]:
+def _portions(items: DataFrame, window: int, limit: int) -> Iterator[Portion]:
     """The normalised items in lists of bounded size. A longer item is cut with an overlap."""
     portion, size = [], 0
     for item_id, text in items.toLocalIterator():
@@ -106,16 +111,40 @@ def _portions(items: DataFrame, window: int, limit: int) -> Iterator[list[tuple[
     yield portion
 
 
-def _hits_by_digest(rows: DataFrame, scanner: "_Scanner") -> DataFrame:
-    scanned = annotate(rows, [F.col("text")], ["digest"], _RESULTS, scanner)
-    return materialize(scanned.where("n_hit > 0"))
+def _texts(portion: Portion) -> pa.Array:
+    return pa.array([text for _, text in portion], pa.binary())
+
+
+def _hits_by_digest(
+    rows: DataFrame, portions: Callable[[], Iterator[Portion]], window: int
+) -> DataFrame:
+    """For each distinct text with hits, the ``earlier`` items and word spans of all portions."""
+    sieve = WindowSieve(map(_texts, portions()), window)
+    sieved = annotate(rows, [F.col("text")], ["digest"], pa.schema({"passages": PASSAGES}), sieve)
+    spans = """transform(spans, s -> named_struct(
+        'first_word', first_word + s.first_word, 'end_word', first_word + s.end_word))"""
+    with workspace(rows.sparkSession) as hold:
+        passages, hits = hold(sieved.selectExpr("digest", "inline(passages)").distinct()), []
+        for portion in portions():
+            scanner, keep = _Scanner(portion, window), ["digest", "first_word"]
+            scanned = annotate(passages, [F.col("passage")], keep, _RESULTS, scanner)
+            hits.append(hold(scanned.where("n_hit > 0")))
+        earlier = named(earlier=f"collect_list(struct(item_ids, {spans} AS spans))")
+        return materialize(stack(*hits).groupBy("digest").agg(*earlier))
+
+
+def _with_earlier(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """A left join on the digest that leaves nearly all texts without hits where they are read."""
+    key = "xxhash64(digest)"
+    joined = lookup_join(roughly_among(rows, hits, key), hits, ["digest"], "left", "string(kept)")
+    return joined.unionByName(surely_not_among(rows, hits, key), allowMissingColumns=True)
 
 
 class _Scanner:
     """Only the items travel to a task, which builds the automaton when it first needs it."""
 
-    def __init__(self, items: list[tuple[str, bytes]], window: int):
-        words = split_words(pa.array([text for _, text in items], pa.binary()))
+    def __init__(self, items: Portion, window: int):
+        words = split_words(_texts(items))
         self._item_ids = [item_id for item_id, _ in items]
         self._window = window
         self._vocabulary = words.values.unique()

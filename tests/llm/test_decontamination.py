@@ -1,7 +1,12 @@
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from closebook.llm.decontamination import find_contamination
+from closebook.llm.window_sieve import WindowSieve
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words_of
+from tests.support.metrics import steps_run
 
 ITEMS = [
     (10, prose(1, 40)),
@@ -51,9 +56,11 @@ def test_hits_equal_a_search_for_every_window(spark, automaton_words):
     assert found == list(map(brute_force, texts))
 
 
-def test_spans_lead_back_to_the_original_text(spark):
+@pytest.mark.parametrize("automaton_words", [100_000, 60])
+def test_spans_lead_back_to_the_original_text(spark, automaton_words):
     text = "😀 Été -- KA,\tLO! and which İsland été"
-    (row,) = find_contamination(documents(spark, [text]), benchmark(spark)).collect()
+    docs = documents(spark, [text])
+    (row,) = find_contamination(docs, benchmark(spark), automaton_words=automaton_words).collect()
     assert [text[span.start : span.end] for span in row.spans] == ["KA,\tLO", "which İsland été"]
     assert [(span.first_word, span.end_word) for span in row.spans] == [(2, 4), (5, 8)]
 
@@ -74,3 +81,41 @@ def test_questions_and_answers_are_separate_texts(spark):
 def test_an_empty_benchmark_leaves_all_documents_clean(spark):
     rows = by_id(find_contamination(documents(spark, ["ka lo", None]), benchmark(spark, [])))
     assert [(row.n_words, row.contaminated) for row in rows] == [(2, False), (0, False)]
+
+
+def test_many_automata_do_not_mean_many_reads_of_the_corpus(spark, as_if_large, tmp_path):
+    items = [(n, prose(1000 + n, 20)) for n in range(8)]
+    texts = [f"{prose(n, 50)} {dict(items).get(n, '')}" for n in range(1000)]
+    documents(spark, texts).withColumnRenamed("text", "body").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    with steps_run(spark) as steps:
+        rows = by_id(find_contamination(docs, benchmark(spark, items), "body", automaton_words=20))
+    assert rows == by_id(find_contamination(docs, benchmark(spark, items), "body"))
+    assert len({item for row in rows for item in row.item_ids}) == len(items)
+    reads = [step.rows for step in steps if "body:string" in step.description]
+    assert len(texts) <= sum(reads) <= 4 * len(texts)
+
+
+FEW_WORDS = st.lists(st.lists(st.sampled_from(["a", "B", "é", "-"])).map(" ".join), max_size=6)
+
+
+@settings(deadline=None)
+@given(items=FEW_WORDS, texts=FEW_WORDS, window=st.integers(1, 5))
+def test_the_sieve_keeps_every_window_whole_and_nothing_else(items, texts, window):
+    windows = {
+        tuple(words[n : n + window])
+        for words in filter(None, map(words_of, items))
+        for n in range(max(len(words) - window, 0) + 1)
+    }
+    (sieved,) = WindowSieve([pa.array(items, pa.string())], window)(pa.array(texts, pa.string()))
+    for words, passages in zip(map(words_of, texts), sieved, strict=True):
+        kept = [range(first, first + len(words_of(passage))) for first, passage in passages]
+        assert [words[run.start : run.stop] for run in kept] == [words_of(p) for _, p in passages]
+        hits = [
+            set(range(n, n + len(wanted)))
+            for wanted in windows
+            for n in range(len(words))
+            if tuple(words[n : n + len(wanted)]) == wanted
+        ]
+        assert all(any(hit.issubset(run) for run in kept) for hit in hits)
+        assert set().union(*kept) == set().union(*hits)
