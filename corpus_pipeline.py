@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 corpus folder, which also holds the ``labels`` and ``benchmark`` tables. All stages but the last
-return the columns that they were given, extra ones included, and an empty table stays empty.
+return the columns that they were given, extra ones included whatever their names. Texts of any
+length are read whole, any column may hold nulls, and an empty table stays empty.
 
     python corpus_pipeline.py <corpus folder> <output folder>
 """
@@ -23,26 +24,42 @@ from closebook.sources.scratch import materialize, workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts hold no evidence, and stay."""
+    """Drop the documents that score at or above the toxicity threshold.
+
+    Null and empty texts hold no evidence, and stay. Only the text decides, so repeated rows all
+    stay or all go, and a null id changes nothing.
+    """
     model = toxicity_model(spark, sf_dir)
     scored = toxicity.score_toxicity(_packed(docs), model, keep=["text", "others"])
     return _unpacked(scored.where(F.col("score") < toxicity.THRESHOLD), docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group, once. Texts without words are one group."""
+    """Keep the smallest id of each SimHash group, once however often its row is repeated.
+
+    Texts without words, null ones included, are one group. A null id stays only if its group has
+    no other, and rows that tie on the id are told apart by a hash of their text.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are a twentieth or more benchmark passages. Wordless ones stay."""
+    """Drop the documents that are a twentieth or more benchmark passages.
+
+    Null and empty texts have no words, and stay. Only the text decides, so repeated rows all stay
+    or all go, and a null id changes nothing.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     scanned = find_contamination(_packed(docs), benchmark, keep=["text", "others"])
     return _unpacked(scanned.where("NOT contaminated"), docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every credential and recount ``n_chars``. Other rows, null texts too, are unchanged."""
+    """Mask every credential and recount ``n_chars`` where one was found.
+
+    Every row is returned, repeated ones and null ids included. Those without a credential, such
+    as null and empty texts, are unchanged.
+    """
     masked = redact_secrets(_packed(docs), keep=["others"])
     if "n_chars" in docs.columns:
         length = F.expr("IF(n_secrets > 0, length(text), others.n_chars)")
@@ -51,7 +68,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``n_tokens`` and the ``ids``, in place of any such columns. A null text has no ids."""
+    """Add ``n_tokens`` and the token ``ids``, in place of any such columns.
+
+    Every row is returned, repeated ones and null ids included. Null and empty texts have no tokens.
+    """
     return bpe.encode(docs, default_tokenizer(), keep=docs.columns)
 
 
