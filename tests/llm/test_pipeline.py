@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -44,3 +46,20 @@ def test_a_stage_keeps_the_columns_of_an_empty_table(spark, corpus, stage):
     result = stage(spark, docs, corpus)
     assert result.drop("n_tokens", "ids").dtypes == docs.dtypes
     assert result.collect() == []
+
+
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
+def test_a_stage_passes_on_clean_rows_with_nulls_repeats_and_clashing_names(spark, corpus, stage):
+    distinct = [(1, example(1)), (2, None), (4, prose(2, 100_000)), (None, example(2))]
+    copies = [(1, example(1)), (3, ""), (None, example(1)), (None, None)]
+    docs = spark.createDataFrame(distinct + copies, "doc_id BIGINT, text STRING")
+    clashing = "row others digest kept stays count fingerprint component_id SCORE a.b".split()
+    extras = (f"'mine' AS `{name}`" for name in clashing)
+    docs = docs.selectExpr("*", "string(NULL) AS lang", "bigint(NULL) AS n_chars", *extras)
+
+    result = stage(spark, docs, corpus).drop("n_tokens", "ids")
+
+    assert result.dtypes == docs.dtypes
+    staying = distinct if stage is corpus_pipeline.drop_copies else distinct + copies
+    rest = (None, None, *["mine"] * len(clashing))
+    assert Counter(map(tuple, result.collect())) == Counter(row + rest for row in staying)
