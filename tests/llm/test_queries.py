@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -15,7 +16,7 @@ from closebook.llm import queries
 from closebook.llm.corpus import default_tokenizer
 from closebook.llm.definitions import definition
 from tests.llm.support import by_id, words_of
-from tests.llm.test_secret_scan import base_spans
+from tests.llm.test_secret_scan import HEX, base_spans, random_key
 from tests.llm.test_simhash import components, fingerprint
 from tests.support.compare import assert_same_table
 
@@ -58,12 +59,31 @@ def test_token_digests_are_those_of_the_tokenizers_library(spark, corpus):
 
 def test_secret_spans_hold_the_pattern_matches(spark, corpus):
     for text, row in zip(texts_of(corpus), by_id(queries.secret_spans(spark, corpus)), strict=True):
-        listed = [f"{kind}:{start}:{end}" for kind, start, end in base_spans(text)]
+        listed = [f"{kind}:{start}:{end}" for kind, start, end in base_spans(text, assign_group=0)]
         counts = [sum(span.startswith(k) for span in listed) for k in ("assign", "access", "hex")]
         assert row[1:5] == (*counts, sha256(",".join(listed)))
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_secret_spans_list_an_assignment_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    key = random_key(1, 32)
+    expected = {
+        f'😀 token = "{HEX}"': (1, 0, 1, "assign:2:35,hex:11:35"),
+        f"MY_API_KEY:AKIA{'Z9' * 8}": (1, 1, 0, "assign:3:31,access:11:31"),
+        f"{HEX}apikey=abcdef": (1, 0, 1, "hex:0:25,assign:24:37"),
+        f"auth {key}\npasswd=abcdef": (1, 0, 0, "novel:5:37,assign:38:51"),
+        "token:token:abcdef": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    docs = pa.table({"doc_id": range(len(expected)), "text": list(expected)})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    rows = by_id(queries.secret_spans(spark, str(tmp_path)))
+    for (*counts, spans), row in zip(expected.values(), rows, strict=True):
+        base = ",".join(span for span in spans.split(",") if not span.startswith("novel"))
+        assert row[1:] == (*counts, sha256(base), spans)
+
+
 def test_license_labels_count_the_base_phrases(spark, corpus):
     phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
     rows = by_id(queries.license_labels(spark, corpus))
