@@ -4,7 +4,7 @@ import pytest
 
 from closebook.operators import bloom, skew
 from closebook.operators.hierarchy import connected_components
-from closebook.plans import close, crm, streams
+from closebook.plans import close, crm, revenue, streams
 from closebook.plans.definitions import definition
 from closebook.sources import store as stores
 from tests.support.compare import assert_same_table, run_sql
@@ -78,6 +78,25 @@ def test_the_balances_are_scanned_at_most_three_times(spark, data_root, job):
     assert sum("reported_figures.parquet" in step.description for step in steps) <= 1
 
 
+def test_monthly_arr_shuffles_each_balance_once_and_counts_exactly(spark, tmp_path):
+    balances = [
+        {
+            "ucid": f"C{n % 701}" if n % 3 else ("large", None)[n % 33 == 0],
+            "balance_date": ("2026-04-30", "2026-05-31")[n % 2],
+            "subscription_id": n % 997 if n % 13 else None,
+            "product": ("fir", "oak", "elm", "Fir", None)[n % 5],
+            "arr": (3, 5, 8, 1, 0, -9, None)[n % 7],
+        }
+        for n in [*range(3000), *range(200)]
+    ]
+    data_dir = write_warehouse(tmp_path, arr_balances=balances)
+    with steps_run(spark) as steps:
+        result = revenue.customer_monthly_arr(spark, data_dir)
+    assert_same_table(result, run_sql(definition("customer_monthly_arr"), data_dir))
+    shuffled = sum(step.rows for step in steps if step.description.startswith("Exchange"))
+    assert 0 < shuffled <= len(balances)
+
+
 def test_a_close_samples_the_deals_for_hot_accounts_once(spark, as_if_large, run, monkeypatch):
     sampled = []
     monkeypatch.setattr(skew, "hot_key_test", lambda rows, keys: sampled.append(keys))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook import session
 from closebook.books import Books
 from closebook.operators import versions
 from closebook.operators.ordering import with_running
@@ -97,6 +98,21 @@ def test_results_hold_when_no_dimension_fits_a_broadcast(spark, as_if_large, tmp
     assert_same_table(query(spark, data_dir), run_sql(definition(query.__name__), data_dir))
 
 
+def test_more_balances_are_totalled_by_more_tasks(spark, tmp_path, monkeypatch):
+    balances = [{"ucid": f"C{n}", "subscription_id": n, "arr": 1} for n in range(5000)]
+    books = Books(spark, write_warehouse(tmp_path, arr_balances=balances))
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    size = session.estimated_bytes(books.balances)
+    monkeypatch.setattr(session, "PARTITION_BYTES", size // tasks)
+    assert largest_task_share(books.monthly_arr) < 2 / tasks
+
+
+def test_a_frame_of_unknown_size_gets_the_sessions_partitions(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "5"})
+    unsized = spark.createDataFrame(spark.sparkContext.emptyRDD(), "id BIGINT")
+    assert session.partitions_for(unsized) == 5
+
+
 def test_locks_reach_both_scans(spark, sample_dir):
     pushed = pushed_filters(bookings.acv_by_geo(spark, sample_dir))
     assert "In(upload_id" in pushed and "GreaterThan(close_date,2026-05-31)" in pushed
