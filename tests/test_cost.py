@@ -4,7 +4,7 @@ import pytest
 
 from closebook.operators import bloom, skew
 from closebook.operators.hierarchy import connected_components
-from closebook.plans import close, crm, revenue, streams
+from closebook.plans import close, crm, estimates, revenue, streams
 from closebook.plans.definitions import definition
 from closebook.sources import store as stores
 from tests.support.compare import assert_same_table, run_sql
@@ -97,6 +97,18 @@ def test_monthly_arr_shuffles_each_balance_once_and_counts_exactly(spark, tmp_pa
     assert 0 < shuffled <= len(balances)
 
 
+def test_churn_risk_never_shuffles_more_rows_than_there_are_balances(spark, run):
+    balances = [
+        {"ucid": f"C{n % 50}", "balance_date": day, "subscription_id": n, "arr": 1}
+        for day in ("2025-11-30", "2026-05-31")
+        for n in range(500)
+    ]
+    with steps_run(spark) as steps:
+        assert run(estimates.churn_risk, arr_balances=balances).count() == 100
+    largest = max(step.rows for step in steps if step.description.startswith("Exchange"))
+    assert largest <= len(balances)
+
+
 def test_a_close_samples_the_deals_for_hot_accounts_once(spark, as_if_large, run, monkeypatch):
     sampled = []
     monkeypatch.setattr(skew, "hot_key_test", lambda rows, keys: sampled.append(keys))
