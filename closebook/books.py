deliveries_to_dashboard: reuse what a delivery leaves unchanged

Symptom: The job rebuilt the whole dashboard from its inputs before and after the deliveries, and built the unified facts a third time for the close.
Evidence: At sf0.01 it scanned the deals 5 times, the contract schedule 3 times and the ledger twice, and summed the whole balance history in both states.
Fix: Prepare deals, schedule, expense and headcount once per run, make the second bookings tab from the written facts, and sum again only the balance dates that the delivery affects.
Effect: at 1 GB of input CPU 1520 -> 1100 s, shuffle 1.66 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.65 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 235 -> 218 MB; at 6 GB of input CPU 5443 -> 3825 s, shuffle 10.69 -> 7.53 GB, spill 1.23 -> 0.38 GB, read 21.35 -> 15.32 GB, longest task 58 -> 44 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1387 -> 1214 s, shuffle 1.53 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.62 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -122,6 +122,13 @@ class Books:
             return list({month_start(day): day for day in days}.values())
         return sorted(row.balance_date for row in arr.balance_months(self.balances).collect())
 
+    def changed_balance_dates(self, earlier: "Books") -> list[date]:
+        """The ``balance_dates`` added, dropped or replaced between two readings of a store."""
+        before, now = set(earlier.balance_dates), set(self.balance_dates)
+        stored, since = self._stored, earlier._stored
+        kept = {day for day in before & now if stored.is_unchanged("arr_balances", day, since)}
+        return sorted((before | now) - kept)
+
     @cached_property
     def balance_months(self) -> DataFrame:
         """The months that have balances, each with its last balance date."""

@@ -1,70 +1,118 @@
 """The datasets behind the dashboard's four tabs."""
 
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.books import Books
 from closebook.functions.money import CENTS_TOTAL
 from closebook.functions.sql import named
 from closebook.operators import arr, efficiency, reports, retention
+from closebook.operators.frames import stack
 from closebook.operators.routing import Locks
 from closebook.session import concurrently
 from closebook.sources.scratch import Hold, workspace
 from closebook.sources.store import Draft, Snapshot
 
 
-def refresh_dashboard(draft: Draft, books: Books) -> DataFrame:
+class Totals(NamedTuple):
+    """What the tabs need of the balances, the ledger and the staff.
+
+    ``product_arr`` holds the ``arr`` of each balance date, geo and product, in one row or several.
+    """
+
+    product_arr: DataFrame
+    retention: DataFrame
+    expense: DataFrame
+    headcount: DataFrame
+    department_tree: DataFrame
+
+
+def refresh_dashboard(
+    draft: Draft, books: Books, totals: Totals | None = None, facts: DataFrame | None = None
+) -> DataFrame:
     """Write every tab and the ``headlines`` into one commit, and return the headlines.
 
     The tabs are ``tab_recurring_revenue``, ``tab_bookings``, ``tab_retention`` and
     ``tab_efficiency``. A reader that takes one snapshot of the store sees the old set or the new,
     never a mix. Headlines are read off the written tabs, so the two always agree. No gate is
-    applied here: that is the close's decision.
+    applied here: that is the close's decision. A caller that has the books' ``totals`` or unified
+    ``facts`` already can pass them in.
     """
     with workspace(books.spark) as hold:
-        bookings, expense, _ = concurrently(
+        bookings, totals = concurrently(
             books.spark,
-            lambda: draft.replace("tab_bookings", _bookings_tab(books)),
-            lambda: hold(books.sales_and_marketing_expense),
-            partial(_write_revenue_tabs, draft, books, hold),
+            lambda: draft.replace("tab_bookings", _bookings_tab(facts or books.unified_facts)),
+            lambda: totals or total_up(books, hold),
         )
-        draft.replace("tab_efficiency", _efficiency_tab(books, bookings, expense))
+        tabs = {
+            "tab_recurring_revenue": arr.arr_momentum(totals.product_arr, books.balance_months),
+            "tab_retention": totals.retention,
+            "tab_efficiency": _efficiency_tab(books, bookings, totals),
+        }
+        draft.replace_all(tabs)
         return draft.replace("headlines", _headlines(draft, books.locks))
 
 
-def _write_revenue_tabs(draft: Draft, books: Books, hold: Hold) -> None:
-    momentum = arr.arr_momentum(books.balances, books.balance_months)
-    concurrently(
+def total_up(books: Books, hold: Hold) -> Totals:
+    """Sum up all balances, ledger lines and employees."""
+    month_ends = books.balances.where(F.col("balance_date").isin(books.balance_dates))
+    products = month_ends.groupBy("balance_date", "geo", "product").agg(*named(arr="sum(arr)"))
+    product_arr, retained, expense, headcount = concurrently(
         books.spark,
-        partial(draft.replace, "tab_recurring_revenue", momentum),
-        lambda: draft.replace("tab_retention", _retention_tab(books, hold)),
+        lambda: hold(products),
+        lambda: _retention_tab(books.monthly_arr, books.balance_months, hold),
+        lambda: hold(books.sales_and_marketing_expense),
+        lambda: hold(books.headcount),
+    )
+    return Totals(product_arr, retained, expense, headcount, books.department_tree)
+
+
+def update_totals(totals: Totals, earlier: Books, books: Books, hold: Hold) -> Totals:
+    """Bring the totals of an ``earlier`` reading of the same store up to date.
+
+    Only the balance dates that changed are summed again. Retention is worked out anew for their
+    months and those a year later. A store holds no expense or headcount, so these stay.
+    """
+    changed = books.changed_balance_dates(earlier)
+    arrived = books.balances_on([day for day in books.balance_dates if day in changed])
+    standing = totals.product_arr.where(~F.col("balance_date").isin(changed))
+
+    periods = retention.periods_affected(changed)
+    days = retention.dates_needed(books.balance_dates, periods)
+    months = arr.months_of(books.spark, days)
+    monthly = arr.customer_monthly_arr(books.balances_on(days), months)
+    renewed, is_affected = _retention_tab(monthly, months, hold), F.col("period").isin(periods)
+    return totals._replace(
+        product_arr=stack(standing, arrived.select(standing.columns)),
+        retention=stack(totals.retention.where(~is_affected), renewed.where(is_affected)),
     )
 
 
-def _bookings_tab(books: Books) -> DataFrame:
+def _bookings_tab(facts: DataFrame) -> DataFrame:
     """Won and pending bookings at the finest grain that the tab's filters can ask for."""
     filters = ("is_closed_won", *reports.FILTER_DIMENSIONS, "new_vs_existing")
-    return reports.bookings_by(books.unified_facts, ("period", "data_source", *filters))
+    return reports.bookings_by(facts, ("period", "data_source", *filters))
 
 
-def _retention_tab(books: Books, hold: Hold) -> DataFrame:
+def _retention_tab(monthly: DataFrame, months: DataFrame, hold: Hold) -> DataFrame:
     """The retention trend beside each month's number of paying customers."""
-    paying = hold(books.monthly_arr.where("arr > 0").select("period", "ucid", "arr"))
-    trend = retention.retention_trend(retention.customer_retention(paying, books.balance_months))
+    paying = hold(monthly.where("arr > 0").select("period", "ucid", "arr"))
+    trend = retention.retention_trend(retention.customer_retention(paying, months))
     return paying.groupBy("period").agg(*named(n_paying="count(*)")).join(trend, "period", "full")
 
 
-def _efficiency_tab(books: Books, bookings: DataFrame, expense: DataFrame) -> DataFrame:
+def _efficiency_tab(books: Books, bookings: DataFrame, totals: Totals) -> DataFrame:
     """The sales efficiency of each reported month beside the whole company's headcount."""
     ratios = efficiency.sales_efficiency(
         reports.won(bookings),
-        expense,
-        books.headcount,
-        books.department_tree,
+        totals.expense,
+        totals.headcount,
+        totals.department_tree,
         books.reported_months,
     )
-    everyone = books.headcount.groupBy("period").agg(*named(headcount="sum(headcount)"))
+    everyone = totals.headcount.groupBy("period").agg(*named(headcount="sum(headcount)"))
     return ratios.join(everyone, "period", "left").fillna({"headcount": 0})
 
 

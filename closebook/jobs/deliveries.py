@@ -9,13 +9,15 @@ from closebook.books import Books
 from closebook.functions.sql import literal, named
 from closebook.jobs import close, validation
 from closebook.jobs.balances import load_deliveries
-from closebook.jobs.dashboard import refresh_dashboard
+from closebook.jobs.dashboard import Totals, refresh_dashboard, total_up, update_totals
+from closebook.jobs.month import MonthFigures
 from closebook.jobs.uploads import store_uploads
 from closebook.jobs.workbooks import take_in_uploads
 from closebook.operators import checks, reports
-from closebook.periods import last_closed_month
+from closebook.operators.live import Crm, hold_booked
+from closebook.periods import last_closed_month, month_start
 from closebook.session import concurrently
-from closebook.sources.scratch import workspace
+from closebook.sources.scratch import Hold, workspace
 from closebook.sources.store import Draft, Store
 
 HEADLINES = "delivery_headlines"
@@ -32,46 +34,69 @@ def carry_through(store: Store, books: Books, balances: DataFrame, files: DataFr
     Returns the monthly headlines in the ``state`` "before" and "after", with each month's locking
     upload and failed bookings checks, and for the closed month the ``withheld`` metrics. "Before"
     is recorded once per close, so a restart or a repeated delivery does not move it. All that
-    follows from the deliveries is one commit, so readers see the old figures or the new.
+    follows from the deliveries is one commit, so readers see the old figures or the new. What the
+    deliveries leave unchanged is worked out once for both states.
     """
     month = last_closed_month(books.run_date)
     store_uploads(store, books.staged_rows, books.run_date)
-    if f"{month} before" not in store.snapshot().partitions(HEADLINES):
+    with workspace(store.spark) as hold:
+        earlier, totals = books.reading(store), None
+        earlier.crm = _crm_in_play(earlier, hold)
+        if f"{month} before" not in store.snapshot().partitions(HEADLINES):
+            with store.commit() as draft:
+                totals = total_up(earlier, hold)
+                before = _headlines(draft, earlier, totals, earlier.unified_facts)
+                _record(draft, books, "before", before, withheld=None)
+            # From here on, the written tab stands in for its plan over all customers.
+            totals = totals._replace(retention=draft.read("tab_retention"))
+
+        load_deliveries(store, balances)
+        take_in_uploads(store, files, books.run_date)
         with store.commit() as draft:
-            before = _headlines(draft, books.reading(store))
-            _record(draft, books, "before", before, withheld=None)
-
-    load_deliveries(store, balances)
-    take_in_uploads(store, files, books.run_date)
-    with store.commit() as draft:
-        delivered = books.reading(store)
-        after, withheld = concurrently(
-            store.spark, partial(_headlines, draft, delivered), partial(_close, draft, delivered)
-        )
-        _record(draft, books, "after", after, withheld)
+            delivered = books.reading(store)
+            delivered.crm = earlier.crm
+            if totals is not None:
+                totals = update_totals(totals, earlier, delivered, hold)
+            figures = close.check_month(draft, delivered, month, hold)
+            facts = draft.read("unified_facts")
+            after, withheld = concurrently(
+                store.spark,
+                partial(_headlines, draft, delivered, totals, facts),
+                partial(_close, draft, figures, facts),
+            )
+            _record(draft, books, "after", after, withheld)
     return draft.read(HEADLINES, [f"{month} before", f"{month} after"])
 
 
-def _close(draft: Draft, books: Books) -> list[str]:
-    """Close the last month and write the standard reports. Returns the withheld metrics."""
-    month = last_closed_month(books.run_date)
-    with workspace(books.spark) as hold:
-        figures = close.check_month(draft, books, month, hold)
-        tables = {name: report(draft.read("unified_facts")) for name, report in REPORTS.items()}
-        concurrently(
-            books.spark,
-            partial(close.publish_month, draft, figures),
-            partial(draft.replace_all, tables),
-        )
-    return sorted(row.metric for row in draft.read("withheld_metrics", [month]).collect())
-
-
-def _headlines(draft: Draft, books: Books) -> DataFrame:
+def _crm_in_play(books: Books, hold: Hold) -> Crm:
+    """The CRM of the live months, and of the last locked and the open one, which a close checks.
+
+    An upload never unlocks a month, so these deals serve the state after the deliveries too.
+    """
+    crm, locks, run_date = books.crm, books.locks, books.run_date
+    deals = crm.deals.where(
+        f"NOT {locks.covers('close_date')} OR {locks.latest().covers('close_date')}"
+        f" OR close_date >= {literal(month_start(run_date))}"
+    )
+    return hold_booked(crm.with_deals(deals), run_date, hold)
+
+
+def _close(draft: Draft, figures: MonthFigures, facts: DataFrame) -> list[str]:
+    """Close the checked month and write the standard reports. Returns the withheld metrics."""
+    concurrently(
+        draft.store.spark,
+        partial(close.publish_month, draft, figures),
+        partial(draft.replace_all, {name: report(facts) for name, report in REPORTS.items()}),
+    )
+    return sorted(row.metric for row in draft.read("withheld_metrics", [figures.month]).collect())
+
+
+def _headlines(draft: Draft, books: Books, totals: Totals | None, facts: DataFrame) -> DataFrame:
     month = last_closed_month(books.run_date)
     compared = checks.acv_history(books.approved_facts, books.table("reported_figures"))
     shown, checked = concurrently(
         books.spark,
-        partial(refresh_dashboard, draft, books),
+        partial(refresh_dashboard, draft, books, totals, facts),
         partial(validation.record_check, draft, month, "acv_history", compared),
     )
     failed = checked.groupBy("period").agg(*named(n_acv_failed="count_if(NOT passed)"))

@@ -23,9 +23,10 @@ from closebook.functions.sql import literal, named, projection
 from closebook.functions.stages import IS_BOOKED, IS_PENDING, IS_WON
 from closebook.functions.text import is_label, mentions
 from closebook.operators.bloom import roughly_among
-from closebook.operators.skew import HotKeys, lookup_join
+from closebook.operators.skew import HotKeys, lookup_join, shared_hot_keys
 from closebook.periods import horizon
 from closebook.session import fits_broadcast
+from closebook.sources.scratch import Hold
 
 _LABELS = {
     "is_closed_won": IS_WON,
@@ -157,6 +158,17 @@ def live_facts(
     return with_nacv(rated, schedule).selectExpr(projection(columns, derived))
 
 
+def hold_booked(crm: Crm, run_date: date, hold: Hold) -> Crm:
+    """The CRM with only what its live facts need of the deals and the schedule, written down.
+
+    A job that asks for booked deals several times then scans each of the two tables once.
+    """
+    booked = _closed(crm.deals, run_date, None, None)
+    deals = hold(booked.drop("booking_team", "created_at", "modified_at"))
+    schedule = hold(_cut_down(crm.schedule, deals, "opportunity_id").where("period_number = 1"))
+    return Crm(deals, crm.accounts, schedule, crm.rates, shared_hot_keys(deals, ["account_id"]))
+
+
 def as_listing(facts: DataFrame) -> DataFrame:
     """Facts in the order in which people read them: newest close date first, then by deal key.
 

@@ -38,6 +38,12 @@ def dates_needed(balance_dates: Iterable[date], periods: Iterable[date]) -> list
     return [day for day in balance_dates if month_start(day) in months]
 
 
+def periods_affected(balance_dates: Iterable[date]) -> list[date]:
+    """The periods whose retention depends on the given balance dates."""
+    months = {month_start(day, shift) for day in balance_dates for shift in (0, WINDOW_MONTHS)}
+    return sorted(months)
+
+
 def retention_trend(retention: DataFrame) -> DataFrame:
     """The company's retention by month, weighted by revenue, and the share of customers kept."""
     return retention.groupBy("period").agg(

@@ -98,6 +98,10 @@ class Snapshot:
         """The stored values of a table's partition column as text, sorted."""
         return sorted(self._folders(table))
 
+    def is_unchanged(self, table: str, partition: Any, since: "Snapshot") -> bool:
+        """Whether a partition is still in the same folders, which are never written twice."""
+        return self._folders(table).get(str(partition)) == since._folders(table).get(str(partition))
+
     def read(self, table: str, partitions: Iterable[Any] | None = None) -> DataFrame:
         """A table, or the given partitions of it without touching the files of the others."""
         if table not in self.tables:
